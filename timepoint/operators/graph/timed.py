@@ -1,0 +1,59 @@
+"""Earliest arrivals over a network whose edges are connections with a ``departure`` and an ``arrival``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from timepoint.functions.times import HOUR
+from timepoint.operators.graph import kernels
+from timepoint.operators.graph.frontier import settle
+from timepoint.operators.graph.network import Network
+from timepoint.operators.graph.tasks import in_tasks
+from timepoint.operators.relational import sharded
+from timepoint.scratch import pin
+
+SEARCH = ["origin", "dest", "start"]
+
+# One scan of an island's connections carries so many searches.
+SEARCHES_PER_TASK = 4096
+
+# Departures are looked up by hour; all hours from this one on share a key.
+LAST_HOUR = 48
+
+
+def earliest_arrivals(network: Network, searches: DataFrame) -> DataFrame:
+    """The earliest ``arrival`` for each distinct ``origin``, ``dest`` and ``start`` that has a journey."""
+
+    def within_tasks(connections: DataFrame, placed: DataFrame) -> DataFrame:
+        batches, copies = sharded(placed, connections, ["island"], F.ceil(F.count("*") / SEARCHES_PER_TASK), SEARCH)
+        schema = "origin string, dest string, start bigint, arrival bigint"
+        return in_tasks(kernels.earliest_arrivals, schema, ["island", "shard"], copies, batches)
+
+    return network.by_island_size(within_tasks, _arrivals_by_joins, network.place(searches.select(*SEARCH)))
+
+
+def _hour(seconds: str) -> str:
+    return f"least({seconds} div {HOUR}, {LAST_HOUR})"
+
+
+def _arrivals_by_joins(connections: DataFrame, searches: DataFrame) -> DataFrame:
+    """Give each departure the span of times for which it's the next, so a rider meets one per onward stop.
+
+    A pair of stops has at most one connection per second of the day, which bounds its window.
+    """
+    link = Window.partitionBy("source", "target").orderBy(F.desc("departure"))
+    spans = connections.select(
+        *("source", "target", "departure"),
+        F.min("arrival").over(link).alias("arrival"),
+        (F.lead("departure", default=-1).over(link) + 1).alias("since"),
+    )
+    next_ones = pin(spans.selectExpr("*", f"explode(sequence({_hour('since')}, {_hour('departure')})) AS hour"))
+
+    def extend(frontier: DataFrame) -> DataFrame:
+        waiting = frontier.selectExpr("origin", "start", "dest AS source", "label", f"{_hour('label')} AS hour")
+        moves = waiting.join(next_ones, ["source", "hour"]).where("label BETWEEN since AND departure")
+        return moves.selectExpr("origin", "start", "target AS dest", "arrival AS label")
+
+    seeds = searches.selectExpr("origin", "origin AS dest", "start", "start AS label").distinct()
+    return settle(seeds, SEARCH, extend).join(searches, SEARCH, "left_semi").withColumnRenamed("label", "arrival")
