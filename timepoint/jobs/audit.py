@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.quality import quality_report
 from timepoint.operators.repairs import screened_visits
-from timepoint.sources.feeds import Feed
 from timepoint.sources.files import write_json
 from timepoint.sources.parquet import replace_table
+from timepoint.sources.schemas import Feed
 
 
 def audit_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators import changes
 from timepoint.operators.star import visit_facts
-from timepoint.operators.stop_graph import hops, travel_histogram, weighted_edges
+from timepoint.operators.stop_graph import histogram_edges, hops, travel_histogram
 from timepoint.sources.batches import VersionedTable
 from timepoint.sources.schemas import CORRECTED_VISITS, EXPORTS, TRAVEL_HISTOGRAM
 
@@ -42,13 +42,13 @@ class GraphStore:
     def load(self, stop_times: DataFrame) -> None:
         """Start afresh from a published feed."""
         self._histogram.write(travel_histogram(hops(visit_facts(stop_times))))
-        self._edges.write(weighted_edges(self._histogram.read()))
+        self._edges.write(histogram_edges(self._histogram.read()))
 
     def refresh(self, stop_times: DataFrame, published: DataFrame) -> DataFrame:
         """Bring the edges in line with the loaded feed and all changes since; return the edges that this altered."""
         old = self.read()
         shift = changes.correction_shift(stop_times, published)
-        self._edges.write(weighted_edges(changes.summed_histogram(self._histogram.read().unionByName(shift))))
+        self._edges.write(histogram_edges(changes.summed_histogram(self._histogram.read().unionByName(shift))))
         return changes.edge_differences(old, self.read())
 
     def read(self) -> DataFrame:

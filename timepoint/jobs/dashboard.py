@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.graph.network import edge_ends
 from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import union_all
-from timepoint.operators.risk import network_median
+from timepoint.operators.risk import network_median, riskiest
 from timepoint.operators.star import route_types
 from timepoint.sources.csv_files import read_export
 
@@ -16,6 +16,30 @@ from timepoint.sources.csv_files import read_export
 TOP_ROUTES_RANGE = range(5, 51)
 TOP_ROUTES = 15
 
+# The headings under which the risk table's columns are shown.
+HEADINGS = {
+    "avg_headway_min": "Avg Wait (min)",
+    "headway_std": "Wait Variability",
+    "peak_trip_count": "Peak Trips",
+    "crowding_risk_score": "Risk Score",
+}
+
+
+def _top(risk: DataFrame, top_routes: int) -> DataFrame:
+    if top_routes not in TOP_ROUTES_RANGE:
+        raise ValueError(f"Show from {TOP_ROUTES_RANGE[0]} to {TOP_ROUTES_RANGE[-1]} routes, not {top_routes}.")
+    return riskiest(risk, top_routes)
+
+
+def risk_table(spark: SparkSession, folder: str, top_routes: int = TOP_ROUTES) -> DataFrame:
+    """The riskiest routes in rank order, under headings fit to be shown."""
+    return _top(read_export(spark, folder, "route_crowding_risk"), top_routes).withColumnsRenamed(HEADINGS)
+
+
+def stop_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``lat`` and ``lon`` of every exported stop, for the coverage map."""
+    return read_export(spark, folder, "dim_stops").selectExpr("latitude AS lat", "longitude AS lon")
+
 
 def _section(name: str, rows: DataFrame, figure: str, position: str = "1", label: str = "NULL") -> DataFrame:
     return rows.selectExpr(
@@ -28,13 +52,11 @@ def _section(name: str, rows: DataFrame, figure: str, position: str = "1", label
 
 def figures(spark: SparkSession, folder: str, top_routes: int = TOP_ROUTES) -> DataFrame:
     """One row per ``section`` and ``position``, with a ``label`` where the section is a list, and its ``figure``."""
-    if top_routes not in TOP_ROUTES_RANGE:
-        raise ValueError(f"Show from {TOP_ROUTES_RANGE[0]} to {TOP_ROUTES_RANGE[-1]} routes, not {top_routes}.")
     stops, routes, risk, edges = (
         read_export(spark, folder, name)
         for name in ("dim_stops", "dim_routes", "route_crowding_risk", "stop_graph_edges")
     )
-    top = risk.where(F.col("risk_rank") <= top_routes)
+    top = _top(risk, top_routes)
     types = numbered(route_types(routes), [F.desc("route_count"), "route_type_desc"], "place")
     return union_all(
         [

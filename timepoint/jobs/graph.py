@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.graph.network import Network, edge_ends
 from timepoint.operators.relational import filled
 from timepoint.operators.routing import answers_by_name
-from timepoint.operators.stop_graph import EDGE, hops, stop_nodes, travel_histogram, weighted_edges
+from timepoint.operators.stop_graph import EDGE, hops, stop_nodes, weighted_edges
 from timepoint.scratch import pin_measured, run_together
 from timepoint.sources.csv_files import read_export, write_export
 from timepoint.sources.files import write_json
@@ -18,7 +18,7 @@ def export_graph(fact: DataFrame, dim_stops: DataFrame, folder: str) -> dict[str
     """Export ``stop_graph_edges`` and ``stop_graph_nodes``; write and return the counts of hops, nodes and edges."""
     spark = fact.sparkSession
     edges, counts = pin_measured(
-        weighted_edges(travel_histogram(hops(fact))), hops=F.coalesce(F.sum("hop_count"), F.lit(0)), edges=F.count("*")
+        weighted_edges(hops(fact)), hops=F.coalesce(F.sum("hop_count"), F.lit(0)), edges=F.count("*")
     )
     counts["nodes"], *_ = run_together(
         spark,

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.headways import peak_arrivals
-from timepoint.operators.risk import WEIGHTS, riskiest, route_risk, route_totals
+from timepoint.operators.risk import WEIGHTS, network_median, riskiest, route_risk, route_totals
 from timepoint.scratch import pin_measured, run_together
 from timepoint.sources.csv_files import write_export
 from timepoint.sources.files import write_json
 
-NETWORK_FIGURES = ("routes_analyzed", "network_median_min")
-
 
 @dataclass(frozen=True)
 class Scoring:
@@ -40,18 +38,19 @@ def score_routes(
         route_totals(arrivals), **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("peak_visits", "headways")}
     )
     risk = route_risk(totals, weights)
-    _, top = run_together(
+    _, network, top = run_together(
         spark,
         [
             lambda: write_export(risk.orderBy("risk_rank"), folder, "route_crowding_risk"),
+            lambda: network_median(risk).first(),
             lambda: riskiest(risk).collect(),
         ],
     )
     report = {
         **counts,
-        "scored_routes": top[0].routes_analyzed if top else 0,
-        "network_median_min": top[0].network_median_min if top else None,
-        "top_routes": [{key: row[key] for key in row.asDict() if key not in NETWORK_FIGURES} for row in top],
+        "scored_routes": network.routes_analyzed,
+        "network_median_min": network.network_median_min,
+        "top_routes": [route.asDict() for route in top],
     }
     write_json(spark, f"{folder}/risk_report.json", report)
     return Scoring(risk, report)

@@ -8,7 +8,8 @@ from timepoint.operators.repairs import with_unreadable_time
 from timepoint.operators.star import route_dimension, star_schema, stop_dimension, timetable
 from timepoint.scratch import run_together
 from timepoint.sources.csv_files import write_export
-from timepoint.sources.feeds import Feed, in_listed_order
+from timepoint.sources.feeds import in_listed_order
+from timepoint.sources.schemas import Feed
 from timepoint.sources.warehouse import read_warehouse, write_warehouse
 
 TIMETABLE_VIEW = "timetable"

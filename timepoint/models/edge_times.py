@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.operators.relational import filled, medians, table_median
+from timepoint.functions.durations import exact_median
+from timepoint.operators.relational import filled, table_median
 from timepoint.operators.stop_graph import EDGE, with_distance
 from timepoint.sources.files import read_json, write_json
 
@@ -47,13 +48,13 @@ class EdgeTimeModel:
     def fit(cls, training: DataFrame) -> EdgeTimeModel:
         # One metre is added to every distance, so that stops on the same point have a pace too.
         log_pace = F.round(F.log(F.expr("weight / (distance_m + 1)")), LOG_PACE_PLACES)
-        bands = medians(training.select(_band().alias("band"), log_pace.alias("log_pace")), ["band"], "log_pace")
-        well_seen = bands.where(F.col("count") >= FEWEST_EDGES_PER_BAND)
+        banded = training.select(_band().alias("band"), log_pace.alias("log_pace")).groupBy("band")
+        bands = banded.agg(F.count("*").alias("edges"), F.exp(exact_median("log_pace")).alias("pace"))
         paces = training.where("distance_m > 0").selectExpr(*EDGE, "weight / distance_m AS pace")
         overall = table_median(paces, "pace", EDGE).first()["median"]
         if overall is None and not training.isEmpty():
             overall = 0.0
-        return cls(well_seen.selectExpr("band", "exp(median) AS pace"), overall)
+        return cls(bands.where(F.col("edges") >= FEWEST_EDGES_PER_BAND).drop("edges"), overall)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_sec`` to rows with a ``distance_m``, and ``baseline_sec`` from the overall pace alone."""

@@ -14,7 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.relational import distinct_filled, filled, spread
+from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.skew import spread
 from timepoint.scratch import pin
 
 # Tasks carry the seeding step with them, so executors don't need the package installed.

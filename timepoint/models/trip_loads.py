@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.times import hour_of_day
 from timepoint.operators.relational import filled
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_measured
 from timepoint.sources.files import read_json, write_json
 
@@ -31,7 +32,8 @@ def with_features(runs: DataFrame, fact: DataFrame, trips: DataFrame) -> DataFra
     starts = fact.groupBy("trip_id").agg(F.min("departure_sec").alias("start_sec"))
     hours = filled(starts, "start_sec").select("trip_id", hour_of_day("start_sec").alias("start_hour"))
     routes = trips.groupBy("trip_id").agg(F.min("route_id").alias("route_id"))
-    return runs.join(hours, "trip_id").join(routes, "trip_id", "left").withColumn("weekday", F.weekday("service_date"))
+    described = runs.join(lookup(hours.join(routes, "trip_id", "left")), "trip_id")
+    return described.withColumn("weekday", F.weekday("service_date"))
 
 
 def examples(trip_loads: DataFrame, fact: DataFrame, trips: DataFrame) -> DataFrame:

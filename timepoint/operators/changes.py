@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.repairs import VISIT, VISIT_KEY
+from timepoint.operators.skew import lookup
 from timepoint.operators.star import visit_facts
 from timepoint.operators.stop_graph import EDGE, hops, travel_histogram
 from timepoint.scratch import pin
@@ -53,6 +54,11 @@ def with_changes(stop_times: DataFrame, changes: DataFrame) -> DataFrame:
     return current(corrected(uncorrected(stop_times), changes))
 
 
+def of_same_trips(visits: DataFrame, others: DataFrame) -> DataFrame:
+    """The visits of the trips that occur in ``others``."""
+    return visits.join(lookup(others.select("trip_id").distinct()), "trip_id", "left_semi")
+
+
 def summed_histogram(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*EDGE, "travel_sec").agg(F.sum("count").alias("count")).where("count != 0")
 
@@ -65,7 +71,7 @@ def histogram_shift(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def correction_shift(stop_times: DataFrame, changes: DataFrame) -> DataFrame:
     """How the changes shift the travel-time histogram. Only the trips that they touch are paired up again."""
-    touched = pin(stop_times.join(changes.select("trip_id").distinct(), "trip_id", "left_semi"))
+    touched = pin(of_same_trips(stop_times, changes))
     return histogram_shift(visit_facts(touched), visit_facts(with_changes(touched, changes)))
 
 

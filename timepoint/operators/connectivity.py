@@ -11,6 +11,7 @@ from timepoint.operators.graph.centrality import betweenness, mean_costs
 from timepoint.operators.graph.components import reach_counts, strong_components
 from timepoint.operators.graph.network import Network, reverse
 from timepoint.operators.graph.search import costs_from
+from timepoint.operators.skew import lookup
 
 # The journey lengths, in minutes, within which stops are counted.
 REACH_MINUTES = (10, 20, 30)
@@ -23,7 +24,7 @@ def _per_stop(nodes: DataFrame, figures: DataFrame) -> DataFrame:
 def _sized_groups(nodes: DataFrame, members: DataFrame, kind: str) -> DataFrame:
     """Every stop with its group and that group's size. A stop without edges is a group of its own."""
     members = members.toDF("node", "name")
-    sized = members.join(members.groupBy("name").count(), "name")
+    sized = members.join(lookup(members.groupBy("name").count()), "name")
     return _per_stop(nodes, sized).selectExpr(
         "stop_id", f"coalesce(name, stop_id) AS {kind}_id", f"coalesce(count, 1) AS {kind}_size"
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import Network, reverse
 from timepoint.operators.graph.search import costs_from, path_shares, reach_totals
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_measured
 
 # Sums of doubles differ in their last bits from run to run; estimates are cut to so many decimal places.
@@ -33,7 +34,7 @@ def _draw(seed: int) -> Column:
 
 
 def _with_island_size(network: Network) -> DataFrame:
-    return network.nodes.join(network.nodes.groupBy("island").agg(F.count("*").alias("size")), "island")
+    return network.nodes.join(lookup(network.nodes.groupBy("island").agg(F.count("*").alias("size"))), "island")
 
 
 def mean_costs(network: Network, samples: int = 320, relative_error: float = 0.033) -> DataFrame:
@@ -45,7 +46,7 @@ def mean_costs(network: Network, samples: int = 320, relative_error: float = 0.0
     """
     nodes = _with_island_size(network)
     scouted = pin(costs_from(network, nodes.where(_draw(1) * F.col("size") < SCOUTS).selectExpr("node AS origin")))
-    shares = scouted.join(scouted.groupBy("origin").agg(F.sum("cost").alias("total")), "origin")
+    shares = scouted.join(lookup(scouted.groupBy("origin").agg(F.sum("cost").alias("total"))), "origin")
     remote = shares.groupBy(F.col("dest").alias("node")).agg(F.max(F.try_divide("cost", "total")).alias("share"))
     chance = F.expr(f"least(1, {samples} * greatest(share, 1 / size))")
     drawn = nodes.join(remote, "node", "left").where(_draw(2) < chance)
@@ -79,7 +80,7 @@ def betweenness(network: Network, pilot: int = 256) -> DataFrame:
     def estimates(origins: DataFrame, shares: DataFrame) -> DataFrame:
         sums = shares.groupBy("node").agg(F.sum("total").alias("total"), F.sum("squares").alias("squares"))
         drawn = origins.groupBy("island").agg(F.count("*").alias("drawn"))
-        summed = nodes.join(sums, "node", "left").fillna(0).join(drawn, "island")
+        summed = nodes.join(sums, "node", "left").fillna(0).join(lookup(drawn), "island")
         return summed.withColumn("estimate", F.expr("total * size / drawn"))
 
     def shares_from(origins: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def betweenness(network: Network, pilot: int = 256) -> DataFrame:
     tolerance = F.col("estimate") * OWN_TOLERANCE + (measured["top"] or 0.0) * TOP_TOLERANCE
     needed = 1 / (F.pow(tolerance / F.col("size") / SAFETY, 2) / variance + 1 / F.col("size"))
     quotas = piloted.groupBy("island").agg(F.greatest(F.ceil(F.max(needed)), F.lit(pilot)).alias("quota"))
-    chosen = nodes.join(quotas, "island").where("turn < quota")
+    chosen = nodes.join(lookup(quotas), "island").where("turn < quota")
 
     shares = shares_from(chosen.where(F.col("turn") >= pilot)).unionByName(piloted.select("node", "total", "squares"))
     return estimates(chosen, shares).select("node", F.round("estimate", ESTIMATE_PLACES).alias("betweenness"))

@@ -10,6 +10,7 @@ from timepoint.operators.graph.frontier import settle
 from timepoint.operators.graph.network import Network, edge_ends, named_by_smallest, reverse, with_end_values
 from timepoint.operators.graph.search import reach_totals
 from timepoint.operators.graph.tasks import in_tasks
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin
 
 
@@ -58,7 +59,7 @@ def reach_counts(network: Network) -> DataFrame:
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
     bridges = with_end_values(network.edges, members, "component").where("source_component != target_component")
     between = bridges.selectExpr("source_component AS source", "target_component AS target", "1D AS weight").distinct()
-    condensed = Network.of(between.join(sizes.toDF("target", "target_size"), "target"))
+    condensed = Network.of(between.join(lookup(sizes).toDF("target", "target_size"), "target"))
     beyond = reach_totals(condensed, condensed.edges.selectExpr("source AS origin"))
     totals = sizes.join(beyond.withColumnRenamed("origin", "component"), "component", "left")
-    return members.join(totals, "component").selectExpr("node", "size - 1 + coalesce(reached, 0) AS reached")
+    return members.join(lookup(totals), "component").selectExpr("node", "size - 1 + coalesce(reached, 0) AS reached")

@@ -20,9 +20,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Origins are taken in chunks of about this many cells, which keeps the arrays in the processor's cache.
 CHUNK_CELLS = 250_000
 
-# Within one second riders first land, then pass along connections that take no time, then leave.
-LAND, PASS, LEAVE = range(3)
-
 Result = Iterator[dict[str, object]]
 
 
@@ -58,7 +55,7 @@ class Island:
         head = tail + self.step[edge]
         if cost is None:
             return tail, edge, head
-        best = cost[tail] + self.weight[edge] == cost[head]
+        best = np.flatnonzero(cost[tail] + self.weight[edge] == cost[head])
         return tail[best], edge[best], head[best]
 
     def relax(
@@ -72,7 +69,7 @@ class Island:
         while len(frontier):
             tail, edge, head = self.leave(frontier, cost)
             offer = total[tail] + weight[edge]
-            better = (offer < total[head]) & (offer <= limit)
+            better = np.flatnonzero((offer < total[head]) & (offer <= limit))
             head = head[better]
             np.minimum.at(total, head, offer[better])
             claim[head] = turn = np.arange(len(head))
@@ -211,55 +208,3 @@ def strong_components(edges: pa.Table) -> Result:
                 stack += behind[member]
         smallest[group] = min(group, default=node)
     yield {"node": ids, "component": ids.take(smallest)}
-
-
-def earliest_arrivals(connections: pa.Table, searches: pa.Table) -> Result:
-    """One scan of the connections in time order, which carries every search along as one bit of an integer."""
-    ids = node_ids(connections["source"], connections["target"], searches["origin"], searches["dest"])
-    here, bound_for, arrival = [0] * len(ids), [0] * len(ids), np.full(len(searches), -1)
-    for search, dest in enumerate(node_numbers(searches["dest"], ids).tolist()):
-        bound_for[dest] |= 1 << search
-
-    aboard = {search: 1 << search for search in range(len(searches))}
-    now, passing = -1, {}
-    for second, phase, link, source, target in _timeline(connections, searches, ids):
-        if phase == LEAVE:
-            aboard[link] = here[source]
-            continue
-        if second != now:
-            now, passing = second, {}
-        if phase == PASS:
-            passing.setdefault(source, []).append(target)
-        riders, landings = here[source] if phase == PASS else aboard.pop(link), [target]
-        for node in landings:
-            if (merged := here[node] | riders) != here[node]:
-                here[node] = merged
-                landings += passing.get(node, ())
-                while home := riders & bound_for[node]:
-                    search = home.bit_length() - 1
-                    arrival[search] = second
-                    bound_for[node] ^= 1 << search
-    found = searches.filter(arrival >= 0)
-    yield {**dict(zip(found.column_names, found.columns)), "arrival": arrival[arrival >= 0]}
-
-
-def _timeline(connections: pa.Table, searches: pa.Table, ids: pa.Array) -> Iterator[tuple[int, ...]]:
-    """Events as second, phase, link, source and target. A search starts by landing at its origin."""
-    origin = node_numbers(searches["origin"], ids)
-    source, target = node_numbers(connections["source"], ids), node_numbers(connections["target"], ids)
-    departure, arrival = connections["departure"].to_numpy(), connections["arrival"].to_numpy()
-    link, lasts = len(origin) + np.arange(len(source)), arrival > departure
-
-    def events(*fields: np.ndarray | int) -> np.ndarray:
-        return np.stack(np.broadcast_arrays(*fields), axis=1)
-
-    timeline = np.concatenate(
-        [
-            events(searches["start"].to_numpy(), LAND, np.arange(len(origin)), origin, origin),
-            events(arrival, LAND, link, source, target)[lasts],
-            events(departure, np.where(lasts, LEAVE, PASS), link, source, target),
-        ]
-    )
-    order = np.argsort(timeline[:, 0] * 3 + timeline[:, 1])
-    for first in range(0, len(order), CHUNK_CELLS):
-        yield from zip(*timeline[order[first : first + CHUNK_CELLS]].T.tolist())

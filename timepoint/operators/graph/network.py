@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.graph import kernels
 from timepoint.operators.graph.tasks import in_tasks
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_counted
 from timepoint.settings import ISLAND_EDGES
 
@@ -33,7 +34,7 @@ def with_end_values(edges: DataFrame, values: DataFrame, column: str) -> DataFra
 def named_by_smallest(members: DataFrame, group: str) -> DataFrame:
     """Rename each ``group`` after its smallest ``node``."""
     names = members.groupBy(group).agg(F.min("node").alias("smallest"))
-    return members.join(names, group).selectExpr("node", f"smallest AS {group}")
+    return members.join(lookup(names), group).selectExpr("node", f"smallest AS {group}")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

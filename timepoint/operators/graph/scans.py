@@ -1,0 +1,184 @@
+"""The scans that one task runs over one island's timetable, in time order, for all its searches at once.
+
+They follow Dibbelt, Pajor, Strasser and Wagner, "Connection scan algorithm", 2018.
+"""
+
+from __future__ import annotations
+
+import sys
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from heapq import heappop, heappush
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from timepoint.operators.graph.kernels import CHUNK_CELLS, Result, node_ids, node_numbers
+
+# Tasks carry this module with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Within one second riders first land, then pass along connections that take no time, then leave.
+LAND, PASS, LEAVE = range(3)
+
+# A scan for journeys may keep a number per call and search; this bounds how many.
+SCAN_CELLS = 250_000_000
+
+
+def _events(*fields: np.ndarray | int) -> np.ndarray:
+    """Rows that begin with a second and a phase."""
+    return np.stack(np.broadcast_arrays(*fields), axis=1)
+
+
+def _in_time_order(*events: np.ndarray) -> Iterator[tuple[int, ...]]:
+    timeline = np.concatenate(events)
+    order = np.argsort(timeline[:, 0] * 3 + timeline[:, 1], kind="stable")
+    for first in range(0, len(order), CHUNK_CELLS):
+        yield from zip(*timeline[order[first : first + CHUNK_CELLS]].T.tolist())
+
+
+def earliest_arrivals(connections: pa.Table, searches: pa.Table) -> Result:
+    """One scan of the connections in time order, which carries every search along as one bit of an integer."""
+    ids = node_ids(connections["source"], connections["target"], searches["origin"], searches["dest"])
+    here, bound_for, arrival = [0] * len(ids), [0] * len(ids), np.full(len(searches), -1)
+    for search, dest in enumerate(node_numbers(searches["dest"], ids).tolist()):
+        bound_for[dest] |= 1 << search
+
+    # A search starts as if it landed at its origin from a connection of its own.
+    aboard = {search: 1 << search for search in range(len(searches))}
+    origin = node_numbers(searches["origin"], ids)
+    links = [len(searches) + np.arange(len(connections))]
+    links += [node_numbers(connections[end], ids) for end in ("source", "target")]
+    leaves, lands = connections["departure"].to_numpy(), connections["arrival"].to_numpy()
+    timeline = _in_time_order(
+        _events(searches["start"].to_numpy(), LAND, np.arange(len(searches)), origin, origin),
+        _events(lands, LAND, *links)[lands > leaves],
+        _events(leaves, np.where(lands > leaves, LEAVE, PASS), *links),
+    )
+
+    now, passing = -1, {}
+    for second, phase, link, source, target in timeline:
+        if phase == LEAVE:
+            aboard[link] = here[source]
+            continue
+        if second != now:
+            now, passing = second, {}
+        if phase == PASS:
+            passing.setdefault(source, []).append(target)
+        riders, landings = here[source] if phase == PASS else aboard.pop(link), [target]
+        for node in landings:
+            if (merged := here[node] | riders) != here[node]:
+                here[node] = merged
+                landings += passing.get(node, ())
+                while home := riders & bound_for[node]:
+                    search = home.bit_length() - 1
+                    arrival[search] = second
+                    bound_for[node] ^= 1 << search
+    found = searches.filter(arrival >= 0)
+    yield {**dict(zip(found.column_names, found.columns)), "arrival": arrival[arrival >= 0]}
+
+
+class JourneyScan:
+    """The earliest arrival with each number of rides, for two riders per search, of whom only the odd one walks.
+
+    Every stop logs the arrivals by vehicle that improve on the earlier ones. An entry holds the second, each
+    rider's fewest rides by then, and the call that brought them, or None where they set out.
+    """
+
+    def __init__(self, calls: pa.Table, walks: pa.Table, searches: pa.Table, ids: pa.Array) -> None:
+        self.ids, self.trip = ids.to_pylist(), calls["trip_id"].combine_chunks()
+        stop, run = node_numbers(calls["source"], ids), calls["run"].to_numpy()
+        first_call = np.searchsorted(run, run)
+        arrival, departure = (calls[moment].fill_null(-1).to_numpy() for moment in ("arrival", "departure"))
+        self.stop, self.first_call, self.departure = stop, first_call, departure
+        self.walks_from, self.walks_to = defaultdict(list), defaultdict(list)
+        ends = (node_numbers(walks[end], ids).tolist() for end in ("source", "target"))
+        for source, target, seconds in sorted(zip(*ends, walks["walk_sec"].to_pylist())):
+            self.walks_from[source].append((target, seconds))
+            self.walks_to[target].append((source, seconds))
+
+        start, call = searches["start"].to_numpy(), np.arange(len(calls))
+        events = (
+            _events(start, PASS, np.arange(len(start)), node_numbers(searches["origin"], ids), 0),
+            _events(arrival, LAND, call, stop, first_call)[(arrival > start.min()) & (call > first_call)],
+            _events(departure, LEAVE, call, stop, first_call)[departure >= start.min()],
+        )
+        self.logs = self._scan(events, 2 * len(start), np.uint8) or self._scan(events, 2 * len(start), np.int32)
+
+    def _scan(self, events: tuple[np.ndarray, ...], riders: int, kind: type) -> list[list[tuple]] | None:
+        """The stops' logs, or None if some rider needs more rides than a byte can count."""
+        unreached = np.iinfo(kind).max - 1
+        nobody, one, least = np.full(riders, unreached, kind), np.ones(riders, kind), np.minimum
+        not_walking = np.where(np.arange(riders) % 2, 0, nobody)
+        logs, boarding = [[(-1, nobody, None)] for _ in self.ids], [nobody] * len(self.ids)
+        aboard, walking = [nobody] * len(self.stop), [(np.inf,)]
+        for second, phase, number, stop, run in _in_time_order(*events):
+            if phase == LEAVE:
+                while walking[0][0] <= second:
+                    _, target, _, _, rides = heappop(walking)
+                    boarding[target] = least(boarding[target], rides)
+                aboard[run] = least(aboard[run], boarding[stop])
+                continue
+            log = logs[stop]
+            known = log[-1][1]
+            rides = least(known, aboard[run] if phase == LAND else nobody * (np.arange(riders) // 2 != number))
+            if (counts := rides.tobytes()) != known.tobytes():
+                if kind is np.uint8 and unreached - 1 in counts:
+                    return None
+                log.append((second, rides, number if phase == LAND else None))
+                rides = rides + one
+                boarding[stop] = least(boarding[stop], rides)
+                for target, seconds in self.walks_from.get(stop, ()):
+                    heappush(walking, (second + seconds, target, stop, len(log), rides | not_walking))
+        return logs
+
+    def journeys(self, rider: int, dest: int) -> Iterator[list[tuple]]:
+        """The legs of the earliest journey, then of the earliest with fewer rides than that, and so on."""
+        most = self.logs[dest][0][1].item(rider) - 1
+        while approach := min(self._approaches(rider, dest, most), default=None):
+            legs = list(self._legs_back(rider, dest, approach))[::-1]
+            most = sum(trip is not None for trip, *_ in legs) - 1
+            yield legs
+
+    def _approaches(self, rider: int, stop: int, most: int) -> Iterator[tuple]:
+        """The ways to be at a stop after at most so many rides: the second, the walk, and where and how it began."""
+        for source, seconds in [(stop, 0), *(self.walks_to.get(stop, ()) if rider % 2 else ())]:
+            log = self.logs[source]
+            if log[-1][1].item(rider) <= most:
+                entry = log[bisect_left(log, True, key=lambda entry: entry[1].item(rider) <= most)]
+                yield entry[0] + seconds, seconds, source, entry
+
+    def _legs_back(self, rider: int, stop: int, approach: tuple) -> Iterator[tuple]:
+        """Trace a journey from its end, boarding each vehicle at the call that takes the least walking."""
+        while True:
+            second, walk, source, (landed, rides, last) = approach
+            if walk:
+                yield None, self.ids[source], self.ids[stop], landed, second
+            if last is None:
+                return
+            boarded = None
+            for call in range(last - 1, self.first_call[last] - 1, -1):
+                for way in self._approaches(rider, self.stop.item(call), rides.item(rider) - 1):
+                    if way[0] <= self.departure[call] < landed and (boarded is None or way[1] < approach[1]):
+                        boarded, approach = call, way
+                if boarded is not None and not approach[1]:
+                    break
+            stop = self.stop.item(boarded)
+            yield self.trip[last].as_py(), self.ids[stop], self.ids[source], self.departure.item(boarded), landed
+
+
+def journeys(edges: pa.Table, searches: pa.Table) -> Result:
+    """Each search's best journey for every number of rides, once without walks and once with them."""
+    ids = node_ids(edges["source"], edges["target"], searches["origin"], searches["dest"])
+    calls = edges.filter(edges["trip_id"].is_valid()).sort_by([("run", "ascending"), ("stop_sequence", "ascending")])
+    walks = edges.filter(edges["trip_id"].is_null())
+    width = max(1, SCAN_CELLS // (len(calls) + 1))
+    for first in range(0, len(searches), width):
+        chunk = searches.slice(first, width)
+        scan, dests = JourneyScan(calls, walks, chunk, ids), np.repeat(node_numbers(chunk["dest"], ids), 2).tolist()
+        found = [list(scan.journeys(rider, dest)) for rider, dest in enumerate(dests)]
+        del scan
+        asked = chunk.take(np.repeat(np.arange(len(found)) // 2, list(map(len, found))))
+        yield {**dict(zip(asked.column_names, asked.columns)), "legs": [legs for each in found for legs in each]}

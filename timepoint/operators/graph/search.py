@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.graph import frontier, kernels
 from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.tasks import Kernel, in_tasks
-from timepoint.operators.relational import sharded
+from timepoint.operators.skew import sharded
 from timepoint.settings import GROUP_ROWS, parallelism
 
 # Sending an island to one more task pays off once that task has about so many origins to search from.

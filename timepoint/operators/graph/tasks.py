@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from timepoint.operators.relational import spread
+from timepoint.operators.skew import spread
 
 Kernel = Callable[..., Iterator[dict[str, object]]]
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.times import HOUR
-from timepoint.operators.graph import kernels
+from timepoint.operators.graph import scans
 from timepoint.operators.graph.frontier import settle
 from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.tasks import in_tasks
-from timepoint.operators.relational import sharded
+from timepoint.operators.skew import sharded
 from timepoint.scratch import pin
 
 SEARCH = ["origin", "dest", "start"]
@@ -28,7 +28,7 @@ def earliest_arrivals(network: Network, searches: DataFrame) -> DataFrame:
     def within_tasks(connections: DataFrame, placed: DataFrame) -> DataFrame:
         batches, copies = sharded(placed, connections, ["island"], F.ceil(F.count("*") / SEARCHES_PER_TASK), SEARCH)
         schema = "origin string, dest string, start bigint, arrival bigint"
-        return in_tasks(kernels.earliest_arrivals, schema, ["island", "shard"], copies, batches)
+        return in_tasks(scans.earliest_arrivals, schema, ["island", "shard"], copies, batches)
 
     return network.by_island_size(within_tasks, _arrivals_by_joins, network.place(searches.select(*SEARCH)))
 

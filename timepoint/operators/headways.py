@@ -7,17 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.durations import estimated_quantiles, exact_median
 from timepoint.functions.times import PEAKS, Peaks, hour_of_day, in_peak, peak_window
-from timepoint.operators.ordering import nulls_last, thinned, with_neighbours
-from timepoint.operators.relational import distinct_filled, filled, histogram_medians
-from timepoint.scratch import pin
+from timepoint.operators.ordering import nulls_last, with_neighbours
+from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.skew import thinned
 
 # Each direction of a line has its own id, and a feed may list one id under several names.
 ROUTE = ("route_id", "route_short_name", "route_long_name")
 
-# Estimated quantiles are off by at most one in so many ranks.
-QUANTILE_ACCURACY = 1000
-
 
 def peak_visits(
     fact: DataFrame, trips: DataFrame, routes: DataFrame, peaks: Peaks = PEAKS, by: Sequence[str] = ()
@@ -91,22 +89,20 @@ def distinct_gaps(fact: DataFrame, visits: Callable[[DataFrame], DataFrame], key
 
 def stop_headways(gaps: DataFrame) -> DataFrame:
     """The mean and median headway at each stop, pooled over its routes."""
-    histogram = pin(gaps.groupBy("stop_id", "route_id", "headway_min").count())
-    totals = histogram.groupBy("stop_id").agg(
+    histogram = gaps.groupBy("stop_id", "route_id", "headway_min").count()
+    return histogram.groupBy("stop_id").agg(
         F.sum("count").alias("gaps"),
         F.count_distinct("route_id").alias("route_count"),
         F.expr("sum(headway_min * count) / sum(count)").alias("avg_headway_min"),
+        exact_median("headway_min", "count").alias("median_headway_min"),
     )
-    pooled = histogram.groupBy("stop_id", "headway_min").agg(F.sum("count").alias("count"))
-    middle = histogram_medians(pooled, ["stop_id"], "headway_min")
-    return totals.join(middle.selectExpr("stop_id", "median AS median_headway_min"), "stop_id")
 
 
 def headway_quantiles(gaps: DataFrame) -> DataFrame:
     """Each route's median and 95th-percentile headway, from sketches of bounded size."""
     sketched = gaps.groupBy("route_id").agg(
         F.count("*").alias("gaps"),
-        F.percentile_approx("headway_min", [0.5, 0.95], QUANTILE_ACCURACY).alias("quantiles"),
+        estimated_quantiles("headway_min", [0.5, 0.95]).alias("quantiles"),
     )
     return sketched.selectExpr("route_id", "gaps", "quantiles[0] AS p50_min", "quantiles[1] AS p95_min")
 

@@ -14,14 +14,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from timepoint.operators.skew import hot_keys, lookup, thinned
 from timepoint.scratch import pin, pin_measured
-from timepoint.settings import GROUP_ROWS, parallelism
+from timepoint.settings import GROUP_ROWS
 
 Order = Sequence[Column | str]
 
-# How many rows a key at the size limit is expected to leave in the sample.
-SAMPLED_ROWS_AT_LIMIT = 200
-
 # monotonically_increasing_id counts rows in its low bits and holds the partition number above them.
 ROW_BITS = 33
 
@@ -30,31 +28,6 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def _sampling_rate(frame: DataFrame) -> float:
-    return min(1.0, SAMPLED_ROWS_AT_LIMIT / GROUP_ROWS.get(frame.sparkSession))
-
-
-def thinned(frame: DataFrame) -> DataFrame:
-    """The sample in which hot keys are looked for. Thin a table before joining it, to keep the look cheap."""
-    return frame.sample(_sampling_rate(frame), seed=0)
-
-
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that selects the rows of hot keys, or None if there are none.
-
-    A key is hot if it exceeds both the size limit and one task's fair share of all rows, so there are
-    fewer hot keys than tasks. They are known by hash; a key that collides is merely split as well.
-    """
-    spark = sample.sparkSession
-    tasks = parallelism(spark)
-    sizes = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    large = sizes.where(F.col("count") > GROUP_ROWS.get(spark) * _sampling_rate(sample))
-    rows = dict(large.orderBy(F.desc("count")).take(tasks + 1))
-    total = rows.pop(None, 0)
-    hot = [key for key, count in rows.items() if count * tasks >= total]
-    return F.xxhash64(*keys).isin(hot) if hot else None
-
-
 def numbered(frame: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 in the given order, over the whole table or within each ``by`` group.
 
@@ -73,7 +46,7 @@ def numbered(frame: DataFrame, order: Order, name: str, by: Sequence[str] = ())
     if not by:
         return placed
     grouped = placed.withColumn("_group", F.struct(*by))
-    firsts = grouped.groupBy("_group").agg(F.min(name).alias("_first"))
+    firsts = lookup(grouped.groupBy("_group").agg(F.min(name).alias("_first")))
     return grouped.join(firsts, "_group").select(*frame.columns, (F.col(name) - F.col("_first") + 1).alias(name))
 
 

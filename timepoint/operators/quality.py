@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.relational import filled, union_all
-from timepoint.sources.schemas import FEED, conform
-
-Feed = Mapping[str, DataFrame]
+from timepoint.sources.schemas import FEED, Feed, conform
 
 FINDING = "struct<check_name: string, table_name: string, subject: string, result: double>"
 
@@ -66,21 +64,24 @@ def table_shapes(feed: Feed) -> DataFrame:
     )
 
 
+def _by_position(table: DataFrame) -> DataFrame:
+    """The table with plain column names, since a CSV header may hold any text."""
+    return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
+
+
 def column_profile(feed: Feed, nan_is_null: bool = True) -> DataFrame:
     """Each column's position, type and number of values, from one pass over each table."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        kinds = [kind for _, kind in table.dtypes]
-        # Columns go by position here, because a CSV header may hold any text.
-        plain = [f"c{position}" for position in range(len(kinds))]
-        values = [f"nanvl({c}, NULL)" if nan_is_null and kind == "double" else c for c, kind in zip(plain, kinds)]
+        plain = _by_position(table)
+        values = (f"nanvl({c}, NULL)" if nan_is_null and kind == "double" else c for c, kind in plain.dtypes)
         counts = ", ".join(f"count({value})" for value in values)
-        counted = table.toDF(*plain).selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
+        counted = plain.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
         return counted.selectExpr("posexplode(counts) AS (position, non_null_count)", "row_count").select(
             _table_name(name),
             F.get(F.lit(table.columns), "position").alias("column_name"),
             "position",
-            F.get(F.lit(kinds), "position").alias("data_type"),
+            F.get(F.lit([kind for _, kind in plain.dtypes]), "position").alias("data_type"),
             "non_null_count",
             "row_count",
         )
@@ -95,23 +96,34 @@ def null_counts(feed: Feed) -> DataFrame:
     return counts.where("null_count > 0")
 
 
-def _surplus(table: DataFrame) -> DataFrame:
-    plain = table.toDF(*(f"c{position}" for position in range(len(table.columns))))
-    copies = plain.groupBy(*plain.columns).count().where("count > 1")
-    return copies.selectExpr("coalesce(sum(count - 1), 0) AS duplicates")
+def _repetition(name: str, table: DataFrame) -> DataFrame:
+    """One row: the table's rows, its ``duplicates``, and the ``nulls`` of each of its columns, from one pass."""
+    plain = _by_position(table)
+    total = "coalesce(sum({}), 0)".format
+    nulls = ", ".join(total(f"if({column} IS NULL, count, 0)") for column in plain.columns)
+    copies = plain.groupBy(*plain.columns).count()
+    return copies.agg(
+        _table_name(name),
+        F.expr(total("count")).alias("row_count"),
+        F.expr(total("greatest(count - 1, 0)")).alias("duplicates"),
+        F.lit(table.columns).cast("array<string>").alias("column_names"),
+        F.expr(f"CAST(array({nulls}) AS array<bigint>)").alias("nulls"),
+    )
+
+
+def _row_repetition(feed: Feed) -> DataFrame:
+    return union_all(_repetition(name, table) for name, table in _published(feed).items())
 
 
 def duplicate_rows(feed: Feed) -> DataFrame:
     """Each table's copies of whole rows beyond the first."""
-    return union_all(_surplus(table).select(_table_name(name), "*") for name, table in _published(feed).items())
+    return _row_repetition(feed).select("table_name", "duplicates")
 
 
 def duplicate_keys(feed: Feed) -> DataFrame:
     """Each keyed table's rows beyond the first per key."""
-    return union_all(
-        _surplus(_columns(feed, name, *key)).select(_table_name(name), F.lit(",".join(key)).alias("key_columns"), "*")
-        for name, key in KEYS.items()
-    )
+    keyed = union_all(_repetition(name, _columns(feed, name, *key)) for name, key in KEYS.items())
+    return keyed.selectExpr("table_name", "array_join(column_names, ',') AS key_columns", "duplicates")
 
 
 def repeated_keys(feed: Feed) -> DataFrame:
@@ -192,18 +204,26 @@ def bounding_box(stops: DataFrame) -> DataFrame:
     )
 
 
-def _findings(check: DataFrame, *findings: str) -> DataFrame:
-    """Report rows from a check's rows; each finding is SQL for the check, table, subject and result."""
-    rows = ", ".join(f"CAST(struct({finding}) AS {FINDING})" for finding in findings)
-    return check.selectExpr(f"inline(array({rows}))")
+def _finding(fields: str) -> str:
+    """SQL for one finding, from SQL for its check, table, subject and result."""
+    return f"CAST(struct({fields}) AS {FINDING})"
+
+
+def _findings(check: DataFrame, *findings: str, more: str = "array()") -> DataFrame:
+    """The given findings for each of a check's rows, and an array of ``more``."""
+    return check.selectExpr(f"inline(concat(array({', '.join(map(_finding, findings))}), {more}))")
 
 
 def quality_report(feed: Feed) -> DataFrame:
     """Every check as one table of findings."""
+    column_nulls = _finding("'nulls', table_name, name, null_count")
     checks = [
-        _findings(table_shapes(feed), "'rows', table_name, '', row_count"),
-        _findings(null_counts(feed), "'nulls', table_name, column_name, null_count"),
-        _findings(duplicate_rows(feed), "'duplicate_rows', table_name, '', duplicates"),
+        _findings(
+            _row_repetition(feed),
+            "'rows', table_name, '', row_count",
+            "'duplicate_rows', table_name, '', duplicates",
+            more=f"zip_with(column_names, nulls, (name, null_count) -> {column_nulls})",
+        ).where("check_name != 'nulls' OR result > 0"),
         _findings(duplicate_keys(feed), "'duplicate_keys', table_name, key_columns, duplicates"),
         _findings(
             link_integrity(feed),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.times import is_readable
-from timepoint.operators.ordering import nulls_last, thinned, with_nearest, with_neighbours
+from timepoint.operators.ordering import nulls_last, with_nearest, with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.skew import lookup, thinned
 from timepoint.sources.schemas import FEED
 
 TIMES = ["arrival_time", "departure_time"]
@@ -33,12 +34,11 @@ def unreadable_times(stop_times: DataFrame) -> DataFrame:
 def screened_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Each distinct visit with the first ``reason`` to distrust it, null if none, and its number of ``copies``."""
     rows = stop_times.groupBy(*VISIT).agg(F.count("*").alias("copies"))
-    conflicts = filled(rows, *VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("versions")).where("versions > 1")
-    checked = (
-        rows.join(conflicts, VISIT_KEY, "left")
-        .join(distinct_filled(trips, "trip_id").withColumn("trip_listed", F.lit(True)), "trip_id", "left")
-        .join(distinct_filled(stops, "stop_id").withColumn("stop_listed", F.lit(True)), "stop_id", "left")
-    )
+    versions = filled(rows, *VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("versions"))
+    checked = rows.join(lookup(versions.where("versions > 1")), VISIT_KEY, "left")
+    for kind, table in (("trip", trips), ("stop", stops)):
+        listed = distinct_filled(table, f"{kind}_id").withColumn(f"{kind}_listed", F.lit(True))
+        checked = checked.join(lookup(listed), f"{kind}_id", "left")
     reason = (
         F.when(F.expr("trip_id IS NULL OR stop_id IS NULL OR stop_sequence IS NULL"), "missing_key")
         .when(~is_readable("arrival_time") | ~is_readable("departure_time"), "unreadable_time")
@@ -87,12 +87,13 @@ def interpolated_times(fact: DataFrame) -> DataFrame:
         F.when(arrival.isNotNull(), F.struct(arrival.alias("arrival"), departure.alias("departure"))),
         sample=thinned(keyed),
     )
-    # Whole numbers keep the division exact, and pmod makes it go down when the times run backwards.
     spaced = framed.selectExpr(
         "*",
         "CAST(after.value.arrival - before.value.departure AS decimal(14)) * before.distance AS part",
-        "before.distance + after.distance AS steps",
-    ).withColumn("estimate", F.expr("before.value.departure + (part - pmod(part, nullif(steps, 0))) div nullif(steps, 0)"))
+        "nullif(before.distance + after.distance, 0) AS steps",
+    )
+    # Whole numbers keep the division exact, and pmod makes it go down when the times run backwards.
+    estimate = F.expr("before.value.departure + (part - pmod(part, steps)) div steps")
     method = (
         F.when(F.isnotnull("arrival_sec") & F.isnotnull("departure_sec"), "given")
         .when(arrival.isNotNull(), "copied")
@@ -102,7 +103,7 @@ def interpolated_times(fact: DataFrame) -> DataFrame:
     return spaced.select(
         *VISIT_KEY,
         "stop_id",
-        F.coalesce(arrival, "estimate").alias("arrival_sec"),
-        F.coalesce(departure, "estimate").alias("departure_sec"),
+        F.coalesce(arrival, estimate).alias("arrival_sec"),
+        F.coalesce(departure, estimate).alias("departure_sec"),
         method.alias("method"),
     )

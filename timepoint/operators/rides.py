@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.functions.durations import exact_median
 from timepoint.functions.times import second_of_day
 from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.timed import earliest_arrivals
 from timepoint.operators.ordering import with_neighbours
-from timepoint.operators.relational import distinct_filled, filled, histogram_medians
+from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_measured
 
 CALL = ["stop_sequence", "stop_id", "arrival_sec", "departure_sec"]
@@ -37,7 +39,8 @@ def _with_splits(calls: DataFrame, levels: Column) -> DataFrame:
     )
 
 
-def _usable_calls(fact: DataFrame) -> DataFrame:
+def usable_calls(fact: DataFrame) -> DataFrame:
+    """The visits at which a ride could begin or end."""
     calls = filled(fact, "trip_id", "stop_id", "stop_sequence").select("trip_id", *CALL)
     return calls.where("coalesce(arrival_sec, departure_sec) IS NOT NULL")
 
@@ -51,7 +54,7 @@ def connections(fact: DataFrame) -> DataFrame:
     earlier half and left at any arrival of its later half. Stops' ids are tagged ``s`` and rooms' ``r``.
     """
     call = F.struct(*CALL)
-    paired = with_neighbours(_usable_calls(fact), ["trip_id"], CALL, lambda trip: {"next": F.lead(call).over(trip)})
+    paired = with_neighbours(usable_calls(fact), ["trip_id"], CALL, lambda trip: {"next": F.lead(call).over(trip)})
     rides_on = "stop_sequence < next.stop_sequence AND departure_sec <= next.arrival_sec"
     orderly = f"(next IS NULL OR arrival_sec <= departure_sec AND {rides_on}) IS TRUE AS orderly"
     calls = pin(paired.where(~call.eqNullSafe(F.col("next"))).selectExpr("*", orderly))
@@ -65,7 +68,8 @@ def connections(fact: DataFrame) -> DataFrame:
     span = F.expr(f"length(bin(min({UNSIGNED_SEQUENCE}) ^ max({UNSIGNED_SEQUENCE})))")
     faulty = calls.groupBy("trip_id").agg(span.alias("levels"), F.every("orderly").alias("sound")).where("NOT sound")
     halves = _with_splits(calls.drop("next").join(pin(faulty), "trip_id"), F.col("levels"))
-    rooms = halves.join(halves.where("NOT orderly").select("trip_id", "split").distinct(), ["trip_id", "split"])
+    spanning = halves.where("NOT orderly").select("trip_id", "split").distinct()
+    rooms = halves.join(lookup(spanning), spanning.columns)
     stop, room = "concat('s', stop_id)", "concat('r', split, ':', trip_id)"
     passages = rooms.selectExpr(
         f"if(later, {room}, {stop}) AS source",
@@ -95,9 +99,9 @@ def _shortest_rides(pairs: DataFrame, fact: DataFrame) -> DataFrame:
     A pair looks only at the trips of its quieter stop, so a hub's trips aren't repeated for each of its pairs.
     """
     asked = pairs.selectExpr("explode(array(origin_stop_id, dest_stop_id)) AS stop_id").distinct()
-    calls = pin(_usable_calls(fact).join(asked, "stop_id", "left_semi").distinct())
+    calls = pin(usable_calls(fact).join(lookup(asked), "stop_id", "left_semi").distinct())
     served, measured = pin_measured(calls.groupBy("trip_id", "stop_id").count(), most=F.max("count"))
-    traffic = served.groupBy("stop_id").count()
+    traffic = lookup(served.groupBy("stop_id").count())
     for end in PAIR:
         pairs = pairs.join(traffic.toDF(end, f"{end}_trips"), end)
     quieter = "if(origin_stop_id_trips <= dest_stop_id_trips, origin_stop_id, dest_stop_id) AS stop_id"
@@ -142,9 +146,9 @@ def _split_rides(candidates: DataFrame, boardings: DataFrame, alightings: DataFr
 def with_direct_rides(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Add the number of trips that make each journey without a change, and their fastest and median time."""
     rides = _shortest_rides(pin(distinct_filled(requests, *PAIR)), fact)
-    histogram = pin(rides.groupBy(*PAIR, "ride_sec").count())
-    fastest = histogram.groupBy(*PAIR).agg(F.min("ride_sec").alias("fastest_sec"))
-    answers = histogram_medians(histogram, PAIR, "ride_sec").join(fastest, PAIR)
-    return requests.join(answers, PAIR, "left").selectExpr(
-        *requests.columns, "coalesce(count, 0) AS direct_trips", "fastest_sec", "median AS median_sec"
+    answers = rides.groupBy(*PAIR).agg(
+        F.count("*").alias("direct_trips"),
+        F.min("ride_sec").alias("fastest_sec"),
+        exact_median("ride_sec").alias("median_sec"),
     )
+    return requests.join(lookup(answers), PAIR, "left").fillna(0, ["direct_trips"])

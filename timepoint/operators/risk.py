@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.headways import ROUTE
 from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import distinct_filled, filled, table_median
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_measured
 
 # The weights of the headway score and the variability score.
@@ -85,15 +86,15 @@ def network_median(risk: DataFrame) -> DataFrame:
 
 
 def riskiest(risk: DataFrame, count: int = 10) -> DataFrame:
-    """The riskiest routes in rank order, each beside the figures for the whole network."""
-    network = network_median(risk).first()
-    top = risk.where(F.col("risk_rank") <= count).orderBy("risk_rank").limit(count)
-    return top.select(
-        *("risk_rank", "route_short_name", "route_long_name"),
-        *("avg_headway_min", "headway_std", "peak_trip_count", "crowding_risk_score"),
-        F.lit(network.routes_analyzed).cast("bigint").alias("routes_analyzed"),
-        F.lit(network.network_median_min).cast("double").alias("network_median_min"),
-    )
+    """The riskiest routes in rank order, with the columns that a report shows."""
+    shown = ("avg_headway_min", "headway_std", "peak_trip_count", "crowding_risk_score")
+    return risk.orderBy("risk_rank").limit(count).select("risk_rank", "route_short_name", "route_long_name", *shown)
+
+
+def beside_network_figures(routes: DataFrame, risk: DataFrame) -> DataFrame:
+    """Repeat the whole ranking's number of routes and median headway on every row."""
+    network = network_median(risk).select(F.struct("*")).scalar()
+    return routes.withColumn("network", network).select(*routes.columns, "network.*")
 
 
 def weight_sensitivity(risk: DataFrame, steps: int = 10) -> DataFrame:
@@ -140,10 +141,9 @@ def load_agreement(risk: DataFrame, loads: DataFrame) -> DataFrame:
     # One sort ranks all four columns; the offset that this adds to each doesn't move a correlation.
     tied = ["measure", "level"]
     placed = numbered(values.withColumn("level", F.round("value", TIE_PLACES)), [*tied, *ROUTE], "place")
-    ranked = placed.join(placed.groupBy(*tied).agg(F.avg("place").alias("rank")), tied)
-    pairs = ranked.groupBy(*ROUTE).pivot("measure", columns).agg(
-        F.max("value").alias("value"), F.max("rank").alias("rank")
-    )
+    ranked = placed.join(lookup(placed.groupBy(*tied).agg(F.avg("place").alias("rank"))), tied)
+    per_route = ranked.groupBy(*ROUTE).pivot("measure", columns)
+    pairs = per_route.agg(F.max("value").alias("value"), F.max("rank").alias("rank"))
     findings = (
         F.struct(
             F.lit(measure).alias("measure"),

@@ -9,6 +9,7 @@ from timepoint.functions.times import hour_of_day, in_peak
 from timepoint.operators.headways import distinct_gaps
 from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.skew import lookup
 from timepoint.scratch import pin
 
 # A sketch with 2**14 registers takes about 8 KB and has a standard error of under 1%.
@@ -48,7 +49,7 @@ def stop_patterns(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     )
     ranked = numbered(patterns, [F.desc("trip_count"), "first_trip"], "rank", by=["route_id"])
     totals = ranked.groupBy("route_id").agg(F.sum("trip_count").alias("route_trips"))
-    return ranked.join(totals, "route_id").selectExpr(
+    return ranked.join(lookup(totals), "route_id").selectExpr(
         "route_id", "int(rank) AS pattern_rank", "stop_ids", "trip_count", "trip_count / route_trips AS trip_share"
     )
 
@@ -61,9 +62,10 @@ def service_totals(fact: DataFrame, trips: DataFrame, dim_routes: DataFrame) ->
     cell = ["route_type_desc", "hour_of_day"]
     routed = trips.select("trip_id", "route_id").join(dim_routes.select("route_id", "route_type_desc"), "route_id")
     visits = filled(fact, "hour_of_day").join(routed, "trip_id")
-    members = visits.groupingSets([[*cell, "trip_id", "route_id"], [*cell, "stop_id"]], *cell, "trip_id", "route_id", "stop_id")
+    by_trip, by_stop = [*cell, "trip_id", "route_id"], [*cell, "stop_id"]
     return (
-        members.count()
+        visits.groupingSets([by_trip, by_stop], *by_trip, "stop_id")
+        .count()
         .cube(*cell)
         .agg(
             F.sum(F.when(F.isnotnull("trip_id"), F.col("count"))).alias("visits"),
@@ -75,7 +77,8 @@ def service_totals(fact: DataFrame, trips: DataFrame, dim_routes: DataFrame) ->
 
 def stop_profiles(stops: DataFrame, fact: DataFrame, trips: DataFrame) -> DataFrame:
     """Every listed stop's visits, routes, first and last bus, and longest time without one."""
-    timing = distinct_gaps(fact, lambda rows: rows, ["stop_id"]).groupBy("stop_id").agg(
+    gaps = distinct_gaps(fact, lambda rows: rows, ["stop_id"])
+    timing = gaps.groupBy("stop_id").agg(
         F.count("*").alias("visits"),
         F.count_if(in_peak(hour_of_day("arrival_sec"))).alias("peak_visits"),
         F.min("arrival_sec").alias("first_arrival_sec"),
@@ -100,8 +103,8 @@ def transfer_waits(fact: DataFrame, trips: DataFrame) -> DataFrame:
     """
     routed = fact.join(distinct_filled(trips, "trip_id", "route_id"), "trip_id")
     calls = distinct_filled(routed, "stop_id", "trip_id", "route_id", "arrival_sec", "departure_sec")
-    events = calls.selectExpr("stop_id", "route_id", "stack(2, arrival_sec, true, departure_sec, false) AS (sec, arrives)")
-    events = pin(events)
+    moments = "stack(2, arrival_sec, true, departure_sec, false) AS (sec, arrives)"
+    events = pin(calls.drop("trip_id")).selectExpr("stop_id", "route_id", moments)
     leaving = F.when(~F.col("arrives"), F.col("route_id"))
     # What leaves in a second: null if nothing, otherwise a struct naming the route if there is only one.
     only_route = F.when(F.min(leaving) == F.max(leaving), F.min(leaving)).alias("only_route")

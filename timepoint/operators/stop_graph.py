@@ -5,14 +5,17 @@ Edges carry no route and no time of day, so a path changes route freely and neve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from timepoint.functions.durations import estimated_quantiles, exact_median
 from timepoint.functions.geo import distance_m
 from timepoint.functions.times import hour_of_day
-from timepoint.operators.headways import QUANTILE_ACCURACY
 from timepoint.operators.ordering import nulls_last, with_neighbours
-from timepoint.operators.relational import distinct_filled, filled, histogram_medians
+from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.skew import lookup
 from timepoint.operators.stops import names_by_id
 from timepoint.scratch import pin
 
@@ -43,10 +46,16 @@ def travel_histogram(trip_hops: DataFrame) -> DataFrame:
     return trip_hops.groupBy(*EDGE, "travel_sec").count()
 
 
-def weighted_edges(histogram: DataFrame) -> DataFrame:
-    """One row per edge with its ``hop_count`` and its ``weight``, the median seconds."""
-    middle = histogram_medians(histogram, EDGE, "travel_sec")
-    return middle.selectExpr(*EDGE, "count AS hop_count", "median AS weight")
+def weighted_edges(trip_hops: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per edge, and value of the ``by`` columns, with its ``hop_count`` and median ``weight``."""
+    weight = exact_median("travel_sec")
+    return trip_hops.groupBy(*EDGE, *by).agg(F.count("*").alias("hop_count"), weight.alias("weight"))
+
+
+def histogram_edges(histogram: DataFrame) -> DataFrame:
+    """The weighted edges of the hops that a travel-time histogram counts."""
+    weight = exact_median("travel_sec", "count")
+    return histogram.groupBy(*EDGE).agg(F.sum("count").alias("hop_count"), weight.alias("weight"))
 
 
 def stop_nodes(ends: DataFrame, stops: DataFrame) -> DataFrame:
@@ -66,19 +75,19 @@ def described_nodes(edges: DataFrame, stops: DataFrame) -> DataFrame:
 
 def hourly_edge_times(trip_hops: DataFrame) -> DataFrame:
     """Each edge's median time in each hour, and its ``slowdown`` against the all-day weight."""
-    hourly = pin(trip_hops.groupBy(*EDGE, hour_of_day("departure_sec").alias("hour_of_day"), "travel_sec").count())
-    all_day = weighted_edges(hourly.groupBy(*EDGE, "travel_sec").agg(F.sum("count").alias("count")))
-    by_hour = histogram_medians(hourly, [*EDGE, "hour_of_day"], "travel_sec")
-    return by_hour.join(all_day, EDGE).selectExpr(
-        *EDGE, "hour_of_day", "count AS hop_count", "median AS median_sec", "median / weight AS slowdown"
-    )
+    hours = F.array(hour_of_day("departure_sec"), F.lit(None))
+    times = weighted_edges(trip_hops.withColumn("hour_of_day", F.explode(hours)), by=["hour_of_day"])
+    # An edge has at most 25 rows here: one for each hour, and one without an hour for the whole day.
+    all_day = F.max(F.when(F.isnull("hour_of_day"), F.col("weight"))).over(Window.partitionBy(*EDGE))
+    compared = times.withColumn("slowdown", F.col("weight") / all_day)
+    return filled(compared, "hour_of_day").withColumnRenamed("weight", "median_sec")
 
 
 def edge_quantiles(trip_hops: DataFrame) -> DataFrame:
     """Each edge's median and 90th-percentile time, from sketches of bounded size."""
     sketched = trip_hops.groupBy(*EDGE).agg(
         F.count("*").alias("hop_count"),
-        F.percentile_approx(F.col("travel_sec").cast("double"), [0.5, 0.9], QUANTILE_ACCURACY).alias("quantiles"),
+        estimated_quantiles("travel_sec", [0.5, 0.9]).alias("quantiles"),
     )
     return sketched.selectExpr(*EDGE, "hop_count", "quantiles[0] AS p50_sec", "quantiles[1] AS p90_sec")
 
@@ -87,7 +96,7 @@ def with_distance(edges: DataFrame, located: DataFrame) -> DataFrame:
     """Add ``distance_m`` between ``source`` and ``target``; null unless both are located."""
     placed = edges
     for end in EDGE:
-        placed = placed.join(located.toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
+        placed = placed.join(lookup(located).toDF(end, f"{end}_lat", f"{end}_lon"), end, "left")
     distance = distance_m("source_lat", "source_lon", "target_lat", "target_lon")
     return placed.select(*edges.columns, distance.alias("distance_m"))
 
@@ -99,5 +108,5 @@ def corridors(trip_hops: DataFrame, trips: DataFrame, located: DataFrame) -> Dat
     traffic = routed.groupBy(*EDGE).agg(
         F.count_distinct("trip_id").alias("trip_count"), F.count_distinct("route_id").alias("route_count")
     )
-    edges = weighted_edges(travel_histogram(stored)).drop("hop_count").join(traffic, EDGE)
+    edges = weighted_edges(stored).drop("hop_count").join(traffic, EDGE)
     return with_distance(edges, located).withColumn("speed_kmh", F.col("distance_m") * 3.6 / F.col("weight"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import is_located
 from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import filled
+from timepoint.operators.skew import lookup
 
 
 def current_stops(stops: DataFrame) -> DataFrame:
@@ -43,17 +44,18 @@ def name_directory(stops: DataFrame) -> DataFrame:
 
 def with_resolved_names(requests: DataFrame, stops: DataFrame) -> DataFrame:
     """Add ``origin_id`` and ``dest_id`` for ``origin_name`` and ``dest_name``; null for unknown names."""
-    directory = ids_by_name(stops).select("stop_name", "stop_id")
+    directory = lookup(ids_by_name(stops).select("stop_name", "stop_id"))
     resolved = requests
     for end in ("origin", "dest"):
         resolved = resolved.join(directory.toDF(f"{end}_name", f"{end}_id"), f"{end}_name", "left")
     return resolved.select(*requests.columns, "origin_id", "dest_id")
 
 
-def with_stop_names(frame: DataFrame, stops: DataFrame) -> DataFrame:
-    """Add the ``stop_name`` of each row's ``stop_id``, falling back on the id itself."""
-    named = frame.join(names_by_id(stops), "stop_id", "left")
-    return named.withColumn("stop_name", F.coalesce("stop_name", "stop_id"))
+def with_stop_names(frame: DataFrame, stops: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the ``<prefix>stop_name`` of each row's ``<prefix>stop_id``, falling back on the id itself."""
+    stop_id, stop_name = f"{prefix}stop_id", f"{prefix}stop_name"
+    named = frame.join(lookup(names_by_id(stops)).toDF(stop_id, stop_name), stop_id, "left")
+    return named.withColumn(stop_name, F.coalesce(stop_name, stop_id))
 
 
 def busiest_stop(stop_times: DataFrame) -> str | None:

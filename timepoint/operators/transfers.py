@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.search import least_costs
-from timepoint.operators.relational import distinct_filled, medians
+from timepoint.operators.relational import distinct_filled
 from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
-from timepoint.operators.stop_graph import EDGE
+from timepoint.operators.stop_graph import EDGE, weighted_edges
 
 TRANSFER_PENALTY_SEC = 300
 
@@ -29,8 +29,8 @@ def _platform(column: str) -> str:
     return f"concat('p', length(route_id), ':', route_id, {column})"
 
 
-def _least_boardings(requests: DataFrame, rides: DataFrame, boarding_cost: float) -> DataFrame:
-    """Add each request's least ``cost``, with every boarding charged, and as ``toll`` its fewest boardings."""
+def _least_boardings(requests: DataFrame, rides: DataFrame, boarding_cost: float, tolled: bool) -> DataFrame:
+    """Add each request's least ``cost`` with every boarding charged; if ``tolled``, a ``toll`` counts them."""
     edges = rides.selectExpr(
         f"""stack(3,
             {_stop("source")}, {_platform("source")}, double({boarding_cost}), 1L,
@@ -39,7 +39,7 @@ def _least_boardings(requests: DataFrame, rides: DataFrame, boarding_cost: float
         ) AS (source, target, weight, toll)"""
     )
     pairs = moving_pairs(requests).selectExpr(*(f"{_stop(end)} AS {end}" for end in ("origin", "dest")))
-    found = least_costs(Network.of(edges), pairs, tolled=True)
+    found = least_costs(Network.of(edges), pairs, tolled)
     untagged = found.withColumns({end: F.substr(end, F.lit(len(STOP_TAG) + 1)) for end in ("origin", "dest")})
     return requests.join(by_stop_ids(untagged), PAIR, "left")
 
@@ -51,8 +51,8 @@ def _routed(trip_hops: DataFrame, trips: DataFrame) -> DataFrame:
 def with_fewest_transfers(requests: DataFrame, trip_hops: DataFrame, trips: DataFrame) -> DataFrame:
     """Add the least number of ``transfers`` that any journey needs, whatever its time."""
     rides = _routed(trip_hops, trips).selectExpr("route_id", *EDGE, "0D AS weight").distinct()
-    return _least_boardings(requests, rides, 1).selectExpr(
-        *requests.columns, "int(if(origin_stop_id = dest_stop_id, 0, toll - 1)) AS transfers"
+    return _least_boardings(requests, rides, 1, tolled=False).selectExpr(
+        *requests.columns, "int(if(origin_stop_id = dest_stop_id, 0, cost - 1)) AS transfers"
     )
 
 
@@ -60,8 +60,8 @@ def with_penalised_time(
     requests: DataFrame, trip_hops: DataFrame, trips: DataFrame, penalty_sec: float = TRANSFER_PENALTY_SEC
 ) -> DataFrame:
     """Add the least ``total_sec`` when each transfer costs a penalty, and the fewest ``transfers`` at that cost."""
-    rides = medians(_routed(trip_hops, trips), ["route_id", *EDGE], "travel_sec").withColumnRenamed("median", "weight")
-    return _least_boardings(requests, rides, penalty_sec).selectExpr(
+    rides = weighted_edges(_routed(trip_hops, trips), by=["route_id"])
+    return _least_boardings(requests, rides, penalty_sec, tolled=True).selectExpr(
         *requests.columns,
         f"if(origin_stop_id = dest_stop_id, 0, cost - {penalty_sec}) AS total_sec",
         "int(if(origin_stop_id = dest_stop_id, 0, toll - 1)) AS transfers",

@@ -1,4 +1,4 @@
-"""Ready-made queries. Each takes a session and a folder of Parquet input tables, and returns a DataFrame.
+"""Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
 Queries that store something do so in a new place in the shared folder; call the jobs directly to choose where.
 The ``*_sql`` modules state the same results in plain DuckDB SQL, and the tests hold the queries to them.

@@ -40,12 +40,12 @@ def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The rows beyond the first per key in stops, routes, trips and stop visits."""
-    return quality.duplicate_keys(read_feed(spark, folder, quality.KEYS))
+    return quality.duplicate_keys(Dataset(spark, folder).tables(*quality.KEYS))
 
 
 def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every repeated key, and whether its rows are plain copies or conflicting versions."""
-    return quality.repeated_keys(read_feed(spark, folder, quality.KEYS))
+    return quality.repeated_keys(Dataset(spark, folder).tables(*quality.KEYS))
 
 
 def link_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,17 +55,17 @@ def link_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that the feed uses but never defines, with the rows that each affects."""
-    return quality.orphan_keys(read_feed(spark, folder, LINKED_TABLES))
+    return quality.orphan_keys(Dataset(spark, folder).tables(*LINKED_TABLES))
 
 
 def unused_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The stops, trips, routes, services and shapes that the feed defines but nothing uses."""
-    return quality.unused_keys(read_feed(spark, folder, LINKED_TABLES))
+    return quality.unused_keys(Dataset(spark, folder).tables(*LINKED_TABLES))
 
 
 def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's distinct routes, stops and trips, its visits, and the visits per trip."""
-    return quality.coverage(read_feed(spark, folder, quality.KEYS))
+    return quality.coverage(Dataset(spark, folder).tables(*quality.KEYS))
 
 
 def stop_bounding_box(spark: SparkSession, folder: str) -> DataFrame:

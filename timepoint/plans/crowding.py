@@ -40,7 +40,8 @@ def network_median_headway(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_risk_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The ten riskiest routes beside the network's median peak headway."""
-    return risk.riskiest(Dataset(spark, folder).risk)
+    ranking = Dataset(spark, folder).risk
+    return risk.beside_network_figures(risk.riskiest(ranking), ranking)
 
 
 def headway_per_stop(spark: SparkSession, folder: str) -> DataFrame:

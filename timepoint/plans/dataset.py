@@ -12,9 +12,10 @@ from timepoint.operators.headways import peak_arrivals
 from timepoint.operators.risk import route_risk, route_totals
 from timepoint.operators.routing import PAIR
 from timepoint.operators.star import visit_facts
-from timepoint.operators.stop_graph import hops, stop_nodes, travel_histogram, weighted_edges
+from timepoint.operators.stop_graph import hops, stop_nodes, weighted_edges
 from timepoint.operators.stops import located_stops
-from timepoint.sources.feeds import Feed, read_table
+from timepoint.sources.feeds import read_table
+from timepoint.sources.schemas import Feed
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Dataset:
 
     @cached_property
     def edges(self) -> DataFrame:
-        return weighted_edges(travel_histogram(self.hops))
+        return weighted_edges(self.hops)
 
     @cached_property
     def network(self) -> Network:

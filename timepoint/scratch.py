@@ -8,13 +8,15 @@ optimiser true sizes to choose joins by. Each application gets a folder of its o
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import TypeVar
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_scope: ContextVar[str | None] = ContextVar("scope", default=None)
+
 
 class UnfinishedSearch(RuntimeError):
     """A loop reached its step limit, so its results would have been incomplete."""
@@ -43,17 +47,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, parent: str) -> str:
+def _application_folder(context: SparkContext, parent: str) -> str:
     folder = f"{parent.rstrip('/')}/timepoint-{uuid4().hex}"
-    system, path = locate(spark, folder)
+    system, path = locate(context, folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
     return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder that lasts as long as the application."""
-    return f"{_own_folder(SparkSession.active(), shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
+    """An unused path in the shared folder. It lasts as long as the application, or the enclosing ``short_lived``."""
+    parent = _scope.get() or _application_folder(spark.sparkContext, shared_folder(spark))
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+def _discard(spark: SparkSession, own_folder: str) -> None:
+    system, path = locate(spark, own_folder)
+    system.delete(path, True)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within the block when it ends, as a job that never exits must."""
+    folder = new_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        _discard(spark, folder)
 
 
 def _store(frame: DataFrame, folder: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
@@ -89,8 +111,7 @@ def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], pending: C
         folder = new_folder(spark, "step")
         state, measured = _store(state, folder, {"pending": F.count_if(pending)})
         if earlier:
-            system, path = locate(spark, earlier)
-            system.delete(path, True)
+            _discard(spark, earlier)
         if not measured["pending"]:
             return state
         state, earlier = step(state), folder

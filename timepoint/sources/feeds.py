@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from timepoint.scratch import run_together
 from timepoint.sources.csv_files import has_quoted_line_breaks, read_csv, write_csv
 from timepoint.sources.files import exists
-from timepoint.sources.schemas import FEED, TABLES, ddl
-
-Feed = Mapping[str, DataFrame]
+from timepoint.sources.schemas import FEED, TABLES, Feed, conform, ddl
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet input table, with its fixed schema."""
+    """One input table with its fixed schema, from Parquet or, for a feed table, from its CSV file."""
+    if name in FEED and not exists(spark, f"{folder}/{name}.parquet"):
+        return conform(read_feed(spark, folder, [name])[name], TABLES[name])
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 

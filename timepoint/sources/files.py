@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for ``path``."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.operators.ordering import hot_keys, thinned
+from timepoint.operators.skew import hot_keys, thinned
 from timepoint.scratch import run_together
 from timepoint.sources.files import read_json, write_json
 from timepoint.sources.schemas import WAREHOUSE, ddl

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from timepoint.scratch import short_lived
 from timepoint.sources.schemas import TABLES, ddl
 
 # State grows with the input, so unless the session says otherwise it is kept on disk rather than on the heap.
@@ -59,7 +60,7 @@ class StreamJob(ABC):
         """Resume from the saved progress and follow the files that appear anywhere under ``inbox``."""
         reader = self.spark.readStream.schema(ddl(TABLES[self.reads]))
         stream = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         with _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -67,3 +68,7 @@ class StreamJob(ABC):
     def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
         """Process the files that have arrived since the last run, then stop."""
         self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+
+    def _store_batch(self, rows: DataFrame, batch: int) -> None:
+        with short_lived(self.spark):
+            self.store(rows, batch)

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.times import HOUR
-from timepoint.operators.changes import histogram_shift, summed_histogram
+from timepoint.operators.changes import histogram_shift, of_same_trips, summed_histogram
 from timepoint.operators.headways import peak_visits
 from timepoint.operators.relational import filled
 from timepoint.operators.repairs import VISIT, VISIT_KEY
 from timepoint.operators.star import visit_facts
-from timepoint.operators.stop_graph import EDGE, weighted_edges
+from timepoint.operators.stop_graph import EDGE, histogram_edges
 from timepoint.scratch import pin
 from timepoint.sources.batches import AppendedTable, KeyedTable, latest_by, summed_by
 from timepoint.sources.schemas import TRAVEL_HISTOGRAM, WAREHOUSE, no_rows
@@ -172,11 +172,11 @@ class EdgeWeights(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         self._visits.write(batch, rows)
         arrived = self._visits.read_batch(batch)
-        before = pin(self._visits.read(before=batch).join(arrived.select("trip_id").distinct(), "trip_id", "left_semi"))
+        before = pin(of_same_trips(self._visits.read(before=batch), arrived))
         shift = pin(histogram_shift(before, before.unionByName(arrived)))
         self._histogram.write(batch, shift)
         moved = shift.select(*EDGE).distinct()
-        self._edges.write(batch, moved.join(weighted_edges(self._histogram.read(moved)), EDGE, "left"))
+        self._edges.write(batch, moved.join(histogram_edges(self._histogram.read(moved)), EDGE, "left"))
 
     def result(self) -> DataFrame:
         return filled(self._edges.read(), "weight")
