@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from contextlib import redirect_stdout
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -34,7 +37,7 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
 def _in_order(table: pa.Table) -> pa.Table:
     exact = [f'"{field.name}"' for field in table.schema if not pa.types.is_floating(field.type)]
     inexact = [f'round("{field.name}", 5)' for field in table.schema if pa.types.is_floating(field.type)]
-    return duckdb.connect().from_arrow(table).order(", ".join(exact + inexact)).to_arrow_table()
+    return duckdb.from_arrow(table).order(", ".join(exact + inexact)).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -53,3 +56,16 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
+
+
+def rows_of(frame: DataFrame, *columns: str) -> Counter:
+    """A frame's rows as a multiset of tuples, with arrays as tuples too."""
+    rows = (frame.select(*columns) if columns else frame).collect()
+    return Counter(tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it; once the frame has run, with the adaptive choices."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
