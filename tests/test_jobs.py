@@ -73,7 +73,7 @@ def test_a_reopened_warehouse_is_joined_and_walked_by_trip_without_a_shuffle(spa
     fact, trips = star["fact_stop_times"], star["dim_trips"]
     assert "Exchange" not in plan_of(trip_summaries(fact, trips)) + plan_of(hops(fact))
     assert hops(fact).count() == 12
-    assert "PushedFilters: [In(hour_of_day" in plan_of(peak_visits(fact, trips, star["dim_routes"]))
+    assert "PushedFilters: [In(hour_of_day" in plan_of(peak_visits(fact, trips))
 
 
 def test_a_table_with_a_hot_trip_is_not_bucketed(spark, configure, tmp_path):

@@ -25,13 +25,13 @@ def test_ranking_counts_the_midday_gap_and_leaves_out_a_route_without_headways(d
 
 
 def test_split_peaks_drop_the_midday_gap(data):
-    arrivals = headways.peak_arrivals(data.fact, data["trips"], data["routes"], split_peaks=True)
+    arrivals = headways.peak_arrivals(data.fact, data.routed, split_peaks=True)
     assert risk.route_totals(arrivals).where("route_id = '10'").first().avg_headway_min == pytest.approx(62 / 3)
 
 
 def test_peaks_include_their_start_but_not_their_end_and_can_be_chosen(data):
-    assert headways.peak_visits(data.fact, data["trips"], data["routes"]).count() == 18
-    night = headways.peak_visits(data.fact, data["trips"], data["routes"], peaks=[(1, 2)])
+    assert headways.peak_visits(data.fact, data.routed).count() == 18
+    night = headways.peak_visits(data.fact, data.routed, peaks=[(1, 2)])
     assert list(rows_of(night, "trip_id", "arrival_sec")) == [("n1", 90600)]
 
 
@@ -40,7 +40,7 @@ def test_equal_routes_score_zero_and_rank_by_id_while_a_nameless_one_is_not_scor
     visits = [visit for name, _ in runs for visit in trip(name, f"1@{name[1]}:00:00")]
     routes = frame(spark, "routes", [("a", None, "A", "A"), ("b", None, "B", "B"), ("c", None, "C", None)])
     fact = visit_facts(frame(spark, "stop_times", visits))
-    arrivals = headways.peak_arrivals(fact, frame(spark, "trips", runs), routes)
+    arrivals = headways.peak_arrivals(fact, headways.routed_trips(frame(spark, "trips", runs), routes))
     ranking = risk.route_risk(risk.route_totals(arrivals))
     assert set(rows_of(ranking, "route_id", "crowding_risk_score", "risk_rank")) == {("a", 0.0, 1), ("b", 0.0, 2)}
 

@@ -35,7 +35,8 @@ def service_seconds(time: str, strict: bool = False) -> Column:
     hours = F.substring_index(time, ":", 1).cast("bigint")
     minutes = F.substring_index(F.substring_index(time, ":", 2), ":", -1).cast("bigint")
     seconds = F.substring_index(time, ":", -1).cast("bigint")
-    value = F.when(F.col(time).rlike(SERVICE_TIME), hours * HOUR + minutes * 60 + seconds)
+    # The sum is never null. Saying so lets a filter for non-null seconds test the pattern and skip the sum.
+    value = F.when(F.col(time).rlike(SERVICE_TIME), F.coalesce(hours * HOUR + minutes * 60 + seconds, F.lit(0)))
     return value.otherwise(F.raise_error(F.format_string(f"Unreadable {time}: %s", time))) if strict else value
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.headways import peak_arrivals
+from timepoint.operators.headways import peak_arrivals, routed_trips
 from timepoint.operators.risk import WEIGHTS, network_median, riskiest, route_risk, route_totals
 from timepoint.scratch import pin_measured, run_together
 from timepoint.sources.csv_files import write_export
@@ -33,7 +33,7 @@ def score_routes(
     The report counts the peak visits, headways and scored routes, and gives the median and the top ten.
     """
     spark = fact.sparkSession
-    arrivals = peak_arrivals(fact, trips, routes, split_peaks=split_peaks)
+    arrivals = peak_arrivals(fact, routed_trips(trips, routes), split_peaks=split_peaks)
     totals, counts = pin_measured(
         route_totals(arrivals), **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("peak_visits", "headways")}
     )

@@ -38,7 +38,7 @@ Centres = list[list[float]]
 
 def daily_profiles(fact: DataFrame, trips: DataFrame) -> DataFrame:
     """Each route's ``profile``: the shares of its visits in eight three-hour periods from midnight."""
-    timed = filled(fact, "hour_of_day").withColumn("period", F.expr(f"hour_of_day div {24 // PERIODS}"))
+    timed = filled(fact, "arrival_sec").withColumn("period", F.expr(f"hour_of_day div {24 // PERIODS}"))
     routed = timed.groupBy("trip_id", "period").count().join(distinct_filled(trips, "trip_id", "route_id"), "trip_id")
     shares = (F.expr(f"sum(if(period = {period}, count, 0)) / sum(count)") for period in range(PERIODS))
     return routed.groupBy("route_id").agg(F.array(*shares).alias("profile"))

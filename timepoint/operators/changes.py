@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.repairs import VISIT, VISIT_KEY
-from timepoint.operators.skew import lookup
 from timepoint.operators.star import visit_facts
 from timepoint.operators.stop_graph import EDGE, hops, travel_histogram
-from timepoint.scratch import pin
+from timepoint.scratch import pin, pin_measured
 
 VALUES = [column for column in VISIT if column not in VISIT_KEY]
 
@@ -55,8 +54,9 @@ def with_changes(stop_times: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def of_same_trips(visits: DataFrame, others: DataFrame) -> DataFrame:
-    """The visits of the trips that occur in ``others``."""
-    return visits.join(lookup(others.select("trip_id").distinct()), "trip_id", "left_semi")
+    """The visits of the trips that occur in ``others``. Files outside their range of ids go unread."""
+    trips, ends = pin_measured(others.select("trip_id").distinct(), first=F.min("trip_id"), last=F.max("trip_id"))
+    return visits.where(F.col("trip_id").between(ends["first"], ends["last"])).join(trips, "trip_id", "left_semi")
 
 
 def summed_histogram(parts: DataFrame) -> DataFrame:

@@ -88,7 +88,6 @@ class Network:
         placed = stored.join(nodes.withColumnRenamed("node", "source"), "source")
         if count <= limit:
             return cls(placed, nodes, None)
-        placed = pin(placed)
         oversized, any_oversized = pin_counted(placed.groupBy("island").count().where(F.col("count") > limit))
         return cls(placed, nodes, oversized if any_oversized else None)
 

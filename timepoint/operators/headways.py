@@ -12,41 +12,39 @@ from timepoint.functions.times import PEAKS, Peaks, hour_of_day, in_peak, peak_w
 from timepoint.operators.ordering import nulls_last, with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.skew import thinned
+from timepoint.scratch import pin
 
 # Each direction of a line has its own id, and a feed may list one id under several names.
 ROUTE = ("route_id", "route_short_name", "route_long_name")
 
 
-def peak_visits(
-    fact: DataFrame, trips: DataFrame, routes: DataFrame, peaks: Peaks = PEAKS, by: Sequence[str] = ()
-) -> DataFrame:
-    """The visits that arrive in a peak, with their route and the ``by`` columns of their trip.
+def routed_trips(trips: DataFrame, routes: DataFrame, columns: Sequence[str] = ROUTE) -> DataFrame:
+    """Each ``trip_id`` with ``columns`` of its listings. Unlisted routes drop out, and repeated listings multiply.
 
-    Visits of unlisted trips or routes drop out, and repeated listings multiply them. Trips meet their routes
-    first, so the visits are never shuffled by route id, which is their most skewed key.
+    Joining these first means that visits are never shuffled by route id, their most skewed key. The result is
+    stored because Spark overestimates a join's size, and would rather broadcast the visits.
     """
-    routed = trips.select("trip_id", "route_id", *by).join(routes.select(*ROUTE), "route_id")
-    visits = fact.where(in_peak(F.col("hour_of_day"), peaks)).join(routed, "trip_id")
-    return visits.select("trip_id", "stop_id", "arrival_sec", "hour_of_day", *ROUTE, *by)
+    return pin(trips.join(routes, "route_id").select("trip_id", *columns))
+
+
+def peak_visits(fact: DataFrame, routed: DataFrame, peaks: Peaks = PEAKS) -> DataFrame:
+    """The visits that arrive in a peak, once for each of their trip's rows in ``routed_trips``."""
+    in_peaks = fact.where(in_peak(F.col("hour_of_day"), peaks))
+    return in_peaks.select("trip_id", "stop_id", "arrival_sec", "hour_of_day").join(routed, "trip_id")
 
 
 def peak_arrivals(
-    fact: DataFrame,
-    trips: DataFrame,
-    routes: DataFrame,
-    peaks: Peaks = PEAKS,
-    split_peaks: bool = False,
-    by: Sequence[str] = (),
+    fact: DataFrame, routed: DataFrame, peaks: Peaks = PEAKS, split_peaks: bool = False, by: Sequence[str] = ()
 ) -> DataFrame:
     """Every peak visit with ``prev_arrival`` and ``headway_min``, null where no bus came before it.
 
     By default all of a route's peak arrivals at a stop form one series, so the break between the last morning
     bus and the first evening bus is a headway too. ``split_peaks`` measures each peak on its own, and ``by``
-    names columns of ``trips`` that separate the series further.
+    names columns of ``routed`` that separate the series further.
     """
 
     def visits(rows: DataFrame) -> DataFrame:
-        found = peak_visits(rows, trips, routes, peaks, by)
+        found = peak_visits(rows, routed, peaks)
         return found.withColumn("peak", peak_window("arrival_sec", peaks)) if split_peaks else found
 
     arrivals = with_neighbours(
@@ -107,17 +105,15 @@ def headway_quantiles(gaps: DataFrame) -> DataFrame:
     return sketched.selectExpr("route_id", "gaps", "quantiles[0] AS p50_min", "quantiles[1] AS p95_min")
 
 
-def expected_waits(fact: DataFrame, trips: DataFrame, routes: DataFrame, peaks: Peaks = PEAKS) -> DataFrame:
+def expected_waits(fact: DataFrame, routed: DataFrame, peaks: Peaks = PEAKS) -> DataFrame:
     """Each route's peak wait for a rider who turns up at random.
 
     Such a rider more often lands in a long gap than a short one, so the wait is half the headway only when
     buses are evenly spaced. ``wait_ratio`` is 1 then, and grows as they bunch.
     """
-    routed = distinct_filled(trips, "trip_id", "route_id").join(routes, "route_id", "left_semi")
 
     def visits(rows: DataFrame) -> DataFrame:
-        in_peaks = rows.where(in_peak(F.col("hour_of_day"), peaks)).join(routed, "trip_id")
-        return in_peaks.withColumn("peak", peak_window("arrival_sec", peaks))
+        return peak_visits(rows, routed, peaks).withColumn("peak", peak_window("arrival_sec", peaks))
 
     gaps = distinct_gaps(fact, visits, ["route_id", "stop_id", "peak"]).selectExpr("route_id", "gap_sec / 60 AS gap")
     waits = gaps.groupBy("route_id").agg(
@@ -132,7 +128,7 @@ def expected_waits(fact: DataFrame, trips: DataFrame, routes: DataFrame, peaks:
 
 def hourly_service(fact: DataFrame, trips: DataFrame) -> DataFrame:
     """Each route's visits, trips and gaps in every hour of the day."""
-    routed = distinct_filled(trips, "trip_id", "route_id")
+    routed = pin(distinct_filled(trips, "trip_id", "route_id"))
     gaps = distinct_gaps(fact, lambda rows: rows.join(routed, "trip_id"), ["route_id", "stop_id"])
     return gaps.groupBy("route_id", hour_of_day("arrival_sec").alias("hour_of_day")).agg(
         F.count("*").alias("visits"),

@@ -9,6 +9,7 @@ from timepoint.functions.times import is_readable
 from timepoint.operators.ordering import nulls_last, with_nearest, with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.skew import lookup, thinned
+from timepoint.scratch import pin
 from timepoint.sources.schemas import FEED
 
 TIMES = ["arrival_time", "departure_time"]
@@ -34,8 +35,8 @@ def unreadable_times(stop_times: DataFrame) -> DataFrame:
 def screened_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Each distinct visit with the first ``reason`` to distrust it, null if none, and its number of ``copies``."""
     rows = stop_times.groupBy(*VISIT).agg(F.count("*").alias("copies"))
-    versions = filled(rows, *VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("versions"))
-    checked = rows.join(lookup(versions.where("versions > 1")), VISIT_KEY, "left")
+    keys = filled(stop_times, *VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("key_rows"))
+    checked = rows.join(pin(keys.where("key_rows > 1")), VISIT_KEY, "left")
     for kind, table in (("trip", trips), ("stop", stops)):
         listed = distinct_filled(table, f"{kind}_id").withColumn(f"{kind}_listed", F.lit(True))
         checked = checked.join(lookup(listed), f"{kind}_id", "left")
@@ -44,7 +45,7 @@ def screened_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -
         .when(~is_readable("arrival_time") | ~is_readable("departure_time"), "unreadable_time")
         .when(F.isnull("trip_listed"), "unknown_trip")
         .when(F.isnull("stop_listed"), "unknown_stop")
-        .when(F.isnotnull("versions"), "conflicting_key")
+        .when(F.col("key_rows") > F.col("copies"), "conflicting_key")
     )
     return checked.select(*VISIT, reason.alias("reason"), "copies")
 

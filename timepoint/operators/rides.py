@@ -17,7 +17,7 @@ from timepoint.operators.graph.timed import earliest_arrivals
 from timepoint.operators.ordering import with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
-from timepoint.operators.skew import lookup
+from timepoint.operators.skew import lookup, thinned
 from timepoint.scratch import pin, pin_measured
 
 CALL = ["stop_sequence", "stop_id", "arrival_sec", "departure_sec"]
@@ -42,7 +42,7 @@ def _with_splits(calls: DataFrame, levels: Column) -> DataFrame:
 def usable_calls(fact: DataFrame) -> DataFrame:
     """The visits at which a ride could begin or end."""
     calls = filled(fact, "trip_id", "stop_id", "stop_sequence").select("trip_id", *CALL)
-    return calls.where("coalesce(arrival_sec, departure_sec) IS NOT NULL")
+    return calls.where("arrival_sec IS NOT NULL OR departure_sec IS NOT NULL")
 
 
 def connections(fact: DataFrame) -> DataFrame:
@@ -54,7 +54,13 @@ def connections(fact: DataFrame) -> DataFrame:
     earlier half and left at any arrival of its later half. Stops' ids are tagged ``s`` and rooms' ``r``.
     """
     call = F.struct(*CALL)
-    paired = with_neighbours(usable_calls(fact), ["trip_id"], CALL, lambda trip: {"next": F.lead(call).over(trip)})
+    paired = with_neighbours(
+        usable_calls(fact),
+        ["trip_id"],
+        CALL,
+        lambda trip: {"next": F.lead(call).over(trip)},
+        sample=usable_calls(thinned(fact)),
+    )
     rides_on = "stop_sequence < next.stop_sequence AND departure_sec <= next.arrival_sec"
     orderly = f"(next IS NULL OR arrival_sec <= departure_sec AND {rides_on}) IS TRUE AS orderly"
     calls = pin(paired.where(~call.eqNullSafe(F.col("next"))).selectExpr("*", orderly))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.times import hour_of_day, in_peak
-from timepoint.operators.headways import distinct_gaps
+from timepoint.operators.headways import distinct_gaps, routed_trips
 from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.skew import lookup
@@ -60,8 +60,8 @@ def service_totals(fact: DataFrame, trips: DataFrame, dim_routes: DataFrame) ->
     The visits shrink to one row per type, hour and id before the subtotals multiply them.
     """
     cell = ["route_type_desc", "hour_of_day"]
-    routed = trips.select("trip_id", "route_id").join(dim_routes.select("route_id", "route_type_desc"), "route_id")
-    visits = filled(fact, "hour_of_day").join(routed, "trip_id")
+    routed = routed_trips(trips, dim_routes, ["route_id", "route_type_desc"])
+    visits = filled(fact, "arrival_sec").join(routed, "trip_id")
     by_trip, by_stop = [*cell, "trip_id", "route_id"], [*cell, "stop_id"]
     return (
         visits.groupingSets([by_trip, by_stop], *by_trip, "stop_id")
@@ -123,7 +123,7 @@ def transfer_waits(fact: DataFrame, trips: DataFrame) -> DataFrame:
         coming(F.when(F.col("later.leaves") != F.col("leaves"), F.col("later.sec"))).alias("change_sec"),
     )
     wait = F.expr("if(next.leaves.only_route <=> route_id, change_sec, next.sec) - sec")
-    waits = events.where("arrives").join(timeline, ["stop_id", "sec"]).withColumn("wait", wait)
+    waits = events.where("arrives").join(timeline.hint("merge"), ["stop_id", "sec"]).withColumn("wait", wait)
     return (
         waits.groupBy("stop_id")
         .agg(

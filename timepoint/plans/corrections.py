@@ -24,12 +24,13 @@ def timetable_change_merge(spark: SparkSession, folder: str) -> DataFrame:
 def risk_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the corrections move each route's crowding score and rank."""
     data = Dataset(spark, folder)
+    published, routed = data["stop_times"], data.routed
 
-    def corrected_risk() -> DataFrame:
-        fact = visit_facts(with_changes(data["stop_times"], data["stop_time_changes"]))
-        return route_risk(route_totals(peak_arrivals(fact, data["trips"], data["routes"])))
+    def ranking(visits: DataFrame) -> DataFrame:
+        return route_risk(route_totals(peak_arrivals(visit_facts(visits), routed)))
 
-    return risk_movement(*run_together(spark, [lambda: data.risk, corrected_risk]))
+    corrected = with_changes(published, data["stop_time_changes"])
+    return risk_movement(*run_together(spark, [lambda: ranking(published), lambda: ranking(corrected)]))
 
 
 def graph_edge_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def area_crowding_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """The crowding risk of the routes on which each map cell depends at peak hours."""
     data = Dataset(spark, folder)
-    return coverage.crowding_exposure(data.located, peak_visits(data.fact, data["trips"], data["routes"]), data.risk)
+    return coverage.crowding_exposure(data.located, peak_visits(data.fact, data.routed), data.risk)
 
 
 def nearest_stop_distance(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ def route_crowding_risk(spark: SparkSession, folder: str) -> DataFrame:
 def peak_stop_times(spark: SparkSession, folder: str) -> DataFrame:
     """The stop visits that arrive in a peak, with their route."""
     data = Dataset(spark, folder)
-    return headways.peak_visits(data.fact, data["trips"], data["routes"])
+    return headways.peak_visits(data.fact, data.routed)
 
 
 def peak_headways(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,13 +57,13 @@ def approx_headway_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def route_expected_wait(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's peak wait for a rider who turns up at random, and how much uneven spacing adds to it."""
     data = Dataset(spark, folder)
-    return headways.expected_waits(data.fact, data["trips"], data["routes"])
+    return headways.expected_waits(data.fact, data.routed)
 
 
 def route_risk_split_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking with each peak measured on its own, so that the break between peaks isn't a wait."""
     data = Dataset(spark, folder)
-    arrivals = headways.peak_arrivals(data.fact, data["trips"], data["routes"], split_peaks=True)
+    arrivals = headways.peak_arrivals(data.fact, data.routed, split_peaks=True)
     return risk.route_risk(risk.route_totals(arrivals))
 
 
@@ -71,7 +71,8 @@ def route_risk_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """A ranking for each day of the week, so that weekday and weekend timetables aren't mixed."""
     data, day = Dataset(spark, folder), ["day_name"]
     trips = trips_by_weekday(data["trips"], data["calendar"])
-    arrivals = headways.peak_arrivals(data.fact, trips, data["routes"], by=day)
+    routed = headways.routed_trips(trips, data["routes"], [*headways.ROUTE, *day])
+    arrivals = headways.peak_arrivals(data.fact, routed, by=day)
     return risk.route_risk(risk.route_totals(arrivals, by=day), by=day)
 
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators.graph.network import Network
-from timepoint.operators.headways import peak_arrivals
+from timepoint.operators.headways import peak_arrivals, routed_trips
 from timepoint.operators.risk import route_risk, route_totals
 from timepoint.operators.routing import PAIR
 from timepoint.operators.star import visit_facts
@@ -42,9 +42,13 @@ class Dataset:
         """Each travel-time request once, with its two stop ids."""
         return self["eta_requests"].select("request_id", *PAIR).distinct()
 
+    @cached_property
+    def routed(self) -> DataFrame:
+        return routed_trips(self["trips"], self["routes"])
+
     @cached_property
     def arrivals(self) -> DataFrame:
-        return peak_arrivals(self.fact, self["trips"], self["routes"])
+        return peak_arrivals(self.fact, self.routed)
 
     @cached_property
     def risk(self) -> DataFrame:

@@ -27,11 +27,6 @@ def fact_stop_times(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).fact
 
 
-def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar dimension: the days and period of every service."""
-    return star.calendar_dimension(Dataset(spark, folder)["calendar"])
-
-
 def dim_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The trip dimension: the route, service, headsign, direction and shape of every trip."""
     return star.trip_dimension(Dataset(spark, folder)["trips"])

@@ -9,14 +9,12 @@ from timepoint.sources.schemas import WAREHOUSE
 
 FACT_STOP_TIMES = FACT
 
-DIM_CALENDAR = "SELECT * FROM calendar"
-
 DIM_TRIPS = "SELECT * FROM trips"
 
 _STAR = {
     "dim_stops": "SELECT stop_id, stop_name, stop_lat AS latitude, stop_lon AS longitude FROM stops",
     "dim_routes": DIM_ROUTES,
-    "dim_calendar": DIM_CALENDAR,
+    "dim_calendar": "SELECT * FROM calendar",
     "dim_trips": DIM_TRIPS,
     "fact_stop_times": FACT,
 }

@@ -26,6 +26,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or []]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    system, located = locate(spark, target)
+    system.mkdirs(located.getParent())
+    if not system.rename(locate(spark, source)[1], located):
+        raise OSError(f"Couldn't move {source} to {target}.")
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     system, located = locate(spark, path)
     stream = system.create(located, True)

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.scratch import new_folder
-from timepoint.sources.files import locate, matching
+from timepoint.sources.files import matching, move
 from timepoint.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+# Rows are dealt out in runs of up to this length, so that neighbours mostly travel together as in real files.
+RUN_ROWS = 1000
+
+
+def _deliveries(table: DataFrame, count: int) -> list[str]:
+    """Deal the rows out into up to so many new folders."""
+    staging, run = new_folder(table.sparkSession, "staging"), max(1, min(RUN_ROWS, table.count() // count))
+    dealt = table.withColumn("delivery", F.expr(f"monotonically_increasing_id() div {run} % {count}"))
+    dealt.write.partitionBy("delivery").parquet(staging)
+    return matching(table.sparkSession, f"{staging}/delivery=*")
+
 
 def replay(job: StreamJob, table: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deal the rows out into deliveries and return the job's result once it has processed them all.
+    """Return the job's result once it has processed the whole table, in about one batch per delivery.
 
-    The deliveries reach a new inbox one by one, and the job stops after each and resumes from its saved
-    progress, as it does when it is run on a schedule.
+    The job stops after the first delivery and resumes from its saved progress for the others, so a job that
+    can't be resumed fails early in a long backfill.
     """
-    spark = job.spark
-    staging, inbox = new_folder(spark, "staging"), new_folder(spark, "inbox")
-    dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(staging)
-    system, inbox_path = locate(spark, inbox)
-    system.mkdirs(inbox_path)
-    for number, delivery in enumerate(matching(spark, f"{staging}/delivery=*")):
-        if not system.rename(locate(spark, delivery)[1], locate(spark, f"{inbox}/{number}")[1]):
-            raise OSError(f"Couldn't deliver {delivery} to {inbox}.")
-        job.catch_up(inbox)
+    spark, inbox, waiting = job.spark, new_folder(job.spark, "inbox"), list(enumerate(_deliveries(table, deliveries)))
+    for arriving in filter(None, (waiting[:1], waiting[1:])):
+        files = sum(len(matching(spark, f"{folder}/*.parquet")) for _, folder in arriving)
+        for number, folder in arriving:
+            move(spark, folder, f"{inbox}/{number}")
+        job.catch_up(inbox, files_per_batch=math.ceil(files / len(arriving)))
     return job.result()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.times import HOUR
 from timepoint.operators.changes import histogram_shift, of_same_trips, summed_histogram
-from timepoint.operators.headways import peak_visits
+from timepoint.operators.headways import peak_visits, routed_trips
 from timepoint.operators.relational import filled
 from timepoint.operators.repairs import VISIT, VISIT_KEY
 from timepoint.operators.star import visit_facts
@@ -111,7 +111,7 @@ class RouteHeadways(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, trips: DataFrame, routes: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._trips, self._routes = trips, routes
+        self._routed = routed_trips(trips, routes, ["route_id"])
         series = dict.fromkeys(self.SERIES, "string")
         hours = {**series, **dict.fromkeys(["hour", "visits", "first", "last", "squares"], "bigint")}
         statistics = {**series, "gaps": "bigint", "avg_headway_min": "double", "headway_std": "double"}
@@ -119,7 +119,7 @@ class RouteHeadways(StreamJob):
         self._statistics = KeyedTable(spark, f"{folder}/statistics", statistics, latest_by(*series))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        visits = filled(peak_visits(visit_facts(stream), self._trips, self._routes), "stop_id")
+        visits = filled(peak_visits(visit_facts(stream), self._routed), "stop_id")
         hours = visits.groupBy(*self.SERIES, F.expr(f"arrival_sec div {HOUR} AS hour")).agg(
             F.count("*").alias("visits"), F.sort_array(F.collect_set("arrival_sec")).alias("seconds")
         )
