@@ -111,10 +111,12 @@ def test_a_path_may_be_of_any_length(spark, chain):
     assert (found.cost, found.path) == (750, [str(n) for n in range(301)])
 
 
-def test_an_unfinished_search_fails(spark, configure, chain):
+def test_a_search_stops_at_its_destination_and_fails_if_it_runs_out_of_steps(spark, configure, chain):
     configure(ISLAND_EDGES.key, 100)
     configure(SEARCH_STEPS.key, 2)
     network = Network.of(chain)
     assert rows_of(network.nodes, "island") == {("0",): 301}
+    nearby = search.least_costs(network, frame(spark, "origin string, dest string", [("0", "1")]))
+    assert nearby.collect() == [("0", "1", 2.5)]
     with pytest.raises(UnfinishedSearch):
         search.least_costs(network, frame(spark, "origin string, dest string", [("0", "300")]))

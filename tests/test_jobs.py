@@ -61,6 +61,13 @@ def test_a_query_can_be_saved_from_the_command_line(spark, village, tmp_path):
     assert dict(spark.read.parquet(str(tmp_path / "result")).collect()) == {"10": 3, "20": 2, "30": 2, "40": 1}
 
 
+def test_a_query_keeps_what_it_stores_where_it_is_told_to(spark, village, tmp_path):
+    cli.main(["query", village, "stop_accessibility", "--output", str(tmp_path)])
+    matrix = spark.read.parquet(str(tmp_path / "travel_matrix"))
+    assert matrix.count() == 11
+    assert matrix.where("origin_stop_id = '5'").collect() == [("5", "4", 1200)]
+
+
 @pytest.mark.parametrize("count", [4, 51])
 def test_the_dashboard_lists_five_to_fifty_routes(spark, output, count):
     with pytest.raises(ValueError, match="from 5 to 50"):

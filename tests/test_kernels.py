@@ -26,13 +26,11 @@ def results(batches):
 
 
 @repeatable
-@given(graphs, st.sampled_from([1, 20, 1000]))
-def test_best_routes_whatever_the_chunk_size(edges, cells):
-    ids = brute_force.nodes_of(edges)
-    pairs = table("origin dest", [(a, b) for a in ids for b in ids])
+@given(graphs, st.sets(st.tuples(nodes, nodes), min_size=1), st.sampled_from([1, 20, 1000]))
+def test_best_routes_whatever_the_pairs_and_chunk_size(edges, pairs, cells):
     with patch.object(kernels, "CHUNK_CELLS", cells):
-        found = results(kernels.best_routes(table("source target weight", edges), pairs, with_paths=True))
-    expected = {(a, b): best for a in ids for b, best in brute_force.best_paths(edges, a).items()}
+        found = results(kernels.best_routes(table("source target weight", edges), table("origin dest", pairs), True))
+    expected = {(a, b): best for a, b in pairs if (best := brute_force.best_paths(edges, a).get(b))}
     assert {(a, b): (cost, tuple(path)) for a, b, cost, path, _ in found} == expected
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import logging
 from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 
@@ -72,7 +74,12 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
-    return QUERIES[args.name](spark, args.tables)
+    query = QUERIES[args.name]
+    if args.output is None:
+        return query(spark, args.tables)
+    if "output" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no --output; use --save to keep its result.")
+    return query(spark, args.tables, args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -118,6 +125,7 @@ def _parser() -> ArgumentParser:
 
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    query.add_argument("--output", help="where a query that stores tables, exports or a model keeps them")
     query.epilog = "queries:\n" + "\n".join(f"  {name:<31} {plan.__doc__}" for name, plan in QUERIES.items())
 
     stream = command(_stream, "tables", "inbox", "output")
@@ -128,6 +136,8 @@ def _parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("timepoint").setLevel(logging.INFO)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.save:
         result.write.parquet(args.save)

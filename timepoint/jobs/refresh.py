@@ -6,6 +6,7 @@ and filled after its last write, so partly written output is never taken as fini
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from timepoint.sources.feeds import read_feed
 from timepoint.sources.files import read_json, write_json
 from timepoint.sources.warehouse import read_warehouse
 
+log = logging.getLogger(__name__)
+
 STAGES = ("audit", "warehouse", "scoring", "graph")
 
 # The stages whose output goes stale when another one runs again.
@@ -43,6 +46,7 @@ class Refresh:
         ran = []
         for stage in STAGES:
             if stage in stages and (redo or not self._counts(stage)):
+                log.info("Running the %s stage into %s.", stage, self.folder)
                 for stale in (*DEPENDANTS.get(stage, ()), stage):
                     write_json(self.spark, self._progress(stale), {})
                 write_json(self.spark, self._progress(stage), work[stage]())

@@ -9,14 +9,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import reverse
+from timepoint.operators.skew import lookup
 from timepoint.scratch import iterate, pin
 
 
-def settle(seeds: DataFrame, keys: Sequence[str], extend: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Keep the least ``label`` per key, extending the labels that improved until none does."""
+def _promising(state: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The improved labels, except those beyond the furthest ``dest`` of a search that has reached all of its own."""
+    search = [key for key in keys if key != "dest"]
+    furthest = F.when(F.count("label") == F.count("*"), F.max("label")).alias("bound")
+    bounds = wanted.join(state, list(keys), "left").groupBy(*search).agg(furthest)
+    return state.where("improved").join(lookup(bounds), search).where("bound IS NULL OR label < bound")
+
+
+def settle(
+    seeds: DataFrame, keys: Sequence[str], extend: Callable[[DataFrame], DataFrame], wanted: DataFrame | None = None
+) -> DataFrame:
+    """Keep the least ``label`` per key, extending the labels that improved until none does.
+
+    If only some keys are ``wanted``, the search goes no further than those, and other labels may not be final.
+    """
 
     def step(state: DataFrame) -> DataFrame:
-        offers = extend(state.where("improved")).select(*keys, F.col("label").alias("offer"))
+        frontier = state.where("improved") if wanted is None else _promising(state, wanted, keys)
+        offers = extend(frontier).select(*keys, F.col("label").alias("offer"))
         known = state.drop("improved").unionByName(offers, allowMissingColumns=True)
         best = known.groupBy(*keys).agg(F.min("label").alias("held"), F.min("offer").alias("offer"))
         return best.selectExpr(*keys, "least(held, offer) AS label", "NOT least(held, offer) <=> held AS improved")
@@ -25,7 +40,10 @@ def settle(seeds: DataFrame, keys: Sequence[str], extend: Callable[[DataFrame],
 
 
 def all_costs(edges: DataFrame, searches: DataFrame, limit: float = math.inf) -> DataFrame:
-    """The least ``cost`` from each ``origin`` to each ``dest``, and then the least ``toll`` if edges have one."""
+    """The least ``cost`` from each ``origin`` to each ``dest``, and then the least ``toll`` if edges have one.
+
+    Searches that name a ``dest`` stop there.
+    """
     zero, onward, cost, result = "0D", "label + weight", "label", "label AS cost"
     if "toll" in edges.columns:
         zero = "struct(0D AS cost, 0L AS toll)"
@@ -37,7 +55,8 @@ def all_costs(edges: DataFrame, searches: DataFrame, limit: float = math.inf) ->
         return moves.selectExpr("origin", "target AS dest", f"{onward} AS label").where(F.col(cost) <= limit)
 
     seeds = searches.selectExpr("origin", "origin AS dest", f"{zero} AS label").distinct()
-    return settle(seeds, ["origin", "dest"], extend).selectExpr("origin", "dest", result)
+    wanted = searches if "dest" in searches.columns else None
+    return settle(seeds, ["origin", "dest"], extend, wanted).selectExpr("origin", "dest", result)
 
 
 def _best_edges(edges: DataFrame, costs: DataFrame) -> DataFrame:

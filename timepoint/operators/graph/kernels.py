@@ -59,9 +59,18 @@ class Island:
         return tail[best], edge[best], head[best]
 
     def relax(
-        self, start: np.ndarray, weight: np.ndarray, limit: float = np.inf, cost: np.ndarray | None = None
+        self,
+        start: np.ndarray,
+        measure: str = "weight",
+        limit: float = np.inf,
+        ends: np.ndarray | None = None,
+        cost: np.ndarray | None = None,
     ) -> np.ndarray:
-        """Each cell's least sum of ``weight``, infinite beyond ``limit``; given ``cost``, along best paths only."""
+        """Each cell's least sum of the edges' ``measure``, or infinity.
+
+        A search goes no further than ``limit`` or the last of its ``ends``. Given ``cost``, it keeps to best paths.
+        """
+        weight = self.edges[measure].to_numpy()
         total = np.full(len(start) * self.size, np.inf)
         total[start] = 0
         claim = np.empty(len(total), np.int64)
@@ -72,17 +81,21 @@ class Island:
             better = np.flatnonzero((offer < total[head]) & (offer <= limit))
             head = head[better]
             np.minimum.at(total, head, offer[better])
+            # Only one of the writes to a cell survives, which removes repeats without sorting.
             claim[head] = turn = np.arange(len(head))
             frontier = head[claim[head] == turn]
+            if ends is not None:
+                furthest = np.zeros(len(start))
+                np.maximum.at(furthest, ends // self.size, total[ends])
+                frontier = frontier[total[frontier] <= furthest[frontier // self.size]]
         return total
 
-    def searched(self, limit: float = np.inf) -> Iterator[tuple[np.ndarray, ...]]:
-        """Chunks of origins, each with its start cells and the least cost of every cell."""
+    def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The origins that are searched together, and their start cells."""
         width = max(1, CHUNK_CELLS // self.size)
         for first in range(0, len(self.origins), width):
             origins = self.origins[first : first + width]
-            start = np.arange(len(origins)) * self.size + origins
-            yield origins, start, self.relax(start, self.weight, limit)
+            yield origins, np.arange(len(origins)) * self.size + origins
 
     def paths(self, start: np.ndarray, cost: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cells on the best path to each end, concatenated, and the offsets at which the paths begin.
@@ -109,15 +122,17 @@ class Island:
 
 
 def best_routes(edges: pa.Table, pairs: pa.Table, with_paths: bool = False) -> Result:
+    """The cost of each pair that has a path, with its toll if edges have one, and the path if asked for."""
     island = Island(edges, pairs)
     origin, dest = node_numbers(pairs["origin"], island.ids), node_numbers(pairs["dest"], island.ids)
-    for origins, start, cost in island.searched():
+    for origins, start in island.chunks():
         asked = (origin >= origins[0]) & (origin <= origins[-1])
         ends = np.searchsorted(origins, origin[asked]) * island.size + dest[asked]
+        cost = island.relax(start, ends=ends)
         ends = ends[np.isfinite(cost[ends])]
         found = _costs(island, origins, cost, ends)
         if "toll" in edges.column_names:
-            found["toll"] = island.relax(start, island.edges["toll"].to_numpy(), cost=cost)[ends].astype(np.int64)
+            found["toll"] = island.relax(start, "toll", ends=ends, cost=cost)[ends].astype(np.int64)
         if with_paths:
             cells, offsets = island.paths(start, cost, ends)
             found["path"] = pa.ListArray.from_arrays(offsets, island.ids.take(cells % island.size))
@@ -126,8 +141,10 @@ def best_routes(edges: pa.Table, pairs: pa.Table, with_paths: bool = False) -> R
 
 
 def all_costs(edges: pa.Table, searches: pa.Table, limit: float = np.inf) -> Result:
+    """The cost from each origin to every node within the limit."""
     island = Island(edges, searches)
-    for origins, _, cost in island.searched(limit):
+    for origins, start in island.chunks():
+        cost = island.relax(start, limit=limit)
         yield _costs(island, origins, cost, np.flatnonzero(np.isfinite(cost)))
 
 
@@ -137,10 +154,12 @@ def _costs(island: Island, origins: np.ndarray, cost: np.ndarray, cells: np.ndar
 
 
 def reach_totals(edges: pa.Table, searches: pa.Table) -> Result:
+    """Per origin, the summed sizes and costs of the other nodes that it reaches."""
     island = Island(edges, searches)
     sizes = np.zeros(island.size, np.int64)
     sizes[island.target] = island.edges["target_size"].to_numpy()
-    for origins, start, cost in island.searched():
+    for origins, start in island.chunks():
+        cost = island.relax(start)
         cost[start] = np.inf
         cost = cost.reshape(len(origins), -1)
         reached = np.isfinite(cost)
@@ -151,7 +170,8 @@ def path_shares(edges: pa.Table, searches: pa.Table) -> Result:
     """Brandes' dependency of each origin on each node, summed over the origins, and the sum of its squares."""
     island = Island(edges, searches)
     total, squares = np.zeros(island.size), np.zeros(island.size)
-    for origins, start, cost in island.searched():
+    for origins, start in island.chunks():
+        cost = island.relax(start)
         ways, onward, levels = np.zeros(len(cost)), np.zeros(len(cost)), []
         frontier, arriving = start, np.ones(len(start))
         while len(frontier):
@@ -170,6 +190,7 @@ def path_shares(edges: pa.Table, searches: pa.Table) -> Result:
 
 
 def weak_components(edges: pa.Table) -> Result:
+    """Hook every root to its smallest neighbour and flatten the trees, until no edge joins two of them."""
     ids = node_ids(edges["source"], edges["target"])
     ends = np.stack([node_numbers(edges["source"], ids), node_numbers(edges["target"], ids)])
     root = np.arange(len(ids))

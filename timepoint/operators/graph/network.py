@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_counted
 from timepoint.settings import ISLAND_EDGES
 
+log = logging.getLogger(__name__)
+
 
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Each ``node`` that some edge starts or ends at."""
@@ -88,8 +91,9 @@ class Network:
         placed = stored.join(nodes.withColumnRenamed("node", "source"), "source")
         if count <= limit:
             return cls(placed, nodes, None)
-        oversized, any_oversized = pin_counted(placed.groupBy("island").count().where(F.col("count") > limit))
-        return cls(placed, nodes, oversized if any_oversized else None)
+        oversized, found = pin_counted(placed.groupBy("island").count().where(F.col("count") > limit))
+        log.info("%d islands have over %d edges and will be searched by joins.", found, limit)
+        return cls(placed, nodes, oversized if found else None)
 
     def changed(self, change: Callable[[DataFrame], DataFrame]) -> Network:
         """The network with edges removed, reversed or reweighted, none of which can join two islands."""

@@ -10,6 +10,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,28 @@ def earliest_arrivals(connections: pa.Table, searches: pa.Table) -> Result:
     yield {**dict(zip(found.column_names, found.columns)), "arrival": arrival[arrival >= 0]}
 
 
+class Landing(NamedTuple):
+    """An arrival at a stop: each rider's fewest ``rides`` by then, and the vehicle's call, or None at a start."""
+
+    second: int
+    rides: np.ndarray
+    call: int | None
+
+
+class Approach(NamedTuple):
+    """A way to be at a stop by some second: a landing at ``source``, and the walk from there if that's elsewhere."""
+
+    second: int
+    walk_sec: int
+    source: int
+    landing: Landing
+
+
 class JourneyScan:
     """The earliest arrival with each number of rides, for two riders per search, of whom only the odd one walks.
 
-    Every stop logs the arrivals by vehicle that improve on the earlier ones. An entry holds the second, each
-    rider's fewest rides by then, and the call that brought them, or None where they set out.
+    Every stop logs the landings that improve on its earlier ones, and journeys are traced back through the logs.
+    The calls come sorted by run and sequence.
     """
 
     def __init__(self, calls: pa.Table, walks: pa.Table, searches: pa.Table, ids: pa.Array) -> None:
@@ -107,12 +125,12 @@ class JourneyScan:
         )
         self.logs = self._scan(events, 2 * len(start), np.uint8) or self._scan(events, 2 * len(start), np.int32)
 
-    def _scan(self, events: tuple[np.ndarray, ...], riders: int, kind: type) -> list[list[tuple]] | None:
+    def _scan(self, events: tuple[np.ndarray, ...], riders: int, kind: type) -> list[list[Landing]] | None:
         """The stops' logs, or None if some rider needs more rides than a byte can count."""
         unreached = np.iinfo(kind).max - 1
         nobody, one, least = np.full(riders, unreached, kind), np.ones(riders, kind), np.minimum
         not_walking = np.where(np.arange(riders) % 2, 0, nobody)
-        logs, boarding = [[(-1, nobody, None)] for _ in self.ids], [nobody] * len(self.ids)
+        logs, boarding = [[Landing(-1, nobody, None)] for _ in self.ids], [nobody] * len(self.ids)
         aboard, walking = [nobody] * len(self.stop), [(np.inf,)]
         for second, phase, number, stop, run in _in_time_order(*events):
             if phase == LEAVE:
@@ -122,12 +140,13 @@ class JourneyScan:
                 aboard[run] = least(aboard[run], boarding[stop])
                 continue
             log = logs[stop]
-            known = log[-1][1]
+            known = log[-1].rides
+            # Riders who set out are at their origin without any ride.
             rides = least(known, aboard[run] if phase == LAND else nobody * (np.arange(riders) // 2 != number))
             if (counts := rides.tobytes()) != known.tobytes():
                 if kind is np.uint8 and unreached - 1 in counts:
                     return None
-                log.append((second, rides, number if phase == LAND else None))
+                log.append(Landing(second, rides, number if phase == LAND else None))
                 rides = rides + one
                 boarding[stop] = least(boarding[stop], rides)
                 for target, seconds in self.walks_from.get(stop, ()):
@@ -136,37 +155,41 @@ class JourneyScan:
 
     def journeys(self, rider: int, dest: int) -> Iterator[list[tuple]]:
         """The legs of the earliest journey, then of the earliest with fewer rides than that, and so on."""
-        most = self.logs[dest][0][1].item(rider) - 1
+        most = self.logs[dest][0].rides.item(rider) - 1
         while approach := min(self._approaches(rider, dest, most), default=None):
             legs = list(self._legs_back(rider, dest, approach))[::-1]
             most = sum(trip is not None for trip, *_ in legs) - 1
             yield legs
 
-    def _approaches(self, rider: int, stop: int, most: int) -> Iterator[tuple]:
-        """The ways to be at a stop after at most so many rides: the second, the walk, and where and how it began."""
-        for source, seconds in [(stop, 0), *(self.walks_to.get(stop, ()) if rider % 2 else ())]:
+    def _approaches(self, rider: int, stop: int, most: int) -> Iterator[Approach]:
+        """The earliest way to the stop from itself and from each neighbour, after at most so many rides."""
+        for source, walk_sec in [(stop, 0), *(self.walks_to.get(stop, ()) if rider % 2 else ())]:
             log = self.logs[source]
-            if log[-1][1].item(rider) <= most:
-                entry = log[bisect_left(log, True, key=lambda entry: entry[1].item(rider) <= most)]
-                yield entry[0] + seconds, seconds, source, entry
+            if log[-1].rides.item(rider) <= most:
+                landing = log[bisect_left(log, True, key=lambda landing: landing.rides.item(rider) <= most)]
+                yield Approach(landing.second + walk_sec, walk_sec, source, landing)
+
+    def _boarding(self, rider: int, landing: Landing) -> tuple[int, Approach]:
+        """Where the rider boarded the vehicle of a landing: the latest call among those with the least walking."""
+        choices = (
+            (call, approach)
+            for call in range(landing.call - 1, self.first_call[landing.call] - 1, -1)
+            for approach in self._approaches(rider, self.stop.item(call), landing.rides.item(rider) - 1)
+            if approach.second <= self.departure.item(call) < landing.second
+        )
+        return min(choices, key=lambda choice: choice[1].walk_sec)
 
-    def _legs_back(self, rider: int, stop: int, approach: tuple) -> Iterator[tuple]:
-        """Trace a journey from its end, boarding each vehicle at the call that takes the least walking."""
+    def _legs_back(self, rider: int, stop: int, approach: Approach) -> Iterator[tuple]:
+        """A journey's legs from last to first, each as trip, two stops, departure and arrival."""
         while True:
-            second, walk, source, (landed, rides, last) = approach
-            if walk:
-                yield None, self.ids[source], self.ids[stop], landed, second
-            if last is None:
+            source, landing = self.ids[approach.source], approach.landing
+            if approach.walk_sec:
+                yield None, source, self.ids[stop], landing.second, approach.second
+            if landing.call is None:
                 return
-            boarded = None
-            for call in range(last - 1, self.first_call[last] - 1, -1):
-                for way in self._approaches(rider, self.stop.item(call), rides.item(rider) - 1):
-                    if way[0] <= self.departure[call] < landed and (boarded is None or way[1] < approach[1]):
-                        boarded, approach = call, way
-                if boarded is not None and not approach[1]:
-                    break
-            stop = self.stop.item(boarded)
-            yield self.trip[last].as_py(), self.ids[stop], self.ids[source], self.departure.item(boarded), landed
+            call, approach = self._boarding(rider, landing)
+            stop = self.stop.item(call)
+            yield self.trip[call].as_py(), self.ids[stop], source, self.departure.item(call), landing.second
 
 
 def journeys(edges: pa.Table, searches: pa.Table) -> Result:

@@ -56,4 +56,5 @@ def _arrivals_by_joins(connections: DataFrame, searches: DataFrame) -> DataFrame
         return moves.selectExpr("origin", "start", "target AS dest", "arrival AS label")
 
     seeds = searches.selectExpr("origin", "origin AS dest", "start", "start AS label").distinct()
-    return settle(seeds, SEARCH, extend).join(searches, SEARCH, "left_semi").withColumnRenamed("label", "arrival")
+    reached = settle(seeds, SEARCH, extend, wanted=searches)
+    return reached.join(searches, SEARCH, "left_semi").withColumnRenamed("label", "arrival")

@@ -129,9 +129,11 @@ def route_loads(trip_loads: DataFrame, trips: DataFrame) -> DataFrame:
     return routed.groupBy("route_id").agg(F.avg("load").alias("load"))
 
 
-def _correlation(first: str, second: str) -> Column:
-    varies = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
-    return F.when(varies, F.try_divide(F.covar_pop(first, second), F.stddev_pop(first) * F.stddev_pop(second)))
+def _correlation(measure: str, kind: str) -> Column:
+    """The correlation of a measure's ``value`` or ``rank`` with that of the load; null if either side is constant."""
+    varies = F.expr(f"min({measure}_rank) < max({measure}_rank) AND min(load_rank) < max(load_rank)")
+    own, load = f"{measure}_{kind}", f"load_{kind}"
+    return F.when(varies, F.try_divide(F.covar_pop(own, load), F.stddev_pop(own) * F.stddev_pop(load)))
 
 
 def load_agreement(risk: DataFrame, loads: DataFrame) -> DataFrame:
@@ -148,8 +150,8 @@ def load_agreement(risk: DataFrame, loads: DataFrame) -> DataFrame:
         F.struct(
             F.lit(measure).alias("measure"),
             F.count("*").alias("route_count"),
-            _correlation(f"{measure}_value", "load_value").alias("pearson"),
-            _correlation(f"{measure}_rank", "load_rank").alias("spearman"),
+            _correlation(measure, "value").alias("pearson"),
+            _correlation(measure, "rank").alias("spearman"),
         )
         for measure in MEASURES
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from timepoint.settings import GROUP_ROWS, parallelism
 
+log = logging.getLogger(__name__)
+
 # How many rows a key at the size limit is expected to leave in the sample.
 SAMPLED_ROWS_AT_LIMIT = 200
 
@@ -35,7 +38,10 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
     rows = dict(large.orderBy(F.desc("count")).take(tasks + 1))
     total = rows.pop(None, 0)
     hot = [key for key, count in rows.items() if count * tasks >= total]
-    return F.xxhash64(*keys).isin(hot) if hot else None
+    if not hot:
+        return None
+    log.info("Found %d hot values of %s.", len(hot), ", ".join(keys))
+    return F.xxhash64(*keys).isin(hot)
 
 
 def lookup(table: DataFrame) -> DataFrame:

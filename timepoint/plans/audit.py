@@ -13,9 +13,9 @@ from timepoint.sources.feeds import read_feed
 LINKED_TABLES = ("stop_times", "trips", "stops", "routes", "calendar", "shapes")
 
 
-def feed_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+def feed_quality_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Size, nulls, duplicates, orphan keys and coverage of the eight feed tables, as one stored report."""
-    return audit_feed(spark, read_feed(spark, folder), new_folder(spark, "audit"))
+    return audit_feed(spark, read_feed(spark, folder), output or new_folder(spark, "audit"))
 
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +78,10 @@ def unreadable_times(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.unreadable_times(Dataset(spark, folder)["stop_times"])
 
 
-def stop_times_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+def stop_times_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Split the stop visits into an accepted table and a quarantine, and return the quarantine with its reasons."""
-    data = Dataset(spark, folder)
-    return screen_visits(data["stop_times"], data["trips"], data["stops"], new_folder(spark, "screening")).quarantined
+    data, output = Dataset(spark, folder), output or new_folder(spark, "screening")
+    return screen_visits(data["stop_times"], data["trips"], data["stops"], output).quarantined
 
 
 def trip_timing_faults(spark: SparkSession, folder: str) -> DataFrame:

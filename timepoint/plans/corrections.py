@@ -13,9 +13,9 @@ from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder, run_together
 
 
-def timetable_change_merge(spark: SparkSession, folder: str) -> DataFrame:
+def timetable_change_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the stop visits, merge the corrections into them, and return the merged table."""
-    data, store = Dataset(spark, folder), VisitStore(spark, new_folder(spark, "timetable"))
+    data, store = Dataset(spark, folder), VisitStore(spark, output or new_folder(spark, "timetable"))
     store.load(data["stop_times"])
     store.merge(data["stop_time_changes"])
     return store.read()
@@ -33,8 +33,8 @@ def risk_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     return risk_movement(*run_together(spark, [lambda: ranking(published), lambda: ranking(corrected)]))
 
 
-def graph_edge_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def graph_edge_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the stop graph, bring it up to date with the corrections, and return the edges that changed."""
-    data, store = Dataset(spark, folder), GraphStore(spark, new_folder(spark, "graph"))
+    data, store = Dataset(spark, folder), GraphStore(spark, output or new_folder(spark, "graph"))
     store.load(data["stop_times"])
     return store.refresh(data["stop_times"], data["stop_time_changes"])

@@ -11,10 +11,10 @@ from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder
 
 
-def route_crowding_risk(spark: SparkSession, folder: str) -> DataFrame:
+def route_crowding_risk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rank routes by the length and variability of their peak headways, and export the ranking."""
     data = Dataset(spark, folder)
-    return score_routes(data.fact, data["trips"], data["routes"], new_folder(spark, "scoring")).risk
+    return score_routes(data.fact, data["trips"], data["routes"], output or new_folder(spark, "scoring")).risk
 
 
 def peak_stop_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,9 @@ from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder
 
 
-def feed_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def feed_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the complete deliveries into typed tables, and return the stored stop visits."""
-    store = FeedStore(spark, new_folder(spark, "feeds"))
+    store = FeedStore(spark, output or new_folder(spark, "feeds"))
     store.load(Dataset(spark, folder)["feed_files"])
     return store.read("stop_times")
 

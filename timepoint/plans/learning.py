@@ -11,21 +11,21 @@ from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder
 
 
-def edge_time_model(spark: SparkSession, folder: str) -> DataFrame:
+def edge_time_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn travel times from stops' positions, save the model, and return its prediction for every edge."""
-    data = Dataset(spark, folder)
-    return train_edge_times(edge_times.examples(data.edges, data.located), new_folder(spark, "edge_time_model"))
+    data, output = Dataset(spark, folder), output or new_folder(spark, "model")
+    return train_edge_times(edge_times.examples(data.edges, data.located), output)
 
 
-def trip_load_model(spark: SparkSession, folder: str) -> DataFrame:
+def trip_load_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn passenger loads from earlier counts, save the model, and return its prediction for every count."""
-    data = Dataset(spark, folder)
+    data, output = Dataset(spark, folder), output or new_folder(spark, "model")
     examples = trip_loads.examples(data["trip_loads"], data.fact, data["trips"])
-    scored = train_trip_loads(examples, new_folder(spark, "trip_load_model"))
+    scored = train_trip_loads(examples, output)
     return scored.select("count_id", "start_hour", "max_load", "held_out", "predicted_load")
 
 
-def route_service_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def route_service_clusters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Group routes by how their service spreads over the day, such as all-day, peak-heavy and night routes."""
-    data = Dataset(spark, folder)
-    return cluster_routes(daily_profiles(data.fact, data["trips"]), new_folder(spark, "service_clusters"))
+    data, output = Dataset(spark, folder), output or new_folder(spark, "model")
+    return cluster_routes(daily_profiles(data.fact, data["trips"]), output)

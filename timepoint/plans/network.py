@@ -15,9 +15,9 @@ from timepoint.sources.csv_files import read_export
 from timepoint.sources.parquet import replace_table
 
 
-def stop_graph_build(spark: SparkSession, folder: str) -> DataFrame:
+def stop_graph_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the stop graph, weighted by median scheduled travel time, and return its edges as read back."""
-    data, exports = Dataset(spark, folder), new_folder(spark, "exports")
+    data, exports = Dataset(spark, folder), output or new_folder(spark, "exports")
     export_graph(data.fact, stop_dimension(data["stops"]), exports)
     return read_export(spark, exports, "stop_graph_edges")
 
@@ -87,10 +87,10 @@ def hub_travel_times(spark: SparkSession, folder: str) -> DataFrame:
     return connectivity.hub_times(data.network, data.nodes, busiest_stop(data["stop_times"]))
 
 
-def stop_accessibility(spark: SparkSession, folder: str) -> DataFrame:
+def stop_accessibility(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the half-hour travel-time matrix, and count the stops within reach of each stop."""
-    data = Dataset(spark, folder)
-    matrix = replace_table(connectivity.travel_matrix(data.network), new_folder(spark, "travel_matrix"))
+    data, output = Dataset(spark, folder), output or new_folder(spark, "accessibility")
+    matrix = replace_table(connectivity.travel_matrix(data.network), f"{output}/travel_matrix")
     return connectivity.accessibility(matrix, data.nodes)
 
 

@@ -55,7 +55,8 @@ def transfer_waits(spark: SparkSession, folder: str) -> DataFrame:
     return service.transfer_waits(data.fact, data["trips"])
 
 
-def approx_hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_hourly_coverage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a small summary per hour, and estimate from those the distinct trips and stops in service."""
     sketches = service.hourly_sketches(Dataset(spark, folder).fact)
-    return service.sketched_coverage(replace_table(sketches, new_folder(spark, "hourly_sketches")))
+    output = output or new_folder(spark, "coverage")
+    return service.sketched_coverage(replace_table(sketches, f"{output}/hourly_sketches"))

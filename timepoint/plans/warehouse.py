@@ -16,10 +16,10 @@ from timepoint.sources.feeds import read_feed
 from timepoint.sources.warehouse import read_warehouse, write_warehouse
 
 
-def star_schema_build(spark: SparkSession, folder: str) -> DataFrame:
+def star_schema_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild the warehouse, and return each stored table's rows, columns and nulls."""
     feed = read_feed(spark, folder, star.SOURCE_TABLES)
-    return star.contents(build_warehouse(spark, feed, new_folder(spark, "warehouse")))
+    return star.contents(build_warehouse(spark, feed, output or new_folder(spark, "warehouse")))
 
 
 def fact_stop_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +32,16 @@ def dim_trips(spark: SparkSession, folder: str) -> DataFrame:
     return star.trip_dimension(Dataset(spark, folder)["trips"])
 
 
-def dim_stops_export(spark: SparkSession, folder: str) -> DataFrame:
+def dim_stops_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the stop dimension as CSV, and return it as read back."""
-    exports = new_folder(spark, "exports")
+    exports = output or new_folder(spark, "exports")
     export_stops(Dataset(spark, folder)["stops"], exports)
     return read_export(spark, exports, "dim_stops")
 
 
-def dim_routes_export(spark: SparkSession, folder: str) -> DataFrame:
+def dim_routes_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the route dimension with labelled types as CSV, and return it as read back."""
-    exports = new_folder(spark, "exports")
+    exports = output or new_folder(spark, "exports")
     export_routes(Dataset(spark, folder)["routes"], exports)
     return read_export(spark, exports, "dim_routes")
 
@@ -66,9 +66,9 @@ def trip_summary_from_keyed_tables(spark: SparkSession, folder: str) -> DataFram
     return trip_summaries(tables["fact_stop_times"], tables["dim_trips"])
 
 
-def dashboard_figures(spark: SparkSession, folder: str) -> DataFrame:
+def dashboard_figures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the four CSV exports, and compute the dashboard's figures from those files alone."""
-    data, exports = Dataset(spark, folder), new_folder(spark, "exports")
+    data, exports = Dataset(spark, folder), output or new_folder(spark, "exports")
     run_together(
         spark,
         [

@@ -50,7 +50,8 @@ class _Batches:
         return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
 
     def _put(self, number: int, rows: DataFrame) -> None:
-        rows.select(*self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={number}")
+        writer = rows.select(*self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(f"{self.path}/batch={number}")
 
     def _get(self, numbers: list[int]) -> DataFrame:
         schema = {**self.schema, "batch": "bigint"}

@@ -7,11 +7,12 @@ written last, records the layout, so that any later session can open the tables
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,8 +67,14 @@ def _manifest(folder: str) -> str:
     return f"{folder}/manifest.json"
 
 
-def _catalog_name(folder: str, name: str, buckets: int) -> str:
-    return f"{name}_{hashlib.sha256(f'{folder}:{buckets}'.encode()).hexdigest()[:12]}"
+@contextmanager
+def _catalog_entry(spark: SparkSession, name: str) -> Iterator[str]:
+    """A short-lived name for an external table. Spark handles buckets only through its catalog."""
+    entry = f"{name}_{uuid4().hex}"
+    try:
+        yield entry
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
 
 def _write(table: DataFrame, folder: str, name: str, buckets: int) -> int | None:
@@ -84,7 +91,8 @@ def _write(table: DataFrame, folder: str, name: str, buckets: int) -> int | None
         clustered.write.mode("overwrite").options(**options).parquet(path)
         return None
     writer = table.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*layout.order)
-    writer.saveAsTable(_catalog_name(folder, name, buckets), "parquet", "overwrite", path=path, **options)
+    with _catalog_entry(table.sparkSession, name) as entry:
+        writer.saveAsTable(entry, "parquet", "overwrite", path=path, **options)
     return buckets
 
 
@@ -92,11 +100,7 @@ def _open(spark: SparkSession, folder: str, name: str, buckets: int | None) -> D
     schema, order, path = ddl(WAREHOUSE[name]), LAYOUTS[name].order, f"{folder}/{name}"
     if buckets is None:
         return spark.read.schema(schema).parquet(path)
-    table = _catalog_name(folder, name, buckets)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema}) USING parquet "
-        f"CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS LOCATION {{path}}",
-        path=path,
-    )
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    layout = f"CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"
+    with _catalog_entry(spark, name) as entry:
+        spark.sql(f"CREATE TABLE {entry} ({schema}) USING parquet {layout} LOCATION {{path}}", path=path)
+        return spark.table(entry)
