@@ -1,5 +1,7 @@
 """Every query that has a statement in SQL returns exactly that, on a feed full of nulls and repeats."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_table, database, plan_of, sql_of
@@ -9,16 +11,30 @@ from timepoint.settings import GROUP_ROWS
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def check(spark, folder, name):
+def computed(spark, folder, name):
     result = QUERIES[name](spark, folder)
+    return result, result.toArrow()
+
+
+def check(spark, folder, name, outcome=None):
+    result, rows = outcome or computed(spark, folder, name)
     plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    assert_same_table(result.toArrow(), database(folder).sql(sql_of(name)).to_arrow_table())
+    assert_same_table(rows, database(folder).sql(sql_of(name)).to_arrow_table())
+
+
+@pytest.fixture(scope="module")
+def running(request, spark, messy_town):
+    """The selected queries, run a few at a time because each alone leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if "running" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(computed, spark, messy_town, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_returns_what_its_sql_states(spark, messy_town, name):
-    check(spark, messy_town, name)
+def test_query_returns_what_its_sql_states(spark, messy_town, running, name):
+    check(spark, messy_town, name, running[name].result())
 
 
 @pytest.mark.parametrize("name", ["route_crowding_risk", "shortest_path_eta", "dense_stop_zones"])

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.settings import SEARCH_STEPS
-from timepoint.sources.files import locate
+from timepoint.sources.files import SUCCESS_MARKER, locate
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -82,7 +82,7 @@ def _store(frame: DataFrame, folder: str, measures: dict[str, Column]) -> tuple[
     seen = Observation()
     if measures:
         frame = frame.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
-    frame.write.parquet(folder)
+    frame.write.option(SUCCESS_MARKER, False).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder), seen.get if measures else {}
 
 

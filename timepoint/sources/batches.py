@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.sources.files import matching
+from timepoint.sources.files import SUCCESS_MARKER, matching
 from timepoint.sources.schemas import Schema, ddl, no_rows
 
 Combine = Callable[[DataFrame], DataFrame]
@@ -50,7 +50,7 @@ class _Batches:
         return sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
 
     def _put(self, number: int, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = rows.select(*self.schema).write.option(SUCCESS_MARKER, True)
         writer.mode("overwrite").parquet(f"{self.path}/batch={number}")
 
     def _get(self, numbers: list[int]) -> DataFrame:

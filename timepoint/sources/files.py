@@ -8,6 +8,9 @@ from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# The write option that decides whether a finished folder gets a _SUCCESS file.
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path object for ``path``."""

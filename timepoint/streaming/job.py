@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
@@ -63,7 +66,7 @@ class StreamJob(ABC):
         stream = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:
