@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -83,6 +84,13 @@ def test_a_reopened_warehouse_is_joined_and_walked_by_trip_without_a_shuffle(spa
     assert "PushedFilters: [In(hour_of_day" in plan_of(peak_visits(fact, trips))
 
 
+def test_bucketed_tables_land_in_a_relative_folder_too(spark, village, tmp_path):
+    folder = os.path.relpath(tmp_path / "city's warehouse")
+    write_warehouse(spark, {"fact_stop_times": Dataset(spark, village).fact}, folder)
+    assert list(tmp_path.glob("*/fact_stop_times/*.parquet"))
+    assert read_warehouse(spark, folder)["fact_stop_times"].count() == 21
+
+
 def test_a_table_with_a_hot_trip_is_not_bucketed(spark, configure, tmp_path):
     configure(GROUP_ROWS.key, 10)
     fact = visit_facts(frame(spark, "stop_times", VILLAGE["stop_times"] + VILLAGE["stop_times"][:1] * 30))

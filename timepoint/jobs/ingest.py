@@ -34,7 +34,7 @@ class FeedStore:
     folder: str
 
     def load(self, files: DataFrame) -> None:
-        """Load the complete deliveries that aren't loaded yet. A rejected one is looked at again every time."""
+        """Load the complete deliveries that aren't loaded yet. Rejections are logged, and retried each time."""
         number = self._next_load()
         pending = pin(missing_files(files).join(self.read("loaded_feeds"), "feed_id", "left_anti"))
         accepted = pending.where("size(missing_files) = 0")

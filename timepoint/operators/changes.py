@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.repairs import VISIT, VISIT_KEY
 from timepoint.operators.star import visit_facts
 from timepoint.operators.stop_graph import EDGE, hops, travel_histogram
 from timepoint.scratch import pin, pin_measured
+from timepoint.sources.schemas import VISIT, VISIT_KEY
 
 VALUES = [column for column in VISIT if column not in VISIT_KEY]
 

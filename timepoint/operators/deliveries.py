@@ -56,7 +56,10 @@ def feed_records(files: DataFrame) -> DataFrame:
     records = _records(_with_header(files.where(F.col("file_name").isin(REQUIRED_FILES))), places.alias("places"))
     slots = range(max(len(schema) for schema in FEED.values()))
     bound = records.where("record_no > 0").selectExpr(
-        *("feed_id", "file_name", "record_no", "if(surplus > 0, record, NULL) AS overlong_record"),
+        "feed_id",
+        "file_name",
+        "record_no",
+        "if(surplus > 0, record, NULL) AS overlong_record",
         *(f"get(fields, get(places, {slot})) AS field_{slot}" for slot in slots),
     )
     return bound.withColumns({f"field_{slot}": unquoted(F.col(f"field_{slot}")) for slot in slots})

@@ -44,7 +44,9 @@ def _arrivals_by_joins(connections: DataFrame, searches: DataFrame) -> DataFrame
     """
     link = Window.partitionBy("source", "target").orderBy(F.desc("departure"))
     spans = connections.select(
-        *("source", "target", "departure"),
+        "source",
+        "target",
+        "departure",
         F.min("arrival").over(link).alias("arrival"),
         (F.lead("departure", default=-1).over(link) + 1).alias("since"),
     )

@@ -10,11 +10,9 @@ from timepoint.operators.ordering import nulls_last, with_nearest, with_neighbou
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.skew import lookup, thinned
 from timepoint.scratch import pin
-from timepoint.sources.schemas import FEED
+from timepoint.sources.schemas import VISIT, VISIT_KEY
 
 TIMES = ["arrival_time", "departure_time"]
-VISIT = list(FEED["stop_times"])
-VISIT_KEY = ["trip_id", "stop_sequence"]
 
 
 def with_unreadable_time(stop_times: DataFrame) -> DataFrame:

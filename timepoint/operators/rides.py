@@ -16,7 +16,7 @@ from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.timed import earliest_arrivals
 from timepoint.operators.ordering import with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
-from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
+from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs, stop_node, tagged, untagged
 from timepoint.operators.skew import lookup, thinned
 from timepoint.scratch import pin, pin_measured
 
@@ -51,7 +51,7 @@ def connections(fact: DataFrame) -> DataFrame:
     Changing takes no time, so staying aboard is the same as leaving and boarding again, and an orderly trip
     needs only the edges between its consecutive calls. That fails across a call with a missing, backward or
     doubled time. Each split that spans such a fault becomes a waiting room, entered at any departure of its
-    earlier half and left at any arrival of its later half. Stops' ids are tagged ``s`` and rooms' ``r``.
+    earlier half and left at any arrival of its later half.
     """
     call = F.struct(*CALL)
     paired = with_neighbours(
@@ -65,8 +65,8 @@ def connections(fact: DataFrame) -> DataFrame:
     orderly = f"(next IS NULL OR arrival_sec <= departure_sec AND {rides_on}) IS TRUE AS orderly"
     calls = pin(paired.where(~call.eqNullSafe(F.col("next"))).selectExpr("*", orderly))
     direct = calls.where(rides_on).selectExpr(
-        "concat('s', stop_id) AS source",
-        "concat('s', next.stop_id) AS target",
+        f"{stop_node('stop_id')} AS source",
+        f"{stop_node('next.stop_id')} AS target",
         "departure_sec AS departure",
         "next.arrival_sec AS arrival",
     )
@@ -76,7 +76,7 @@ def connections(fact: DataFrame) -> DataFrame:
     halves = _with_splits(calls.drop("next").join(pin(faulty), "trip_id"), F.col("levels"))
     spanning = halves.where("NOT orderly").select("trip_id", "split").distinct()
     rooms = halves.join(lookup(spanning), spanning.columns)
-    stop, room = "concat('s', stop_id)", "concat('r', split, ':', trip_id)"
+    stop, room = stop_node("stop_id"), "concat('r', split, ':', trip_id)"
     passages = rooms.selectExpr(
         f"if(later, {room}, {stop}) AS source",
         f"if(later, {stop}, {room}) AS target",
@@ -89,10 +89,8 @@ def connections(fact: DataFrame) -> DataFrame:
 def with_earliest_arrival(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Add when a rider who sets out at ``requested_at`` can arrive, waits included. Every trip is taken to run."""
     timed = requests.withColumn("start", second_of_day("requested_at"))
-    ends = ("origin", "dest")
-    searches = moving_pairs(timed, "start").withColumns({end: F.concat(F.lit("s"), end) for end in ends})
-    found = earliest_arrivals(Network.of(connections(fact)), searches)
-    found = by_stop_ids(found.withColumns({end: F.substr(end, F.lit(2)) for end in ends}))
+    searches = tagged(moving_pairs(timed, "start"))
+    found = by_stop_ids(untagged(earliest_arrivals(Network.of(connections(fact)), searches)))
     arrival = "if(origin_stop_id = dest_stop_id, start, arrival)"
     return timed.join(found, [*PAIR, "start"], "left").selectExpr(
         *requests.columns, "start AS start_sec", f"{arrival} AS arrival_sec", f"{arrival} - start AS journey_sec"

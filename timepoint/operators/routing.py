@@ -22,6 +22,22 @@ from timepoint.scratch import pin
 
 PAIR = ["origin_stop_id", "dest_stop_id"]
 
+# In graphs that also have other kinds of nodes, a stop's id follows this tag, so that no two kinds can collide.
+STOP_TAG = "s"
+
+
+def stop_node(stop_id: str) -> str:
+    """SQL for the tagged node of the stop in a column."""
+    return f"concat('{STOP_TAG}', {stop_id})"
+
+
+def tagged(searches: DataFrame) -> DataFrame:
+    return searches.withColumns({end: F.expr(stop_node(end)) for end in ("origin", "dest")})
+
+
+def untagged(found: DataFrame) -> DataFrame:
+    return found.withColumns({end: F.substr(end, F.lit(len(STOP_TAG) + 1)) for end in ("origin", "dest")})
+
 
 def moving_pairs(requests: DataFrame, *others: str) -> DataFrame:
     """The requests between two different stops, as the ``origin`` and ``dest`` that searches take."""

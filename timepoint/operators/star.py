@@ -64,11 +64,9 @@ def timetable(star: Mapping[str, DataFrame]) -> DataFrame:
     trips = star["dim_trips"].join(star["dim_routes"], "route_id", "left")
     trips = trips.join(star["dim_calendar"], "service_id", "left")
     visits = star["fact_stop_times"].join(trips, "trip_id", "left").join(star["dim_stops"], "stop_id", "left")
-    return visits.select(
-        *("trip_id", "stop_id", "stop_sequence", "arrival_sec", "departure_sec", "stop_name"),
-        *("route_id", "service_id", "trip_headsign", "direction_id"),
-        *("route_short_name", "route_type_desc", "start_date", "end_date"),
-    )
+    of_visit = ("trip_id", "stop_id", "stop_sequence", "arrival_sec", "departure_sec", "stop_name")
+    of_trip = ("route_id", "service_id", "trip_headsign", "direction_id")
+    return visits.select(*of_visit, *of_trip, "route_short_name", "route_type_desc", "start_date", "end_date")
 
 
 def contents(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -7,25 +7,18 @@ the stop itself, so an interchange needs two edges per route rather than one per
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.search import least_costs
 from timepoint.operators.relational import distinct_filled
-from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
+from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs, stop_node, tagged, untagged
 from timepoint.operators.stop_graph import EDGE, weighted_edges
 
 TRANSFER_PENALTY_SEC = 300
 
-# Node ids start with a tag, and a platform's also with the length of its route id, so no two can collide.
-STOP_TAG = "s"
-
-
-def _stop(column: str) -> str:
-    return f"concat('{STOP_TAG}', {column})"
-
 
 def _platform(column: str) -> str:
+    """SQL for a route's platform at a stop. The length keeps route 1 at stop 23 from route 12 at stop 3."""
     return f"concat('p', length(route_id), ':', route_id, {column})"
 
 
@@ -33,15 +26,13 @@ def _least_boardings(requests: DataFrame, rides: DataFrame, boarding_cost: float
     """Add each request's least ``cost`` with every boarding charged; if ``tolled``, a ``toll`` counts them."""
     edges = rides.selectExpr(
         f"""stack(3,
-            {_stop("source")}, {_platform("source")}, double({boarding_cost}), 1L,
+            {stop_node("source")}, {_platform("source")}, double({boarding_cost}), 1L,
             {_platform("source")}, {_platform("target")}, weight, 0L,
-            {_platform("target")}, {_stop("target")}, 0D, 0L
+            {_platform("target")}, {stop_node("target")}, 0D, 0L
         ) AS (source, target, weight, toll)"""
     )
-    pairs = moving_pairs(requests).selectExpr(*(f"{_stop(end)} AS {end}" for end in ("origin", "dest")))
-    found = least_costs(Network.of(edges), pairs, tolled)
-    untagged = found.withColumns({end: F.substr(end, F.lit(len(STOP_TAG) + 1)) for end in ("origin", "dest")})
-    return requests.join(by_stop_ids(untagged), PAIR, "left")
+    found = least_costs(Network.of(edges), tagged(moving_pairs(requests)), tolled)
+    return requests.join(by_stop_ids(untagged(found)), PAIR, "left")
 
 
 def _routed(trip_hops: DataFrame, trips: DataFrame) -> DataFrame:

@@ -18,6 +18,12 @@ def locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, J
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path. The catalog would resolve a relative one against its own folder."""
+    system, located = locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = locate(spark, path)
     return system.exists(located)

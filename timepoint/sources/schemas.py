@@ -66,6 +66,10 @@ FEED: dict[str, Schema] = {
     },
 }
 
+# The columns of a stop visit, and those that should identify it.
+VISIT = list(FEED["stop_times"])
+VISIT_KEY = ["trip_id", "stop_sequence"]
+
 # Input tables as stored in Parquet. Stops also carry their place in the source file: the last listing wins.
 TABLES: dict[str, Schema] = {
     **FEED,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.skew import hot_keys, thinned
 from timepoint.scratch import run_together
-from timepoint.sources.files import read_json, write_json
+from timepoint.sources.files import qualified, read_json, write_json
 from timepoint.sources.schemas import WAREHOUSE, ddl
 
 ROWS_PER_BUCKET = 5_000_000
@@ -27,6 +27,8 @@ ROWS_PER_BUCKET = 5_000_000
 
 @dataclass(frozen=True)
 class Layout:
+    """A table's sort ``order``, whether it's bucketed by the first of those columns, and other ``lookups``."""
+
     order: tuple[str, ...]
     bucketed: bool = False
     lookups: tuple[str, ...] = ()
@@ -83,7 +85,7 @@ def _write(table: DataFrame, folder: str, name: str, buckets: int) -> int | None
     One task reads a whole bucket, so a table with a hot key is only clustered, in files that can be split.
     """
     layout = LAYOUTS[name]
-    key, path = layout.order[0], f"{folder}/{name}"
+    key, path = layout.order[0], qualified(table.sparkSession, f"{folder}/{name}")
     options = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookups}
     options["parquet.bloom.filter.adaptive.enabled"] = True
     if not layout.bucketed or hot_keys(thinned(table), [key]) is not None:
@@ -97,7 +99,7 @@ def _write(table: DataFrame, folder: str, name: str, buckets: int) -> int | None
 
 
 def _open(spark: SparkSession, folder: str, name: str, buckets: int | None) -> DataFrame:
-    schema, order, path = ddl(WAREHOUSE[name]), LAYOUTS[name].order, f"{folder}/{name}"
+    schema, order, path = ddl(WAREHOUSE[name]), LAYOUTS[name].order, qualified(spark, f"{folder}/{name}")
     if buckets is None:
         return spark.read.schema(schema).parquet(path)
     layout = f"CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"

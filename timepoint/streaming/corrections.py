@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators.changes import VALUES, corrections, latest
-from timepoint.operators.repairs import VISIT_KEY
 from timepoint.sources.batches import KeyedTable, latest_by
-from timepoint.sources.schemas import CORRECTED_VISITS
+from timepoint.sources.schemas import CORRECTED_VISITS, VISIT_KEY
 from timepoint.streaming.job import StreamJob
 
 

@@ -52,7 +52,9 @@ class RequestDemand(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         members = filled(stream, "origin_stop_id").selectExpr(
-            *("date(requested_at) AS request_date", "hour(requested_at) AS hour_of_day", "origin_stop_id"),
+            "date(requested_at) AS request_date",
+            "hour(requested_at) AS hour_of_day",
+            "origin_stop_id",
             "stack(2, request_id, NULL, NULL, dest_stop_id) AS (request, destination)",
         )
         return first_sightings(members)

@@ -9,12 +9,11 @@ from timepoint.functions.times import HOUR
 from timepoint.operators.changes import histogram_shift, of_same_trips, summed_histogram
 from timepoint.operators.headways import peak_visits, routed_trips
 from timepoint.operators.relational import filled
-from timepoint.operators.repairs import VISIT, VISIT_KEY
 from timepoint.operators.star import visit_facts
 from timepoint.operators.stop_graph import EDGE, histogram_edges
 from timepoint.scratch import pin
 from timepoint.sources.batches import AppendedTable, KeyedTable, latest_by, summed_by
-from timepoint.sources.schemas import TRAVEL_HISTOGRAM, WAREHOUSE, no_rows
+from timepoint.sources.schemas import TRAVEL_HISTOGRAM, VISIT, VISIT_KEY, WAREHOUSE, no_rows
 from timepoint.streaming.job import StreamJob
 from timepoint.streaming.sightings import first_sightings
 
@@ -125,7 +124,11 @@ class RouteHeadways(StreamJob):
         )
         gaps = "zip_with(seconds, slice(seconds, 2, size(seconds)), (sec, next) -> coalesce(next - sec, 0))"
         return hours.selectExpr(
-            *(*self.SERIES, "hour", "visits", "array_min(seconds) AS first", "array_max(seconds) AS last"),
+            *self.SERIES,
+            "hour",
+            "visits",
+            "array_min(seconds) AS first",
+            "array_max(seconds) AS last",
             f"aggregate({gaps}, 0L, (total, gap) -> total + gap * gap) AS squares",
         )
 
@@ -140,7 +143,9 @@ class RouteHeadways(StreamJob):
             F.expr("sum(squares + pow(coalesce(bridge, 0), 2))").alias("squares"),
         )
         statistics = series.where("gaps > 0").selectExpr(
-            *(*self.SERIES, "gaps", "span / gaps / 60 AS avg_headway_min"),
+            *self.SERIES,
+            "gaps",
+            "span / gaps / 60 AS avg_headway_min",
             "sqrt(greatest(squares - pow(span, 2) / gaps, 0) / greatest(gaps - 1, 1)) / 60 AS headway_std",
         )
         self._statistics.write(batch, statistics)
