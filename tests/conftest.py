@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),

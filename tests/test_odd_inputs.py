@@ -1,11 +1,11 @@
-"""Geography and calendars that ordinary feeds don't have, against the brute-force SQL."""
+"""Geography, calendars and ids that ordinary feeds don't have, against the brute-force SQL."""
 
 import random
 
 import pytest
 
 from tests.comparing import assert_same_table, database, sql_of
-from tests.feeds import write_tables
+from tests.feeds import trip, write_tables
 from timepoint.plans.catalog import QUERIES
 from timepoint.plans.coverage_sql import STOP_DISTANCES
 
@@ -61,3 +61,9 @@ def test_a_trip_with_two_services_counts_once_on_any_date(spark, tmp_path):
     trips = [("a", "r", "old"), ("a", "r", "some"), ("b", "r", "some"), ("c", None, "old"), (None, "s", "old")]
     folder, name = write_tables(tmp_path, calendar=calendar, trips=trips), "daily_scheduled_trips"
     assert_same_table(QUERIES[name](spark, folder).toArrow(), database(folder).sql(sql_of(name)).to_arrow_table())
+
+
+def test_the_exported_graph_keeps_empty_ids_and_absurd_times(spark, tmp_path):
+    visits = trip("t", '@0:0:0 007@0:0:1 7@0:0:2 a,"b@999999999:0:0') + trip("", "7@0:0:0 @0:0:5")
+    folder, name = write_tables(tmp_path, stop_times=visits), "stop_graph_build"
+    assert_same_table(QUERIES[name](spark, folder).toArrow(), database(folder).sql(sql_of(name)).to_arrow_table())

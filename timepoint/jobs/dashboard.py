@@ -10,7 +10,7 @@ from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import union_all
 from timepoint.operators.risk import network_median, riskiest
 from timepoint.operators.star import route_types
-from timepoint.sources.csv_files import read_export
+from timepoint.sources.csv_files import read_edges, read_export
 
 # How many of the riskiest routes may be shown, and how many are by default.
 TOP_ROUTES_RANGE = range(5, 51)
@@ -52,10 +52,9 @@ def _section(name: str, rows: DataFrame, figure: str, position: str = "1", label
 
 def figures(spark: SparkSession, folder: str, top_routes: int = TOP_ROUTES) -> DataFrame:
     """One row per ``section`` and ``position``, with a ``label`` where the section is a list, and its ``figure``."""
-    stops, routes, risk, edges = (
-        read_export(spark, folder, name)
-        for name in ("dim_stops", "dim_routes", "route_crowding_risk", "stop_graph_edges")
-    )
+    names = ("dim_stops", "dim_routes", "route_crowding_risk")
+    stops, routes, risk = (read_export(spark, folder, name) for name in names)
+    edges = read_edges(spark, folder)
     top = _top(risk, top_routes)
     types = numbered(route_types(routes), [F.desc("route_count"), "route_type_desc"], "place")
     return union_all(

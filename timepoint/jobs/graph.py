@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import Network, edge_ends
-from timepoint.operators.relational import filled
 from timepoint.operators.routing import answers_by_name
 from timepoint.operators.stop_graph import EDGE, hops, stop_nodes, weighted_edges
 from timepoint.scratch import pin_measured, run_together
-from timepoint.sources.csv_files import read_export, write_export
+from timepoint.sources.csv_files import read_edges, read_export, write_export
 from timepoint.sources.files import write_json
 
 
@@ -34,7 +33,7 @@ def export_graph(fact: DataFrame, dim_stops: DataFrame, folder: str) -> dict[str
 
 def exported_network(spark: SparkSession, folder: str) -> Network:
     """The network of an exported edge list. A file edited to hold a missing or negative weight fails the read."""
-    edges = filled(read_export(spark, folder, "stop_graph_edges"), *EDGE)
+    edges = read_edges(spark, folder)
     complaint = F.raise_error(F.format_string("The edge from %s to %s has no usable weight.", *EDGE))
     usable = (F.col("weight") >= 0) & (F.col("weight") < float("inf"))
     return Network.of(edges.withColumn("weight", F.when(usable, F.col("weight")).otherwise(complaint)))

@@ -38,7 +38,10 @@ def trip_summaries(fact: DataFrame, trips: DataFrame) -> DataFrame:
 
 
 def stop_patterns(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
-    """The stop sequences that each route runs, ranked from its most to its least used."""
+    """The stop sequences that each route runs, ranked from its most to its least used.
+
+    Copies are removed before a trip's calls are gathered, so no list is longer than the pattern that it becomes.
+    """
     calls = distinct_filled(stop_times, "trip_id", "stop_sequence", "stop_id")
     in_order = F.sort_array(F.collect_list(F.struct("stop_sequence", "stop_id")))
     runs = calls.groupBy("trip_id").agg(in_order["stop_id"].alias("stop_ids"))

@@ -11,7 +11,7 @@ from timepoint.operators.star import stop_dimension
 from timepoint.operators.stops import busiest_stop
 from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder
-from timepoint.sources.csv_files import read_export
+from timepoint.sources.csv_files import read_edges
 from timepoint.sources.parquet import replace_table
 
 
@@ -19,7 +19,7 @@ def stop_graph_build(spark: SparkSession, folder: str, output: str | None = None
     """Export the stop graph, weighted by median scheduled travel time, and return its edges as read back."""
     data, exports = Dataset(spark, folder), output or new_folder(spark, "exports")
     export_graph(data.fact, stop_dimension(data["stops"]), exports)
-    return read_export(spark, exports, "stop_graph_edges")
+    return read_edges(spark, exports)
 
 
 def next_stop(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,3 +54,8 @@ def read_export(spark: SparkSession, folder: str, name: str, line_numbers: bool
     """Read one of the named exports, binding its columns by name and giving them their fixed types."""
     frame = read_csv(spark, f"{folder}/{name}.csv", line_numbers, multiLine=True, lineSep="\n")
     return conform(frame, {"line_no": "bigint", **EXPORTS[name]} if line_numbers else EXPORTS[name])
+
+
+def read_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported edge list. An edge always has both its ends, so an empty field is the empty id, not a null."""
+    return read_export(spark, folder, "stop_graph_edges").fillna("", ["source", "target"])
