@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import database, rows_of
-from tests.feeds import frame
+from tests.feeds import frame, read_rows
 from timepoint.jobs import training
 from timepoint.models import edge_times, trip_loads
 from timepoint.models.service_clusters import with_clusters
@@ -72,8 +72,9 @@ def test_trip_loads_ignore_held_out_counts_and_score_unseen_routes(spark, messy_
     second = training.train_trip_loads(relabelled(examples, "max_load"), str(tmp_path))
     assert rows_of(second, "count_id", "predicted_load") == first
 
-    uncounted = data["trips"].select("trip_id", F.lit(date(2025, 9, 1)).alias("service_date"))
-    rerouted = trip_loads.with_features(uncounted, data.fact, data["trips"].withColumn("route_id", F.lit("new")))
+    runs = [(row[0], date(2025, 9, 1)) for row in read_rows(messy_town, "trips")]
+    uncounted = frame(spark, "trip_id string, service_date date", runs)
+    rerouted = trip_loads.with_features(uncounted, data.fact, frame(spark, "trips", [(run[0], "new") for run in runs]))
     predicted = trip_loads.TripLoadModel.load(spark, str(tmp_path)).predict(rerouted).toPandas().predicted_load
     assert len(predicted) and (predicted > 0).all()
 

@@ -55,7 +55,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _eta(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the fastest path between two named stops, from a refresh's exports."""
-    request = spark.sql("SELECT ? AS origin_name, ? AS dest_name", [args.origin, args.destination])
+    request = spark.createDataFrame([(args.origin, args.destination)], "origin_name string, dest_name string")
     return answer_from_exports(request, args.output)
 
 

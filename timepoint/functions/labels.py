@@ -17,6 +17,7 @@ PREVIEW_ENDING = " ..."
 
 
 def route_type_label(route_type: str) -> Column:
+    """The label of a route type; null is just another unknown type."""
     known = (F.when(F.col(route_type) == code, label) for code, label in ROUTE_TYPES.items())
     return F.coalesce(*known, F.lit(OTHER_ROUTE_TYPE))
 

@@ -23,6 +23,8 @@ def audit_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Screening:
+    """The stored visits that passed every check, unique by trip and sequence, and those that didn't."""
+
     accepted: DataFrame
     quarantined: DataFrame
 

@@ -33,6 +33,8 @@ DEPENDANTS = {"warehouse": ("scoring", "graph")}
 
 @dataclass(frozen=True)
 class Refresh:
+    """Turns the feed in ``feed_folder`` into the report, warehouse and exports in ``folder``."""
+
     spark: SparkSession
     feed_folder: str
     folder: str

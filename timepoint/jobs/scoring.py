@@ -16,6 +16,8 @@ from timepoint.sources.files import write_json
 
 @dataclass(frozen=True)
 class Scoring:
+    """The ranking, and the report as it was written."""
+
     risk: DataFrame
     report: dict
 

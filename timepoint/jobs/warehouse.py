@@ -21,6 +21,7 @@ def export_stops(stops: DataFrame, folder: str) -> None:
 
 
 def export_routes(routes: DataFrame, folder: str) -> None:
+    """Export the route dimension."""
     write_export(route_dimension(routes), folder, "dim_routes")
 
 

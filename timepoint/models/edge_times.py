@@ -46,6 +46,7 @@ class EdgeTimeModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> EdgeTimeModel:
+        """Learn from edges with a ``distance_m`` and a ``weight``."""
         # One metre is added to every distance, so that stops on the same point have a pace too.
         log_pace = F.round(F.log(F.expr("weight / (distance_m + 1)")), LOG_PACE_PLACES)
         banded = training.select(_band().alias("band"), log_pace.alias("log_pace")).groupBy("band")

@@ -59,6 +59,7 @@ class TripLoadModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> TripLoadModel:
+        """Learn from counts with features. They are summed per combination first, and only the sums are reread."""
         cells = training.groupBy(*FEATURES).agg(F.count("*").alias("counts"), F.sum("max_load").alias("load"))
         cells, measured = pin_measured(cells, mean_load=F.try_divide(F.sum("load"), F.sum("counts")))
         mean_load = measured["mean_load"]

@@ -60,6 +60,7 @@ def of_same_trips(visits: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def summed_histogram(parts: DataFrame) -> DataFrame:
+    """Add up histograms and shifts, dropping the times that no hop has any more."""
     return parts.groupBy(*EDGE, "travel_sec").agg(F.sum("count").alias("count")).where("count != 0")
 
 

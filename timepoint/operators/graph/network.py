@@ -85,6 +85,7 @@ class Network:
 
     @classmethod
     def of(cls, edges: DataFrame) -> Network:
+        """Store the edges, find their islands and measure each against the size that a task may hold."""
         limit = ISLAND_EDGES.get(edges.sparkSession)
         stored, count = pin_counted(edges)
         nodes = _islands(stored, count)

@@ -24,9 +24,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Within one second riders first land, then pass along connections that take no time, then leave.
 LAND, PASS, LEAVE = range(3)
 
-# A scan for journeys may keep a number per call and search; this bounds how many.
+# A scan for journeys logs two bytes per search at each landing; it takes as many searches as fit so many of those.
 SCAN_CELLS = 250_000_000
 
+# However many vehicles call at a stop, a search seldom improves there more often than this.
+LANDINGS_PER_SEARCH = 16
+
 
 def _events(*fields: np.ndarray | int) -> np.ndarray:
     """Rows that begin with a second and a phase."""
@@ -126,7 +129,11 @@ class JourneyScan:
         self.logs = self._scan(events, 2 * len(start), np.uint8) or self._scan(events, 2 * len(start), np.int32)
 
     def _scan(self, events: tuple[np.ndarray, ...], riders: int, kind: type) -> list[list[Landing]] | None:
-        """The stops' logs, or None if some rider needs more rides than a byte can count."""
+        """The stops' logs, or None if some rider needs more rides than a byte can count.
+
+        ``boarding`` holds, per stop, the rides that each rider has made once they board there, and ``aboard`` the
+        same per run. ``walking`` queues the riders who are on their way to a neighbouring stop.
+        """
         unreached = np.iinfo(kind).max - 1
         nobody, one, least = np.full(riders, unreached, kind), np.ones(riders, kind), np.minimum
         not_walking = np.where(np.arange(riders) % 2, 0, nobody)
@@ -194,10 +201,11 @@ class JourneyScan:
 
 def journeys(edges: pa.Table, searches: pa.Table) -> Result:
     """Each search's best journey for every number of rides, once without walks and once with them."""
-    ids = node_ids(edges["source"], edges["target"], searches["origin"], searches["dest"])
     calls = edges.filter(edges["trip_id"].is_valid()).sort_by([("run", "ascending"), ("stop_sequence", "ascending")])
     walks = edges.filter(edges["trip_id"].is_null())
-    width = max(1, SCAN_CELLS // (len(calls) + 1))
+    ids = node_ids(edges["source"], walks["target"], searches["origin"], searches["dest"])
+    landings = np.minimum(np.bincount(node_numbers(calls["source"], ids)), LANDINGS_PER_SEARCH * len(searches))
+    width = max(1, SCAN_CELLS // (landings.sum() + 1))
     for first in range(0, len(searches), width):
         chunk = searches.slice(first, width)
         scan, dests = JourneyScan(calls, walks, chunk, ids), np.repeat(node_numbers(chunk["dest"], ids), 2).tolist()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -140,49 +140,50 @@ def repeated_keys(feed: Feed) -> DataFrame:
     return union_all(repeats(name, key) for name, key in KEYS.items())
 
 
-def _child_keys(feed: Feed, links: Iterable[Link]) -> dict[Link, DataFrame]:
-    """Per link that applies, each distinct child ``key``, its ``count`` of rows and whether it's an ``orphan``."""
+def _link_keys(feed: Feed) -> dict[Link, DataFrame]:
+    """Per link that the feed has, every ``key`` with its ``child_rows`` and ``parent_rows``.
+
+    Counting both sides in one aggregation needs a single shuffle, and makes null a key like any other.
+    """
 
     def keys(link: Link) -> DataFrame:
-        child = _columns(feed, link.child, link.column).toDF("key")
-        used = (filled(child, "key") if link.optional else child).groupBy("key").count()
-        listed = _columns(feed, link.parent, link.column).distinct().selectExpr(link.column, "true AS listed")
-        matched = used.join(listed, F.expr(f"key <=> {link.column}"), "left")
-        return matched.selectExpr("key", "count", "listed IS NULL AS orphan")
+        child, parent = (_columns(feed, name, link.column).toDF("key") for name in (link.child, link.parent))
+        used = (filled(child, "key") if link.optional else child).withColumn("used", F.lit(True))
+        both = used.unionByName(parent.withColumn("used", F.lit(False))).groupBy("key")
+        return both.agg(F.count_if("used").alias("child_rows"), F.count_if(~F.col("used")).alias("parent_rows"))
 
-    return {link: keys(link) for link in links if not link.optional or link.column in feed[link.child].columns}
+    return {link: keys(link) for link in LINKS if not link.optional or link.column in feed[link.child].columns}
 
 
 def _link_names(link: Link) -> list[str]:
     return [f"'{link.child}' AS child_table", f"'{link.parent}' AS parent_table"]
 
 
-def link_integrity(feed: Feed, links: Iterable[Link] = LINKS) -> DataFrame:
+def link_integrity(feed: Feed) -> DataFrame:
     """Per link, the number of distinct child keys and how many of them the parent lacks."""
-    counts = ("count(*) AS child_keys", "count_if(orphan) AS orphan_keys")
+    counts = ("count_if(child_rows > 0) AS child_keys", "count_if(parent_rows = 0) AS orphan_keys")
     return union_all(
         keys.selectExpr(*_link_names(link), f"'{link.column}' AS key_column", *counts)
-        for link, keys in _child_keys(feed, links).items()
+        for link, keys in _link_keys(feed).items()
     )
 
 
 def orphan_keys(feed: Feed) -> DataFrame:
     """The keys that the feed uses but never defines, with the rows that each affects."""
     return union_all(
-        keys.where("orphan").selectExpr(*_link_names(link), "key AS orphan_key", "count AS child_rows")
-        for link, keys in _child_keys(feed, LINKS).items()
+        keys.where("parent_rows = 0").selectExpr(*_link_names(link), "key AS orphan_key", "child_rows")
+        for link, keys in _link_keys(feed).items()
     )
 
 
 def unused_keys(feed: Feed) -> DataFrame:
     """The keys that the feed defines but never uses, with the rows that define each."""
-
-    def unused(link: Link) -> DataFrame:
-        listed = filled(_columns(feed, link.parent, link.column), link.column).groupBy(link.column).count()
-        left = listed.join(_columns(feed, link.child, link.column).distinct(), link.column, "left_anti")
-        return left.toDF("key_id", "row_count").select(_table_name(link.parent), "*")
-
-    return union_all(unused(link) for link in LINKS)
+    return union_all(
+        filled(keys, "key")
+        .where("child_rows = 0")
+        .selectExpr(f"'{link.parent}' AS table_name", "key AS key_id", "parent_rows AS row_count")
+        for link, keys in _link_keys(feed).items()
+    )
 
 
 def coverage(feed: Feed) -> DataFrame:

@@ -66,6 +66,7 @@ def scaled(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def weighted_score(headway_weight: Column | float, variability_weight: Column | float) -> Column:
+    """The risk score of a row from ``scaled``."""
     return F.col("headway_score") * headway_weight + F.col("variability_score") * variability_weight
 
 

@@ -32,10 +32,12 @@ def stop_node(stop_id: str) -> str:
 
 
 def tagged(searches: DataFrame) -> DataFrame:
+    """Searches between stops, as searches between their tagged nodes."""
     return searches.withColumns({end: F.expr(stop_node(end)) for end in ("origin", "dest")})
 
 
 def untagged(found: DataFrame) -> DataFrame:
+    """The reverse of ``tagged``, for a search's result."""
     return found.withColumns({end: F.substr(end, F.lit(len(STOP_TAG) + 1)) for end in ("origin", "dest")})
 
 

@@ -16,15 +16,18 @@ SOURCE_TABLES = ("stops", "routes", "calendar", "trips", "stop_times")
 
 
 def stop_dimension(stops: DataFrame) -> DataFrame:
+    """Each listing's id and name, with its coordinates as ``latitude`` and ``longitude``."""
     return conform(stops, FEED["stops"]).toDF(*WAREHOUSE["dim_stops"])
 
 
 def route_dimension(routes: DataFrame) -> DataFrame:
+    """Each listing's id and names, with its type as a label."""
     labelled = conform(routes, FEED["routes"]).withColumn("route_type_desc", route_type_label("route_type"))
     return labelled.select(*WAREHOUSE["dim_routes"])
 
 
 def calendar_dimension(calendar: DataFrame) -> DataFrame:
+    """The calendar as published; its dates stay text."""
     return conform(calendar, WAREHOUSE["dim_calendar"])
 
 
@@ -47,6 +50,7 @@ def visit_facts(stop_times: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def star_schema(feed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The four dimensions and the fact table by name, from the feed's ``SOURCE_TABLES``."""
     return {
         "dim_stops": stop_dimension(feed["stops"]),
         "dim_routes": route_dimension(feed["routes"]),

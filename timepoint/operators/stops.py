@@ -24,6 +24,7 @@ def located_stops(stops: DataFrame) -> DataFrame:
 
 
 def names_by_id(stops: DataFrame) -> DataFrame:
+    """Each listed id with its current name."""
     return filled(stops, "stop_id").groupBy("stop_id").agg(F.max_by("stop_name", "line_no").alias("stop_name"))
 
 

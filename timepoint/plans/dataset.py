@@ -20,6 +20,8 @@ from timepoint.sources.schemas import Feed
 
 @dataclass(frozen=True)
 class Dataset:
+    """``data["stops"]`` reads an input table. Derived tables are built on first use and shared within the query."""
+
     spark: SparkSession
     folder: str
 

@@ -66,6 +66,7 @@ class VersionedTable(_Batches):
     """A table whose every batch is a whole new version."""
 
     def write(self, rows: DataFrame) -> None:
+        """Store the next version. ``rows`` may be computed from the current one."""
         self._put(max(self.numbers(), default=-1) + 1, rows)
 
     def read(self) -> DataFrame:
@@ -83,6 +84,7 @@ class AppendedTable(_Batches):
         self._put(number, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches numbered below ``before``."""
         return self._get([n for n in self.numbers() if before is None or n < before]).drop("batch")
 
     def read_batch(self, number: int) -> DataFrame:

@@ -153,6 +153,7 @@ TRAVEL_HISTOGRAM: Schema = {"source": "string", "target": "string", "travel_sec"
 
 
 def ddl(schema: Schema) -> str:
+    """The schema as Spark's readers take it."""
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
