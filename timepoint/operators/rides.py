@@ -14,10 +14,10 @@ from timepoint.functions.durations import exact_median
 from timepoint.functions.times import second_of_day
 from timepoint.operators.graph.network import Network
 from timepoint.operators.graph.timed import earliest_arrivals
-from timepoint.operators.ordering import with_neighbours
+from timepoint.operators.ordering import with_nearest, with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs, stop_node, tagged, untagged
-from timepoint.operators.skew import lookup, thinned
+from timepoint.operators.skew import lookup, spread, thinned
 from timepoint.scratch import pin, pin_measured
 
 CALL = ["stop_sequence", "stop_id", "arrival_sec", "departure_sec"]
@@ -29,6 +29,11 @@ UNSIGNED_SEQUENCE = f"stop_sequence + {2 ** (SEQUENCE_BITS - 1)}L"
 MATCHED_CALLS = 8
 
 
+def _levels() -> Column:
+    """An aggregate: how many halvings it takes to part the least sequence number from the greatest."""
+    return F.expr(f"length(bin(min({UNSIGNED_SEQUENCE}) ^ max({UNSIGNED_SEQUENCE})))")
+
+
 def _with_splits(calls: DataFrame, levels: Column) -> DataFrame:
     """Each call once per ``split`` that it takes part in, and whether it falls in the ``later`` half."""
     by_level = calls.withColumn("level", F.explode(F.sequence(F.lit(0), levels - 1)))
@@ -71,9 +76,8 @@ def connections(fact: DataFrame) -> DataFrame:
         "next.arrival_sec AS arrival",
     )
 
-    span = F.expr(f"length(bin(min({UNSIGNED_SEQUENCE}) ^ max({UNSIGNED_SEQUENCE})))")
-    faulty = calls.groupBy("trip_id").agg(span.alias("levels"), F.every("orderly").alias("sound")).where("NOT sound")
-    halves = _with_splits(calls.drop("next").join(pin(faulty), "trip_id"), F.col("levels"))
+    trips = calls.groupBy("trip_id").agg(_levels().alias("levels"), F.every("orderly").alias("sound"))
+    halves = _with_splits(calls.drop("next").join(pin(trips.where("NOT sound")), "trip_id"), F.col("levels"))
     spanning = halves.where("NOT orderly").select("trip_id", "split").distinct()
     rooms = halves.join(lookup(spanning), spanning.columns)
     stop, room = stop_node("stop_id"), "concat('r', split, ':', trip_id)"
@@ -103,7 +107,8 @@ def _shortest_rides(pairs: DataFrame, fact: DataFrame) -> DataFrame:
     A pair looks only at the trips of its quieter stop, so a hub's trips aren't repeated for each of its pairs.
     """
     asked = pairs.selectExpr("explode(array(origin_stop_id, dest_stop_id)) AS stop_id").distinct()
-    calls = pin(usable_calls(fact).join(lookup(asked), "stop_id", "left_semi").distinct())
+    calls = usable_calls(fact).join(lookup(asked), "stop_id", "left_semi").distinct()
+    calls, sequences = pin_measured(calls, levels=_levels())
     served, measured = pin_measured(calls.groupBy("trip_id", "stop_id").count(), most=F.max("count"))
     traffic = lookup(served.groupBy("stop_id").count())
     for end in PAIR:
@@ -118,8 +123,8 @@ def _shortest_rides(pairs: DataFrame, fact: DataFrame) -> DataFrame:
     else:
         looping = served.where(F.col("count") > MATCHED_CALLS).selectExpr("trip_id", "stop_id AS origin_stop_id")
         few = _matched_rides(candidates.join(looping, looping.columns, "left_anti"), boardings, alightings)
-        many = _split_rides(candidates.join(looping, looping.columns, "left_semi"), boardings, alightings)
-        rides = few.unionByName(many)
+        many = candidates.join(looping, looping.columns, "left_semi")
+        rides = few.unionByName(_split_rides(many, boardings, alightings, sequences["levels"]))
     return rides.where("ride_sec > 0").groupBy(*PAIR, "trip_id").agg(F.min("ride_sec").alias("ride_sec"))
 
 
@@ -130,21 +135,15 @@ def _matched_rides(candidates: DataFrame, boardings: DataFrame, alightings: Data
     return rides.selectExpr(*PAIR, "trip_id", "sec - boarded_sec AS ride_sec")
 
 
-def _split_rides(candidates: DataFrame, boardings: DataFrame, alightings: DataFrame) -> DataFrame:
-    """Within a split, the shortest ride is from some boarding to the alighting that follows it in time."""
-    levels = F.lit(SEQUENCE_BITS)
-    boarded = _with_splits(candidates.join(boardings, ["trip_id", "origin_stop_id"]), levels).where("NOT later")
-    left = _with_splits(candidates.join(alightings, ["trip_id", "dest_stop_id"]), levels).where("later")
-    keys = [*PAIR, "trip_id", "split"]
-    events = pin(filled(boarded.join(left, keys, "left_semi").unionByName(left), "sec"))
-    boarded_sec = F.when(~F.col("later"), F.col("sec"))
-    rides = with_neighbours(
-        events,
-        keys,
-        ["sec", F.desc("later")],
-        lambda split: {"ride_sec": F.col("sec") - F.lag(boarded_sec).over(split)},
-    )
-    return rides.where("later").select(*PAIR, "trip_id", "ride_sec")
+def _split_rides(candidates: DataFrame, boardings: DataFrame, alightings: DataFrame, levels: int) -> DataFrame:
+    """Within a split, an alighting's shortest ride is from the last boarding before it in time."""
+    origin = ["trip_id", "origin_stop_id"]
+    boarded = _with_splits(boardings.join(candidates, origin, "left_semi"), F.lit(levels)).where("NOT later")
+    served = spread(candidates, candidates.columns).join(alightings, ["trip_id", "dest_stop_id"])
+    left = _with_splits(served, F.lit(levels)).where("later")
+    events = pin(filled(left.unionByName(boarded, allowMissingColumns=True), "sec"))
+    rides = with_nearest(events, [*origin, "split"], ["sec", F.desc("later")], F.when(~F.col("later"), F.col("sec")))
+    return rides.where("later").selectExpr(*PAIR, "trip_id", "sec - before.value AS ride_sec")
 
 
 def with_direct_rides(requests: DataFrame, fact: DataFrame) -> DataFrame:
