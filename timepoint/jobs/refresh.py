@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +20,17 @@ from timepoint.jobs.scoring import score_routes
 from timepoint.jobs.warehouse import build_warehouse
 from timepoint.operators.relational import row_counts
 from timepoint.operators.star import SOURCE_TABLES
+from timepoint.scratch import run_together
 from timepoint.sources.feeds import read_feed
 from timepoint.sources.files import read_json, write_json
 from timepoint.sources.warehouse import read_warehouse
 
 log = logging.getLogger(__name__)
 
-STAGES = ("audit", "warehouse", "scoring", "graph")
-
-# The stages whose output goes stale when another one runs again.
-DEPENDANTS = {"warehouse": ("scoring", "graph")}
+# The stages that read the feed, and those that read the warehouse. Each pair runs side by side.
+FROM_FEED = ("audit", "warehouse")
+FROM_WAREHOUSE = ("scoring", "graph")
+STAGES = (*FROM_FEED, *FROM_WAREHOUSE)
 
 
 @dataclass(frozen=True)
@@ -44,15 +46,11 @@ class Refresh:
         """Run those of the stages that aren't finished, or all of them if ``redo``. Return the ones that ran."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
-        work = dict(zip(STAGES, (self._audit, self._warehouse, self._scoring, self._graph)))
         ran = []
-        for stage in STAGES:
-            if stage in stages and (redo or not self._counts(stage)):
-                log.info("Running the %s stage into %s.", stage, self.folder)
-                for stale in (*DEPENDANTS.get(stage, ()), stage):
-                    write_json(self.spark, self._progress(stale), {})
-                write_json(self.spark, self._progress(stage), work[stage]())
-                ran.append(stage)
+        for pair in (FROM_FEED, FROM_WAREHOUSE):
+            due = [stage for stage in pair if stage in stages and (redo or not self._counts(stage))]
+            run_together(self.spark, [partial(self._run_stage, stage) for stage in due])
+            ran += due
         return ran
 
     def row_counts(self) -> DataFrame:
@@ -60,6 +58,13 @@ class Refresh:
         counts = [F.lit(part) for stage in STAGES for entry in self._counts(stage).items() for part in entry]
         return self.spark.tvf.explode(F.create_map(*counts).cast("map<string, bigint>")).toDF("dataset", "row_count")
 
+    def _run_stage(self, stage: str) -> None:
+        log.info("Running the %s stage into %s.", stage, self.folder)
+        work = {"audit": self._audit, "warehouse": self._warehouse, "scoring": self._scoring, "graph": self._graph}
+        for stale in (*FROM_WAREHOUSE, stage) if stage == "warehouse" else (stage,):
+            write_json(self.spark, self._progress(stale), {})
+        write_json(self.spark, self._progress(stage), work[stage]())
+
     def _progress(self, stage: str) -> str:
         return f"{self.folder}/progress/{stage}.json"
 
