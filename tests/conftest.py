@@ -18,7 +18,8 @@ JVM_OPTIONS = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
-        "spark.master": "local[*]",
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.crossJoin.enabled": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -19,10 +19,18 @@ def shared(tmp_path, monkeypatch):
 
 
 def session(master, **settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    chosen = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
+def test_a_local_session_falls_back_on_one_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    local = session("local[2]")
+    assert {scratch.shared_folder(local), scratch.shared_folder(local)} == {str(path) for path in tmp_path.iterdir()}
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_cluster_must_name_a_shared_folder():
     assert scratch.shared_folder(session("yarn", **{scratch.SHARED_FOLDER: "hdfs:/shared"})) == "hdfs:/shared"
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER):

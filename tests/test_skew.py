@@ -4,11 +4,13 @@ import random
 import statistics
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from tests.feeds import frame
+from timepoint import scratch
 from timepoint.operators.ordering import numbered, with_nearest, with_neighbours
 from timepoint.operators.relational import table_median
 from timepoint.operators.skew import hot_keys, lookup, thinned
@@ -53,6 +55,22 @@ def test_nearest_values_are_carried_across_slices(skewed, configure):
     assert split == rows_of(with_nearest(skewed, ["key"], ORDER, F.col("value")))
 
 
+def test_no_row_is_lost_or_repeated_when_every_task_dies_once_while_writing(skewed, monkeypatch):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    def columns(window):
+        return {"before": F.lag("turn").over(window)}
+
+    store = scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, *rest: store(rows.mapInArrow(die_once, rows.schema), *rest))
+    expected = skewed.withColumns(columns(Window.partitionBy("key").orderBy(ORDER)))
+    assert rows_of(with_neighbours(skewed, ["key"], ORDER, columns)) == rows_of(expected)
+    assert scratch.pin_counted(skewed)[1] == skewed.count()
+
+
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_numbering_equals_row_number_without_a_window(skewed, by):
     order = [*ORDER, "key"]
