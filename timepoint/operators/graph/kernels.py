@@ -189,19 +189,6 @@ def path_shares(edges: pa.Table, searches: pa.Table) -> Result:
     yield {"node": island.ids, "total": total, "squares": squares}
 
 
-def weak_components(edges: pa.Table) -> Result:
-    """Hook every root to its smallest neighbour and flatten the trees, until no edge joins two of them."""
-    ids = node_ids(edges["source"], edges["target"])
-    ends = np.stack([node_numbers(edges["source"], ids), node_numbers(edges["target"], ids)])
-    root = np.arange(len(ids))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(root, ends.max(0), ends.min(0))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        ends = root[ends]
-    yield {"node": ids, "island": ids.take(root)}
-
-
 def strong_components(edges: pa.Table) -> Result:
     """Kosaraju's two passes: order the nodes by a forward search, then gather groups backwards."""
     ids = node_ids(edges["source"], edges["target"])

@@ -9,8 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.graph import kernels
-from timepoint.operators.graph.tasks import in_tasks
+from timepoint.operators.graph.islands import islands
 from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_counted
 from timepoint.settings import ISLAND_EDGES
@@ -40,37 +39,6 @@ def named_by_smallest(members: DataFrame, group: str) -> DataFrame:
     return members.join(lookup(names), group).selectExpr("node", f"smallest AS {group}")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's ``leader``: the first, in a pseudo-random order, of itself and its neighbours."""
-    ends = (F.expr(f"struct(xxhash64({end}, {seed}) AS turn, {end} AS id)") for end in ("source", "target"))
-    offers = links.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _islands(edges: DataFrame, count: int) -> DataFrame:
-    """Each edge end with its ``island``, which is named after its smallest node.
-
-    While there are too many links for one task, the nodes with the same leader merge. That is expected to at
-    least halve the nodes, however long the paths are (Łącki, Mirrokni and Włodarczyk, "Connected components at
-    scale via local contractions", 2018).
-    """
-    limit = ISLAND_EDGES.get(edges.sparkSession)
-    links = edges.select("source", "target").distinct()
-    if count > limit:
-        links, count = pin_counted(links)
-    merges = []
-    while count > limit:
-        merges.append(pin(_leaders(links, seed=len(merges))))
-        joined = with_end_values(links, merges[-1], "leader").where("source_leader != target_leader")
-        links, count = pin_counted(joined.selectExpr("source_leader AS source", "target_leader AS target").distinct())
-
-    nodes = in_tasks(kernels.weak_components, "node string, island string", [], links)
-    for merge in reversed(merges):
-        leaders = merge.join(nodes.withColumnRenamed("node", "leader"), "leader", "left")
-        nodes = pin(leaders.selectExpr("node", "coalesce(island, leader) AS island"))
-    return pin(named_by_smallest(nodes, "island") if merges else nodes)
-
-
 @dataclass(frozen=True)
 class Network:
     """Stored edges (``source``, ``target``, ``island`` and any attributes), ready for any number of searches.
@@ -88,7 +56,7 @@ class Network:
         """Store the edges, find their islands and measure each against the size that a task may hold."""
         limit = ISLAND_EDGES.get(edges.sparkSession)
         stored, count = pin_counted(edges)
-        nodes = _islands(stored, count)
+        nodes = pin(named_by_smallest(islands(stored, count), "island"))
         placed = stored.join(nodes.withColumnRenamed("node", "source"), "source")
         if count <= limit:
             return cls(placed, nodes, None)

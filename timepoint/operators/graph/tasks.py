@@ -30,4 +30,4 @@ def in_tasks(kernel: Kernel, schema: str, keys: Sequence[str], *inputs: DataFram
     together = inputs[0].withColumn("_side", F.lit(0))
     for index, frame in enumerate(inputs[1:], start=1):
         together = together.unionByName(frame.withColumn("_side", F.lit(index)), allowMissingColumns=True)
-    return (spread(together, keys) if keys else together).groupBy(*keys).applyInArrow(run, schema)
+    return spread(together, keys).groupBy(*keys).applyInArrow(run, schema)

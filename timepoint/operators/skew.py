@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.scratch import pin_measured
 from timepoint.settings import GROUP_ROWS, parallelism
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,30 @@ def lookup(table: DataFrame) -> DataFrame:
     return table.coalesce(parallelism(table.sparkSession))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate of themselves, which gives each key's number of rows as ``group_size``.
+
+    The rows of a hot key are dealt out by the hash of ``salt``, and its aggregate is copied to each share. Only the
+    hashes of hot keys are broadcast: each holds over one task's share of the rows, so they are fewer than the tasks.
+    """
+    spark = rows.sparkSession
+    groups, sizes = pin_measured(groups, largest=F.max("group_size"), total=F.sum("group_size"))
+    share = max(GROUP_ROWS.get(spark), (sizes["total"] or 0) // parallelism(spark))
+    if (sizes["largest"] or 0) <= share:
+        return rows.join(groups, list(keys), how)
+
+    hot = groups.where(F.col("group_size") > share).groupBy(F.xxhash64(*keys).alias("_hot"))
+    hot = F.broadcast(hot.agg(F.ceil(F.max("group_size") / share).alias("_shares")))
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def salted(frame: DataFrame, number: Column) -> DataFrame:
+        marked = frame.withColumn("_hot", F.xxhash64(*keys)).join(hot, "_hot", "left")
+        return marked.withColumn("_share", number).drop("_hot", "_shares")
+
+    copies = salted(groups, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted(rows, F.pmod(F.xxhash64(salt), shares)).join(copies, [*keys, "_share"], how).drop("_share")
+
+
 def sharded(
     divided: DataFrame, copied: DataFrame, keys: Sequence[str], shards: Column, salt: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
