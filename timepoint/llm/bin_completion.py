@@ -15,6 +15,9 @@ import numpy as np
 
 Bin = tuple[int, ...]
 
+# A piece that leaves no more than this share of a bin empty is tried before exact fits of several pieces.
+NEAR_FIT = 1 / 64
+
 
 def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Put each piece, longest first, into the fullest bin that has room for it."""
@@ -28,7 +31,7 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
             if not by_room[room]:
                 rooms ^= 1 << room
         by_room[room - length].append((*filling, length))
-        rooms |= 1 << room - length
+        rooms |= 1 << (room - length)
     return [filling for fillings in by_room.values() for filling in fillings]
 
 
@@ -38,15 +41,18 @@ def unavoidable_waste(stock: np.ndarray) -> int:
     return int((np.arange(half) * (stock[::-1][:half] - stock[:half])).cumsum().max())
 
 
-def _fillings(stock: np.ndarray) -> Iterator[Bin]:
-    """Every bin around the longest piece, fullest first. A single piece that completes it exactly beats all others."""
-    longest = int(stock.nonzero()[0][-1])
-    room = len(stock) - 1 - longest
-    if stock[room] > (room == longest):
-        yield longest, room
-        return
-    others = stock[: room + 1] - (np.arange(room + 1) == longest)
-    lengths, counts = others.nonzero()[0].tolist(), others.tolist()
+def _likely_completion(others: np.ndarray, tolerance: int) -> Bin | None:
+    """One piece that nearly fills the room, or else the most even pair that fills it. Both save the short pieces."""
+    room, lengths = len(others) - 1, others.nonzero()[0]
+    if len(lengths) and (gap := room - lengths[-1]) <= tolerance:
+        return (int(lengths[-1]), *lengths[:-1][lengths[:-1] <= gap][-1:].tolist())
+    paired = lengths[(2 * lengths <= room) & (others[room - lengths] > (2 * lengths == room))]
+    return (room - int(paired[-1]), int(paired[-1])) if len(paired) else None
+
+
+def _completions(others: np.ndarray) -> Iterator[Bin]:
+    """Every choice of pieces that fits the room, fullest first. ``others`` counts the lengths up to the room."""
+    room, lengths, counts = len(others) - 1, others.nonzero()[0].tolist(), others.tolist()
 
     # sums[n] holds the totals that the n shortest lengths can make, so the enumeration has no dead ends.
     sums, within_room = [1], (2 << room) - 1
@@ -62,12 +68,26 @@ def _fillings(stock: np.ndarray) -> Iterator[Bin]:
         for index in reversed(range(bisect_right(lengths, total, hi=below))):
             length = lengths[index]
             for copies in range(min(counts[length], total // length), 0, -1):
-                if sums[index] >> total - copies * length & 1:
+                if sums[index] >> (total - copies * length) & 1:
                     yield from ((length,) * copies + rest for rest in making(total - copies * length, index))
 
-    for total in range(sums[-1].bit_length() - 1, -1, -1):
+    for total in reversed(range(sums[-1].bit_length())):
         if sums[-1] >> total & 1:
-            yield from ((longest, *rest) for rest in making(total, len(lengths)))
+            yield from making(total, len(lengths))
+
+
+def _fillings(stock: np.ndarray) -> Iterator[Bin]:
+    """Every bin around the longest piece: the likeliest to lead to a good packing, and then the fullest first."""
+    capacity, longest = len(stock) - 1, int(stock.nonzero()[0][-1])
+    room = capacity - longest
+    if stock[room] > (room == longest):
+        # A single piece that completes the bin exactly dominates all other choices.
+        yield longest, room
+        return
+    others = stock[: room + 1] - (np.arange(room + 1) == longest)
+    if likely := _likely_completion(others, int(capacity * NEAR_FIT)):
+        yield longest, *likely
+    yield from ((longest, *completion) for completion in _completions(others) if completion != likely)
 
 
 def _dominated(filling: Bin, stock: np.ndarray) -> bool:
@@ -111,6 +131,8 @@ def complete_bins(lengths: Sequence[int], capacity: int, steps: int) -> list[Bin
                 packed, choices = packed + sum(filling), enumerate(_fillings(stock), 1)
                 continue
             restock(filling, 1)
+        elif tried == 1:
+            continue
         elif path:
             filling, tried = path.pop()
             restock(filling, 1)
