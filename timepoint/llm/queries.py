@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.llm import pseudonyms, secret_scan
+from timepoint.llm import pseudonyms
 from timepoint.llm.documents import read_documents, whole_text
 from timepoint.llm.exact_dedup import exact_duplicate_groups
 from timepoint.llm.license_scan import scan_licenses
@@ -21,6 +21,7 @@ from timepoint.llm.line_dedup import drop_repeated_lines
 from timepoint.llm.mixing import Recipe, plan_mix
 from timepoint.llm.packing import Payload, pack_documents
 from timepoint.llm.quality import SCORES, score_quality
+from timepoint.llm.secret_scan import find_secrets
 from timepoint.llm.simhash import near_duplicate_groups
 from timepoint.llm.token_files import read_tokens, write_tokens
 from timepoint.llm.tokens import Encoder
@@ -30,6 +31,8 @@ log = logging.getLogger(__name__)
 
 RECIPE = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 
+BASIC_SECRETS = ["assign", "access", "hex"]
+
 # Spark hides the values of settings with "secret" in their names.
 PSEUDONYM_KEY_SETTING = "spark.timepoint.pseudonymSecret"
 PUBLIC_KEY = "not a secret"
@@ -80,16 +83,15 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those that stand by themselves, and a list of them all."""
-    strong = [kind.name for kind in secret_scan.KINDS if not kind.partners]
-    base = F.filter("secrets", lambda span: span["kind"].isin(strong))
+    """Each document's secrets: counts and a digest of the three basic kinds, and a list of them all."""
+    base = F.filter("secrets", lambda span: span["kind"].isin(BASIC_SECRETS))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return secret_scan.find_secrets(read_documents(spark, folder)).select(
+    return find_secrets(read_documents(spark, folder)).select(
         "doc_id",
-        *_counts(base["kind"], strong),
+        *_counts(base["kind"], BASIC_SECRETS),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )

@@ -43,6 +43,8 @@ KINDS = (
     Kind("assign", rf"(?i)(password|passwd|secret|token|api_?key){ASSIGNED}([A-Za-z0-9+/_.=-]+)", 2, 12, SIGNS),
     Kind("access", "AKIA[A-Z0-9]+", min_length=18, cues=("AKIA",)),
     Kind("hex", "[0-9a-f]{16,}"),
+    # An address that carries a name and a password is a whole credential by itself.
+    Kind("login", r"(?<=://)[^\s:/@]{1,64}:([^\s/@]{1,256})(?=@\w)", group=1, cues=("://",)),
     Kind(
         "account",
         rf"(?i)(?<![a-z])(?:user_?(?:name|id)?|uid|login|(?:client|account|app)_?s?id){ASSIGNED}([\w.@+-]{{2,}})",
@@ -50,7 +52,7 @@ KINDS = (
         cues=SIGNS,
         partners=("assign", "password", "blob"),
     ),
-    Kind("session", r"\bASIA[A-Z0-9]{16}\b", cues=("ASIA",), partners=("assign", "password", "blob")),
+    Kind("session", r"(?<!\w)ASIA[A-Z0-9]{16}(?!\w)", cues=("ASIA",), partners=("assign", "password", "blob")),
     Kind(
         "password",
         rf"""(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|secret){ASSIGNED}([^\s"';,&]{{4,}})""",
@@ -132,7 +134,8 @@ def _complemented(weak: DataFrame, candidates: DataFrame, reach: int) -> DataFra
     partner of a cell therefore tell whether any lies in the stretch.
     """
     cell = reach + 1
-    edges = candidates.selectExpr("key", "scope", "kind AS partner", "stack(2, true, end, false, start) AS (before, at)")
+    ends = "stack(2, true, end, false, start) AS (before, at)"
+    edges = candidates.selectExpr("key", "scope", "kind AS partner", ends)
     cells = edges.groupBy("key", "scope", "partner", "before", F.expr(f"at div {cell}").alias("cell"))
     cells = cells.agg(F.min("at").alias("first"), F.max("at").alias("last"))
 
