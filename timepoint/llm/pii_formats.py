@@ -86,7 +86,8 @@ def _social_security(text: Column, permute: Permute) -> Column:
     area, group, serial = (F.split(text, "-")[place].cast("bigint") for place in range(3))
 
     def written(parts: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", parts[0] + 1 + (parts[0] >= 665).cast("int"), parts[1] + 1, parts[2] + 1)
+        skipped = (parts[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", parts[0] + 1 + skipped, parts[1] + 1, parts[2] + 1)
 
     numbers = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)

@@ -19,8 +19,8 @@ from timepoint.llm.pii_formats import formats
 
 KINDS = tuple(dict.fromkeys(each.kind for each in formats()))
 
-# A value is not part of a longer word, nor of a longer dotted number.
-BEFORE, AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?![A-Za-z0-9]|\.\d)"
+# A value is not part of a longer word, nor of a longer dotted number. A date may run on into a time of day.
+BEFORE, AFTER = r"(?<![A-Za-z0-9])(?<!\d\.)", r"(?!(?!T\d\d:)[A-Za-z0-9]|\.\d)"
 
 
 def _rewritten(docs: DataFrame, key: str, day_first: bool, backwards: bool) -> DataFrame:
