@@ -86,7 +86,7 @@ def _links_by_midpoints(fingerprints: DataFrame, max_distance: int) -> DataFrame
         return moves.selectExpr("fingerprint AS target", "fingerprint ^ mask AS point")
 
     anchors = within(max_distance // 2).groupBy("point").agg(F.min("target").alias("source"))
-    links = within(max_distance - max_distance // 2).join(anchors, "point")
+    links = within(max_distance - max_distance // 2).join(anchors.hint("merge"), "point")
     return links.where("source != target").select("source", "target")
 
 
@@ -103,7 +103,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, bucket_size: i
     crowded, any_crowded = pin_counted(sizes.where(F.col("count") > bucket_size).select(*BUCKET))
 
     def verified(hosts: DataFrame) -> DataFrame:
-        met = hosts.join(visits.select(*BUCKET, F.col("fingerprint").alias("target")), BUCKET)
+        # Spark would take the keys to be as few as their fingerprints, and might broadcast them.
+        met = hosts.hint("merge").join(visits.select(*BUCKET, F.col("fingerprint").alias("target")), BUCKET)
         return met.where(f"source < target AND bit_count(source ^ target) <= {max_distance}").select("source", "target")
 
     if not any_crowded:
