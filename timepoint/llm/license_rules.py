@@ -14,7 +14,8 @@ GRANT = (
     r"(?:(?:licensed|released|distributed|published|available|provided|modify it) under|governed by|subject to"
     r"|spdx license identifier|^license) (?:the terms of )?(?:(?:\S+ ){1,8}?(?:or|and) )?(?:the |an? )?"
 )
-FOUNDATION = r"(?: license)?(?:(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?(\d(?:\.\d)?))?"
+VERSION = r"(?: ?(?:version |v ?)?(\d(?:\.\d)?))?"
+FOUNDATION = rf"(?: license)?(?: as published by the free software foundation)?(?: either)?{VERSION}"
 COMMONS = r"(?:cc by|creative commons attribution)"
 NON_COMMERCIAL, SHARE_ALIKE, NO_DERIVATIVES = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 COMMONS_END = rf"(?!{NON_COMMERCIAL}\b|{SHARE_ALIKE}\b|{NO_DERIVATIVES}\b)(?: license)?(?: (\d\.\d))?"
@@ -25,9 +26,9 @@ SENTENCES = {
     "lgpl-notice": rf"{GRANT}(?:gnu (?:lesser|library) general public license|(?:gnu )?lgpl){FOUNDATION}",
     "agpl-notice": rf"{GRANT}(?:gnu affero general public license|(?:gnu )?agpl){FOUNDATION}",
     "or-later": r"or (?:at your option )?any later version|(?<=\d )or later|(?<=\d)\+",
-    "apache-notice": rf"{GRANT}apache(?: software)?(?: license)?(?: (?:version |v ?)?(\d(?:\.\d)?))?",
-    "mpl-notice": rf"{GRANT}(?:mozilla public license|mpl)(?: (?:version |v ?)?(\d(?:\.\d)?))?",
-    "epl-notice": rf"{GRANT}(?:eclipse public license|epl)(?: (?:version |v ?)?(\d(?:\.\d)?))?",
+    "apache-notice": rf"{GRANT}apache(?: software)?(?: license)?{VERSION}",
+    "mpl-notice": rf"{GRANT}(?:mozilla public license|mpl){VERSION}",
+    "epl-notice": rf"{GRANT}(?:eclipse public license|epl){VERSION}",
     "mit-notice": rf"{GRANT}mit",
     "isc-notice": rf"{GRANT}isc",
     "bsd-2-notice": rf"{GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
