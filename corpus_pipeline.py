@@ -7,18 +7,21 @@ again by the next, so a lost executor costs at most part of one stage. All but t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.llm.documents import read_documents
 from timepoint.llm.line_dedup import drop_repeated_lines
 from timepoint.llm.mixing import plan_mix
-from timepoint.llm.packing import pack_documents
+from timepoint.llm.packing import pack_documents, sequences
 from timepoint.llm.quality import drop_low_quality
 from timepoint.llm.queries import RECIPE
 from timepoint.llm.simhash import drop_near_duplicates
 from timepoint.llm.tokens import Encoder
-from timepoint.scratch import pin
+from timepoint.scratch import new_folder, short_lived
+from timepoint.settings import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +60,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``. A stage's working tables are removed when it ends."""
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = pin(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name)
+        with short_lived(spark):
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args()
+    sequences(run(build_session("corpus"), args.tables)).write.parquet(args.output)
