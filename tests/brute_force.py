@@ -79,17 +79,23 @@ def earliest_arrivals(possible: Sequence[Ride], origin: str, start: int) -> dict
     return reached
 
 
-def arrivals_by_rides(possible: Sequence[Ride], walks: Edges, origin: str, dest: str, start: int) -> list[float]:
-    """The earliest arrival with at most 0, 1, 2... rides, walking at most once before, between and after them."""
-    ridden, arrivals = {origin: start}, []
-    while True:
-        reached = dict(ridden)
-        for a, b, seconds in walks:
-            reached[b] = min(reached.get(b, math.inf), ridden.get(a, math.inf) + seconds)
-        arrivals.append(reached.get(dest, math.inf))
-        before = dict(ridden)
-        for _, a, b, departure, arrival in possible:
-            if reached.get(a, math.inf) <= departure < arrival:
-                ridden[b] = min(ridden.get(b, math.inf), arrival)
-        if ridden == before:
-            return arrivals
+def trade_offs(possible: Sequence[Ride], walks: Edges, origin: str, start: int) -> dict[str, list[tuple]]:
+    """Each stop's unbeaten arrival, transfers and walking, with at most one walk before, between and after rides."""
+    found, landed, seen, rides = defaultdict(set), {(origin, start, 0)}, set(), 0
+    while landed:
+        seen |= landed
+        here = landed | {(b, now + w, walked + w) for stop, now, walked in landed for a, b, w in walks if a == stop}
+        for stop, now, walked in here:
+            found[stop].add((now, max(rides - 1, 0), walked))
+        landed = {
+            (b, arrival, walked)
+            for stop, now, walked in here
+            for _, a, b, departure, arrival in possible
+            if a == stop and now <= departure
+        } - seen
+        rides += 1
+
+    def beats(one: tuple, other: tuple) -> bool:
+        return one != other and all(a <= b for a, b in zip(one, other))
+
+    return {stop: sorted(x for x in ways if not any(beats(y, x) for y in ways)) for stop, ways in found.items()}

@@ -11,11 +11,10 @@ import pytest
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.feeds import clock, frame, read_rows, trip
-from timepoint.operators import options, rides
+from timepoint.operators import options, rides, runs
 from timepoint.operators.star import visit_facts
 from timepoint.plans import journeys
 from timepoint.plans.dataset import Dataset
-from timepoint.settings import ISLAND_EDGES
 
 STOPS = "abcdefg"
 MONDAY = datetime(2025, 3, 3)
@@ -25,11 +24,6 @@ CALENDAR = [
 ]
 
 
-@pytest.fixture(params=[10_000, 12], ids=["in tasks", "by joins"])
-def either_way(request, configure):
-    configure(ISLAND_EDGES.key, request.param)
-
-
 def random_calls(seed, trips, length, faults):
     """Made-up trips in which times often stand still, and a share of calls is deliberately corrupted."""
     chance, calls = random.Random(seed), []
@@ -56,8 +50,22 @@ def requests(spark, searches):
     return frame(spark, "eta_requests", rows)
 
 
-def test_earliest_arrival_through_faulty_trips(spark, either_way):
-    calls = random_calls(1, trips=7, length=6, faults=0.35)
+def overtaking_calls(seed, trips):
+    """Made-up trips along the same stops, at such different speeds that they pass one another."""
+    chance, calls = random.Random(seed), []
+    for number in range(trips):
+        now = chance.randrange(0, 9000, 300)
+        for sequence, stop in enumerate("gcae"):
+            arrival = now = now + chance.choice([0, 300, 2400])
+            now += chance.choice([0, 600])
+            calls.append((f"o{number}", stop, sequence, arrival, now))
+    return calls
+
+
+def test_earliest_arrival_through_faulty_overtaking_and_long_trips(spark, monkeypatch):
+    monkeypatch.setattr(runs, "COMPARED_CALLS", 4)
+    calls = random_calls(1, trips=7, length=6, faults=0.35) + overtaking_calls(1, trips=12)
+    calls += [("loop", "bdf"[n % 3], n, 700 * n, 700 * n) for n in range(14)]
     searches = [(a, b, start) for a in [*STOPS, "z", None] for b in [*STOPS, "z"] for start in (0, 4200, 7800)]
     possible = brute_force.rides(calls)
     expected = {n: brute_force.earliest_arrivals(possible, a, start).get(b) for n, (a, b, start) in enumerate(searches)}
@@ -102,43 +110,62 @@ def offered(spark, searches, fact, services, walks=()):
     return by_search
 
 
-def test_options_can_be_travelled_and_hold_the_best_arrival_for_every_number_of_transfers(spark, either_way):
-    calls = random_calls(3, trips=14, length=3, faults=0)
-    services = {call[0]: "sundays" if call[0] in ("t0", "t1") else "weekdays" for call in calls}
-    walks = [(a, b, 400) for a, b in "ab ba bc cb fg gf".split()]
+def test_options_can_be_travelled_and_are_all_the_trade_offs_of_arrival_transfers_and_walking(spark):
+    calls = random_calls(3, trips=14, length=3, faults=0) + overtaking_calls(3, trips=10)
+    services = {call[0]: "sundays" if call[0] in ("t0", "t1", "o2") else "weekdays" for call in calls}
+    walks = [(a, b, seconds) for (a, b), seconds in dict(ab=400, ba=400, bc=90, cb=90, fg=250, gf=250, ce=30).items()]
     searches = [(a, b, start) for a in STOPS for b in STOPS if a != b for start in (0, 4800)]
     possible = brute_force.rides([call for call in calls if services[call[0]] == "weekdays"])
     found = offered(spark, searches, facts(spark, calls), services, walks)
-    assert max(map(len, found.values())) > 2
+    assert max(map(len, found.values())) > 3
 
     for origin, dest, start in searches:
         choices = found[origin, dest, start]
+        expected = brute_force.trade_offs(possible, walks, origin, start).get(dest, [])
+        assert [(option.journey_arrival_sec, option.transfers, option.walk_sec) for option in choices] == expected
         for option in choices:
             stop, now = origin, start
             for leg in option.legs:
                 assert tuple(leg) in possible or (*leg[1:3], leg.arrival_sec - leg.departure_sec) in walks
                 assert leg.from_stop_id == stop and leg.departure_sec >= now
                 stop, now = leg.to_stop_id, leg.arrival_sec
-            assert (stop, now) == (dest, option.journey_arrival_sec)
-            earlier = choices[: option.option_no - 1]
-            assert all(o.transfers > option.transfers or o.walk_sec > option.walk_sec for o in earlier)
-        for allowed in ([], walks):
-            best = brute_force.arrivals_by_rides(possible, allowed, origin, dest, start)
-            for transfers, arrival in enumerate(best[1:] or best):
-                fitting = [o for o in choices if o.transfers <= transfers and (allowed or not o.walk_sec)]
-                assert min((o.journey_arrival_sec for o in fitting), default=math.inf) == arrival
-
-
-def test_options_use_the_night_before_and_never_ride_backwards(spark, either_way):
-    visits = trip("night", "a@23:50:00 b@24:10:00 c@24:30:00") + trip("faulty", "d@09:00:00 e@09:10:00 f@08:00:00")
-    fact = visit_facts(frame(spark, "stop_times", visits))
-    searches = [("b", "c", 0), ("a", "c", 0), ("f", "d", 0), ("d", "e", 0), ("d", "d", 0), ("d", None, 0)]
-    walks = [(a, b, 1) for a, b in zip("cqrstuvwxy", "qrstuvwxyz")]
-    found = offered(spark, searches, fact, {"night": "sundays", "faulty": "weekdays"}, walks)
-    assert {search: [option.legs for option in choices] for search, choices in found.items()} == {
+            walked = [leg.arrival_sec - leg.departure_sec for leg in option.legs if leg.trip_id is None]
+            assert (stop, now, sum(walked)) == (dest, option.journey_arrival_sec, option.walk_sec)
+            assert max(len(option.legs) - len(walked) - 1, 0) == option.transfers
+
+
+def test_options_by_hand(spark):
+    timetable = {
+        ("night", "sundays"): "a@23:50:00 b@24:10:00 c@24:30:00",
+        ("sleeper", "weekdays"): "g@22:00:00 h@73:00:00 i@74:00:00",
+        ("faulty", "weekdays"): "d@09:00:00 e@09:10:00 f@08:00:00",
+        ("passing", "weekdays"): "A@08:00:00 O@08:05:00 X@08:20:00",
+        ("instant", "weekdays"): "Y@08:00:00 Z@08:00:00",
+        ("far", "weekdays"): "Q@08:00:00 T@08:30:00",
+        ("near", "weekdays"): "R@08:00:00 T@08:31:00",
+    }
+    walks = [("O", "A", 100), ("X", "D", 50), ("P", "Q", 200), ("P", "R", 10)]
+    expected = {
+        # Sunday's night bus and Friday's sleeper are still under way on Monday.
         ("b", "c", 0): [[("night", "b", "c", 600, 1800)]],
+        ("h", "i", 0): [[("sleeper", "h", "i", 3600, 7200)]],
+        ("a", "c", 0): [],
         ("d", "e", 0): [[("faulty", "d", "e", 32400, 33000)]],
+        ("d", "f", 0): [],
+        ("d", "d", 0): [],
+        ("d", None, 0): [],
+        # Nobody walks back to catch the bus that comes past anyway.
+        ("O", "D", 25200): [[("passing", "O", "X", 29100, 30000), (None, "X", "D", 30000, 30050)]],
+        ("Y", "Z", 25200): [[("instant", "Y", "Z", 28800, 28800)]],
+        ("P", "T", 25200): [
+            [(None, "P", "Q", 25200, 25400), ("far", "Q", "T", 28800, 30600)],
+            [(None, "P", "R", 25200, 25210), ("near", "R", "T", 28800, 30660)],
+        ],
     }
+    visits = [visit for (name, _), calls in timetable.items() for visit in trip(name, calls)]
+    fact, services = visit_facts(frame(spark, "stop_times", visits)), dict(timetable.keys())
+    found = offered(spark, list(expected), fact, services, walks)
+    assert {search: [option.legs for option in found[search]] for search in expected} == expected
 
 
 def test_every_ride_offered_on_a_whole_feed_is_in_the_timetable(spark, messy_town, town_rides):

@@ -12,16 +12,14 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.durations import exact_median
 from timepoint.functions.times import second_of_day
-from timepoint.operators.graph.network import Network
-from timepoint.operators.graph.timed import earliest_arrivals
-from timepoint.operators.ordering import with_nearest, with_neighbours
+from timepoint.operators.graph.rounds import Journeys
+from timepoint.operators.ordering import with_nearest
 from timepoint.operators.relational import distinct_filled, filled
-from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs, stop_node, tagged, untagged
-from timepoint.operators.skew import lookup, spread, thinned
+from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
+from timepoint.operators.runs import departure_lookup, run_calls, usable_calls, with_runs
+from timepoint.operators.skew import lookup, spread
 from timepoint.scratch import pin, pin_measured
 
-CALL = ["stop_sequence", "stop_id", "arrival_sec", "departure_sec"]
-
 SEQUENCE_BITS = 32
 UNSIGNED_SEQUENCE = f"stop_sequence + {2 ** (SEQUENCE_BITS - 1)}L"
 
@@ -44,59 +42,42 @@ def _with_splits(calls: DataFrame, levels: Column) -> DataFrame:
     )
 
 
-def usable_calls(fact: DataFrame) -> DataFrame:
-    """The visits at which a ride could begin or end."""
-    calls = filled(fact, "trip_id", "stop_id", "stop_sequence").select("trip_id", *CALL)
-    return calls.where("arrival_sec IS NOT NULL OR departure_sec IS NOT NULL")
-
-
-def connections(fact: DataFrame) -> DataFrame:
-    """The timetable as edges with a ``departure`` and an ``arrival`` that allow exactly its journeys.
+def _runs_across_faults(in_runs: DataFrame) -> DataFrame:
+    """Further runs that allow exactly the rides across a call with a backward or doubled time.
 
-    Changing takes no time, so staying aboard is the same as leaving and boarding again, and an orderly trip
-    needs only the edges between its consecutive calls. That fails across a call with a missing, backward or
-    doubled time. Each split that spans such a fault becomes a waiting room, entered at any departure of its
-    earlier half and left at any arrival of its later half.
+    Each split that spans such a fault is a run: the departures of its earlier half and the arrivals of its later
+    half, in order of time.
     """
-    call = F.struct(*CALL)
-    paired = with_neighbours(
-        usable_calls(fact),
-        ["trip_id"],
-        CALL,
-        lambda trip: {"next": F.lead(call).over(trip)},
-        sample=usable_calls(thinned(fact)),
+    trips = in_runs.groupBy("trip_id").agg(_levels().alias("levels"), F.some("faulty").alias("unsound"))
+    halves = _with_splits(in_runs.join(pin(trips.where("unsound")), "trip_id"), F.col("levels"))
+    leaving, arriving = F.expr("if(later, NULL, departure_sec)"), F.expr("if(later, arrival_sec, NULL)")
+    splits = halves.groupBy("trip_id", "split").agg(
+        F.some("faulty").alias("spans"), F.min(leaving).alias("opens"), F.max(arriving).alias("closes")
     )
-    rides_on = "stop_sequence < next.stop_sequence AND departure_sec <= next.arrival_sec"
-    orderly = f"(next IS NULL OR arrival_sec <= departure_sec AND {rides_on}) IS TRUE AS orderly"
-    calls = pin(paired.where(~call.eqNullSafe(F.col("next"))).selectExpr("*", orderly))
-    direct = calls.where(rides_on).selectExpr(
-        f"{stop_node('stop_id')} AS source",
-        f"{stop_node('next.stop_id')} AS target",
-        "departure_sec AS departure",
-        "next.arrival_sec AS arrival",
-    )
-
-    trips = calls.groupBy("trip_id").agg(_levels().alias("levels"), F.every("orderly").alias("sound"))
-    halves = _with_splits(calls.drop("next").join(pin(trips.where("NOT sound")), "trip_id"), F.col("levels"))
-    spanning = halves.where("NOT orderly").select("trip_id", "split").distinct()
-    rooms = halves.join(lookup(spanning), spanning.columns)
-    stop, room = stop_node("stop_id"), "concat('r', split, ':', trip_id)"
-    passages = rooms.selectExpr(
-        f"if(later, {room}, {stop}) AS source",
-        f"if(later, {stop}, {room}) AS target",
-        *(f"if(later, arrival_sec, departure_sec) AS {moment}" for moment in ("departure", "arrival")),
+    spanning = halves.join(lookup(splits.where("spans")), ["trip_id", "split"])
+    moment = F.coalesce(leaving, arriving)
+    # Calls at one moment still need positions of their own.
+    tie = F.expr("shiftleft(bigint(later), 19) + shiftrightunsigned(xxhash64(stop_id), 45)")
+    return spanning.where(moment.between(F.col("opens"), F.col("closes"))).select(
+        "trip_id",
+        F.xxhash64("trip_id", "split").alias("run"),
+        (F.shiftleft(moment, 20) + tie).alias("position"),
+        F.col("stop_id").alias("stop"),
+        arriving.alias("arrival"),
+        leaving.alias("departure"),
     )
-    every = direct.unionByName(filled(passages, "departure"))
-    return every.groupBy("source", "target", "departure").agg(F.min("arrival").alias("arrival"))
 
 
 def with_earliest_arrival(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Add when a rider who sets out at ``requested_at`` can arrive, waits included. Every trip is taken to run."""
+    in_runs = pin(with_runs(fact))
+    calls = pin(run_calls(in_runs).unionByName(_runs_across_faults(in_runs).distinct()))
+    departures = departure_lookup(calls, lambda rows: rows.selectExpr("*", "0 AS day", "0L AS shift"))
     timed = requests.withColumn("start", second_of_day("requested_at"))
-    searches = tagged(moving_pairs(timed, "start"))
-    found = by_stop_ids(untagged(earliest_arrivals(Network.of(connections(fact)), searches)))
+    journeys = Journeys.search(moving_pairs(timed, "start", "0 AS day"), calls, departures)
+    found = by_stop_ids(journeys.arrivals).groupBy(*PAIR, "start").agg(F.min("sec").alias("arrival"))
     arrival = "if(origin_stop_id = dest_stop_id, start, arrival)"
-    return timed.join(found, [*PAIR, "start"], "left").selectExpr(
+    return timed.join(lookup(found), [*PAIR, "start"], "left").selectExpr(
         *requests.columns, "start AS start_sec", f"{arrival} AS arrival_sec", f"{arrival} - start AS journey_sec"
     )
 
