@@ -1,7 +1,8 @@
 """Searches inside tasks and by joins both equal brute force, on graphs full of ties, cycles and one-way tails."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -10,9 +11,10 @@ from tests.comparing import rows_of
 from tests.feeds import frame
 from timepoint.operators.graph import search
 from timepoint.operators.graph.components import reach_counts, strong_components
+from timepoint.operators.graph.islands import islands
 from timepoint.operators.graph.network import Network
 from timepoint.scratch import UnfinishedSearch
-from timepoint.settings import ISLAND_EDGES, SEARCH_STEPS
+from timepoint.settings import GROUP_ROWS, ISLAND_EDGES, SEARCH_STEPS
 
 EDGE_COLUMNS = "source string, target string, weight double"
 
@@ -85,9 +87,20 @@ def test_a_limit_includes_its_bound(network, origins, monkeypatch):
     assert rows_of(search.costs_from(network, origins, limit=2.0)) == expected
 
 
-def test_strong_components(network):
+def test_strong_components(spark):
     expected = Counter((node, min(other for other in BEST[node] if node in BEST[other])) for node in NODES)
-    assert rows_of(strong_components(network)) == expected
+    assert rows_of(strong_components(Network.of(frame(spark, EDGE_COLUMNS, EDGES)))) == expected
+
+
+def test_islands_of_a_long_path_and_a_hub_are_found_by_tasks_that_each_see_a_small_part(spark, configure):
+    configure(GROUP_ROWS.key, 400)
+    path = random.Random(1).sample(range(2000), 2000)
+    links = [*pairwise(path), *((-1, spoke) for spoke in range(2000, 3000)), (5000, 5001), (6000, 6000)]
+    members = defaultdict(set)
+    for node, island in islands(frame(spark, "source bigint, target bigint", links), len(links)).collect():
+        members[island].add(node)
+    assert sorted(members.values(), key=len) == [{6000}, {5000, 5001}, {-1, *range(2000, 3000)}, set(path)]
+    assert all(island in nodes for island, nodes in members.items())
 
 
 def test_reach_counts_on_a_graph_with_few_cycles(spark, island_limit):

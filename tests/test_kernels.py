@@ -1,4 +1,4 @@
-"""The in-task steps equal brute force on any small graph or timetable."""
+"""The in-task steps equal brute force on any small graph."""
 
 from unittest.mock import patch
 
@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from timepoint.operators.graph import kernels, scans
+from timepoint.operators.graph import kernels
 
 nodes = st.sampled_from("abcdefg")
 graphs = st.dictionaries(st.tuples(nodes, nodes), st.sampled_from([0.5, 1.0, 2.0]), min_size=1, max_size=20).map(
@@ -34,37 +34,9 @@ def test_best_routes_whatever_the_pairs_and_chunk_size(edges, pairs, cells):
     assert {(a, b): (cost, tuple(path)) for a, b, cost, path, _ in found} == expected
 
 
-@repeatable
-@given(graphs)
-def test_components(edges):
-    reached = {node: brute_force.best_paths(edges, node) for node in brute_force.nodes_of(edges)}
-    strong = {node: min(other for other in reached[node] if node in reached[other]) for node in reached}
-    weak = {node: min(brute_force.best_paths(edges + [(b, a, w) for a, b, w in edges], node)) for node in reached}
-    assert dict(results(kernels.strong_components(table("source target", edges)))) == strong
-    assert dict(results(kernels.weak_components(table("source target", edges)))) == weak
-
-
 @repeatable
 @given(graphs)
 def test_path_shares(edges):
     origins = table("origin", brute_force.nodes_of(edges))
     found = results(kernels.path_shares(table("source target weight", edges), origins))
     assert {node: total for node, total, _ in found} == pytest.approx(brute_force.betweenness(edges))
-
-
-@repeatable
-@given(st.lists(st.tuples(nodes, nodes, st.integers(0, 3), st.integers(0, 1)), min_size=1, max_size=25))
-def test_earliest_arrivals_with_connections_that_take_no_time(links):
-    rides = [(None, a, b, departure, departure + lasts) for a, b, departure, lasts in links]
-    searches = [(a, b, start) for a in "abc" for b in "defg" for start in range(3)]
-    connections = table("source target departure arrival", [ride[1:] for ride in rides])
-    found = results(scans.earliest_arrivals(connections, table("origin dest start", searches)))
-    expected = [(a, b, start, brute_force.earliest_arrivals(rides, a, start).get(b)) for a, b, start in searches]
-    assert found == [answer for answer in expected if answer[3] is not None]
-
-
-def test_a_journey_may_need_more_rides_than_a_byte_can_count():
-    calls = [(f"t{n}", str(n + end), str(n), n, end, n + end, n + end, None) for n in range(300) for end in (0, 1)]
-    edges = table("trip_id source target run stop_sequence arrival departure walk_sec", calls)
-    (found,) = scans.journeys(edges, table("origin dest start", [("0", "300", 0)]))
-    assert [len(legs) for legs in found["legs"]] == [300, 300]

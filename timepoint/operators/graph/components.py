@@ -5,33 +5,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.graph import kernels
 from timepoint.operators.graph.frontier import settle
+from timepoint.operators.graph.islands import islands
 from timepoint.operators.graph.network import Network, edge_ends, named_by_smallest, reverse, with_end_values
 from timepoint.operators.graph.search import reach_totals
-from timepoint.operators.graph.tasks import in_tasks
 from timepoint.operators.skew import lookup
-from timepoint.scratch import pin
+from timepoint.scratch import pin, pin_measured
+
+# Merging the ends of two-way links pays off while at least this share of the links is two-way.
+TWO_WAY_SHARE = 0.2
 
 
 def strong_components(network: Network) -> DataFrame:
     """Each ``node`` with the ``component`` of nodes that it can reach and return from, named by the smallest."""
+    found = network.nodes.join(_cycles(network.edges), "node", "left")
+    return pin(named_by_smallest(found.selectExpr("node", "coalesce(component, node) AS component"), "component"))
+
 
-    def within_tasks(edges: DataFrame) -> DataFrame:
-        links = edges.select("island", "source", "target")
-        return in_tasks(kernels.strong_components, "node string, component string", ["island"], links)
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.withColumn("ahead", F.lit(True)).unionByName(reverse(links).withColumn("ahead", F.lit(False)))
 
-    return pin(network.by_island_size(within_tasks, _components_by_joins))
 
+def _cycles(edges: DataFrame) -> DataFrame:
+    """The nodes that lie on cycles, each with a member of its ``component``.
 
-def _components_by_joins(edges: DataFrame) -> DataFrame:
+    Dead ends are trimmed, and stops linked both ways merge. That leaves a small part of a transit network, however
+    large its islands, for the slower search by marks.
+    """
+    ways = _both_ways(edges.select("source", "target").where("source != target")).groupBy("source", "target")
+    ways = ways.agg(F.some("ahead").alias("real"), (~F.every("ahead")).alias("two_way"))
+    links = pin(ways.where("real").drop("real"))
+    inner = links.join(reverse(links), "source", "left_semi").join(reverse(links), "target", "left_semi")
+    inner, measured = pin_measured(inner, links=F.count("*"), two_way=F.count_if("two_way"))
+    if not measured["links"]:
+        return inner.selectExpr("source AS node", "target AS component")
+    if measured["two_way"] < TWO_WAY_SHARE * measured["links"]:
+        return _cycles_by_marks(inner.drop("two_way"))
+
+    groups = islands(inner.where("two_way AND source < target"), measured["two_way"] // 2)
+    merged = pin(edge_ends(inner).join(groups, "node", "left").selectExpr("node", "coalesce(island, node) AS group"))
+    between = with_end_values(inner, merged, "group").selectExpr("source_group AS source", "target_group AS target")
+    members = merged.join(_cycles(between).withColumnRenamed("node", "group"), "group", "left")
+    return members.selectExpr("node", "coalesce(component, group) AS component")
+
+
+def _cycles_by_marks(links: DataFrame) -> DataFrame:
     """Mark each node with the first, in a pseudo-random order, of its ancestors and of its descendants.
 
     Nodes with one and the same node for both marks form that node's component. No component holds nodes whose
     marks differ, so dropping the edges between them breaks the rest into smaller islands to be solved anew.
     """
-    links = edges.select("source", "target")
-    both_ways = links.withColumn("ahead", F.lit(True)).unionByName(reverse(links).withColumn("ahead", F.lit(False)))
+    both_ways = _both_ways(links)
 
     def extend(frontier: DataFrame) -> DataFrame:
         moves = frontier.withColumnRenamed("node", "source").join(both_ways, ["source", "ahead"])
@@ -44,22 +68,21 @@ def _components_by_joins(edges: DataFrame) -> DataFrame:
     marks = pin(settle(seeds, ["node", "ahead"], extend).groupBy("node").agg(mark.alias("mark")))
 
     solved = F.expr("mark.ancestor = mark.descendant")
-    found = named_by_smallest(marks.where(solved).selectExpr("node", "mark.ancestor AS component"), "component")
     kept = with_end_values(links, marks.where(~solved), "mark").where("source_mark = target_mark")
-    rest = marks.where(~solved).join(strong_components(Network.of(kept.select("source", "target"))), "node", "left")
-    return found.unionByName(rest.selectExpr("node", "coalesce(component, node) AS component"))
+    return marks.where(solved).selectExpr("node", "mark.ancestor AS component").unionByName(_cycles(kept))
 
 
-def reach_counts(network: Network) -> DataFrame:
-    """Each ``node`` with the number of other nodes ``reached`` from it.
+def reach_counts(network: Network, counted: DataFrame | None = None) -> DataFrame:
+    """Each ``node`` with the number of other nodes ``reached`` from it, or just those that ``counted`` lists once.
 
     All nodes of a component reach the same nodes, so only the far smaller graph of components is searched.
     """
-    members = strong_components(network)
+    everyone = strong_components(network)
+    members = everyone if counted is None else everyone.join(counted, "node", "left_semi")
     sizes = members.groupBy("component").agg(F.count("*").alias("size"))
-    bridges = with_end_values(network.edges, members, "component").where("source_component != target_component")
+    bridges = with_end_values(network.edges, everyone, "component").where("source_component != target_component")
     between = bridges.selectExpr("source_component AS source", "target_component AS target", "1D AS weight").distinct()
-    condensed = Network.of(between.join(lookup(sizes).toDF("target", "target_size"), "target"))
+    condensed = Network.of(between.join(lookup(sizes).toDF("target", "target_size"), "target", "left").fillna(0))
     beyond = reach_totals(condensed, condensed.edges.selectExpr("source AS origin"))
     totals = sizes.join(beyond.withColumnRenamed("origin", "component"), "component", "left")
     return members.join(lookup(totals), "component").selectExpr("node", "size - 1 + coalesce(reached, 0) AS reached")

@@ -187,32 +187,3 @@ def path_shares(edges: pa.Table, searches: pa.Table) -> Result:
         share = (ways * onward).reshape(len(origins), -1)
         total, squares = total + share.sum(0), squares + (share * share).sum(0)
     yield {"node": island.ids, "total": total, "squares": squares}
-
-
-def strong_components(edges: pa.Table) -> Result:
-    """Kosaraju's two passes: order the nodes by a forward search, then gather groups backwards."""
-    ids = node_ids(edges["source"], edges["target"])
-    ahead, behind = ([[] for _ in range(len(ids))] for _ in range(2))
-    for source, target in zip(*(node_numbers(edges[end], ids).tolist() for end in ("source", "target"))):
-        ahead[source].append(target)
-        behind[target].append(source)
-
-    ungrouped, finished, stack = set(), [], [(node, False) for node in range(len(ids))]
-    while stack:
-        node, returning = stack.pop()
-        if returning:
-            finished.append(node)
-        elif node not in ungrouped:
-            ungrouped.add(node)
-            stack += [(node, True), *((target, False) for target in ahead[node])]
-
-    smallest = np.empty(len(ids), np.int64)
-    for node in reversed(finished):
-        group, stack = [], [node]
-        while stack:
-            if (member := stack.pop()) in ungrouped:
-                ungrouped.remove(member)
-                group.append(member)
-                stack += behind[member]
-        smallest[group] = min(group, default=node)
-    yield {"node": ids, "component": ids.take(smallest)}
