@@ -12,11 +12,13 @@ from tests.comparing import database, rows_of
 from tests.feeds import frame, read_rows
 from timepoint.jobs import training
 from timepoint.models import edge_times, trip_loads
-from timepoint.models.service_clusters import with_clusters
+from timepoint.models.service_clusters import refined, with_clusters
 from timepoint.plans import learning
 from timepoint.plans.dataset import Dataset
 from timepoint.plans.network_sql import CORRIDOR_SPEEDS
 from timepoint.plans.shared_sql import FACT
+from timepoint.scratch import UnfinishedSearch
+from timepoint.settings import SEARCH_STEPS
 
 
 def relabelled(examples, label):
@@ -107,3 +109,21 @@ def test_clusters_are_the_best_possible_for_few_profiles(spark, distinct):
     assert set(labels) == set(range(min(distinct, 4)))
     groupings = itertools.product(range(4), repeat=distinct)
     assert spread_of(points, labels) == pytest.approx(min(spread_of(points, np.repeat(g, copies)) for g in groupings))
+
+
+def test_a_small_distant_group_gets_its_own_cluster_among_very_many_profiles(spark):
+    chance, sizes = np.random.default_rng(6), [12_000, 8_000, 6_000, 3]
+    points = np.concatenate([chance.dirichlet(np.eye(8)[kind] * 2000 + 5, size) for kind, size in enumerate(sizes)])
+    profiles = frame(spark, "route int, profile array<double>", list(enumerate(points.tolist())))
+    labels = [row.cluster_id for row in sorted(with_clusters(profiles).drop("profile").collect())]
+    assert [len(list(run)) for _, run in itertools.groupby(labels)] == sizes and len(set(labels)) == 4
+
+
+def test_an_empty_cluster_is_seeded_again_and_unsettled_centres_are_an_error(spark, configure):
+    corners = np.eye(8).tolist()
+    routes = frame(spark, "route int, profile array<double>", list(enumerate(corners[:2] * 2)))
+    centres = [[0.5, 0.5, *[0.0] * 6], corners[7]]
+    assert sorted(rows_of(refined(routes, centres, clusters=2), "cluster_id").items()) == [((0,), 2), ((1,), 2)]
+    configure(SEARCH_STEPS.key, 1)
+    with pytest.raises(UnfinishedSearch):
+        refined(routes, centres, clusters=2)

@@ -1,12 +1,15 @@
 """Groups of routes whose service spreads over the day alike, by k-means on their daily profiles.
 
-Seeding depends only on the profiles' hashes, never on their order or partitioning, so runs agree. Many seedings
-are tried in parallel on a bounded sample, and the best is then refined on all routes.
+All profiles are first summed up in the cells of a grid, so that even a small distant group has a cell of its own.
+Many seedings are tried in parallel on those cells, and the best is refined on the routes themselves until it
+settles. Nothing depends on the order or partitioning of the rows, so runs agree.
 """
 
 from __future__ import annotations
 
+import math
 import sys
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.relational import distinct_filled, filled
 from timepoint.operators.skew import spread
-from timepoint.scratch import pin
+from timepoint.scratch import UnfinishedSearch, pin
+from timepoint.settings import SEARCH_STEPS
 
 # Tasks carry the seeding step with them, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,13 +28,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PERIODS = 8
 CLUSTERS = 4
 
-SEEDING_PROFILES = 5000
+# The finest of these grids, in steps per share, that fills at most so many cells is used. Shares sum to 1, so the
+# coarsest never fills more than 495.
+GRIDS = (4, 6, 8, 12, 16, 24, 32, 64, 256, 4096, 1 << 40)
+SEEDING_CELLS = 5000
 SEEDINGS = 48
-SEEDING_STEPS = 30
 
-# Refinement ends once no centre moves further than this in any period.
-SETTLED = 1e-4
-MOST_REFINEMENTS = 100
+# Refinement ends once no centre moves further than this share of the distance between the two closest.
+SETTLED = 1e-3
 CENTRE_PLACES = 12
 
 Centres = list[list[float]]
@@ -44,33 +49,42 @@ def daily_profiles(fact: DataFrame, trips: DataFrame) -> DataFrame:
     return routed.groupBy("route_id").agg(F.array(*shares).alias("profile"))
 
 
-def _seeding(sample: pd.DataFrame, clusters: int) -> pd.DataFrame:
-    """One k-means++ seeding and its refinement on a weighted sample of distinct profiles."""
-    sample = sample.sort_values("turn")
-    points, weights = np.stack(sample["profile"].to_list()), sample["count"].to_numpy()
-    generator = np.random.default_rng(sample["seeding"].iloc[0])
+def _seeding(cells: pd.DataFrame, clusters: int) -> pd.DataFrame:
+    """One k-means++ seeding on the weighted cells, refined for as long as that lowers its cost."""
+    points = np.stack(cells["profile"].to_list())
+    order = np.lexsort(points.T)
+    points, weights = points[order], cells["count"].to_numpy()[order]
+    generator = np.random.default_rng(cells["seeding"].iloc[0])
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((points[:, None] - centres) ** 2).sum(2)
 
-    centres, pull = points[:0], weights
-    while len(centres) < min(clusters, len(points)):
-        centres = np.vstack([centres, generator.choice(points, p=pull / pull.sum())])
-        pull = weights * distances(centres).min(1)
-    for _ in range(SEEDING_STEPS):
-        members = (distances(centres).argmin(1) == np.arange(len(centres))[:, None]) * weights
-        moved = members @ points / members.sum(1, keepdims=True)
-        if np.array_equal(moved, centres) or len(set(distances(moved).argmin(1))) < len(centres):
-            break
-        centres = moved
-    return pd.DataFrame({"cost": [weights @ distances(centres).min(1)], "centres": [sorted(centres.tolist())]})
-
-
-def _first_centres(profiles: DataFrame, clusters: int) -> Centres:
-    # Priority sampling: a profile is the likelier to be drawn the more routes share it.
-    turn = F.expr("-ln((shiftrightunsigned(xxhash64(profile), 11) + 1) / pow(2, 53)) / count")
-    sample = profiles.withColumn("turn", turn).orderBy("turn", "profile").limit(SEEDING_PROFILES)
-    copies = spread(sample.withColumn("seeding", F.explode(F.sequence(F.lit(1), F.lit(SEEDINGS)))), ["seeding"])
+    centres, least = generator.choice(points, 1, p=weights / weights.sum()), np.inf
+    while True:
+        while (pull := weights * distances(centres).min(1)).any() and len(centres) < clusters:
+            centres = np.vstack([centres, generator.choice(points, p=pull / pull.sum())])
+        if pull.sum() >= least:
+            return pd.DataFrame({"cost": [pull.sum()], "centres": [sorted(centres.tolist())]})
+        nearest, least = distances(centres).argmin(1), pull.sum()
+        members = (nearest == np.unique(nearest)[:, None]) * weights
+        centres = members @ points / members.sum(1, keepdims=True)
+
+
+def _mean_profile() -> Column:
+    """An aggregate in decimals, whose sums don't depend on their order."""
+    shares = (F.col("profile")[period].cast(f"decimal(16, {CENTRE_PLACES})") for period in range(PERIODS))
+    return F.array(*(F.avg(share).cast("double") for share in shares))
+
+
+def _first_centres(routes: DataFrame, clusters: int) -> Centres:
+    def cell(steps: int) -> Column:
+        return F.expr(f"xxhash64(transform(profile, share -> floor(share * {steps})))")
+
+    sizes = routes.agg(*(F.approx_count_distinct(cell(steps)) for steps in GRIDS)).first()
+    finest = max(steps for steps, size in zip(GRIDS, sizes) if size <= SEEDING_CELLS)
+    cells = routes.groupBy(cell(finest).alias("cell"))
+    cells = cells.agg(_mean_profile().alias("profile"), F.count("*").alias("count"))
+    copies = spread(cells.withColumn("seeding", F.explode(F.sequence(F.lit(1), F.lit(SEEDINGS)))), ["seeding"])
     schema = "cost double, centres array<array<double>>"
     tried = copies.groupBy("seeding").applyInPandas(lambda rows: _seeding(rows, clusters), schema)
     best = tried.orderBy("cost", "centres").first()
@@ -78,29 +92,40 @@ def _first_centres(profiles: DataFrame, clusters: int) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
+    """The nearest centre's squared ``distance`` and its number as ``cluster``."""
+
     def choice(cluster: int, centre: list[float]) -> str:
         distance = " + ".join(f"pow(profile[{period}] - {share!r}D, 2)" for period, share in enumerate(centre))
         return f"struct({distance} AS distance, {cluster} AS cluster)"
 
-    choices = ", ".join(choice(cluster, centre) for cluster, centre in enumerate(centres))
-    return F.expr(f"array_min(array({choices})).cluster" if centres else "int(NULL)")
+    return F.expr(f"array_min(array({', '.join(choice(*numbered) for numbered in enumerate(centres))}))")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's mean profile and number of routes."""
-    centre = F.array(*(F.round(F.avg(F.col("profile")[period]), CENTRE_PLACES) for period in range(PERIODS)))
-    return clustered.groupBy("cluster_id").agg(centre.alias("centre"), F.count("*").alias("route_count"))
+    return clustered.groupBy("cluster_id").agg(_mean_profile().alias("centre"), F.count("*").alias("route_count"))
+
+
+def refined(routes: DataFrame, centres: Centres, clusters: int = CLUSTERS) -> DataFrame:
+    """Add ``cluster_id`` once the centres have settled. A missing or emptied cluster restarts at the furthest route."""
+    for _ in range(SEARCH_STEPS.get(routes.sparkSession)):
+        placed = routes.withColumn("nearest", _nearest(centres))
+        clustered = placed.select(*routes.columns, F.col("nearest.cluster").alias("cluster_id"))
+        means = [mean.centre for mean in sorted(cluster_centres(clustered).collect())]
+        if len(means) < clusters:
+            apart = placed.where(F.sqrt("nearest.distance") > PERIODS * 10.0**-CENTRE_PLACES)
+            if furthest := apart.orderBy(F.desc("nearest.distance"), "profile").first():
+                centres = [*means, furthest.profile]
+                continue
+        closest = min((math.dist(*pair) for pair in combinations(means, 2)), default=1)
+        if len(means) == len(centres) and max(map(math.dist, means, centres)) <= SETTLED * closest:
+            return clustered
+        centres = means
+    raise UnfinishedSearch(f"The clusters haven't settled; raise {SEARCH_STEPS.key} to go on.")
 
 
 def with_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """Add ``cluster_id``. No cluster is empty, so there are fewer if there are fewer distinct profiles."""
     routes = pin(profiles)
-    centres = kept = _first_centres(routes.groupBy("profile").count(), clusters)
-    for _ in range(MOST_REFINEMENTS):
-        means = cluster_centres(routes.withColumn("cluster_id", _nearest(centres))).collect()
-        if len(means) < len(centres):
-            break
-        kept, centres = centres, [mean.centre for mean in sorted(means)]
-        if np.allclose(kept, centres, rtol=0, atol=SETTLED):
-            break
-    return routes.withColumn("cluster_id", _nearest(kept))
+    centres = _first_centres(routes, clusters)
+    return refined(routes, centres, clusters) if centres else routes.selectExpr("*", "int(NULL) AS cluster_id")
