@@ -1,19 +1,21 @@
 """Streaming jobs publish after every batch, and neither late rows nor failures change where they end."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import rows_of
-from tests.feeds import frame, trip, write_table
+from tests.feeds import clock, frame, trip, write_table
 from timepoint import cli
 from timepoint.plans.dataset import Dataset
+from timepoint.scratch import pin_counted
 from timepoint.settings import GROUP_ROWS
 from timepoint.sources.batches import KeyedTable, latest_by, summed_by
 from timepoint.streaming.corrections import TimetableUpsert
+from timepoint.streaming.edges import EdgeWeights
 from timepoint.streaming.requests import EtaAnswers, RequestDemand
-from timepoint.streaming.visits import EdgeWeights, FactLoad, QualityMonitor, RouteHeadways
+from timepoint.streaming.visits import FactLoad, QualityMonitor, RouteHeadways
 
 
 @pytest.fixture
@@ -78,6 +80,39 @@ def test_a_late_visit_withdraws_the_hop_that_it_falls_into_even_on_a_hot_trip(sp
     assert deliver(job, [middle]) == [("a", "b", 1, 60), ("b", "c", 1, 240)]
 
 
+def test_the_twentieth_batch_handles_no_more_rows_than_the_second(spark, configure, tmp_path, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1)
+    for batch in range(20):
+        calls = f"hub@{clock(25200 + 60 * batch)} own{batch}@09:00:00"
+        write_table(tmp_path / "inbox" / f"{batch}.parquet", "stop_times", trip(f"t{batch}", calls) * 2)
+    trips, routes = frame(spark, "trips", [(f"t{n}", "r") for n in range(20)]), frame(spark, "routes", [("r",)])
+    jobs = [
+        EdgeWeights(spark, str(tmp_path / "edges")),
+        RouteHeadways(spark, str(tmp_path / "headways"), trips, routes),
+        QualityMonitor(spark, str(tmp_path / "monitor"), trips, frame(spark, "stops", [(1, "hub")])),
+    ]
+    reread, combined = set(), KeyedTable._since_compaction
+    monkeypatch.setattr(KeyedTable, "_since_compaction", lambda t, **since: reread.add(t.path) or combined(t, **since))
+
+    def rows_per_batch(job):
+        handled, store = [], job.store
+
+        def counting(rows, batch):
+            stored, count = pin_counted(rows)
+            handled.append(count)
+            store(stored, batch)
+
+        job.store = counting
+        job.catch_up(str(tmp_path / "inbox"), files_per_batch=1)
+        return handled
+
+    with ThreadPoolExecutor() as pool:
+        assert all(handled[1:] == [handled[1]] * 19 for handled in pool.map(rows_per_batch, jobs))
+    # Of what earlier batches stored, only the monitor's six totals are read again.
+    assert reread == {f"{tmp_path}/monitor/counts"}
+    assert [job.result().count() for job in jobs] == [20, 21, 6]
+
+
 def test_an_older_upsert_does_not_undo_a_delete(spark, folder, deliver):
     job, deleted = TimetableUpsert(spark, folder), [("t", 1, 5, True, None, None, None)]
     assert deliver(job, [(5, datetime(2025, 3, 9), "delete", "t", 1, "left over")]) == deleted
@@ -116,4 +151,3 @@ def test_compaction_changes_no_result_even_when_a_batch_is_repeated(spark, folde
         table.write(batch, frame(spark, "key string, value bigint", [("every", batch), (f"only {batch}", 1)]))
     assert dict(table.read().collect()) == {"every": value, **{f"only {batch}": 1 for batch in range(5)}}
     assert not [name for name in table.read().inputFiles() if "batch=2" in name]
-    assert list(rows_of(table.read(frame(spark, "key string", [("every",)])))) == [("every", value)]

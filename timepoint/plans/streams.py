@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder
 from timepoint.streaming.corrections import TimetableUpsert
+from timepoint.streaming.edges import EdgeWeights
 from timepoint.streaming.job import StreamJob
 from timepoint.streaming.replay import replay
 from timepoint.streaming.requests import EtaAnswers, RequestDemand
-from timepoint.streaming.visits import EdgeWeights, FactLoad, QualityMonitor, RouteHeadways
+from timepoint.streaming.visits import FactLoad, QualityMonitor, RouteHeadways
 
 
 def _backfilled(data: Dataset, job: type[StreamJob], *static: object) -> DataFrame:

@@ -87,9 +87,6 @@ class AppendedTable(_Batches):
         """All rows, or those of the batches numbered below ``before``."""
         return self._get([n for n in self.numbers() if before is None or n < before]).drop("batch")
 
-    def read_batch(self, number: int) -> DataFrame:
-        return self._get([number]).drop("batch")
-
 
 @dataclass(frozen=True)
 class KeyedTable(_Batches):
@@ -107,12 +104,9 @@ class KeyedTable(_Batches):
             rows = self.combine(added.unionByName(self._since_compaction(before=number)))
         self._put(number, rows)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``keys``."""
-        rows = self._since_compaction()
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.combine(rows).select(*self.schema)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.combine(self._since_compaction()).select(*self.schema)
 
     def _since_compaction(self, before: int | None = None) -> DataFrame:
         numbers = [n for n in self.numbers() if before is None or n < before]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.scratch import short_lived
-from timepoint.sources.schemas import TABLES, ddl
+from timepoint.sources.schemas import TABLES, Schema, ddl
 
 # State grows with the input, so unless the session says otherwise it is kept on disk rather than on the heap.
 STATE_DEFAULTS = {
@@ -48,6 +48,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @property
+    def input_schema(self) -> Schema:
+        return TABLES[self.reads]
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming plan."""
@@ -62,7 +66,7 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, files_per_batch: int = 1000, **trigger: object) -> StreamingQuery:
         """Resume from the saved progress and follow the files that appear anywhere under ``inbox``."""
-        reader = self.spark.readStream.schema(ddl(TABLES[self.reads]))
+        reader = self.spark.readStream.schema(ddl(self.input_schema))
         stream = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.functions.times import HOUR
-from timepoint.operators.changes import histogram_shift, of_same_trips, summed_histogram
 from timepoint.operators.headways import peak_visits, routed_trips
-from timepoint.operators.relational import filled
+from timepoint.operators.relational import filled, union_all
 from timepoint.operators.star import visit_facts
-from timepoint.operators.stop_graph import EDGE, histogram_edges
 from timepoint.scratch import pin
 from timepoint.sources.batches import AppendedTable, KeyedTable, latest_by, summed_by
-from timepoint.sources.schemas import TRAVEL_HISTOGRAM, VISIT, VISIT_KEY, WAREHOUSE, no_rows
+from timepoint.sources.schemas import VISIT, VISIT_KEY, WAREHOUSE, no_rows
 from timepoint.streaming.job import StreamJob
 from timepoint.streaming.sightings import first_sightings
 
@@ -37,11 +34,16 @@ class FactLoad(StreamJob):
         return self._fact.read()
 
 
+def _mark(*columns: str) -> str:
+    """SQL for a text that is equal exactly when the columns are, nulls included."""
+    return f"to_json(array({', '.join(f'string({column})' for column in columns)}))"
+
+
 class QualityMonitor(StreamJob):
     """Keeps the audit's counts of rows, nulls, duplicates and orphans.
 
-    Every visit leaves a few marks: its whole row, its key, and any id that isn't listed. Duplicates are the rows
-    less the distinct marks, so one deduplication serves all checks.
+    Every visit leaves a few marks: its whole row, its key and its two ids. Duplicates are the rows less the
+    distinct marks, so one deduplication serves all checks, and an id is looked up only when it is first seen.
     """
 
     reads = "stop_times"
@@ -49,48 +51,49 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, trips: DataFrame, stops: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._listed = {
-            column: pin(table.selectExpr(f"struct({column}) AS listed_{column}").distinct())
+        listed = (
+            table.selectExpr(f"'{column}' AS kind", f"{_mark(column)} AS id", "true AS listed")
             for column, table in (("trip_id", trips), ("stop_id", stops))
-        }
+        )
+        self._listed = pin(union_all(listed).distinct())
         schema = {"check_name": "string", "result": "bigint"}
         self._counts = KeyedTable(spark, f"{folder}/counts", schema, summed_by("check_name"), compact_every=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        for column, listed in self._listed.items():
-            stream = stream.join(listed, F.expr(f"{column} <=> listed_{column}.{column}"), "left")
         # Rows are counted under the batch's timestamp, a mark that is new in every batch.
         batch = "string(unix_micros(current_timestamp()))"
         marks = {
             "rows": batch,
             "rows_with_nulls": f"if({' OR '.join(f'{column} IS NULL' for column in VISIT)}, {batch}, NULL)",
-            "distinct_rows": f"to_json(array({', '.join(f'string({column})' for column in VISIT)}))",
-            "distinct_keys": f"to_json(array({', '.join(f'string({column})' for column in VISIT_KEY)}))",
-            "orphan_stops": "if(listed_stop_id IS NULL, to_json(array(stop_id)), NULL)",
-            "orphan_trips": "if(listed_trip_id IS NULL, to_json(array(trip_id)), NULL)",
+            "distinct_rows": _mark(*VISIT),
+            "distinct_keys": _mark(*VISIT_KEY),
+            "stop_id": _mark("stop_id"),
+            "trip_id": _mark("trip_id"),
         }
         marked = stream.selectExpr(*(f"{mark} AS {kind}" for kind, mark in marks.items()))
         return first_sightings(filled(marked.unpivot([], list(marks), "kind", "mark"), "mark"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._counts.write(batch, self._checks(rows))
+        kinds = rows.groupBy("kind", F.expr("if(kind IN ('stop_id', 'trip_id'), mark, NULL) AS id"))
+        tallies = kinds.agg(F.count("*").alias("marks"), F.sum("count").alias("count"))
+        self._counts.write(batch, self._checks(tallies.join(self._listed, ["kind", "id"], "left")))
 
     def result(self) -> DataFrame:
         if self._counts.numbers():
             return self._counts.read()
-        return self._checks(no_rows(self.spark, {"kind": "string", "count": "bigint"}))
+        return self._checks(no_rows(self.spark, dict(kind="string", marks="bigint", count="bigint", listed="boolean")))
 
     @staticmethod
     def _checks(marks: DataFrame) -> DataFrame:
         rows = "coalesce(sum(count) FILTER (WHERE kind = '{}'), 0)".format
-        distinct = "count_if(kind = '{}')".format
+        distinct = "coalesce(sum(marks) FILTER (WHERE kind = '{}' AND listed IS NULL), 0)".format
         checks = {
             "rows": rows("rows"),
             "rows_with_nulls": rows("rows_with_nulls"),
             "duplicate_rows": f"{rows('rows')} - {distinct('distinct_rows')}",
             "duplicate_keys": f"{rows('rows')} - {distinct('distinct_keys')}",
-            "orphan_stops": distinct("orphan_stops"),
-            "orphan_trips": distinct("orphan_trips"),
+            "orphan_stops": distinct("stop_id"),
+            "orphan_trips": distinct("trip_id"),
         }
         counted = marks.selectExpr(*(f"{count} AS {name}" for name, count in checks.items()))
         return counted.unpivot([], list(checks), "check_name", "result")
@@ -99,8 +102,8 @@ class QualityMonitor(StreamJob):
 class RouteHeadways(StreamJob):
     """Keeps the peak headway statistics of each route at each stop. A late visit splits an earlier gap.
 
-    State is kept per hour, as the set of seconds with an arrival, so no entry exceeds 3,600 numbers however
-    busy the stop. An hour that changes is summarised again, and its series is joined up from the summaries.
+    The state store holds each series' count and the set of seconds with an arrival, which the length of the peaks
+    bounds however busy the stop. A batch touches only the series that it adds to.
     """
 
     reads = "stop_times"
@@ -112,76 +115,26 @@ class RouteHeadways(StreamJob):
         super().__init__(spark, folder)
         self._routed = routed_trips(trips, routes, ["route_id"])
         series = dict.fromkeys(self.SERIES, "string")
-        hours = {**series, **dict.fromkeys(["hour", "visits", "first", "last", "squares"], "bigint")}
         statistics = {**series, "gaps": "bigint", "avg_headway_min": "double", "headway_std": "double"}
-        self._hours = KeyedTable(spark, f"{folder}/hours", hours, latest_by(*series, "hour"))
         self._statistics = KeyedTable(spark, f"{folder}/statistics", statistics, latest_by(*series))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         visits = filled(peak_visits(visit_facts(stream), self._routed), "stop_id")
-        hours = visits.groupBy(*self.SERIES, F.expr(f"arrival_sec div {HOUR} AS hour")).agg(
-            F.count("*").alias("visits"), F.sort_array(F.collect_set("arrival_sec")).alias("seconds")
+        series = visits.groupBy(*self.SERIES).agg(
+            (F.count("*") - 1).alias("gaps"), F.sort_array(F.collect_set("arrival_sec")).alias("seconds")
         )
         gaps = "zip_with(seconds, slice(seconds, 2, size(seconds)), (sec, next) -> coalesce(next - sec, 0))"
-        return hours.selectExpr(
-            *self.SERIES,
-            "hour",
-            "visits",
-            "array_min(seconds) AS first",
-            "array_max(seconds) AS last",
-            f"aggregate({gaps}, 0L, (total, gap) -> total + gap * gap) AS squares",
-        )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        changed = pin(rows)
-        self._hours.write(batch, changed)
-        bridge = F.col("first") - F.lag("last").over(Window.partitionBy(*self.SERIES).orderBy("hour"))
-        hours = self._hours.read(changed.select(*self.SERIES)).withColumn("bridge", bridge)
-        series = hours.groupBy(*self.SERIES).agg(
-            (F.sum("visits") - 1).alias("gaps"),
-            (F.max("last") - F.min("first")).alias("span"),
-            F.expr("sum(squares + pow(coalesce(bridge, 0), 2))").alias("squares"),
-        )
-        statistics = series.where("gaps > 0").selectExpr(
+        squares = f"aggregate({gaps}, 0D, (total, gap) -> total + pow(gap, 2))"
+        span = "(array_max(seconds) - array_min(seconds))"
+        return series.where("gaps > 0").selectExpr(
             *self.SERIES,
             "gaps",
-            "span / gaps / 60 AS avg_headway_min",
-            "sqrt(greatest(squares - pow(span, 2) / gaps, 0) / greatest(gaps - 1, 1)) / 60 AS headway_std",
+            f"{span} / gaps / 60 AS avg_headway_min",
+            f"sqrt(greatest({squares} - pow({span}, 2) / gaps, 0) / greatest(gaps - 1, 1)) / 60 AS headway_std",
         )
-        self._statistics.write(batch, statistics)
-
-    def result(self) -> DataFrame:
-        return self._statistics.read()
-
-
-class EdgeWeights(StreamJob):
-    """Keeps the stop graph's exact median weights while trips arrive in pieces.
-
-    Only the trips that a batch adds to are paired up again. The hops that they lose and gain shift a stored
-    histogram, and only the edges whose histogram moved get a new median.
-    """
-
-    reads = "stop_times"
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        visits = {"trip_id": "string", "stop_id": "string", "stop_sequence": "int", "departure_sec": "bigint"}
-        edges = {"source": "string", "target": "string", "hop_count": "bigint", "weight": "double"}
-        self._visits = AppendedTable(spark, f"{folder}/visits", visits)
-        self._histogram = KeyedTable(spark, f"{folder}/histogram", TRAVEL_HISTOGRAM, summed_histogram)
-        self._edges = KeyedTable(spark, f"{folder}/edges", edges, latest_by(*EDGE))
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return filled(visit_facts(stream), "trip_id").select(*self._visits.schema)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._visits.write(batch, rows)
-        arrived = self._visits.read_batch(batch)
-        before = pin(of_same_trips(self._visits.read(before=batch), arrived))
-        shift = pin(histogram_shift(before, before.unionByName(arrived)))
-        self._histogram.write(batch, shift)
-        moved = shift.select(*EDGE).distinct()
-        self._edges.write(batch, moved.join(histogram_edges(self._histogram.read(moved)), EDGE, "left"))
+        self._statistics.write(batch, rows)
 
     def result(self) -> DataFrame:
-        return filled(self._edges.read(), "weight")
+        return self._statistics.read()
