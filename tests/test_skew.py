@@ -80,9 +80,9 @@ def test_numbering_equals_row_number_without_a_window(skewed, by):
     assert "Window" not in plan_of(placed)
 
 
-@pytest.mark.parametrize("values", [[], [4.0], [9.0, 1.0, 1.0, 2.0], [5.0, 3.0, 8.0]])
+@pytest.mark.parametrize("values", [[], [4.0], [9.0, 1.0, 1.0, 2.0], [5.0, 3.0, 8.0], [n**0.5 for n in range(300_000)]])
 def test_table_median_averages_the_middle(spark, values):
-    found = table_median(frame(spark, "id int, value double", list(enumerate(values))), "value", ["id"]).first()
+    found = table_median(frame(spark, "id int, value double", list(enumerate(values))), "value").first()
     assert (found["count"], found["median"]) == (len(values), statistics.median(values) if values else None)
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from timepoint.operators.headways import peak_arrivals, routed_trips
 from timepoint.operators.risk import WEIGHTS, network_median, riskiest, route_risk, route_totals
-from timepoint.scratch import pin_measured, run_together
+from timepoint.scratch import run_together
 from timepoint.sources.csv_files import write_export
 from timepoint.sources.files import write_json
 
@@ -36,10 +36,9 @@ def score_routes(
     """
     spark = fact.sparkSession
     arrivals = peak_arrivals(fact, routed_trips(trips, routes), split_peaks=split_peaks)
-    totals, counts = pin_measured(
-        route_totals(arrivals), **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("peak_visits", "headways")}
-    )
-    risk = route_risk(totals, weights)
+    counts = Observation()
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("peak_visits", "headways"))
+    risk = route_risk(route_totals(arrivals).observe(counts, *sums), weights)
     _, network, top = run_together(
         spark,
         [
@@ -49,7 +48,7 @@ def score_routes(
         ],
     )
     report = {
-        **counts,
+        **counts.get,
         "scored_routes": network.routes_analyzed,
         "network_median_min": network.network_median_min,
         "top_routes": [route.asDict() for route in top],

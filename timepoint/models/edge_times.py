@@ -51,8 +51,8 @@ class EdgeTimeModel:
         log_pace = F.round(F.log(F.expr("weight / (distance_m + 1)")), LOG_PACE_PLACES)
         banded = training.select(_band().alias("band"), log_pace.alias("log_pace")).groupBy("band")
         bands = banded.agg(F.count("*").alias("edges"), F.exp(exact_median("log_pace")).alias("pace"))
-        paces = training.where("distance_m > 0").selectExpr(*EDGE, "weight / distance_m AS pace")
-        overall = table_median(paces, "pace", EDGE).first()["median"]
+        paces = training.where("distance_m > 0").selectExpr("weight / distance_m AS pace")
+        overall = table_median(paces, "pace").first()["median"]
         if overall is None and not training.isEmpty():
             overall = 0.0
         return cls(bands.where(F.col("edges") >= FEWEST_EDGES_PER_BAND).drop("edges"), overall)

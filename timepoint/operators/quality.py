@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from timepoint.operators.relational import filled, union_all
 from timepoint.sources.schemas import FEED, Feed, conform
 
+REPORT = ("check_name", "table_name", "subject", "result")
 FINDING = "struct<check_name: string, table_name: string, subject: string, result: double>"
 
 KEYS = {
@@ -41,7 +43,14 @@ LINKS = (
 
 
 def _published(feed: Feed) -> dict[str, DataFrame]:
-    return {name: table.drop("line_no") for name, table in feed.items()}
+    """The tables without line numbers, and with null for NaN."""
+
+    def published(table: DataFrame) -> DataFrame:
+        plain = _by_position(table)
+        values = (f"nanvl({column}, NULL)" if kind == "double" else column for column, kind in plain.dtypes)
+        return plain.selectExpr(*values).toDF(*table.columns)
+
+    return {name: published(table.drop("line_no")) for name, table in feed.items()}
 
 
 def _columns(feed: Feed, name: str, *columns: str) -> DataFrame:
@@ -69,13 +78,12 @@ def _by_position(table: DataFrame) -> DataFrame:
     return table.toDF(*(f"c{position}" for position in range(len(table.columns))))
 
 
-def column_profile(feed: Feed, nan_is_null: bool = True) -> DataFrame:
+def column_profile(feed: Feed) -> DataFrame:
     """Each column's position, type and number of values, from one pass over each table."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
         plain = _by_position(table)
-        values = (f"nanvl({c}, NULL)" if nan_is_null and kind == "double" else c for c, kind in plain.dtypes)
-        counts = ", ".join(f"count({value})" for value in values)
+        counts = ", ".join(f"count({column})" for column in plain.columns)
         counted = plain.selectExpr("count(*) AS row_count", f"array({counts}) AS counts")
         return counted.selectExpr("posexplode(counts) AS (position, non_null_count)", "row_count").select(
             _table_name(name),
@@ -91,7 +99,7 @@ def column_profile(feed: Feed, nan_is_null: bool = True) -> DataFrame:
 
 def null_counts(feed: Feed) -> DataFrame:
     """The columns that hold nulls, and how many."""
-    profile = column_profile(feed, nan_is_null=False)
+    profile = column_profile(feed)
     counts = profile.selectExpr("table_name", "column_name", "row_count - non_null_count AS null_count")
     return counts.where("null_count > 0")
 
@@ -140,6 +148,10 @@ def repeated_keys(feed: Feed) -> DataFrame:
     return union_all(repeats(name, key) for name, key in KEYS.items())
 
 
+def _links_of(feed: Feed) -> list[Link]:
+    return [link for link in LINKS if not link.optional or link.column in feed[link.child].columns]
+
+
 def _link_keys(feed: Feed) -> dict[Link, DataFrame]:
     """Per link that the feed has, every ``key`` with its ``child_rows`` and ``parent_rows``.
 
@@ -152,7 +164,7 @@ def _link_keys(feed: Feed) -> dict[Link, DataFrame]:
         both = used.unionByName(parent.withColumn("used", F.lit(False))).groupBy("key")
         return both.agg(F.count_if("used").alias("child_rows"), F.count_if(~F.col("used")).alias("parent_rows"))
 
-    return {link: keys(link) for link in LINKS if not link.optional or link.column in feed[link.child].columns}
+    return {link: keys(link) for link in _links_of(feed)}
 
 
 def _link_names(link: Link) -> list[str]:
@@ -160,12 +172,24 @@ def _link_names(link: Link) -> list[str]:
 
 
 def link_integrity(feed: Feed) -> DataFrame:
-    """Per link, the number of distinct child keys and how many of them the parent lacks."""
-    counts = ("count_if(child_rows > 0) AS child_keys", "count_if(parent_rows = 0) AS orphan_keys")
-    return union_all(
-        keys.selectExpr(*_link_names(link), f"'{link.column}' AS key_column", *counts)
-        for link, keys in _link_keys(feed).items()
-    )
+    """Per link, the number of distinct child keys and how many of them the parent lacks. Reads each table once."""
+    links = _links_of(feed)
+
+    def mentions(name: str) -> DataFrame:
+        own = {number: link for number, link in enumerate(links) if name in (link.child, link.parent)}
+        rows = ", ".join(f"{n}, {link.column}, {name == link.child}, {link.optional}" for n, link in own.items())
+        table = _columns(feed, name, *(link.column for link in own.values()))
+        return table.selectExpr(f"stack({len(own)}, {rows}) AS (link, key, used, optional)")
+
+    def counts(number: int, link: Link) -> str:
+        used = f"link = {number} AND used"
+        figures = (f"count_if({used}) AS child_keys", f"count_if({used} AND unlisted) AS orphan_keys")
+        return f"struct({', '.join((*_link_names(link), f"'{link.column}' AS key_column", *figures))})"
+
+    named = union_all(map(mentions, dict.fromkeys(name for link in links for name in (link.child, link.parent))))
+    keys = named.where("key IS NOT NULL OR NOT optional").groupBy("link", "key")
+    keys = keys.agg(F.some("used").alias("used"), F.every("used").alias("unlisted"))
+    return keys.selectExpr(f"inline(array({', '.join(counts(*numbered) for numbered in enumerate(links))}))")
 
 
 def orphan_keys(feed: Feed) -> DataFrame:
@@ -215,35 +239,45 @@ def _findings(check: DataFrame, *findings: str, more: str = "array()") -> DataFr
     return check.selectExpr(f"inline(concat(array({', '.join(map(_finding, findings))}), {more}))")
 
 
+def _table_findings(name: str, table: DataFrame) -> DataFrame:
+    """All findings on one table, from one pass: whole rows are grouped once, and those groups rolled up by key."""
+    key = KEYS.get(name, ())
+    plain, slots = _by_position(table), {column: f"c{place}" for place, column in enumerate(table.columns)}
+
+    def standard(column: str) -> str:
+        return f"try_cast({slots.get(column, 'NULL')} AS {FEED[name][column]})"
+
+    # Each measure is a function that can be applied again to its own results, and what it is first applied to.
+    measures = {"row_count": ("sum", "count"), "versions": ("sum", "least(count, 1)")}
+    measures |= {f"{slot}_nulls": ("sum", f"if({slot} IS NULL, count, 0)") for slot in plain.columns}
+    results = {("rows", ""): "nvl(row_count, 0)", ("duplicate_rows", ""): "nvl(row_count - versions, 0)"}
+    results |= {("nulls", column): f"{slot}_nulls" for column, slot in slots.items()}
+    for end, axis in product(("min", "max"), ("stop_lat", "stop_lon") if name == "stops" else ()):
+        measures[f"{end}_{axis}"], results[end, axis] = (end, standard(axis)), f"{end}_{axis}"
+
+    groups = plain.groupBy(*plain.columns).count()
+    totals = [F.expr(f"{function}({value}) AS {measure}") for measure, (function, value) in measures.items()]
+    if key:
+        groups = groups.groupBy(*(F.expr(f"{standard(column)} AS {column}") for column in key)).agg(*totals)
+        totals = [F.expr(f"{function}({measure}) AS {measure}") for measure, (function, _) in measures.items()]
+        totals += [F.expr("count_if(row_count > 0) AS keys"), F.count(key[0]).alias("ids")]
+        results["duplicate_keys", ",".join(key)] = "nvl(row_count, 0) - keys"
+    if len(key) == 1:
+        results["distinct_ids", ""] = "ids"
+    values = f"posexplode(array({', '.join(f'double({result})' for result in results.values())})) AS (place, result)"
+    check, subject = (F.get(F.lit(list(texts)), "place") for texts in zip(*results))
+    return groups.agg(*totals).selectExpr(values).select(check, F.lit(name), subject, "result").toDF(*REPORT)
+
+
 def quality_report(feed: Feed) -> DataFrame:
-    """Every check as one table of findings."""
-    column_nulls = _finding("'nulls', table_name, name, null_count")
-    checks = [
-        _findings(
-            _row_repetition(feed),
-            "'rows', table_name, '', row_count",
-            "'duplicate_rows', table_name, '', duplicates",
-            more=f"zip_with(column_names, nulls, (name, null_count) -> {column_nulls})",
-        ).where("check_name != 'nulls' OR result > 0"),
-        _findings(duplicate_keys(feed), "'duplicate_keys', table_name, key_columns, duplicates"),
-        _findings(
-            link_integrity(feed),
-            "'child_keys', child_table, key_column, child_keys",
-            "'orphan_keys', child_table, key_column, orphan_keys",
-        ),
-        _findings(
-            coverage(feed),
-            "'distinct_ids', 'routes', '', route_count",
-            "'distinct_ids', 'stops', '', stop_count",
-            "'distinct_ids', 'trips', '', trip_count",
-            "'stops_per_trip', 'stop_times', '', stops_per_trip",
-        ),
-        _findings(
-            bounding_box(feed["stops"]),
-            "'min', 'stops', 'stop_lat', min_lat",
-            "'max', 'stops', 'stop_lat', max_lat",
-            "'min', 'stops', 'stop_lon', min_lon",
-            "'max', 'stops', 'stop_lon', max_lon",
-        ),
-    ]
-    return union_all(checks)
+    """Every check as one table of findings. Each table is read twice at most: once whole, and once for its links."""
+    counts = "stack(2, 'child_keys', child_keys, 'orphan_keys', orphan_keys) AS (check_name, result)"
+    links = link_integrity(feed).selectExpr(counts, "child_table AS table_name", "key_column AS subject")
+    findings = union_all([*(_table_findings(*named) for named in _published(feed).items()), links])
+
+    # There are a few findings for each column, so one row can hold them while the last is derived from the others.
+    result = "max(result) FILTER (WHERE check_name = '{}' AND table_name = '{}')".format
+    ratio = f"try_divide({result('rows', 'stop_times')}, {result('distinct_ids', 'trips')})"
+    derived = f"CAST(struct('stops_per_trip', 'stop_times', '', {ratio}) AS {FINDING})"
+    reported = findings.where("check_name != 'nulls' OR result > 0")
+    return reported.selectExpr(f"inline(array_append(collect_list(struct({', '.join(REPORT)})), {derived}))")

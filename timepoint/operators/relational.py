@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.ordering import numbered
+# The sketch that brackets a median is off by at most one in so many ranks.
+BRACKET_ACCURACY = 100_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,13 +33,13 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
-def table_median(frame: DataFrame, value: str, key: Sequence[str]) -> DataFrame:
-    """One row with the table's ``count`` and the exact ``median`` of a column whose values seldom repeat.
+def table_median(frame: DataFrame, value: str) -> DataFrame:
+    """One row with a stored table's ``count`` and the exact ``median`` of a column whose values seldom repeat.
 
-    Spark's own median would gather all values in one task; this reads them off a distributed sort, which the
-    table's ``key`` keeps balanced among equal values.
+    Spark's own median would gather every distinct value in one task. A sketch first brackets the middle. Moving all
+    other values to the bracket's ends keeps the median and leaves under a ten-thousandth of them distinct.
     """
-    placed = numbered(frame.select(value, *key), [value, *key], "place")
-    count = placed.agg(F.count("*")).scalar()
-    middle = placed.where((F.col("place") * 2 - count).isin(0, 1, 2))
-    return middle.agg(F.avg(value).alias("median")).withColumn("count", count)
+    margin = 2 / BRACKET_ACCURACY
+    bracket = frame.agg(F.percentile_approx(value, [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY)).scalar()
+    clamped = F.when(F.isnotnull(value), F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1]))
+    return frame.withColumn("_bracket", bracket).agg(F.median(clamped).alias("median"), F.count("*").alias("count"))

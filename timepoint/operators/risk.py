@@ -42,21 +42,27 @@ def route_totals(arrivals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _can_be_scored() -> Column:
+    return F.expr(" AND ".join(["headways > 0", *(f"{column} IS NOT NULL" for column in ROUTE)]))
+
+
 def scorable(totals: DataFrame) -> DataFrame:
     """The statistics of the routes that have a headway and both names."""
-    return filled(totals, *ROUTE).where("headways > 0").drop("peak_visits", "headways")
+    return totals.where(_can_be_scored()).drop("peak_visits", "headways")
 
 
-def scaled(statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the headway and variability scores, from 0 to just under 1 among the routes of each ``by`` group."""
-    ends = {f"least_{column}": F.min(column) for column in SCORED_FROM.values()}
-    ends |= {f"most_{column}": F.max(column) for column in SCORED_FROM.values()}
+def scaled(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The scorable routes with their headway and variability scores, from 0 to just under 1 in each ``by`` group."""
+    values = {column: F.when(_can_be_scored(), F.col(column)) for column in SCORED_FROM.values()}
+    ends = {f"least_{column}": F.min(value) for column, value in values.items()}
+    ends |= {f"most_{column}": F.max(value) for column, value in values.items()}
     if by:
-        stored = pin(statistics)
-        ranged = stored.join(stored.groupBy(*by).agg(*(end.alias(name) for name, end in ends.items())), list(by))
+        stored = pin(totals)
+        ranges = stored.groupBy(*by).agg(*(end.alias(name) for name, end in ends.items()))
+        ranged = scorable(stored).join(ranges, list(by))
     else:
-        stored, measured = pin_measured(statistics, **ends)
-        ranged = stored.withColumns({name: F.lit(value).cast("double") for name, value in measured.items()})
+        stored, measured = pin_measured(totals, **ends)
+        ranged = scorable(stored).withColumns({name: F.lit(value).cast("double") for name, value in measured.items()})
 
     def score(column: str) -> Column:
         least, most = F.col(f"least_{column}"), F.col(f"most_{column}")
@@ -76,13 +82,13 @@ def _ranked(frame: DataFrame, score: str, name: str, by: Sequence[str]) -> DataF
 
 def route_risk(totals: DataFrame, weights: tuple[float, float] = WEIGHTS, by: Sequence[str] = ()) -> DataFrame:
     """Score the routes and rank them from 1, the riskiest, within each ``by`` group."""
-    scored = scaled(scorable(totals), by).withColumn("crowding_risk_score", weighted_score(*weights))
+    scored = scaled(totals, by).withColumn("crowding_risk_score", weighted_score(*weights))
     return _ranked(scored, "crowding_risk_score", "risk_rank", by)
 
 
 def network_median(risk: DataFrame) -> DataFrame:
     """One row: the number of scored routes and the median of their mean headways."""
-    middle = table_median(risk, "avg_headway_min", ROUTE)
+    middle = table_median(risk, "avg_headway_min")
     return middle.selectExpr("count AS routes_analyzed", "median AS network_median_min")
 
 

@@ -21,6 +21,10 @@ def _all_of(queries: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({query})" for query in queries)
 
 
+def _value(table: str, column: str) -> str:
+    return f"nullif({column}, 'NaN'::DOUBLE)" if FEED[table][column] == "double" else column
+
+
 TABLE_SHAPES = _all_of(
     f"SELECT '{table}' AS table_name, count(*) AS row_count, {list(columns)} AS column_names FROM {table}"
     for table, columns in FEED.items()
@@ -37,13 +41,15 @@ COLUMN_PROFILE = _all_of(
 
 NULL_COUNTS = _all_of(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS null_count
-        FROM {table} WHERE {column} IS NULL HAVING count(*) > 0"""
+        FROM {table} WHERE {_value(table, column)} IS NULL HAVING count(*) > 0"""
     for table, columns in FEED.items()
     for column in columns
 )
 
 DUPLICATE_ROWS = _all_of(
-    f"SELECT '{table}' AS table_name, count(*) - count(DISTINCT row({', '.join(columns)})) AS duplicates FROM {table}"
+    f"""SELECT '{table}' AS table_name,
+               count(*) - count(DISTINCT row({", ".join(_value(table, column) for column in columns)})) AS duplicates
+        FROM {table}"""
     for table, columns in FEED.items()
 )
 

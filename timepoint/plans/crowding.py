@@ -8,7 +8,7 @@ from timepoint.jobs.scoring import score_routes
 from timepoint.operators import headways, risk
 from timepoint.operators.calendar import trips_by_weekday
 from timepoint.plans.dataset import Dataset
-from timepoint.scratch import new_folder
+from timepoint.scratch import new_folder, pin
 
 
 def route_crowding_risk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def route_headway_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def network_median_headway(spark: SparkSession, folder: str) -> DataFrame:
     """The median of the routes' mean peak headways."""
-    return risk.network_median(route_headway_stats(spark, folder))
+    return risk.network_median(pin(route_headway_stats(spark, folder)))
 
 
 def top_risk_routes(spark: SparkSession, folder: str) -> DataFrame:
