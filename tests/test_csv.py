@@ -1,16 +1,21 @@
 """CSV files keep text intact, and feeds in CSV behave like feeds in Parquet."""
 
+import csv
+import io
 import math
 import random
+import shutil
 from collections import Counter
 
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.feeds import frame
+from timepoint.jobs.audit import audit_feed
 from timepoint.jobs.warehouse import export_stops
 from timepoint.operators import quality, star
 from timepoint.plans.coverage import stop_locations
+from timepoint.sources import csv_records
 from timepoint.sources.csv_files import read_export
 from timepoint.sources.feeds import read_feed, write_feed
 from timepoint.sources.schemas import FEED
@@ -79,6 +84,39 @@ def test_the_audit_sees_unknown_columns_and_skips_an_absent_shape_link(spark, ha
     assert not [finding for finding in findings if finding[2] == "shape_id"]
 
 
+def test_overlong_and_unclosed_records_are_reported_rather_than_cut(spark, handwritten, tmp_path):
+    feed = shutil.copytree(handwritten, tmp_path / "feed")
+    # Made-up records, two of them broken on purpose.
+    records = ["stop_id,stop_name,stop_lat,stop_lon", "1,Main St, North,18.5,73.8", "2,Short,NaN", '3,"Open,1,2']
+    (feed / "stops.txt").write_text("\n".join(records))
+    assert read_feed(spark, str(feed), ["stops"])["stops"].drop("stop_lat").collect() == [("2", "Short", None, 1)]
+    findings = {row[:3]: row.result for row in audit_feed(spark, str(feed), str(tmp_path)).collect()}
+    assert (findings["rejected_records", "stops", ""], findings["nulls", "stops", "stop_lat"]) == (2, 1)
+    reported = spark.read.parquet(str(tmp_path / "rejected_records")).collect()
+    assert sorted(reported) == [("stops", 1, records[1]), ("stops", 3, records[3])]
+
+
+def test_stray_quotes_and_quoted_line_breaks_are_read_by_many_tasks(spark, configure, tmp_path, monkeypatch):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    configure("spark.sql.files.openCostInBytes", 1)
+    chance, pin, blocks = random.Random(4), csv_records.pin, []
+    fields = ['5" gate', "plain", "", '"a,b"', '"\n"', '"x\r\n\n""y"",\nz"', '"\n,""\n"', '"' + "long\n" * 90 + '"']
+    records = (",".join([str(n), *chance.choices(fields, [9] * 7 + [1], k=2)]) for n in range(150))
+    text = "id,a,b\r\n" + "".join(record + chance.choice(["\n", "\r\n", "\n\n"]) for record in records)
+    (tmp_path / "wrapped.txt").write_bytes(text.encode())
+    (tmp_path / "stray.txt").write_text("id,name\n" + '1,5" gate\n' * 100)
+
+    monkeypatch.setattr(csv_records, "pin", lambda table: blocks.append(pin(table)) or blocks[-1])
+    rows, set_aside = csv_records.read_published_csv(spark, str(tmp_path / "wrapped.txt"), line_numbers=True)
+    parsed = list(filter(None, csv.reader(io.StringIO(text, newline=""))))[1:]
+    assert rows_of(rows) == Counter((*(field or None for field in row), n) for n, row in enumerate(parsed, 1))
+    assert set_aside is None and blocks[-1].count() > 10
+
+    stray = csv_records.read_published_csv(spark, str(tmp_path / "stray.txt")).rows
+    assert rows_of(stray) == {("1", '5" gate'): 100}
+    assert len(rows_of(stray.selectExpr("spark_partition_id()"))) > 3
+
+
 def test_a_missing_file_fails_the_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="agency.txt"):
         read_feed(spark, str(tmp_path))

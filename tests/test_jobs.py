@@ -7,10 +7,11 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.feeds import VILLAGE, frame
-from timepoint import cli
+from tests.feeds import VILLAGE, frame, write_table, write_tables
+from timepoint import cli, scratch
 from timepoint.jobs import dashboard, refresh
 from timepoint.jobs.audit import screen_visits
 from timepoint.jobs.corrections import GraphStore, VisitStore
@@ -23,7 +24,7 @@ from timepoint.operators.star import SOURCE_TABLES, visit_facts
 from timepoint.operators.stop_graph import hops, weighted_edges
 from timepoint.plans.dataset import Dataset
 from timepoint.settings import GROUP_ROWS
-from timepoint.sources.warehouse import read_warehouse, write_warehouse
+from timepoint.sources.warehouse import Warehouse, read_warehouse
 
 
 @pytest.fixture(scope="module")
@@ -86,17 +87,59 @@ def test_a_reopened_warehouse_is_joined_and_walked_by_trip_without_a_shuffle(spa
 
 def test_bucketed_tables_land_in_a_relative_folder_too(spark, village, tmp_path):
     folder = os.path.relpath(tmp_path / "city's warehouse")
-    write_warehouse(spark, {"fact_stop_times": Dataset(spark, village).fact}, folder)
-    assert list(tmp_path.glob("*/fact_stop_times/*.parquet"))
+    Warehouse.write(spark, {"fact_stop_times": Dataset(spark, village).fact}, folder)
+    assert list(tmp_path.glob("*/warehouse/*/fact_stop_times/*.parquet"))
     assert read_warehouse(spark, folder)["fact_stop_times"].count() == 21
 
 
-def test_a_table_with_a_hot_trip_is_not_bucketed(spark, configure, tmp_path):
+def test_ordinary_trips_keep_their_buckets_beside_a_hot_trip_and_many_null_ids(spark, configure, village, tmp_path):
     configure(GROUP_ROWS.key, 10)
-    fact = visit_facts(frame(spark, "stop_times", VILLAGE["stop_times"] + VILLAGE["stop_times"][:1] * 30))
-    write_warehouse(spark, {"fact_stop_times": fact}, str(tmp_path))
-    assert json.loads((tmp_path / "manifest.json").read_text()) == {"buckets": {"fact_stop_times": None}}
-    assert_same_rows(read_warehouse(spark, str(tmp_path))["fact_stop_times"], fact)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    visits = VILLAGE["stop_times"] + VILLAGE["stop_times"][:1] * 30 + [(None, "1", 1)] * 30
+    fact, trips = visit_facts(frame(spark, "stop_times", visits)), Dataset(spark, village)["trips"]
+    Warehouse.write(spark, {"fact_stop_times": fact, "dim_trips": trips}, str(tmp_path))
+    stored, parts = Warehouse.open(spark, str(tmp_path)), []
+
+    def summarised(star):
+        parts.append(trip_summaries(star["fact_stop_times"], star["dim_trips"]))
+        return parts[-1]
+
+    assert_same_rows(stored.tables["fact_stop_times"], fact)
+    assert_same_rows(stored.per_trip(summarised), trip_summaries(fact, trips))
+    assert "Exchange" not in plan_of(parts[0])
+    assert [part.count() for part in parts] == [7, 1]
+
+
+def test_another_session_sees_the_last_good_build_by_name(spark, village, tmp_path):
+    fact, visitor, folder = Dataset(spark, village).fact, spark.newSession(), str(tmp_path)
+
+    def visible():
+        by_name, by_folder = visitor.table("village.fact_stop_times"), read_warehouse(spark, folder)["fact_stop_times"]
+        return {by_name.count(), by_folder.count()}
+
+    Warehouse.write(spark, {"fact_stop_times": fact}, folder)
+    cli.main(["publish", folder, "village"])
+    failing = fact.withColumn("stop_id", F.raise_error("storage is gone").cast("string"))
+    with pytest.raises(PySparkException, match="storage is gone"):
+        Warehouse.write(spark, {"fact_stop_times": failing}, folder)
+    assert visible() == {21}
+    for trip_id, visits in (("n1", 2), ("a1", 3)):
+        Warehouse.write(spark, {"fact_stop_times": fact.where(F.col("trip_id") == trip_id)}, folder)
+        assert visible() == {visits}
+
+
+def test_a_rerun_follows_a_changed_feed_and_frees_its_scratch_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    feed, output = write_tables(tmp_path / "feed", **VILLAGE), str(tmp_path / "output")
+    job = refresh.Refresh(spark, feed, output)
+    assert job.run(["warehouse", "graph"]) == ["warehouse", "graph"]
+    write_table(tmp_path / "feed" / "agency.parquet", "agency", [("not in the warehouse",)])
+    assert job.run(["warehouse", "graph"]) == []
+    write_table(tmp_path / "feed" / "stop_times.parquet", "stop_times", VILLAGE["stop_times"][:6])
+    assert job.run(["warehouse", "graph"]) == ["warehouse", "graph"]
+    assert dict(job.row_counts().collect()).items() >= {"fact_stop_times": 6, "graph_edges": 2}.items()
+    assert refresh.Refresh(spark, feed, output, strict=True).run(["warehouse"]) == ["warehouse"]
+    assert not list((tmp_path / "shared").rglob("*.parquet"))
 
 
 def test_a_rebuild_replaces_everything_but_a_strict_one_aborts_first(spark, village, town, tmp_path):

@@ -17,10 +17,12 @@ from timepoint.jobs.warehouse import open_timetable
 from timepoint.plans.catalog import QUERIES
 from timepoint.plans.dataset import Dataset
 from timepoint.settings import build_session
+from timepoint.sources.warehouse import Warehouse
 from timepoint.streaming.corrections import TimetableUpsert
+from timepoint.streaming.edges import EdgeWeights
 from timepoint.streaming.job import StreamJob
 from timepoint.streaming.requests import EtaAnswers, RequestDemand
-from timepoint.streaming.visits import EdgeWeights, FactLoad, QualityMonitor, RouteHeadways
+from timepoint.streaming.visits import FactLoad, QualityMonitor, RouteHeadways
 
 STREAM_JOBS: dict[str, Callable[[Dataset, str], StreamJob]] = {
     "fact-load": lambda data, folder: FactLoad(data.spark, folder),
@@ -72,6 +74,12 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Name a refresh's five warehouse tables in a database of the catalog, now and after every rebuild."""
+    Warehouse.open(spark, args.output).publish(args.database)
+    return spark.sql(f"SHOW TABLES IN {args.database}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query."""
     query = QUERIES[args.name]
@@ -108,7 +116,7 @@ def _parser() -> ArgumentParser:
 
     refresh = command(_refresh, "tables", "output")
     refresh.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
-    refresh.add_argument("--redo", action="store_true", help="run finished stages again, as for a new feed")
+    refresh.add_argument("--redo", action="store_true", help="run finished stages again, though the feed is unchanged")
     refresh.add_argument("--strict", action="store_true", help="abort the build on a null or unreadable time")
 
     command(_ingest, "tables", "output")
@@ -123,6 +131,8 @@ def _parser() -> ArgumentParser:
 
     command(_sql, "output").add_argument("statement")
 
+    command(_publish, "output").add_argument("database")
+
     query = command(_query, "tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="where a query that stores tables, exports or a model keeps them")

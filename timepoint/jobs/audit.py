@@ -8,17 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.operators.quality import quality_report
+from timepoint.operators.relational import union_all
 from timepoint.operators.repairs import screened_visits
-from timepoint.sources.files import write_json
+from timepoint.sources.feeds import read_feed_and_rejects
+from timepoint.sources.files import exists, write_json
 from timepoint.sources.parquet import replace_table
-from timepoint.sources.schemas import Feed
+from timepoint.sources.schemas import no_rows
 
+REJECTED = {"table_name": "string", "record_no": "bigint", "record": "string"}
 
-def audit_feed(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Write the findings to ``quality_report`` and each table's columns to ``feed_columns.json``."""
+
+def audit_feed(spark: SparkSession, feed_folder: str, folder: str) -> DataFrame:
+    """Write the findings to ``quality_report`` and each table's columns to ``feed_columns.json``.
+
+    CSV records that couldn't be loaded go to ``rejected_records``, and are counted by a check of that name.
+    """
+    feed, rejects = read_feed_and_rejects(spark, feed_folder)
     columns = {name: table.drop("line_no").columns for name, table in feed.items()}
     write_json(spark, f"{folder}/feed_columns.json", columns)
-    return replace_table(quality_report(feed).hint("rebalance"), f"{folder}/quality_report")
+    report, path = quality_report(feed), f"{folder}/rejected_records"
+    if rejects or exists(spark, path):
+        named = (records.withColumn("table_name", F.lit(name)) for name, records in rejects.items())
+        counts = replace_table(union_all([no_rows(spark, REJECTED), *named]), path).groupBy("table_name").count()
+        report = report.union(counts.selectExpr("'rejected_records'", "table_name", "''", "double(count)"))
+    return replace_table(report, f"{folder}/quality_report")
 
 
 @dataclass(frozen=True)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import edge_ends
-from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import union_all
 from timepoint.operators.risk import network_median, riskiest
-from timepoint.operators.star import route_types
 from timepoint.sources.csv_files import read_edges, read_export
 
 # How many of the riskiest routes may be shown, and how many are by default.
@@ -37,8 +35,9 @@ def risk_table(spark: SparkSession, folder: str, top_routes: int = TOP_ROUTES) -
 
 
 def stop_points(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``lat`` and ``lon`` of every exported stop, for the coverage map."""
-    return read_export(spark, folder, "dim_stops").selectExpr("latitude AS lat", "longitude AS lon")
+    """The ``lat`` and ``lon`` of every exported stop for the coverage map, and the ``stop_total`` for its caption."""
+    points = read_export(spark, folder, "dim_stops").selectExpr("latitude AS lat", "longitude AS lon")
+    return points.withColumn("stop_total", points.agg(F.count("*")).scalar())
 
 
 def _section(name: str, rows: DataFrame, figure: str, position: str = "1", label: str = "NULL") -> DataFrame:
@@ -56,13 +55,15 @@ def figures(spark: SparkSession, folder: str, top_routes: int = TOP_ROUTES) -> D
     stops, routes, risk = (read_export(spark, folder, name) for name in names)
     edges = read_edges(spark, folder)
     top = _top(risk, top_routes)
-    types = numbered(route_types(routes), [F.desc("route_count"), "route_type_desc"], "place")
+    # The type labels are a fixed handful.
+    place = F.row_number().over(Window.orderBy(F.desc("count"), "route_type_desc"))
+    types = routes.groupBy("route_type_desc").count().withColumn("place", place)
     return union_all(
         [
             _section("top_risk", top, "crowding_risk_score", position="risk_rank", label="route_short_name"),
             _section("median_wait_min", network_median(risk), "network_median_min"),
             _section("stops", stops, "count(*)"),
-            _section("route_types", types, "route_count", position="place", label="route_type_desc"),
+            _section("route_types", types, "count", position="place", label="route_type_desc"),
             _section("graph_nodes", edge_ends(edges), "count(*)"),
             _section("graph_edges", edges, "count(*)"),
         ]

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.graph.network import Network, edge_ends
 from timepoint.operators.routing import answers_by_name
-from timepoint.operators.stop_graph import EDGE, hops, stop_nodes, weighted_edges
+from timepoint.operators.stop_graph import EDGE, stop_nodes, weighted_edges
 from timepoint.scratch import pin_measured, run_together
 from timepoint.sources.csv_files import read_edges, read_export, write_export
 from timepoint.sources.files import write_json
 
 
-def export_graph(fact: DataFrame, dim_stops: DataFrame, folder: str) -> dict[str, int]:
+def export_graph(trip_hops: DataFrame, dim_stops: DataFrame, folder: str) -> dict[str, int]:
     """Export ``stop_graph_edges`` and ``stop_graph_nodes``; write and return the counts of hops, nodes and edges."""
-    spark = fact.sparkSession
+    spark = trip_hops.sparkSession
     edges, counts = pin_measured(
-        weighted_edges(hops(fact)), hops=F.coalesce(F.sum("hop_count"), F.lit(0)), edges=F.count("*")
+        weighted_edges(trip_hops), hops=F.coalesce(F.sum("hop_count"), F.lit(0)), edges=F.count("*")
     )
     counts["nodes"], *_ = run_together(
         spark,

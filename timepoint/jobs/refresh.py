@@ -1,7 +1,7 @@
 """The whole refresh, from raw feed to exports, in stages that a restart doesn't repeat.
 
-A stage is finished once its progress file holds its row counts. That file is emptied before the stage starts
-and filled after its last write, so partly written output is never taken as finished.
+A stage's progress file is emptied before the stage starts. After its last write it records the row counts and what
+the stage was made from, so neither partly written output nor that of another feed is ever taken as finished.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ from timepoint.jobs.audit import audit_feed
 from timepoint.jobs.graph import export_graph
 from timepoint.jobs.scoring import score_routes
 from timepoint.jobs.warehouse import build_warehouse
-from timepoint.operators.relational import row_counts
+from timepoint.operators.relational import row_counts, union_all
 from timepoint.operators.star import SOURCE_TABLES
-from timepoint.scratch import run_together
-from timepoint.sources.feeds import read_feed
+from timepoint.operators.stop_graph import hops
+from timepoint.scratch import run_together, short_lived
+from timepoint.sources.csv_files import read_edges, read_export
+from timepoint.sources.feeds import feed_digest, read_feed
 from timepoint.sources.files import read_json, write_json
-from timepoint.sources.warehouse import read_warehouse
+from timepoint.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,14 @@ FROM_FEED = ("audit", "warehouse")
 FROM_WAREHOUSE = ("scoring", "graph")
 STAGES = (*FROM_FEED, *FROM_WAREHOUSE)
 
+# The figure that is summed as each output's control total.
+TOTALS = {
+    "feed_quality_audit": "if(check_name = 'rows', result, NULL)",
+    "fact_stop_times": "arrival_sec",
+    "route_crowding_risk": "avg_headway_min",
+    "graph_edges": "weight",
+}
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -43,44 +53,66 @@ class Refresh:
     strict: bool = False
 
     def run(self, stages: Collection[str] = STAGES, redo: bool = False) -> list[str]:
-        """Run those of the stages that aren't finished, or all of them if ``redo``. Return the ones that ran."""
+        """Run those of the stages that aren't finished for today's feed, or all if ``redo``. Return those that ran."""
         if unknown := set(stages) - set(STAGES):
             raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
         ran = []
         for pair in (FROM_FEED, FROM_WAREHOUSE):
-            due = [stage for stage in pair if stage in stages and (redo or not self._counts(stage))]
-            run_together(self.spark, [partial(self._run_stage, stage) for stage in due])
+            sources = {stage: self._source(stage) for stage in pair if stage in stages}
+            due = [stage for stage, source in sources.items() if redo or self._finished(stage).get("source") != source]
+            run_together(self.spark, [partial(self._run_stage, stage, sources[stage]) for stage in due])
             ran += due
         return ran
 
     def row_counts(self) -> DataFrame:
         """The ``row_count`` of each ``dataset`` that the finished stages produced."""
-        counts = [F.lit(part) for stage in STAGES for entry in self._counts(stage).items() for part in entry]
-        return self.spark.tvf.explode(F.create_map(*counts).cast("map<string, bigint>")).toDF("dataset", "row_count")
-
-    def _run_stage(self, stage: str) -> None:
+        counts = [self._finished(stage).get("counts", {}) for stage in STAGES]
+        parts = [F.lit(part) for own in counts for entry in own.items() for part in entry]
+        return self.spark.tvf.explode(F.create_map(*parts).cast("map<string, bigint>")).toDF("dataset", "row_count")
+
+    def control_totals(self) -> DataFrame:
+        """Each stored ``dataset`` as read back: its ``row_count``, and the ``total`` of its main figure if any."""
+        outputs = {
+            "feed_quality_audit": self.spark.read.parquet(f"{self.folder}/quality_report"),
+            **Warehouse.open(self.spark, self.folder).tables,
+            "route_crowding_risk": read_export(self.spark, self.folder, "route_crowding_risk"),
+            "graph_edges": read_edges(self.spark, self.folder),
+        }
+        return union_all(
+            rows.selectExpr(f"'{name}' dataset", "count(*) row_count", f"sum(double({TOTALS.get(name, 'NULL')})) total")
+            for name, rows in outputs.items()
+        )
+
+    def _source(self, stage: str) -> dict[str, object]:
+        """What a stage's output depends on."""
+        if stage == "audit":
+            return {"files": feed_digest(self.spark, self.feed_folder)}
+        if stage == "warehouse":
+            return {"files": feed_digest(self.spark, self.feed_folder, SOURCE_TABLES), "strict": self.strict}
+        return {"build": Warehouse.open(self.spark, self.folder).build.token}
+
+    def _run_stage(self, stage: str, source: dict[str, object]) -> None:
         log.info("Running the %s stage into %s.", stage, self.folder)
         work = {"audit": self._audit, "warehouse": self._warehouse, "scoring": self._scoring, "graph": self._graph}
-        for stale in (*FROM_WAREHOUSE, stage) if stage == "warehouse" else (stage,):
-            write_json(self.spark, self._progress(stale), {})
-        write_json(self.spark, self._progress(stage), work[stage]())
+        write_json(self.spark, self._progress(stage), {})
+        with short_lived(self.spark):
+            write_json(self.spark, self._progress(stage), {"source": source, "counts": work[stage]()})
 
     def _progress(self, stage: str) -> str:
         return f"{self.folder}/progress/{stage}.json"
 
-    def _counts(self, stage: str) -> dict[str, int]:
+    def _finished(self, stage: str) -> dict:
         return read_json(self.spark, self._progress(stage))
 
     def _audit(self) -> dict[str, int]:
-        report = audit_feed(self.spark, read_feed(self.spark, self.feed_folder), self.folder)
-        return {"feed_quality_audit": report.count()}
+        return {"feed_quality_audit": audit_feed(self.spark, self.feed_folder, self.folder).count()}
 
     def _warehouse(self) -> dict[str, int]:
         feed = read_feed(self.spark, self.feed_folder, SOURCE_TABLES)
         return dict(row_counts(build_warehouse(self.spark, feed, self.folder, self.strict), "dataset").collect())
 
     def _scoring(self) -> dict[str, int]:
-        star = read_warehouse(self.spark, self.folder)
+        star = Warehouse.open(self.spark, self.folder).tables
         report = score_routes(star["fact_stop_times"], star["dim_trips"], star["dim_routes"], self.folder).report
         return {
             "peak_stop_times": report["peak_visits"],
@@ -89,6 +121,7 @@ class Refresh:
         }
 
     def _graph(self) -> dict[str, int]:
-        star = read_warehouse(self.spark, self.folder)
-        counts = export_graph(star["fact_stop_times"], star["dim_stops"], self.folder)
+        stored = Warehouse.open(self.spark, self.folder)
+        trip_hops = stored.per_trip(lambda star: hops(star["fact_stop_times"]))
+        counts = export_graph(trip_hops, stored.tables["dim_stops"], self.folder)
         return {"stop_pairs": counts["hops"], "graph_nodes": counts["nodes"], "graph_edges": counts["edges"]}

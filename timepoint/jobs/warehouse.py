@@ -10,7 +10,7 @@ from timepoint.scratch import run_together
 from timepoint.sources.csv_files import write_export
 from timepoint.sources.feeds import in_listed_order
 from timepoint.sources.schemas import Feed
-from timepoint.sources.warehouse import read_warehouse, write_warehouse
+from timepoint.sources.warehouse import Warehouse, read_warehouse
 
 TIMETABLE_VIEW = "timetable"
 
@@ -25,10 +25,13 @@ def export_routes(routes: DataFrame, folder: str) -> None:
     write_export(route_dimension(routes), folder, "dim_routes")
 
 
-def build_warehouse(spark: SparkSession, feed: Feed, folder: str, strict: bool = False) -> dict[str, DataFrame]:
+def build_warehouse(
+    spark: SparkSession, feed: Feed, folder: str, strict: bool = False, database: str | None = None
+) -> dict[str, DataFrame]:
     """Replace the five stored tables and the stop and route exports; return the tables as read back.
 
-    If ``strict``, a null or unreadable time aborts the build before anything is replaced.
+    If ``strict``, a null or unreadable time aborts the build before anything is replaced. Given a ``database``,
+    this and every later build is published under that name.
     """
     tables = star_schema(feed)
     if strict and (faulty := with_unreadable_time(tables["fact_stop_times"]).first()):
@@ -38,7 +41,7 @@ def build_warehouse(spark: SparkSession, feed: Feed, folder: str, strict: bool =
     run_together(
         spark,
         [
-            lambda: write_warehouse(spark, tables, folder),
+            lambda: Warehouse.write(spark, tables, folder, database),
             lambda: export_stops(feed["stops"], folder),
             lambda: export_routes(feed["routes"], folder),
         ],
@@ -48,5 +51,6 @@ def build_warehouse(spark: SparkSession, feed: Feed, folder: str, strict: bool =
 
 def open_timetable(spark: SparkSession, folder: str) -> DataFrame:
     """Name the stored tables for SQL, along with the view ``timetable`` that joins them, and return that view."""
-    timetable(read_warehouse(spark, folder)).createOrReplaceTempView(TIMETABLE_VIEW)
+    read_warehouse(spark, folder)
+    Warehouse.open(spark, folder).per_trip(timetable).createOrReplaceTempView(TIMETABLE_VIEW)
     return spark.table(TIMETABLE_VIEW)

@@ -26,23 +26,27 @@ def thinned(frame: DataFrame) -> DataFrame:
     return frame.sample(_sampling_rate(frame), seed=0)
 
 
-def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that selects the rows of hot keys, or None if there are none.
+def profile_keys(sample: DataFrame, keys: Sequence[str]) -> tuple[int, Column | None]:
+    """About how many rows the thinned table had, and a condition for the rows of its hot keys if there are any.
 
     A key is hot if it exceeds both the size limit and one task's fair share of all rows, so there are
     no more hot keys than tasks. They are known by hash; a key that collides is merely treated as hot too.
     """
     spark = sample.sparkSession
-    tasks = parallelism(spark)
+    tasks, rate = parallelism(spark), _sampling_rate(sample)
     sizes = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    large = sizes.where(F.col("count") > GROUP_ROWS.get(spark) * _sampling_rate(sample))
+    large = sizes.where(F.isnull("key") | (F.col("count") > GROUP_ROWS.get(spark) * rate))
     rows = dict(large.orderBy(F.desc("count")).take(tasks + 1))
     total = rows.pop(None, 0)
     hot = [key for key, count in rows.items() if count * tasks >= total]
-    if not hot:
-        return None
-    log.info("Found %d hot values of %s.", len(hot), ", ".join(keys))
-    return F.xxhash64(*keys).isin(hot)
+    if hot:
+        log.info("Found %d hot values of %s.", len(hot), ", ".join(keys))
+    return round(total / rate), F.xxhash64(*keys).isin(hot) if hot else None
+
+
+def hot_keys(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that selects the rows of hot keys, or None if there are none."""
+    return profile_keys(sample, keys)[1]
 
 
 def lookup(table: DataFrame) -> DataFrame:

@@ -86,6 +86,20 @@ def contents(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def declarations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's columns and their types, its rows, and the distinct ids in its first column."""
+    return union_all(
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(table.columns).alias("column_names"),
+            F.lit([kind for _, kind in table.dtypes]).alias("column_types"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(table.columns[0]).alias("distinct_ids"),
+        )
+        for name, table in tables.items()
+    )
+
+
 def route_types(dim_routes: DataFrame) -> DataFrame:
     """The number of routes of each type, most frequent first."""
     counts = dim_routes.groupBy("route_type_desc").agg(F.count("*").alias("route_count"))

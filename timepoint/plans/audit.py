@@ -15,7 +15,7 @@ LINKED_TABLES = ("stop_times", "trips", "stops", "routes", "calendar", "shapes")
 
 def feed_quality_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Size, nulls, duplicates, orphan keys and coverage of the eight feed tables, as one stored report."""
-    return audit_feed(spark, read_feed(spark, folder), output or new_folder(spark, "audit"))
+    return audit_feed(spark, folder, output or new_folder(spark, "audit"))
 
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ TIMETABLE_CHANGE_MERGE = using(
 )
 
 
-def _after_changes(query: str) -> str:
+def after_changes(query: str) -> str:
+    """The query as it would run on the corrected visits."""
     return using(using(query, stop_times="FROM merged"), merged=TIMETABLE_CHANGE_MERGE)
 
 
@@ -28,11 +29,11 @@ RISK_AFTER_CHANGES = f"""
            a.crowding_risk_score AS score_after, b.risk_rank AS rank_before, a.risk_rank AS rank_after,
            b.risk_rank - a.risk_rank AS rank_change
     FROM ({ROUTE_CROWDING_RISK}) b
-    FULL JOIN ({_after_changes(ROUTE_CROWDING_RISK)}) a USING (route_id, route_short_name, route_long_name)"""
+    FULL JOIN ({after_changes(ROUTE_CROWDING_RISK)}) a USING (route_id, route_short_name, route_long_name)"""
 
 GRAPH_EDGE_REFRESH = f"""
     SELECT source, target,
            CASE WHEN b.weight IS NULL THEN 'added' WHEN a.weight IS NULL THEN 'removed' ELSE 'retimed' END AS status,
            b.weight AS old_weight, a.weight AS new_weight
-    FROM ({EDGES}) b FULL JOIN ({_after_changes(EDGES)}) a USING (source, target)
+    FROM ({EDGES}) b FULL JOIN ({after_changes(EDGES)}) a USING (source, target)
     WHERE b.weight IS DISTINCT FROM a.weight"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs import dashboard
@@ -13,7 +15,7 @@ from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder, run_together
 from timepoint.sources.csv_files import read_export, write_export
 from timepoint.sources.feeds import read_feed
-from timepoint.sources.warehouse import read_warehouse, write_warehouse
+from timepoint.sources.warehouse import Warehouse
 
 
 def star_schema_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -54,16 +56,40 @@ def route_type_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def star_timetable_view(spark: SparkSession, folder: str) -> DataFrame:
     """Store the warehouse, and return the SQL view that joins its fact table to the four dimensions."""
     stored = new_folder(spark, "warehouse")
-    write_warehouse(spark, star.star_schema(Dataset(spark, folder).tables(*star.SOURCE_TABLES)), stored)
+    Warehouse.write(spark, star.star_schema(Dataset(spark, folder).tables(*star.SOURCE_TABLES)), stored)
     return open_timetable(spark, stored)
 
 
 def trip_summary_from_keyed_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Store visits and trips bucketed by trip id, and summarise every trip from the stored tables."""
-    data, stored = Dataset(spark, folder), new_folder(spark, "warehouse")
-    write_warehouse(spark, {"fact_stop_times": data.fact, "dim_trips": star.trip_dimension(data["trips"])}, stored)
-    tables = read_warehouse(spark, stored)
-    return trip_summaries(tables["fact_stop_times"], tables["dim_trips"])
+    data = Dataset(spark, folder)
+    keyed = {"fact_stop_times": data.fact, "dim_trips": star.trip_dimension(data["trips"])}
+    stored = Warehouse.write(spark, keyed, new_folder(spark, "warehouse"))
+    return stored.per_trip(lambda tables: trip_summaries(tables["fact_stop_times"], tables["dim_trips"]))
+
+
+def warehouse_sql_access(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the warehouse under a new name, and describe its tables as a second SQL session finds them."""
+    database, tables = f"timetable_{uuid4().hex[:12]}", star.star_schema(read_feed(spark, folder, star.SOURCE_TABLES))
+    Warehouse.write(spark, tables, output or new_folder(spark, "warehouse"), database)
+    visitor = spark.newSession()
+    names = [table.name for table in visitor.catalog.listTables(database)]
+    return star.declarations({name: visitor.table(f"{database}.{name}") for name in names})
+
+
+def dashboard_risk_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the ranking, and fill the dashboard's table of the riskiest routes from that file alone."""
+    exports = output or new_folder(spark, "exports")
+    write_export(Dataset(spark, folder).risk, exports, "route_crowding_risk")
+    plain = ("avg_wait_min", "wait_variability", "peak_trips", "risk_score")
+    return dashboard.risk_table(spark, exports).withColumnsRenamed(dict(zip(dashboard.HEADINGS.values(), plain)))
+
+
+def dashboard_map_points(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the stops, and give the dashboard's map its points and their number from that file alone."""
+    exports = output or new_folder(spark, "exports")
+    export_stops(Dataset(spark, folder)["stops"], exports)
+    return dashboard.stop_points(spark, exports)
 
 
 def dashboard_figures(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

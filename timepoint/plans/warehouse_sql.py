@@ -11,7 +11,7 @@ FACT_STOP_TIMES = FACT
 
 DIM_TRIPS = "SELECT * FROM trips"
 
-_STAR = {
+STAR = {
     "dim_stops": "SELECT stop_id, stop_name, stop_lat AS latitude, stop_lon AS longitude FROM stops",
     "dim_routes": DIM_ROUTES,
     "dim_calendar": "SELECT * FROM calendar",
@@ -23,7 +23,7 @@ STAR_SCHEMA_BUILD = "\nUNION ALL\n".join(
     f"""SELECT '{name}' AS table_name, count(*) AS row_count, {list(WAREHOUSE[name])} AS column_names,
                {" + ".join(f"count(*) - count({column})" for column in WAREHOUSE[name])} AS null_cells
         FROM ({table})"""
-    for name, table in _STAR.items()
+    for name, table in STAR.items()
 )
 
 DIM_STOPS_EXPORT = """
@@ -44,7 +44,7 @@ STAR_TIMETABLE_VIEW = using(
     LEFT JOIN dim_stops s ON s.stop_id = f.stop_id
     LEFT JOIN dim_routes r ON r.route_id = t.route_id
     LEFT JOIN dim_calendar c ON c.service_id = t.service_id""",
-    **_STAR,
+    **STAR,
 )
 
 TRIP_SUMMARY_FROM_KEYED_TABLES = f"""
@@ -53,6 +53,22 @@ TRIP_SUMMARY_FROM_KEYED_TABLES = f"""
     FROM (SELECT DISTINCT trip_id, route_id FROM trips WHERE trip_id IS NOT NULL) t
     LEFT JOIN ({FACT}) f ON f.trip_id = t.trip_id GROUP BY t.trip_id, route_id"""
 
+WAREHOUSE_SQL_ACCESS = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS table_name, {list(WAREHOUSE[name])} AS column_names,
+               {list(WAREHOUSE[name].values())} AS column_types, count(*) AS row_count,
+               count(DISTINCT {next(iter(WAREHOUSE[name]))}) AS distinct_ids
+        FROM ({table})"""
+    for name, table in STAR.items()
+)
+
+DASHBOARD_RISK_TABLE = f"""
+    SELECT risk_rank, nullif(route_short_name, '') AS route_short_name, nullif(route_long_name, '') AS route_long_name,
+           avg_headway_min AS avg_wait_min, headway_std AS wait_variability, peak_trip_count AS peak_trips,
+           crowding_risk_score AS risk_score
+    FROM ({ROUTE_CROWDING_RISK}) WHERE risk_rank <= 15"""
+
+DASHBOARD_MAP_POINTS = "SELECT stop_lat AS lat, stop_lon AS lon, count(*) OVER () AS stop_total FROM stops"
+
 DASHBOARD_FIGURES = using(
     """
     SELECT 'top_risk' AS section, risk_rank::INT AS position, nullif(route_short_name, '') AS label,
@@ -71,7 +87,7 @@ DASHBOARD_FIGURES = using(
 FULL_REFRESH_WITH_RESTART = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS dataset, count(*) AS row_count FROM ({rows})"
     for name, rows in {
-        **_STAR,
+        **STAR,
         "feed_quality_audit": FEED_QUALITY_AUDIT,
         "peak_stop_times": PEAK_STOP_TIMES,
         "peak_headways": PEAK_HEADWAYS,

@@ -39,12 +39,6 @@ def read_csv(spark: SparkSession, path: str, line_numbers: bool = False, **optio
     return numbered(frame.withColumn("_source", place), ["_source"], "line_no").drop("_source")
 
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether some record spans lines. If none does, many tasks can share the reading of one file."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-
-
 def write_export(frame: DataFrame, folder: str, name: str) -> None:
     """Write one of the named exports into ``folder``, replacing the earlier export of that name."""
     write_csv(frame.select(*EXPORTS[name]), f"{folder}/{name}.csv")

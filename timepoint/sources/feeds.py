@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from functools import partial
 
@@ -9,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.scratch import run_together
-from timepoint.sources.csv_files import has_quoted_line_breaks, read_csv, write_csv
-from timepoint.sources.files import exists
+from timepoint.sources.csv_files import write_csv
+from timepoint.sources.csv_records import CsvTable, read_published_csv
+from timepoint.sources.files import exists, listing_digest
 from timepoint.sources.schemas import FEED, TABLES, Feed, conform, ddl
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table with its fixed schema, from Parquet or, for a feed table, from its CSV file."""
@@ -21,28 +25,44 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{folder}/{name}.parquet")
 
 
-def read_feed(
+def read_feed_and_rejects(
     spark: SparkSession, folder: str, names: Collection[str] = FEED.keys(), null_words: Collection[str] = ()
-) -> Feed:
-    """Read feed tables as they were published, failing if one is missing.
+) -> tuple[Feed, Feed]:
+    """Read feed tables as they were published, failing if one is missing, and by table any records set aside.
 
     Absent columns stay absent and unknown ones stay as text, so that an audit sees them. Ids are always
     text. In CSV files only empty fields are null, and any ``null_words`` such as ``NA``.
     """
 
-    def read(name: str) -> DataFrame:
+    def read(name: str) -> CsvTable:
         if exists(spark, f"{folder}/{name}.parquet"):
-            return spark.read.parquet(f"{folder}/{name}.parquet")
+            return CsvTable(spark.read.parquet(f"{folder}/{name}.parquet"))
         path = f"{folder}/{name}.txt"
         if not exists(spark, path):
             raise FileNotFoundError(f"The feed in {folder} has neither {name}.txt nor {name}.parquet.")
-        text = read_csv(spark, path, line_numbers=name == "stops", multiLine=has_quoted_line_breaks(spark, path))
+        text, set_aside = read_published_csv(spark, path, line_numbers=name == "stops")
+        if set_aside is not None:
+            log.warning("%s has overlong or unclosed records, which aren't loaded. The audit lists them.", path)
         if null_words:
             text = text.replace(list(null_words), None)
-        known = [column for column in text.columns if column in FEED[name]]
-        return text.withColumns({column: F.col(column).try_cast(FEED[name][column]) for column in known})
+        typed = {column: F.col(column).try_cast(FEED[name][column]) for column in text.columns if column in FEED[name]}
+        return CsvTable(text.withColumns(typed), set_aside)
+
+    tables = dict(zip(names, run_together(spark, [partial(read, name) for name in names])))
+    rejects = {name: table.set_aside for name, table in tables.items() if table.set_aside is not None}
+    return {name: table.rows for name, table in tables.items()}, rejects
+
+
+def read_feed(
+    spark: SparkSession, folder: str, names: Collection[str] = FEED.keys(), null_words: Collection[str] = ()
+) -> Feed:
+    """The tables of ``read_feed_and_rejects``."""
+    return read_feed_and_rejects(spark, folder, names, null_words)[0]
+
 
-    return dict(zip(names, run_together(spark, [partial(read, name) for name in names])))
+def feed_digest(spark: SparkSession, folder: str, names: Collection[str] = FEED.keys()) -> str:
+    """A value that changes whenever a file of one of the tables is added, removed or rewritten."""
+    return listing_digest(spark, (f"{folder}/{name}.{kind}" for name in names for kind in ("parquet", "txt")))
 
 
 def write_feed(spark: SparkSession, feed: Feed, folder: str) -> None:

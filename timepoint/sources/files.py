@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from hashlib import sha256
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -35,6 +37,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or []]
 
 
+def listing_digest(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and modification times of all files at or under those of the paths that exist."""
+    entries = []
+    for path in paths:
+        system, located = locate(spark, path)
+        files = system.listFiles(located, True) if system.exists(located) else None
+        while files and files.hasNext():
+            file = files.next()
+            entries.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sha256(json.dumps(sorted(entries)).encode()).hexdigest()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     system, located = locate(spark, target)
     system.mkdirs(located.getParent())

@@ -1,28 +1,35 @@
 """The stored star schema.
 
-Visits and trips are bucketed alike by trip id, so joining them, or walking along a trip, needs no shuffle.
-Every table is sorted by its key, and the other ids that are looked up carry Bloom filters. A manifest,
-written last, records the layout, so that any later session can open the tables without a metastore.
+Visits and trips are bucketed alike by trip id, so joining them, or walking along a trip, needs no shuffle. One task
+reads a whole bucket, so the rows of any hot trip id (null is often one) are stored apart, in files that can be split.
+Every table is sorted by its key, and the other ids that are looked up carry Bloom filters.
+
+Builds take turns in two slots. A build's manifest is written last, and readers open the latest build that has one,
+so a rebuild that fails leaves the last good warehouse as it was. No metastore is needed.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.operators.skew import hot_keys, thinned
+from timepoint.operators.relational import union_all
+from timepoint.operators.skew import profile_keys, thinned
 from timepoint.scratch import run_together
 from timepoint.sources.files import qualified, read_json, write_json
 from timepoint.sources.schemas import WAREHOUSE, ddl
 
 ROWS_PER_BUCKET = 5_000_000
+SLOTS = ("even", "odd")
+
+Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
@@ -33,6 +40,11 @@ class Layout:
     bucketed: bool = False
     lookups: tuple[str, ...] = ()
 
+    @property
+    def options(self) -> dict[str, bool]:
+        filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.lookups}
+        return {**filters, "parquet.bloom.filter.adaptive.enabled": True}
+
 
 LAYOUTS = {
     "dim_stops": Layout(("stop_id",)),
@@ -43,30 +55,140 @@ LAYOUTS = {
 }
 
 
-def write_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Store star-schema tables under ``folder``, replacing each in full."""
-    rows = max((table.count() for name, table in tables.items() if LAYOUTS[name].bucketed), default=0)
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
-    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+@dataclass(frozen=True, order=True)
+class Build:
+    """What a manifest records. No two builds have the same ``token``."""
+
+    number: int
+    token: str
+    tables: list[str]
+    buckets: int
+    has_hot_trips: bool
 
-    write_json(spark, _manifest(folder), {})
-    used = run_together(spark, [partial(_write, table, folder, name, buckets) for name, table in tables.items()])
-    write_json(spark, _manifest(folder), {"buckets": dict(zip(tables, used))})
+    @property
+    def slot(self) -> str:
+        return SLOTS[self.number % len(SLOTS)]
+
+    def parts(self, name: str) -> list[str]:
+        """The folders of a table, that of its hot trips last."""
+        return [name, f"{name}_hot"] if self.has_hot_trips and LAYOUTS[name].bucketed else [name]
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """One finished build."""
+
+    spark: SparkSession
+    folder: str
+    build: Build
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Warehouse:
+        if (build := _latest_build(spark, folder)) is None:
+            raise FileNotFoundError(f"There is no completely written warehouse in {folder}.")
+        return cls(spark, folder, build)
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: union_all(parts) for name, parts in self._parts.items()}
+
+    def per_trip(self, work: Callable[[Tables], DataFrame]) -> DataFrame:
+        """Do work that treats each trip by itself. Hot trips are done apart, so the others keep their buckets."""
+        sides = (0, -1) if self.build.has_hot_trips else (0,)
+        return union_all(work({name: parts[side] for name, parts in self._parts.items()}) for side in sides)
+
+    def publish(self, database: str) -> None:
+        """Name the tables in a database of the catalog, for every session that shares it. Later builds follow suit."""
+        if not (database.isascii() and database.isidentifier()):
+            raise ValueError(f"{database!r} can't be the name of a database.")
+        write_json(self.spark, _publication(self.folder), {"database": database})
+        storage, home = f"{database}_storage", qualified(self.spark, f"{self.folder}/catalog")
+        for schema in (database, storage):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema} LOCATION {{home}}", home=home)
+        for name in self.build.tables:
+            entries = {part: f"{storage}.{part}_{self.build.token}" for part in self.build.parts(name)}
+            for part, entry in entries.items():
+                self._declare(entry, name, part)
+            rows = " UNION ALL ".join(f"SELECT * FROM {entry}" for entry in entries.values())
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+
+    @cached_property
+    def _parts(self) -> dict[str, list[DataFrame]]:
+        return {name: [self._open(name, part) for part in self.build.parts(name)] for name in self.build.tables}
+
+    def _path(self, part: str) -> str:
+        return qualified(self.spark, f"{self.folder}/warehouse/{self.build.slot}/{part}")
+
+    def _declare(self, entry: str, name: str, part: str) -> None:
+        order, layout = LAYOUTS[name].order, ""
+        if _is_bucketed(part):
+            layout = f"CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {self.build.buckets} BUCKETS"
+        table = f"{entry} ({ddl(WAREHOUSE[name])}) USING parquet {layout}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} LOCATION {{path}}", path=self._path(part))
+
+    def _open(self, name: str, part: str) -> DataFrame:
+        if not _is_bucketed(part):
+            return self.spark.read.schema(ddl(WAREHOUSE[name])).parquet(self._path(part))
+        with _catalog_entry(self.spark, name) as entry:
+            self._declare(entry, name, part)
+            return self.spark.table(entry)
+
+    def _write(self, name: str, part: str, rows: DataFrame) -> None:
+        layout, buckets, path = LAYOUTS[name], self.build.buckets, self._path(part)
+        key = layout.order[0]
+        if _is_bucketed(part):
+            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*layout.order)
+            with _catalog_entry(self.spark, name) as entry:
+                writer.saveAsTable(entry, "parquet", "overwrite", path=path, **layout.options)
+        else:
+            clustered = rows.hint("rebalance", F.col(key)).sortWithinPartitions(*layout.order)
+            clustered.write.mode("overwrite").options(**layout.options).parquet(path)
+
+    @classmethod
+    def write(cls, spark: SparkSession, tables: Tables, folder: str, database: str | None = None) -> Warehouse:
+        """Store star-schema tables as the next build, and publish it as ``database`` or under the name of the last."""
+        trip_ids = [thinned(table.select("trip_id")) for name, table in tables.items() if LAYOUTS[name].bucketed]
+        rows, hot = profile_keys(union_all(trip_ids), ["trip_id"]) if trip_ids else (0, None)
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
+        buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        last = _latest_build(spark, folder)
+        build = Build(last.number + 1 if last else 0, uuid4().hex[:12], list(tables), buckets, hot is not None)
+
+        stored, writes = cls(spark, folder, build), []
+        for name, table in tables.items():
+            shares = [table] if build.parts(name) == [name] else [table.where(~hot), table.where(hot)]
+            writes += [partial(stored._write, name, *part) for part in zip(build.parts(name), shares)]
+        write_json(spark, _manifest(folder, build.slot), {})
+        run_together(spark, writes)
+        write_json(spark, _manifest(folder, build.slot), asdict(build))
+        if database := database or read_json(spark, _publication(folder)).get("database"):
+            stored.publish(database)
+        return stored
 
 
 def read_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Open the stored tables, and make each queryable by its name in SQL."""
-    manifest = read_json(spark, _manifest(folder))
-    if not manifest:
-        raise FileNotFoundError(f"There is no completely written warehouse in {folder}.")
-    tables = {name: _open(spark, folder, name, buckets) for name, buckets in manifest["buckets"].items()}
+    """Open the stored tables, and make each queryable by its name in this session's SQL."""
+    tables = Warehouse.open(spark, folder).tables
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return tables
 
 
-def _manifest(folder: str) -> str:
-    return f"{folder}/manifest.json"
+def _manifest(folder: str, slot: str) -> str:
+    return f"{folder}/warehouse/{slot}/manifest.json"
+
+
+def _publication(folder: str) -> str:
+    return f"{folder}/warehouse/published.json"
+
+
+def _latest_build(spark: SparkSession, folder: str) -> Build | None:
+    manifests = (read_json(spark, _manifest(folder, slot)) for slot in SLOTS)
+    return max((Build(**manifest) for manifest in manifests if manifest), default=None)
+
+
+def _is_bucketed(part: str) -> bool:
+    return part in LAYOUTS and LAYOUTS[part].bucketed
 
 
 @contextmanager
@@ -77,32 +199,3 @@ def _catalog_entry(spark: SparkSession, name: str) -> Iterator[str]:
         yield entry
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {entry}")
-
-
-def _write(table: DataFrame, folder: str, name: str, buckets: int) -> int | None:
-    """Write one table and return its number of buckets.
-
-    One task reads a whole bucket, so a table with a hot key is only clustered, in files that can be split.
-    """
-    layout = LAYOUTS[name]
-    key, path = layout.order[0], qualified(table.sparkSession, f"{folder}/{name}")
-    options = {f"parquet.bloom.filter.enabled#{column}": True for column in layout.lookups}
-    options["parquet.bloom.filter.adaptive.enabled"] = True
-    if not layout.bucketed or hot_keys(thinned(table), [key]) is not None:
-        clustered = table.hint("rebalance", F.col(key)).sortWithinPartitions(*layout.order)
-        clustered.write.mode("overwrite").options(**options).parquet(path)
-        return None
-    writer = table.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*layout.order)
-    with _catalog_entry(table.sparkSession, name) as entry:
-        writer.saveAsTable(entry, "parquet", "overwrite", path=path, **options)
-    return buckets
-
-
-def _open(spark: SparkSession, folder: str, name: str, buckets: int | None) -> DataFrame:
-    schema, order, path = ddl(WAREHOUSE[name]), LAYOUTS[name].order, qualified(spark, f"{folder}/{name}")
-    if buckets is None:
-        return spark.read.schema(schema).parquet(path)
-    layout = f"CLUSTERED BY ({order[0]}) SORTED BY ({', '.join(order)}) INTO {buckets} BUCKETS"
-    with _catalog_entry(spark, name) as entry:
-        spark.sql(f"CREATE TABLE {entry} ({schema}) USING parquet {layout} LOCATION {{path}}", path=path)
-        return spark.table(entry)
