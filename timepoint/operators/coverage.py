@@ -11,6 +11,7 @@ from timepoint.operators.relational import filled
 from timepoint.sources.schemas import FEED
 
 CELL = ["cell_lat", "cell_lon"]
+POINT = ["sequence", "lat", "lon"]
 
 
 def _in_cells(located: DataFrame) -> DataFrame:
@@ -55,16 +56,17 @@ def crowding_exposure(located: DataFrame, peak_visits: DataFrame, risk: DataFram
     )
 
 
+def shape_legs(shapes: DataFrame) -> DataFrame:
+    """Each usable point of a shape with the ``next`` one, which is null at the end and the same for a copy."""
+    points = filled(shapes, *FEED["shapes"]).select(*FEED["shapes"]).toDF("shape_id", "lat", "lon", "sequence")
+    usable = points.where(is_located("lat", "lon"))
+    return with_neighbours(usable, ["shape_id"], POINT, lambda shape: {"next": F.lead(F.struct(*POINT)).over(shape)})
+
+
 def shape_lengths(shapes: DataFrame, trips: DataFrame) -> DataFrame:
     """Each shape's distinct usable points and length, and the distance that its trips are scheduled to cover."""
-    points = filled(shapes, *FEED["shapes"]).select(*FEED["shapes"]).toDF("shape_id", "lat", "lon", "sequence")
-    order = ["sequence", "lat", "lon"]
-    point = F.struct(*order)
-    legs = with_neighbours(
-        points.where(is_located("lat", "lon")), ["shape_id"], order, lambda shape: {"next": F.lead(point).over(shape)}
-    )
-    lengths = legs.groupBy("shape_id").agg(
-        F.count_if(~point.eqNullSafe(F.col("next"))).alias("point_count"),
+    lengths = shape_legs(shapes).groupBy("shape_id").agg(
+        F.count_if(~F.struct(*POINT).eqNullSafe(F.col("next"))).alias("point_count"),
         F.coalesce(F.sum(distance_m("lat", "lon", "next.lat", "next.lon")), F.lit(0.0)).alias("length_m"),
     )
     runs = trips.groupBy("shape_id").agg(F.count_distinct("trip_id").alias("trip_count"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from timepoint.operators import coverage, proximity, stops
+from timepoint.operators import coverage, offsets, proximity, stops
 from timepoint.operators.headways import peak_visits
 from timepoint.plans.dataset import Dataset
 
@@ -56,3 +56,9 @@ def shape_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """The length of each route shape, and the distance that its trips are scheduled to cover."""
     data = Dataset(spark, folder)
     return coverage.shape_lengths(data["shapes"], data["trips"])
+
+
+def stop_shape_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each stop lies from the drawn path of the trips that call there, which exposes misplaced ones."""
+    data = Dataset(spark, folder)
+    return offsets.shape_offsets(data["stop_times"], data["trips"], data.located, data["shapes"])

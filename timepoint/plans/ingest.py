@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint.jobs.comparison import compare_feeds
 from timepoint.jobs.ingest import FeedStore
 from timepoint.operators.deliveries import file_inventory
 from timepoint.plans.dataset import Dataset
@@ -20,3 +21,10 @@ def feed_csv_ingest(spark: SparkSession, folder: str, output: str | None = None)
 def feed_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """What each delivery holds or lacks, with every file's columns and record counts."""
     return file_inventory(Dataset(spark, folder)["feed_files"])
+
+
+def feed_network_comparison(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the complete deliveries, store each one's risk ranking and stop graph, and compare their networks."""
+    store = FeedStore(spark, output or new_folder(spark, "feeds"))
+    store.load(Dataset(spark, folder)["feed_files"])
+    return compare_feeds(store, store.folder)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators import service
 from timepoint.operators.calendar import daily_service
+from timepoint.operators.fleet import vehicle_needs
 from timepoint.operators.headways import hourly_service
+from timepoint.operators.overlap import route_overlaps
 from timepoint.operators.star import route_dimension
 from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder
@@ -60,3 +62,15 @@ def approx_hourly_coverage(spark: SparkSession, folder: str, output: str | None
     sketches = service.hourly_sketches(Dataset(spark, folder).fact)
     output = output or new_folder(spark, "coverage")
     return service.sketched_coverage(replace_table(sketches, f"{output}/hourly_sketches"))
+
+
+def peak_vehicle_need(spark: SparkSession, folder: str) -> DataFrame:
+    """The most vehicles that each route and the network have under way at once, when, and their hours in all."""
+    data = Dataset(spark, folder)
+    return vehicle_needs(data.fact, data["trips"], data["calendar"])
+
+
+def route_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Which routes duplicate each other along the same stretches, and which have no parallel bus."""
+    data = Dataset(spark, folder)
+    return route_overlaps(data.hops, data["trips"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from timepoint.plans.shared_sql import DIM_ROUTES, FACT, TRIP_ROUTES, using
+from timepoint.plans.shared_sql import DIM_ROUTES, FACT, HOPS, TRIP_ROUTES, using
 from timepoint.sources.schemas import WEEKDAYS
 
 TRIPS_PER_ROUTE = """
@@ -78,3 +78,40 @@ TRANSFER_WAITS = using(
         SELECT * FROM calls JOIN (SELECT DISTINCT stop_id, route_id AS other FROM calls) USING (stop_id)
         WHERE other != route_id""",
 )
+
+PEAK_VEHICLE_NEED = using(
+    """
+    SELECT route_id, runs, seconds / 3600 AS vehicle_hours, vehicles::BIGINT AS peak_vehicles,
+           DATE '1970-01-01' + floor(moment / 86400)::INT AS peak_date,
+           (moment - 86400 * floor(moment / 86400))::INT AS peak_sec
+    FROM (SELECT route_id AS route, count(*) AS runs, sum(stop - start) AS seconds FROM dated GROUP BY ALL)
+    JOIN levels ON route IS NOT DISTINCT FROM route_id
+    QUALIFY row_number() OVER (PARTITION BY route_id ORDER BY vehicles DESC, moment) = 1""",
+    dated=f"""
+        SELECT DISTINCT unnest([route_id, NULL]) AS route_id, trip_id,
+               epoch(service_date)::BIGINT + first AS start, epoch(service_date)::BIGINT + last AS stop
+        FROM (SELECT trip_id, min(departure_sec) AS first, max(arrival_sec) AS last FROM ({FACT}) GROUP BY ALL)
+        JOIN trips USING (trip_id) JOIN ({SERVICE_DATES}) USING (service_id)
+        WHERE first < last AND trips.route_id IS NOT NULL""",
+    levels="""
+        SELECT route_id, moment, sum(sum(change)) OVER (PARTITION BY route_id ORDER BY moment) AS vehicles
+        FROM (SELECT route_id, unnest([start, stop]) AS moment, unnest([1, -1]) AS change FROM dated)
+        GROUP BY route_id, moment""",
+)
+
+ROUTE_OVERLAP = using(
+    """
+    SELECT route_id, edge_count, exclusive_edges, count(other) AS overlapping_routes,
+           first(other ORDER BY shared DESC, other) AS closest_route_id, coalesce(max(shared), 0) AS shared_edges,
+           shared_edges / edge_count AS shared_share
+    FROM own LEFT JOIN pairs USING (route_id) GROUP BY route_id, edge_count, exclusive_edges""",
+    uses=f"""
+        SELECT DISTINCT route_id, source, target FROM ({HOPS}) JOIN ({TRIP_ROUTES}) USING (trip_id)
+        WHERE source != target""",
+    own="""
+        SELECT route_id, count(*) AS edge_count, count(*) FILTER (routes = 1) AS exclusive_edges
+        FROM (SELECT route_id, count(*) OVER (PARTITION BY source, target) AS routes FROM uses) GROUP BY route_id""",
+    pairs="""
+        SELECT a.route_id, b.route_id AS other, count(*) AS shared
+        FROM uses a JOIN uses b USING (source, target) WHERE a.route_id != b.route_id GROUP BY ALL""",
+)
