@@ -1,14 +1,43 @@
 """Every query that has a statement in SQL returns exactly that, on a feed full of nulls and repeats."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_table, database, plan_of, sql_of
+from tests.comparing import assert_same_table, database, sql_of
 from timepoint.plans.catalog import QUERIES
 from timepoint.settings import GROUP_ROWS
 
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# Pairing all rows, Python row by row, or one task for anything but what aggregates and limits have left.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Exchange SinglePartition.*\n(?!.*(Aggregate|LocalLimit)).*|(InArrow|InPandas).*\n(.*\n)?.*SinglePartition"
+)
+
+
+def physical_plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def stored_plans():
+    """The plan of every step that is written, intermediate tables included. One that can't scale fails its query."""
+    plans = []
+
+    def watched(write):
+        def checked(writer, *arguments, **options):
+            plans.append(plan := physical_plan(writer._df))
+            assert not UNSCALABLE.search(plan)
+            return write(writer, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("parquet", "csv", "saveAsTable"):
+            patched.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield plans
 
 
 def computed(spark, folder, name):
@@ -18,11 +47,20 @@ def computed(spark, folder, name):
 
 def check(spark, folder, name, outcome=None):
     result, rows = outcome or computed(spark, folder, name)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert not UNSCALABLE.search(physical_plan(result.select("*")))
     assert_same_table(rows, database(folder).sql(sql_of(name)).to_arrow_table())
 
 
+def test_the_audit_reads_the_visits_twice_and_the_ranking_stores_its_routes_twice(spark, village, stored_plans):
+    stored_plans.clear()
+    QUERIES["feed_quality_audit"](spark, village)
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(stored_plans))
+    assert sum("trip_id" in columns and "stop_" in columns or not columns for columns in scans) == 2
+    assert len(scans) <= 2 * 8
+    QUERIES["route_crowding_risk"](spark, village)
+    assert sum("avg_headway_min" in plan for plan in stored_plans) == len(["totals", "ranks", "the export"])
+
+
 @pytest.fixture(scope="module")
 def running(request, spark, messy_town):
     """The selected queries, run a few at a time because each alone leaves most cores idle."""
@@ -50,7 +88,8 @@ def test_when_hot_keys_are_split(spark, configure, monkeypatch, messy_town, name
 
 
 @pytest.mark.parametrize(
-    "name", ["full_refresh_with_restart", "top_risk_routes", "shortest_path_eta", "stream_quality_monitor"]
+    "name",
+    "full_refresh_with_restart warehouse_sql_access top_risk_routes shortest_path_eta stream_quality_monitor".split(),
 )
 def test_on_empty_tables(spark, nowhere, name):
     check(spark, nowhere, name)
