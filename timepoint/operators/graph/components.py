@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.graph.frontier import settle
+from timepoint.operators.graph.frontier import settle, with_stays
 from timepoint.operators.graph.islands import islands
 from timepoint.operators.graph.network import Network, edge_ends, named_by_smallest, reverse, with_end_values
 from timepoint.operators.graph.search import reach_totals
@@ -55,7 +55,7 @@ def _cycles_by_marks(links: DataFrame) -> DataFrame:
     Nodes with one and the same node for both marks form that node's component. No component holds nodes whose
     marks differ, so dropping the edges between them breaks the rest into smaller islands to be solved anew.
     """
-    both_ways = _both_ways(links)
+    both_ways = _both_ways(with_stays(links))
 
     def extend(frontier: DataFrame) -> DataFrame:
         moves = frontier.withColumnRenamed("node", "source").join(both_ways, ["source", "ahead"])

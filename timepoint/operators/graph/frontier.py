@@ -8,10 +8,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.graph.network import reverse
+from timepoint.operators.graph.network import edge_ends, reverse
 from timepoint.operators.skew import lookup
 from timepoint.scratch import iterate, pin
 
+# How many edges a step follows before its result is merged into the stored state: when searching, and when tracing
+# paths back, which never fans out.
+EDGES_PER_STEP, TRACED_PER_STEP = 4, 12
+
+
+def with_stays(edges: DataFrame) -> DataFrame:
+    """The edges and a free loop at each node, with which a label is passed on and also kept."""
+    loops = edge_ends(edges).selectExpr("node AS source", "node AS target")
+    return pin(edges.unionByName(loops, allowMissingColumns=True).fillna(0))
+
 
 def _promising(state: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The improved labels, except those beyond the furthest ``dest`` of a search that has reached all of its own."""
@@ -26,11 +36,14 @@ def settle(
 ) -> DataFrame:
     """Keep the least ``label`` per key, extending the labels that improved until none does.
 
-    If only some keys are ``wanted``, the search goes no further than those, and other labels may not be final.
+    ``extend`` follows edges ``with_stays``. If only some keys are ``wanted``, the search goes little further than
+    those, and other labels may not be final.
     """
 
     def step(state: DataFrame) -> DataFrame:
         frontier = state.where("improved") if wanted is None else _promising(state, wanted, keys)
+        for _ in range(EDGES_PER_STEP - 1):
+            frontier = extend(frontier).groupBy(*keys).agg(F.min("label").alias("label"))
         offers = extend(frontier).select(*keys, F.col("label").alias("offer"))
         known = state.drop("improved").unionByName(offers, allowMissingColumns=True)
         best = known.groupBy(*keys).agg(F.min("label").alias("held"), F.min("offer").alias("offer"))
@@ -49,9 +62,10 @@ def all_costs(edges: DataFrame, searches: DataFrame, limit: float = math.inf) ->
         zero = "struct(0D AS cost, 0L AS toll)"
         onward = "struct(label.cost + weight AS cost, label.toll + toll AS toll)"
         cost, result = "label.cost", "label.*"
+    ways = with_stays(edges)
 
     def extend(frontier: DataFrame) -> DataFrame:
-        moves = frontier.withColumnRenamed("dest", "source").join(edges, "source")
+        moves = frontier.withColumnRenamed("dest", "source").join(ways, "source")
         return moves.selectExpr("origin", "target AS dest", f"{onward} AS label").where(F.col(cost) <= limit)
 
     seeds = searches.selectExpr("origin", "origin AS dest", f"{zero} AS label").distinct()
@@ -81,10 +95,12 @@ def best_routes(edges: DataFrame, pairs: DataFrame, with_paths: bool = False) ->
     unfinished = F.expr("path[0] != origin")
 
     def step_back(traces: DataFrame) -> DataFrame:
-        moves = traces.where(unfinished).withColumn("target", F.col("path")[0]).join(best, ["origin", "target"])
-        longer = F.expr("struct(array_prepend(path, source) AS path, array_prepend(elapsed, cost) AS elapsed)")
-        smallest = moves.groupBy("origin", "dest", "source").agg(F.min(longer).alias("trace"))
-        return smallest.select("origin", "dest", "trace.*").unionByName(traces.where(~unfinished))
+        longer = "struct(array_prepend(path, source) AS path, array_prepend(elapsed, cost) AS elapsed)"
+        smallest = F.expr(f"min(if(source IS NULL, struct(path, elapsed), {longer})) AS trace")
+        for _ in range(TRACED_PER_STEP):
+            moves = traces.withColumn("target", F.col("path")[0]).join(best, ["origin", "target"], "left")
+            traces = moves.groupBy("origin", "dest", "source").agg(smallest).select("origin", "dest", "trace.*")
+        return traces
 
     reached = costs.join(pairs, ["origin", "dest"], "left_semi")
     ends = reached.selectExpr("origin", "dest", "array(dest) AS path", "array(cost) AS elapsed")

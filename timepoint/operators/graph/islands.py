@@ -45,8 +45,8 @@ def _dealt(links: DataFrame, count: int) -> DataFrame:
     spark = links.sparkSession
     for_speed = min(parallelism(spark), math.ceil(count / LINKS_PER_TASK))
     tasks = max(for_speed, math.ceil(count / GROUP_ROWS.get(spark)))
-    distinct = links.select("source", "target").distinct()
-    return distinct.repartitionByRange(tasks, "source", "target") if tasks > 1 else distinct.coalesce(1)
+    ends = links.select("source", "target")
+    return ends.repartitionByRange(tasks, "source", "target") if tasks > 1 else ends.coalesce(1)
 
 
 def _merged(links: DataFrame, seed: int) -> DataFrame:
@@ -69,7 +69,8 @@ def islands(links: DataFrame, count: int) -> DataFrame:
         onward = F.when(F.col("root") != F.col("leader"), F.xxhash64("root", "leader"))
         merged, left = pin_measured(_merged(_dealt(links, count), len(leaders)), links=F.approx_count_distinct(onward))
         leaders.append(merged.where("first").select("node", "leader"))
-        links, count = merged.where("root != leader").selectExpr("leader AS source", "root AS target"), left["links"]
+        links = merged.where("root != leader").selectExpr("leader AS source", "root AS target").distinct()
+        count = left["links"]
 
     nodes = leaders.pop().toDF("node", "island")
     while leaders:
