@@ -50,8 +50,9 @@ def exact_duplicate_groups(
     """The ``carry`` columns of every row, with its ``group_size``, the ``keep_id`` of its group and ``kept``.
 
     Of identical texts exactly one row is kept: that of the largest id, or any one of the rows that share it.
-    Null and empty texts are equal. Repeated rows count towards the size, and ``keep_id`` is null only where the
-    whole group has no id.
+    Null and empty texts are equal, and very long ones are compared to their last byte. Repeated rows count towards
+    the size, and ``keep_id`` is null only where the whole group has no id. An empty table gives no rows. A carried
+    column may have any name, but gives way to a result of that name.
     """
     if first_digit_bytes < 1:
         raise ValueError("A digit needs at least one byte.")
@@ -79,5 +80,5 @@ def exact_duplicate_groups(
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row for each distinct text, with all its columns."""
+    """The kept row of each of the ``exact_duplicate_groups``, with all its columns unchanged."""
     return unboxed(exact_duplicate_groups(docs, [F.struct("*").alias("row")]).where("kept"))

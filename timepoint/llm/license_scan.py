@@ -86,7 +86,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``terms`` is the strictest of public-domain, permissive, copyleft and restricted. Without a licence it is unknown
     if parts of a licence text fit no rule, else reserved if all rights are, else none; so it is none for a null or
-    empty text. Each row is scanned by itself, whatever its id and however often it is repeated.
+    empty text. A very long text is scanned to its end, and where two rules fit the same sentences the earlier wins.
+    Each row is scanned by itself, whatever its id and however often it is repeated. An empty table gives no rows.
+    Other columns stay, unless they are named like a result.
     """
     findings = F.inline(F.transform(F.array(sentence_sequence(whole_text())), _findings))
     scanned = boxed(docs, findings)

@@ -45,8 +45,12 @@ def drop_repeated_lines(
 
     Lines are compared without outer white space and with A to Z lower-cased. One of at least ``min_length`` code
     points that stands in at least ``min_documents`` documents goes everywhere, except in the smallest ``doc_id``
-    if ``keep_first``. Rows that share an id count as one document, so a repeated row doesn't cost itself its
-    lines. A null or empty text is one empty line and comes back empty, as does a text that loses every line.
+    if ``keep_first``.
+
+    Rows that share an id count as one document, so a repeated row doesn't cost itself its lines; a null id is the
+    largest. A null or empty text is one empty line and comes back empty, as does a text that loses every line. Very
+    long texts and lines are compared whole. An empty table gives no rows. Other columns stay as they are, unless
+    they are named like one of the counts.
     """
     losses = repeated_lines(docs, min_length, min_documents, keep_first)
     rows = boxed(docs, document_key()).join(losses, "key", "left")

@@ -147,8 +147,10 @@ def _streams(lined: DataFrame, sources: DataFrame) -> DataFrame:
 def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     """Decide how often each document is taken, and by which shards. Documents are never cut.
 
-    A source ends within half a document of its target. A null ``source`` is a source of its own, and a document
-    without words is never taken. Rows that agree in id, source and text are one document.
+    A source ends within half a document of its target, even where that document is very long. A null ``source`` is
+    a source of its own, a null id is an id, and a null, empty or blank text is never taken. Rows that agree in id,
+    source and text are one document, and the seeded order breaks all ties. An empty table gives an empty mix. Other
+    columns play no part, and come back unchanged from ``Mix.documents`` whatever their names.
     """
     sizes = _sizes(docs)
     sources, measured = pin_measured(_source_targets(sizes, recipe), blocks=F.sum("blocks"))

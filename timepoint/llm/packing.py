@@ -99,9 +99,10 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of all documents, each with its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    A null or empty text is one piece holding the end id. Every row is packed, so a repeated one (as a mix has
-    them) gives its pieces again, and a null id stays null. Other columns are ignored. Sequence ids are arbitrary,
-    and pieces of equal length are interchangeable.
+    A null or empty text is one piece holding the end id, and a very long one is as many pieces as it takes. Every
+    row is packed, so a repeated one (as a mix has them) gives its pieces again, and a null id stays null. Sequence
+    ids are arbitrary, and pieces of equal length are interchangeable. An empty table gives no rows. Other columns
+    are ignored, whatever their names.
     """
     return place_pieces(cut_pieces(docs, encoder, capacity, payload), capacity)
 

@@ -181,8 +181,11 @@ def score_quality(
 
     A document is kept if it passes the base rules and is within both limits of some language, so a null or wrong
     ``lang`` doesn't count against it. Without ``references`` they are learnt from ``docs``; if there are none, the
-    base rules decide alone. A text without words fails them and has null distances. Each row is judged by itself,
-    repeated or not, and of equally near languages the first is reported.
+    base rules decide alone.
+
+    A null, empty or blank text fails the base rules and has null distances, and a very long one is counted whole.
+    Each row is judged by itself, whatever its id and however often it is repeated. Of equally near languages the
+    first is reported. An empty table gives no rows. Other columns stay, unless they are named like a result.
     """
     references = fit_references(docs, rules) if references is None else references
 

@@ -154,8 +154,11 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Every row with its ``secrets``: an array of ``kind``, ``start``, ``value_start`` and ``end``, by start and kind.
 
     Places count code points from 0 and ends are exclusive. A span is the whole match; the part worth masking begins
-    at ``value_start``. A weak candidate inside a strong span isn't reported again. A null or empty text has no
-    secrets, and rows that repeat or share an id each get those of their own text.
+    at ``value_start``. A weak candidate inside a strong span isn't reported again.
+
+    A null or empty text has no secrets, and a very long one is searched to its end. Rows that repeat, or share or
+    lack an id, each get those of their own text. An empty table gives no rows. Other columns stay as they are,
+    except that one named ``secrets`` is replaced.
     """
     if reach < 0:
         raise ValueError("The reach can't be negative.")

@@ -131,8 +131,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links reaches.
 
-    Texts without words have the fingerprint zero and link like any other. A repeated row is returned each time.
-    A group without any id has a null ``component_id``. Other columns are ignored.
+    Null, empty and blank texts have the fingerprint zero and link like any other. Every shingle of a very long text
+    counts, and a tied bit is 0. A repeated row is returned each time, and a group without any id has a null
+    ``component_id``. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     prints = _fingerprinted(docs, shingle_words)
     classes = pin(_classes(prints, max_distance))
@@ -147,7 +148,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that of the smallest id, and then of the least text hash."""
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns unchanged.
+
+    The smallest id stays, and a null one only if there is no other. The least text hash breaks a tie between equal
+    ids, and of repeated rows one stays.
+    """
     classes = _classes(_fingerprinted(docs, shingle_words), max_distance)
     firsts = classes.groupBy("island").agg(F.min("first")["key"].alias("key"))
     return unboxed(chosen_rows(docs, firsts.select("key"), document_key()))

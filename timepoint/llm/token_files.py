@@ -57,8 +57,9 @@ def write_tokens(
 ) -> None:
     """Encode every row and write the ids to a new folder, in so many ``shards`` or as many as Spark sees fit.
 
-    A null or empty text is the end id alone. Null ids come last, rows with one id follow the hash of their texts,
-    and a repeated row is written each time. Columns other than ``doc_id`` and ``text`` are ignored.
+    A null or empty text is the end id alone, and a very long one is encoded whole. Null ids come last, rows with
+    one id follow the hash of their texts, and a repeated row is written each time. An empty table gives a corpus
+    without rows. Columns other than ``doc_id`` and ``text`` are ignored, whatever their names.
     """
     spark = docs.sparkSession
     shared = encoder.broadcast(spark)
