@@ -27,7 +27,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _cycles(edges: DataFrame) -> DataFrame:
-    """The nodes that lie on cycles, each with a member of its ``component``.
+    """At least the nodes that lie on cycles, each with a member of its ``component``.
 
     Dead ends are trimmed, and stops linked both ways merge. That leaves a small part of a transit network, however
     large its islands, for the slower search by marks.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timepoint.operators.headways import ROUTE
 from timepoint.operators.ordering import numbered
-from timepoint.operators.relational import distinct_filled, filled, table_median
+from timepoint.operators.relational import distinct_filled, table_median
 from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_measured
 

@@ -18,7 +18,7 @@ from timepoint.sources.parquet import replace_table
 def stop_graph_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the stop graph, weighted by median scheduled travel time, and return its edges as read back."""
     data, exports = Dataset(spark, folder), output or new_folder(spark, "exports")
-    export_graph(data.fact, stop_dimension(data["stops"]), exports)
+    export_graph(data.hops, stop_dimension(data["stops"]), exports)
     return read_edges(spark, exports)
 
 
