@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from importlib import import_module
 from io import StringIO
 from pathlib import Path
@@ -11,11 +13,18 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from timepoint.plans.catalog import QUERIES
 from timepoint.sources.schemas import TABLES
 
+# Pairing all rows, Python row by row, or one task for anything but what aggregates and limits have left.
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+    r"|Exchange SinglePartition.*\n(?!.*(Aggregate|LocalLimit)).*|(InArrow|InPandas).*\n(.*\n)?.*SinglePartition"
+)
+
 
 def sql_of(name: str) -> str | None:
     """The SQL that states a query's result: the constant of its name in the module beside it."""
@@ -69,3 +78,27 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan before any adaptive choice. Unlike ``plan_of``, this can be called from several threads."""
+    return frame.select("*")._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def watched_writes(forbidden: re.Pattern) -> Iterator[list[str]]:
+    """The plan of every step that is written, intermediate tables included. A forbidden one fails its write."""
+    plans = []
+
+    def watched(write):
+        def checked(writer, *arguments, **options):
+            plans.append(plan := physical_plan(writer._df))
+            assert not forbidden.search(plan)
+            return write(writer, *arguments, **options)
+
+        return checked
+
+    with pytest.MonkeyPatch.context() as patched:
+        for name in ("parquet", "csv", "saveAsTable"):
+            patched.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield plans

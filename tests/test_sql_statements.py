@@ -4,39 +4,15 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_table, database, sql_of
+from tests.comparing import UNSCALABLE, assert_same_table, database, physical_plan, sql_of, watched_writes
 from timepoint.plans.catalog import QUERIES
 from timepoint.settings import GROUP_ROWS
 
-# Pairing all rows, Python row by row, or one task for anything but what aggregates and limits have left.
-UNSCALABLE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
-    r"|Exchange SinglePartition.*\n(?!.*(Aggregate|LocalLimit)).*|(InArrow|InPandas).*\n(.*\n)?.*SinglePartition"
-)
-
-
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
 
 @pytest.fixture(scope="module", autouse=True)
 def stored_plans():
-    """The plan of every step that is written, intermediate tables included. One that can't scale fails its query."""
-    plans = []
-
-    def watched(write):
-        def checked(writer, *arguments, **options):
-            plans.append(plan := physical_plan(writer._df))
-            assert not UNSCALABLE.search(plan)
-            return write(writer, *arguments, **options)
-
-        return checked
-
-    with pytest.MonkeyPatch.context() as patched:
-        for name in ("parquet", "csv", "saveAsTable"):
-            patched.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    with watched_writes(UNSCALABLE) as plans:
         yield plans
 
 
@@ -47,7 +23,7 @@ def computed(spark, folder, name):
 
 def check(spark, folder, name, outcome=None):
     result, rows = outcome or computed(spark, folder, name)
-    assert not UNSCALABLE.search(physical_plan(result.select("*")))
+    assert not UNSCALABLE.search(physical_plan(result))
     assert_same_table(rows, database(folder).sql(sql_of(name)).to_arrow_table())
 
 
