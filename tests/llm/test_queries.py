@@ -1,14 +1,17 @@
 """The corpus queries and the pipeline on a whole table."""
 
+import re
 from collections import Counter
 from hashlib import sha256
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
-from tests.comparing import assert_same_table, rows_of
+from tests.comparing import assert_same_rows, assert_same_table, physical_plan, rows_of, watched_writes
 from tests.llm import brute_force
 from tests.llm.corpus import ODD, Doc, as_doc, collected, documents
 from timepoint.llm import queries, queries_sql
@@ -28,6 +31,32 @@ def test_against_sql(spark, town, name):
     assert_same_table(getattr(queries, name)(spark, town).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["line_losses", "source_mix", "secret_spans", "document_licenses", "pseudonymous_texts"]
+)
+def test_no_step_leaves_the_jvm_or_pairs_all_rows(spark, town, docs, name):
+    forbidden = re.compile("Python|Pandas|Arrow|ExistingRDD|CartesianProduct|NestedLoop")
+    with watched_writes(forbidden):
+        result = getattr(queries, name)(spark, town)
+    assert not forbidden.search(physical_plan(result))
+    assert sorted(row.doc_id for row in result.collect()) == sorted(doc.doc_id for doc in docs)
+
+
+@pytest.mark.parametrize("name", ["token_files", "exact_duplicates", "packed_pieces"])
+def test_results_are_the_same_when_every_writing_task_dies_once(spark, town, monkeypatch, name):
+    def dying(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is gone")
+
+    def write_twice(writer, path):
+        write(writer._df.mapInArrow(dying, writer._df.schema).write, path)
+
+    expected, write = getattr(queries, name)(spark, town), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_twice)
+    assert_same_rows(getattr(queries, name)(spark, town), expected)
+
+
 def test_token_checksums(spark, town, docs):
     expected, start = [], 0
     for doc in sorted(docs):
