@@ -143,8 +143,9 @@ def test_options_by_hand(spark):
         ("instant", "weekdays"): "Y@08:00:00 Z@08:00:00",
         ("far", "weekdays"): "Q@08:00:00 T@08:30:00",
         ("near", "weekdays"): "R@08:00:00 T@08:31:00",
+        ("upstream", "weekdays"): "J@08:00:00 K@08:05:00 L@08:10:00 M@08:15:00",
     }
-    walks = [("O", "A", 100), ("X", "D", 50), ("P", "Q", 200), ("P", "R", 10)]
+    walks = [("O", "A", 100), ("X", "D", 50), ("P", "Q", 200), ("P", "R", 10), ("L", "J", 90)]
     expected = {
         # Sunday's night bus and Friday's sleeper are still under way on Monday.
         ("b", "c", 0): [[("night", "b", "c", 600, 1800)]],
@@ -156,6 +157,9 @@ def test_options_by_hand(spark):
         ("d", None, 0): [],
         # Nobody walks back to catch the bus that comes past anyway.
         ("O", "D", 25200): [[("passing", "O", "X", 29100, 30000), (None, "X", "D", 30000, 30050)]],
+        # Walking back is still the way to a stop that the bus passes before it comes.
+        ("L", "K", 25200): [[(None, "L", "J", 25200, 25290), ("upstream", "J", "K", 28800, 29100)]],
+        ("L", "M", 25200): [[("upstream", "L", "M", 29400, 29700)]],
         ("Y", "Z", 25200): [[("instant", "Y", "Z", 28800, 28800)]],
         ("P", "T", 25200): [
             [(None, "P", "Q", 25200, 25400), ("far", "Q", "T", 28800, 30600)],
