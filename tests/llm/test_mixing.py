@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -84,6 +85,17 @@ def test_the_mixed_rows_are_those_of_the_plan_in_shuffled_order(spark, mix, repo
     assert len(list(groupby(doc.source for doc in mixed))) > len(mixed) / 2
 
 
+def test_each_shard_is_written_as_one_file_in_its_shuffled_order(spark, mix, report, tmp_path):
+    mix.write_shards(documents(spark, DOCS), f"{tmp_path}/mix")
+    files, written = list(tmp_path.glob("mix/shard=*/*.parquet")), Counter()
+    for file in files:
+        rows = pq.ParquetFile(file).read().to_pydict()
+        assert rows["turn"] == sorted(set(rows["turn"]))
+        written.update((doc_id, file.parent.name) for doc_id in rows["doc_id"])
+    assert written == Counter((row.doc_id, f"shard={shard}") for row in report for shard in row.shards)
+    assert len(files) == len({file.parent for file in files})
+
+
 def test_reruns_agree_however_the_rows_arrive(spark, mix):
     assert rows_of(plan_mix(documents(spark, DOCS[::-1]).repartition(5), RECIPE).draws) == rows_of(mix.draws)
 

@@ -72,8 +72,19 @@ class Mix:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The rows of the planned ``docs``, as often as they are drawn. Each shard is one run within a partition."""
+        return unboxed(self._dealt(docs))
+
+    def write_shards(self, docs: DataFrame, path: str) -> None:
+        """Write those rows to a new folder, with one file under ``shard=N`` for each shard, in order of ``turn``.
+
+        A shard that draws nothing gets no file. Columns named ``shard`` or ``turn`` are replaced.
+        """
+        rows = unboxed(self._dealt(docs), shard=F.col("shard"), turn=F.col("turn"))
+        rows.write.partitionBy("shard").parquet(path)
+
+    def _dealt(self, docs: DataFrame) -> DataFrame:
         drawn = chosen_rows(docs, self.draws, document_key("source"))
-        return unboxed(drawn.repartition("shard").sortWithinPartitions("shard", "turn"))
+        return drawn.repartition("shard").sortWithinPartitions("shard", "turn")
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
