@@ -8,6 +8,7 @@ again by the next, so a lost executor costs at most part of one stage. All but t
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from timepoint.llm.simhash import drop_near_duplicates
 from timepoint.llm.tokens import Encoder
 from timepoint.scratch import new_folder, short_lived
 from timepoint.settings import build_session
+from timepoint.sources.files import listing_digest, read_json, write_json
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,20 +61,47 @@ STAGES = [
 ]
 
 
+def _after(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """The stored result of the first so many stages. Each one's input is among its own short-lived tables."""
+    if not stages:
+        return read_documents(spark, sf_dir)
+    name, stage = STAGES[stages - 1]
+    folder = new_folder(spark, name)
+    with short_lived(spark):
+        stage(spark, _after(spark, sf_dir, stages - 1), sf_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. A stage's working tables are removed when it ends."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the folder's ``documents``. The results of at most two stages are stored at any time."""
+    return _after(spark, sf_dir, len(STAGES))
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but keep every stage's result under ``work``, so that a broken-off job can go on from there.
+
+    A finished stage is skipped as long as the files that it read are unchanged. Each attempt writes a new folder and
+    none is removed. Changes to the stages themselves or to the tokenizer aren't noticed: give those a new ``work``.
+    """
+    source = f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        with short_lived(spark):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
-    return docs
+        progress, files = f"{work}/{name}.json", listing_digest(spark, [source])
+        finished = read_json(spark, progress)
+        if finished.get("files") != files:
+            finished = {"files": files, "result": f"{name}-{uuid4().hex[:12]}"}
+            with short_lived(spark):
+                stage(spark, spark.read.parquet(source), sf_dir).write.parquet(f"{work}/{finished['result']}")
+            write_json(spark, progress, finished)
+        source = f"{work}/{finished['result']}"
+    return spark.read.parquet(source)
 
 
 if __name__ == "__main__":
     parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work", help="a shared folder that keeps each stage's result, to resume after a failure")
     args = parser.parse_args()
-    sequences(run(build_session("corpus"), args.tables)).write.parquet(args.output)
+    session = build_session("corpus")
+    pieces = run_resumable(session, args.tables, args.work) if args.work else run(session, args.tables)
+    sequences(pieces).write.parquet(args.output)
