@@ -26,6 +26,7 @@ GNU = (
     " License as published by the Free Software Foundation; either version {} of the License, or (at your option)"
     " any later version."
 )
+APACHE = ["Apache License Version 2.0, January 2004", "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"]
 ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is granted."
 ZLIB = (
     "Permission is granted to anyone to use this software for any purpose, including commercial applications."
@@ -37,7 +38,30 @@ def comment(*sentences):
     return "\n *\n".join(textwrap.indent(textwrap.fill(sentence, 50), " * ") for sentence in sentences)
 
 
+def whole_gnu_text(name, version, terms=""):
+    """The frame of a GNU licence file, whose appendix quotes a notice as an example."""
+    opening = comment(
+        f"GNU {name.upper()} PUBLIC LICENSE Version {version}, 29 June 2007",
+        "Copyright (C) 2007 Example, Inc. Everyone is permitted to copy and distribute verbatim copies of this"
+        " license document, but changing it is not allowed.",
+    )
+    appendix = comment(GNU.format(name, version), f"You should have received a copy of the GNU {name} Public License.")
+    return f"{opening}\n\n{terms}\n\n{appendix}\n\n"
+
+
 CASES = {
+    whole_gnu_text("General", 3, VERY_LONG): (["GPL-3.0"], "copyleft"),
+    whole_gnu_text("Lesser General", 2.1): (["LGPL-2.1"], "copyleft"),
+    whole_gnu_text("Affero General", 3) + GNU.format("General", 2): (["AGPL-3.0", "GPL-2.0-or-later"], "copyleft"),
+    comment(*APACHE): (["Apache-2.0"], "permissive"),
+    "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives them.": (
+        ["CC0-1.0"],
+        "public-domain",
+    ),
+    "Photo by Example, https://creativecommons.org/licenses/by-nc-sa/4.0/": (["CC-BY-NC-SA-4.0"], "restricted"),
+    "http://creativecommons.org/licenses/by/2.5/deed.en": (["CC-BY-2.5"], "permissive"),
+    "Data: https://creativecommons.org/publicdomain/zero/1.0/": (["CC0-1.0"], "public-domain"),
+    "Choose one at https://creativecommons.org/licenses/": ([], "none"),
     "This work is licensed under the GNU General Public License, version 3.": (["GPL-3.0"], "copyleft"),
     comment(GNU.format("General", 2)): (["GPL-2.0-or-later"], "copyleft"),
     comment(GNU.format("Lesser General", 2.1)): (["LGPL-2.1-or-later"], "copyleft"),

@@ -15,8 +15,10 @@ GRANT = (
     r"|spdx license identifier|^license) (?:the terms of )?(?:(?:\S+ ){1,8}?(?:or|and) )?(?:the |an? )?"
 )
 VERSION = r"(?: ?(?:version |v ?)?(\d(?:\.\d)?))?"
+ISSUED = r"(?:\d\d? )?[a-z]+ \d{4}"
 FOUNDATION = rf"(?: license)?(?: as published by the free software foundation)?(?: either)?{VERSION}"
-COMMONS = r"(?:cc by|creative commons attribution)"
+# Web pages often give no more than the address of a Creative Commons licence.
+COMMONS = rf"(?:{GRANT}(?:cc by|creative commons attribution)|creativecommons org licenses by)"
 NON_COMMERCIAL, SHARE_ALIKE, NO_DERIVATIVES = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 COMMONS_END = rf"(?!{NON_COMMERCIAL}\b|{SHARE_ALIKE}\b|{NO_DERIVATIVES}\b)(?: license)?(?: (\d\.\d))?"
 
@@ -33,13 +35,21 @@ SENTENCES = {
     "isc-notice": rf"{GRANT}isc",
     "bsd-2-notice": rf"{GRANT}(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd-3-notice": rf"{GRANT}(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)",
-    "cc-by-notice": rf"{GRANT}{COMMONS}{COMMONS_END}",
-    "cc-by-sa-notice": rf"{GRANT}{COMMONS}{SHARE_ALIKE}{COMMONS_END}",
-    "cc-by-nd-notice": rf"{GRANT}{COMMONS}{NO_DERIVATIVES}{COMMONS_END}",
-    "cc-by-nc-notice": rf"{GRANT}{COMMONS}{NON_COMMERCIAL}{COMMONS_END}",
-    "cc-by-nc-sa-notice": rf"{GRANT}{COMMONS}{NON_COMMERCIAL}{SHARE_ALIKE}{COMMONS_END}",
-    "cc-by-nc-nd-notice": rf"{GRANT}{COMMONS}{NON_COMMERCIAL}{NO_DERIVATIVES}{COMMONS_END}",
-    "cc0-notice": rf"{GRANT}(?:cc0|creative commons (?:cc0|zero))",
+    "cc-by-notice": rf"{COMMONS}{COMMONS_END}",
+    "cc-by-sa-notice": rf"{COMMONS}{SHARE_ALIKE}{COMMONS_END}",
+    "cc-by-nd-notice": rf"{COMMONS}{NO_DERIVATIVES}{COMMONS_END}",
+    "cc-by-nc-notice": rf"{COMMONS}{NON_COMMERCIAL}{COMMONS_END}",
+    "cc-by-nc-sa-notice": rf"{COMMONS}{NON_COMMERCIAL}{SHARE_ALIKE}{COMMONS_END}",
+    "cc-by-nc-nd-notice": rf"{COMMONS}{NON_COMMERCIAL}{NO_DERIVATIVES}{COMMONS_END}",
+    "cc0-notice": rf"{GRANT}(?:cc0|creative commons (?:cc0|zero))|creativecommons org publicdomain zero",
+    "gpl-title": rf"gnu general public license{VERSION} {ISSUED}",
+    "lgpl-title": rf"gnu (?:lesser|library) general public license{VERSION} {ISSUED}",
+    "agpl-title": rf"gnu affero general public license{VERSION} {ISSUED}",
+    "gnu-verbatim": r"everyone is permitted to copy and distribute verbatim copies of this license document",
+    "gnu-enclosed": r"you should have received a copy of the gnu (?:\S+ )?general public license",
+    "apache-title": rf"apache license{VERSION} {ISSUED}",
+    "apache-terms": r"terms and conditions for use reproduction and distribution",
+    "cc0-waiver": r"affirmer hereby overtly fully permanently irrevocably and unconditionally waives",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "dedication": r"(?:is|are|been|hereby) (?:(?:placed|released|dedicated) )?(?:in|into|to) the public domain",
     "mit-permission": r"permission is hereby granted free of charge to any person obtaining a copy",
@@ -60,25 +70,34 @@ SENTENCES = {
 # Every known sentence has one of these in it. Texts and sentences without any are passed over.
 CUES = (
     "licen", "copyright", "reserved", "permission", "redistribution", "warrant", "advertising", "endorse",
-    "misrepresented", "domain", "under", "governed", "subject",
+    "misrepresented", "domain", "under", "governed", "subject", "reproduction", "affirmer",
 )
 
 
 class Rule(NamedTuple):
-    """A licence, with ``{}`` where its version goes; what it allows; and its sentences in order."""
+    """A licence, with ``{}`` where its version goes; what it allows; and its sentences in order.
+
+    Sentences that follow these and are ``quoted`` belong to the licence's own text, so they grant nothing.
+    """
 
     license: str
     terms: str
     sentences: tuple[str, ...]
+    quoted: tuple[str, ...] = ()
 
 
 # What a licence allows, from the freest to the strictest.
 TERMS = ("public-domain", "permissive", "copyleft", "restricted")
 
 BSD = ("bsd-permission", "bsd-source", "bsd-binary")
+GNU_OPENING = ("copyright", "gnu-verbatim")
+GNU_QUOTED = ("gpl-notice", "lgpl-notice", "agpl-notice", "or-later", "as-is", "copyright")
 
 # Rules are tried in this order and use up their sentences, so a longer rule must precede those that it contains.
 RULES = (
+    Rule("AGPL{}", "copyleft", ("agpl-title", *GNU_OPENING), GNU_QUOTED),
+    Rule("LGPL{}", "copyleft", ("lgpl-title", *GNU_OPENING), GNU_QUOTED),
+    Rule("GPL{}", "copyleft", ("gpl-title", *GNU_OPENING), GNU_QUOTED),
     Rule("AGPL{}-or-later", "copyleft", ("agpl-notice", "or-later")),
     Rule("AGPL{}", "copyleft", ("agpl-notice",)),
     Rule("LGPL{}-or-later", "copyleft", ("lgpl-notice", "or-later")),
@@ -87,6 +106,7 @@ RULES = (
     Rule("GPL{}", "copyleft", ("gpl-notice",)),
     Rule("MPL{}", "copyleft", ("mpl-notice",)),
     Rule("EPL{}", "copyleft", ("epl-notice",)),
+    Rule("Apache{}", "permissive", ("apache-title", "apache-terms")),
     Rule("Apache{}", "permissive", ("apache-notice",)),
     Rule("BSD-4-Clause", "permissive", (*BSD, "bsd-advertising", "bsd-endorsement")),
     Rule("BSD-3-Clause", "permissive", (*BSD, "bsd-endorsement")),
@@ -106,6 +126,7 @@ RULES = (
     Rule("CC-BY-NC-SA{}", "restricted", ("cc-by-nc-sa-notice",)),
     Rule("CC-BY-NC-ND{}", "restricted", ("cc-by-nc-nd-notice",)),
     Rule("CC0-1.0", "public-domain", ("cc0-notice",)),
+    Rule("CC0-1.0", "public-domain", ("cc0-waiver",)),
     Rule("Unlicense", "public-domain", ("unlicense",)),
     Rule("LicenseRef-Public-Domain", "public-domain", ("dedication",)),
 )

@@ -63,6 +63,8 @@ def _with_rules_applied(sequence: Column) -> Column:
     """Replace each run of sentences that a rule describes by ``<licence:terms>``."""
     for rule in RULES:
         run = rf" (?:\{UNKNOWN} ){{0,{GAP_SENTENCES}}}".join(rf"{name}=(\S*)" for name in rule.sentences)
+        if rule.quoted:
+            run += rf"(?: \{UNKNOWN}| (?:{'|'.join(rule.quoted)})=\S*)*+"
         sequence = F.regexp_replace(sequence, rf"(?<!\S){run}", f"<{rule.license.format('$1')}:{rule.terms}>")
     return sequence
 
