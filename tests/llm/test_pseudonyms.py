@@ -112,3 +112,17 @@ def test_the_key_undoes_it(spark, rewritten):
 
 def test_no_documents(spark):
     assert collected(pseudonymize(documents(spark, []), "a test key")) == []
+
+
+def test_a_day_in_words_gets_the_pseudonym_that_it_has_in_figures(spark):
+    def spelt(date):
+        return f"{date:%Y-%m-%d}, {date:%Y/%m/%d}, {date.day} {date:%B %Y} or {date:%B} {date.day}, {date.year}."
+
+    texts = [spelt(datetime(1901 + 16 * month, month, 1 + 5 * month % 28)) for month in range(1, 13)]
+    impossible = "30 February 2020, April 31, 1999, May 5, 1850 and May 2020"
+    changed = pseudonymize(documents(spark, enumerate([impossible, *texts])), "key")
+    rows = sorted(changed.select("doc_id", "text").collect())
+    assert [row.text for row in rows] == [impossible, *(spelt(day(row.text[:10])) for row in rows[1:])]
+    assert len({row.text for row in rows} - set(texts)) == len(rows)
+    restored = sorted(reidentify(documents(spark, rows), "key").select("doc_id", "text").collect())
+    assert [row.text for row in restored] == [impossible, *texts]

@@ -22,6 +22,8 @@ DIGIT = "[0-9]"
 # Dates are permuted among the 73,049 days of the years 1900 to 2099, as two numbers below these factors of that count.
 FIRST_DAY, DAY_RADICES = "1900-01-01", (17, 4297)
 
+MONTHS = "January February March April May June July August September October November December".split()
+
 
 class Format(NamedTuple):
     kind: str
@@ -103,11 +105,17 @@ def _ipv4(text: Column, permute: Permute) -> Column:
     return F.array_join(F.zip_with(numbers, lowest, lambda number, low: (number + low).cast("string")), ".")
 
 
+def _year_month_day(layout: str, text: Column) -> list[Column]:
+    if "MMMM" not in layout:
+        return [F.substring(text, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd")]
+    year, month, day = (F.regexp_extract(text, field, 0) for field in (r"\d{4}", "[A-Z][a-z]+", r"\d+"))
+    return [year, F.array_position(F.lit(MONTHS), month).cast("string"), day]
+
+
 def _date(layout: str, text: Column, permute: Permute) -> Column:
     """A day gets the same pseudonym in every layout."""
     major, minor = DAY_RADICES
-    fields = (F.substring(text, layout.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-    day = F.datediff(F.concat_ws("-", *fields).try_cast("date"), F.lit(FIRST_DAY))
+    day = F.datediff(F.concat_ws("-", *_year_month_day(layout, text)).try_cast("date"), F.lit(FIRST_DAY))
 
     def written(parts: Column) -> Column:
         return F.date_format(F.date_add(F.lit(FIRST_DAY), (parts[0] * minor + parts[1]).cast("int")), layout)
@@ -132,6 +140,7 @@ def _email(text: Column, permute: Permute) -> Column:
 def formats(day_first: bool = False) -> list[Format]:
     """All formats, in the order in which they are tried. ``day_first`` says how to read dates with slashes."""
     octet = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+    month = f"(?:{'|'.join(MONTHS)})"
     return [
         Format("email", r"[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
         Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)", _iban),
@@ -143,4 +152,7 @@ def formats(day_first: bool = False) -> list[Format]:
         Format("date", r"\d{4}-\d\d-\d\d", partial(_date, "yyyy-MM-dd")),
         Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dd.MM.yyyy")),
         Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "dd/MM/yyyy" if day_first else "MM/dd/yyyy")),
+        Format("date", r"\d{4}/\d\d/\d\d", partial(_date, "yyyy/MM/dd")),
+        Format("date", rf"[1-9]\d? {month} \d{{4}}", partial(_date, "d MMMM yyyy")),
+        Format("date", rf"{month} [1-9]\d?, \d{{4}}", partial(_date, "MMMM d, yyyy")),
     ]

@@ -53,8 +53,9 @@ def pseudonymize(docs: DataFrame, key: str, day_first: bool = False) -> DataFram
     """Every row with pseudonyms in its ``text``, and the kinds of the values ``replaced``, in order.
 
     Card numbers, IBANs, social security numbers, IPv4 addresses, phone numbers, dates and email addresses become
-    other valid ones of the same length and layout. What fails its check (a wrong check digit, the 30th of February)
-    stays, as does everything else. Where two formats fit at one place, the earlier of ``formats`` wins.
+    other valid ones of the same layout and, unless they name a month, the same length. What fails its check (a wrong
+    check digit, the 30th of February) stays, as does everything else. Where two formats fit at one place, the earlier
+    of ``formats`` wins.
 
     A null text stays null, an empty one empty, and a very long one is rewritten to its end. Each row is rewritten
     by itself, whatever its id, so repeated rows stay equal. An empty table gives no rows. Other columns stay as they
