@@ -8,42 +8,66 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import DAY, HOUR
 from timepoint.operators.calendar import service_dates
 from timepoint.operators.relational import filled
-from timepoint.operators.skew import spread
-from timepoint.scratch import pin
+from timepoint.operators.skew import portioned
+from timepoint.scratch import pin, pin_measured
+
+
+def _day_kinds(shifts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """For each ``pattern``, the ``days`` on which the same of its ``shifts`` run. The first names their ``kind``."""
+    services = shifts.select("pattern", "shift").distinct().withColumn("service_id", F.explode("shift.services"))
+    dated = services.join(service_dates(calendar), "service_id")
+    running = dated.selectExpr("pattern", "shift", "unix_date(service_date) + shift.nights AS day").distinct()
+    days = running.groupBy("pattern", "day").agg(F.sort_array(F.collect_list("shift")).alias("shifts"))
+    return days.groupBy("pattern", "shifts").agg(F.min("day").alias("kind"), F.collect_list("day").alias("days"))
 
 
 def vehicle_needs(fact: DataFrame, trips: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each route's runs, vehicle hours and first peak over the whole calendar; the network's under a null route.
 
-    Trips that run on the same services are merged by second before the dates multiply them. The running total is
-    kept for each day by itself, which has 86,400 seconds at most, and is then carried from day to day.
+    A *shift* is the starts and ends that have the same services and lie equally many nights after the service day.
+    Days on which a route runs the same shifts are of one kind, and the running total is worked out once per kind.
+    Only its peak and its balance are repeated for each date, to be carried from day to day.
     """
     spans = fact.groupBy("trip_id").agg(F.min("departure_sec").alias("start"), F.max("arrival_sec").alias("end"))
-    listed = filled(trips, "trip_id", "route_id").withColumn("route_id", F.explode(F.array("route_id", F.lit(None))))
+    # Each listing starts and ends once for its route and once for the network.
+    most_moments = 4 * trips.count()
+    listed = portioned(filled(trips, "trip_id", "route_id"), ["trip_id"], most_moments)
+    listed = listed.withColumn("route_id", F.explode(F.array("route_id", F.lit(None))))
     listed = listed.groupBy("trip_id", "route_id").agg(F.sort_array(F.collect_set("service_id")).alias("services"))
-    moments = listed.join(spans.where("start < end"), "trip_id").selectExpr(
-        "route_id", "services", "stack(2, start, 1, 1, end - start, end, -1, 0, 0L) AS (sec, change, runs, seconds)"
+    ends = listed.join(spans.where("start < end"), "trip_id").selectExpr(
+        "route_id", "services", "stack(2, start, 1, 1, end - start, end, -1, 0, 0L) AS (moment, change, runs, seconds)"
+    )
+    # In a struct, the network's null route joins like any other.
+    ends = ends.selectExpr(
+        "*", "struct(route_id) AS route", f"struct(services, moment div {DAY} nights) shift", f"moment % {DAY} AS sec"
     )
     sums = [F.sum(name).alias(name) for name in ("change", "runs", "seconds")]
-    moments = pin(moments.groupBy("route_id", "services", "sec").agg(*sums))
+    moments = pin(portioned(ends, ["route", "shift"], most_moments).groupBy("route", "shift", "sec").agg(*sums))
 
-    combinations = moments.select("services").distinct().withColumn("service_id", F.explode("services"))
-    dates = pin(combinations.join(service_dates(calendar), "service_id").select("services", "service_date").distinct())
-    dated = spread(moments, ["route_id", "sec"]).join(dates, "services")
-    dated = dated.withColumns({"day": F.expr(f"unix_date(service_date) + sec div {DAY}"), "sec": F.col("sec") % DAY})
-    seconds = dated.groupBy("route_id", "day", "sec").agg(*sums)
+    # Routes with the same shifts share their kinds of day. Should two patterns collide, the kinds are only finer.
+    pattern = F.bit_xor(F.xxhash64("shift")).over(Window.partitionBy("route"))
+    shifts = pin(moments.groupBy("route", "shift").count().withColumn("pattern", pattern))
+    kinds = pin(_day_kinds(shifts, calendar))
+    running = kinds.selectExpr("pattern", "kind", "size(days) AS dates", "explode(shifts) AS shift")
+    running, rows = pin_measured(shifts.join(running, ["pattern", "shift"]), secs=F.sum("count"), days=F.sum("dates"))
 
-    level = F.sum("change").over(Window.partitionBy("route_id", "day").orderBy("sec"))
+    kind = ["route", "pattern", "kind"]
+    seconds = portioned(moments.join(running, ["route", "shift"]), kind, rows["secs"] or 0)
+    level = F.sum("change").over(Window.partitionBy(*kind).orderBy("sec"))
+    levels = seconds.groupBy(*kind, "sec").agg(*sums).withColumn("level", level)
     first_peak = F.max_by("sec", F.expr(f"level * {DAY} - sec")).alias("sec")
-    days = seconds.withColumn("level", level).groupBy("route_id", "day").agg(*sums, F.max("level"), first_peak)
-    overnight = F.sum("change").over(Window.partitionBy("route_id").orderBy("day")) - F.col("change")
-    peak = F.expr("min(struct(-vehicles AS lack, day, sec)) AS peak")
-    routes = days.withColumn("vehicles", overnight + F.col("max(level)")).groupBy("route_id").agg(*sums, peak)
+    profiles = levels.groupBy(*kind).agg(*sums, F.max("level"), first_peak).join(kinds, ["pattern", "kind"])
+    days = portioned(profiles, ["route"], rows["days"] or 0).withColumn("day", F.explode("days"))
+    overnight = F.sum("change").over(Window.partitionBy("route").orderBy("day")) - F.col("change")
+    # No two days are 2**32 apart, so this prefers more vehicles, and then the earlier day.
+    merit = F.expr("shiftleft(vehicles, 32) - day")
+    peak = [F.max_by(name, merit).alias(name) for name in ("vehicles", "day", "sec")]
+    routes = days.withColumn("vehicles", overnight + F.col("max(level)")).groupBy("route").agg(*sums, *peak)
     return routes.selectExpr(
-        "route_id",
+        "route.route_id",
         "runs",
         f"seconds / {HOUR} AS vehicle_hours",
-        "-peak.lack AS peak_vehicles",
-        "date_from_unix_date(int(peak.day)) AS peak_date",
-        "int(peak.sec) AS peak_sec",
+        "vehicles AS peak_vehicles",
+        "date_from_unix_date(int(day)) AS peak_date",
+        "int(sec) AS peak_sec",
     )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.scratch import pin_measured
-from timepoint.settings import GROUP_ROWS, parallelism
+from timepoint.settings import GROUP_ROWS, TASK_ROWS, parallelism
 
 log = logging.getLogger(__name__)
 
@@ -108,3 +109,13 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     core, so that two heavy groups seldom share one.
     """
     return frame.repartition(3 * parallelism(frame.sparkSession), *keys)
+
+
+def portioned(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle by ``keys`` into as many tasks as work on about so many ``rows`` needs, and one per core at least.
+
+    Spark sizes tasks by compressed bytes, which puts millions of narrow rows in each. Sized by rows, the sorts and
+    aggregates that follow on these keys need no further shuffle, and no more memory as the table grows.
+    """
+    spark = frame.sparkSession
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS.get(spark))), *keys)

@@ -22,6 +22,9 @@ class Setting:
 # A key with more rows than this may be split over several tasks before it is put in order.
 GROUP_ROWS = Setting("spark.timepoint.groupRows", 250_000)
 
+# A step that holds all of a task's rows in memory gets one task for about so many rows.
+TASK_ROWS = Setting("spark.timepoint.taskRows", 500_000)
+
 # An island with more edges than this is never held by one task; it is searched by joins instead.
 ISLAND_EDGES = Setting("spark.timepoint.islandEdges", 4_000_000)
 
