@@ -11,10 +11,13 @@ import pytest
 from tests import brute_force
 from tests.comparing import rows_of
 from tests.feeds import clock, frame, read_rows, trip
+from timepoint import scratch
 from timepoint.operators import options, rides, runs
+from timepoint.operators.graph import connections
 from timepoint.operators.star import visit_facts
 from timepoint.plans import journeys
 from timepoint.plans.dataset import Dataset
+from timepoint.settings import GROUP_ROWS
 
 STOPS = "abcdefg"
 MONDAY = datetime(2025, 3, 3)
@@ -73,6 +76,27 @@ def test_earliest_arrival_through_faulty_overtaking_and_long_trips(spark, monkey
     assert rows_of(found, "request_id", "arrival_sec") == Counter(expected.items())
 
 
+def test_earliest_arrivals_are_carried_across_slices_of_the_timetable_by_several_parties(spark, configure, monkeypatch):
+    configure(GROUP_ROWS.key, 60)
+    monkeypatch.setattr(connections, "PARTY_SIZE", 50)
+    calls = random_calls(5, trips=20, length=6, faults=0.4) + overtaking_calls(5, trips=12)
+    searches = [(a, b, start) for a in STOPS for b in STOPS for start in range(0, 13000, 600)]
+    possible = brute_force.rides(calls)
+    expected = {n: brute_force.earliest_arrivals(possible, a, start).get(b) for n, (a, b, start) in enumerate(searches)}
+    found = rides.with_earliest_arrival(requests(spark, searches), facts(spark, calls))
+    assert rows_of(found, "request_id", "arrival_sec") == Counter(expected.items())
+
+
+def test_earliest_arrival_stores_no_row_for_each_request_and_stop_that_it_passes(spark, monkeypatch):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda *arguments: stored.append(store(*arguments)) or stored[-1])
+    calls = [("line", f"s{n}", n, 1000 + n, 1000 + n) for n in range(50)]
+    searches = [("s0", "s49", start) for start in range(100)]
+    found = rides.with_earliest_arrival(requests(spark, searches), facts(spark, calls))
+    assert rows_of(found, "arrival_sec") == {(1049,): 100}
+    assert max(table.count() for table, _ in stored) <= 2 * (len(calls) + len(searches))
+
+
 @pytest.fixture(scope="module")
 def town_rides(spark, messy_town):
     calls = Dataset(spark, messy_town).fact.drop("arrival_time", "departure_time", "hour_of_day")

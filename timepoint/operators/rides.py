@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.durations import exact_median
 from timepoint.functions.times import second_of_day
-from timepoint.operators.graph.rounds import Journeys
-from timepoint.operators.ordering import with_nearest
-from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.graph.connections import earliest_arrivals
+from timepoint.operators.ordering import with_nearest, with_neighbours
+from timepoint.operators.relational import distinct_filled, filled, with_suspects
 from timepoint.operators.routing import PAIR, by_stop_ids, moving_pairs
-from timepoint.operators.runs import departure_lookup, run_calls, usable_calls, with_runs
-from timepoint.operators.skew import lookup, spread
-from timepoint.scratch import pin, pin_measured
+from timepoint.operators.runs import paired_calls, usable_calls
+from timepoint.operators.skew import lookup, portioned, spread
+from timepoint.scratch import pin, pin_counted, pin_measured
 
 SEQUENCE_BITS = 32
 UNSIGNED_SEQUENCE = f"stop_sequence + {2 ** (SEQUENCE_BITS - 1)}L"
@@ -42,14 +42,19 @@ def _with_splits(calls: DataFrame, levels: Column) -> DataFrame:
     )
 
 
-def _runs_across_faults(in_runs: DataFrame) -> DataFrame:
+def _runs_across_faults(calls: DataFrame) -> DataFrame:
     """Further runs that allow exactly the rides across a call with a backward or doubled time.
 
     Each split that spans such a fault is a run: the departures of its earlier half and the arrivals of its later
     half, in order of time.
     """
-    trips = in_runs.groupBy("trip_id").agg(_levels().alias("levels"), F.some("faulty").alias("unsound"))
-    halves = _with_splits(in_runs.join(pin(trips.where("unsound")), "trip_id"), F.col("levels"))
+    suspects = pin(with_suspects(calls.drop("prev"), calls.where("faulty"), ["trip_id"]).where("suspect"))
+    trips = suspects.groupBy("trip_id").agg(
+        _levels().alias("levels"), F.some("faulty").alias("unsound"), F.count("*").alias("calls")
+    )
+    trips, measured = pin_measured(trips.where("unsound"), halves=F.expr("sum(levels * calls)"))
+    unsound = portioned(suspects.join(trips, "trip_id"), ["trip_id"], measured["halves"] or 0)
+    halves = _with_splits(unsound, F.col("levels"))
     leaving, arriving = F.expr("if(later, NULL, departure_sec)"), F.expr("if(later, arrival_sec, NULL)")
     splits = halves.groupBy("trip_id", "split").agg(
         F.some("faulty").alias("spans"), F.min(leaving).alias("opens"), F.max(arriving).alias("closes")
@@ -68,14 +73,43 @@ def _runs_across_faults(in_runs: DataFrame) -> DataFrame:
     )
 
 
+def _call(stop: str, arrival: str, departure: str, *place: str) -> Column:
+    """A call as connections see it. Where riders can't both get off and on again, it has an id ``aboard``."""
+    alights, boards = f"{arrival} IS NOT NULL", f"coalesce({departure} >= {arrival}, {departure} IS NOT NULL)"
+    reached = f"coalesce({arrival}, {departure})"
+    aboard = f"if({alights} AND {boards}, NULL, xxhash64({', '.join(place)}, {stop}, {reached}))"
+    return F.expr(
+        f"""struct({stop} AS stop, {reached} AS reached, greatest({arrival}, {departure}) AS leaves,
+            {alights} AS alights, {boards} AS boards, {aboard} AS aboard)"""
+    )
+
+
+def _connections(fact: DataFrame) -> DataFrame:
+    """The links between consecutive calls of every run, which chain up to exactly the rides that the trips allow."""
+    calls, count = pin_counted(paired_calls(fact))
+    along = calls.select(
+        _call("stop_id", "arrival_sec", "departure_sec", "trip_id", "stop_sequence").alias("here"),
+        _call("prev.stop_id", "prev.arrival_sec", "prev.departure_sec", "trip_id", "prev.stop_sequence").alias("prev"),
+    )
+    here = _call("stop", "arrival", "departure", "run", "position")
+    further = pin(_runs_across_faults(calls).drop("trip_id"))
+    across = with_neighbours(further, ["run"], ["position", "stop"], lambda run: {"prev": F.lag(here).over(run)})
+    links = along.unionByName(across.select(here.alias("here"), "prev")).selectExpr(
+        """stack(3,
+            prev.stop IS NOT NULL, prev.stop, prev.aboard, here.stop, here.aboard, prev.leaves, here.reached,
+            NOT here.alights, here.stop, bigint(NULL), here.stop, here.aboard, here.leaves, here.leaves,
+            NOT here.boards, here.stop, here.aboard, here.stop, bigint(NULL), here.reached, here.reached
+        ) AS (needed, source, source_call, target, target_call, departure, arrival)"""
+    )
+    by_edge = portioned(links.where("needed"), ["source", "target"], count)
+    leaving_together = by_edge.groupBy("source", "source_call", "target", "target_call", "departure")
+    return pin(leaving_together.agg(F.min("arrival").alias("arrival")).sortWithinPartitions("source", "target"))
+
+
 def with_earliest_arrival(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """Add when a rider who sets out at ``requested_at`` can arrive, waits included. Every trip is taken to run."""
-    in_runs = pin(with_runs(fact))
-    calls = pin(run_calls(in_runs).unionByName(_runs_across_faults(in_runs).distinct()))
-    departures = departure_lookup(calls, lambda rows: rows.selectExpr("*", "0 AS day", "0L AS shift"))
     timed = requests.withColumn("start", second_of_day("requested_at"))
-    journeys = Journeys.search(moving_pairs(timed, "start", "0 AS day"), calls, departures)
-    found = by_stop_ids(journeys.arrivals).groupBy(*PAIR, "start").agg(F.min("sec").alias("arrival"))
+    found = by_stop_ids(earliest_arrivals(_connections(fact), moving_pairs(timed, "start")))
     arrival = "if(origin_stop_id = dest_stop_id, start, arrival)"
     return timed.join(lookup(found), [*PAIR, "start"], "left").selectExpr(
         *requests.columns, "start AS start_sec", f"{arrival} AS arrival_sec", f"{arrival} - start AS journey_sec"
