@@ -8,7 +8,9 @@ from tests.comparing import UNSCALABLE, assert_same_table, database, physical_pl
 from tests.feeds import clock, write_tables
 from timepoint.operators.skew import SAMPLED_ROWS_AT_LIMIT
 from timepoint.plans.catalog import QUERIES
+from timepoint.plans.dataset import Dataset
 from timepoint.settings import GROUP_ROWS, TASK_ROWS
+from timepoint.sources.warehouse import Warehouse
 
 VISITS, ROWS_PER_TASK = 120, 5
 
@@ -65,3 +67,15 @@ def test_vehicles_are_counted_by_the_second_for_kinds_of_day_and_not_for_every_d
     plan = planned("peak_vehicle_need")
     assert not re.search(r"keys=\[[^]]*\bday#[^]]*\bsec#", plan)
     assert tasks(plan, "route") > 10
+
+
+def test_the_audit_compares_only_the_visits_of_trips_that_may_repeat_a_sequence(planned):
+    assert re.search(r"keys=\[single#", planned("feed_quality_audit"))
+
+
+def test_times_are_spelt_out_after_the_shuffle_to_buckets_and_odd_ones_stay_as_published(spark, suburb, tmp_path):
+    fact = Dataset(spark, suburb).fact
+    with watched_writes(UNSCALABLE) as plans:
+        stored = Warehouse.write(spark, {"fact_stop_times": fact}, str(tmp_path))
+    assert "AS arrival_time" in plans[0].partition("Exchange")[0]
+    assert_same_table(stored.tables["fact_stop_times"].toArrow(), fact.toArrow())

@@ -40,6 +40,12 @@ def service_seconds(time: str, strict: bool = False) -> Column:
     return value.otherwise(F.raise_error(F.format_string(f"Unreadable {time}: %s", time))) if strict else value
 
 
+def clock_text(seconds: str) -> Column:
+    """Service seconds in the usual spelling, ``HH:MM:SS``. That holds times below 100 hours only."""
+    parts = (f"{seconds} div {HOUR}", f"{seconds} div 60 % 60", f"{seconds} % 60")
+    return F.expr(" || ':' || ".join(f"lpad(string({part}), 2, '0')" for part in parts))
+
+
 def hour_of_day(seconds: str) -> Column:
     """The clock hour, 0 to 23, of a time in service seconds."""
     return (F.col(seconds) % DAY / HOUR).cast("int")

@@ -9,7 +9,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.relational import filled, union_all
+from timepoint.operators.relational import filled, union_all, with_suspects
+from timepoint.scratch import pin
 from timepoint.sources.schemas import FEED, Feed, conform
 
 REPORT = ("check_name", "table_name", "subject", "result")
@@ -22,6 +23,9 @@ KEYS = {
     "stop_times": ("trip_id", "stop_sequence"),
 }
 
+# A trip's sequence numbers are told apart by their remainders. A prime keeps those of any even spacing distinct.
+SEQUENCE_SLOTS = 251
+
 
 @dataclass(frozen=True)
 class Link:
@@ -171,25 +175,45 @@ def _link_names(link: Link) -> list[str]:
     return [f"'{link.child}' AS child_table", f"'{link.parent}' AS parent_table"]
 
 
-def link_integrity(feed: Feed) -> DataFrame:
-    """Per link, the number of distinct child keys and how many of them the parent lacks. Reads each table once."""
+def _link_tallies(feed: Feed) -> DataFrame:
+    """Per ``link``, the ``count`` of keys by whether they are ``used`` and ``unlisted``. Reads each table once.
+
+    A trip that may have a sequence number twice is counted by itself, and named as ``repeating``.
+    """
     links = _links_of(feed)
 
     def mentions(name: str) -> DataFrame:
         own = {number: link for number, link in enumerate(links) if name in (link.child, link.parent)}
-        rows = ", ".join(f"{n}, {link.column}, {name == link.child}, {link.optional}" for n, link in own.items())
-        table = _columns(feed, name, *(link.column for link in own.values()))
-        return table.selectExpr(f"stack({len(own)}, {rows}) AS (link, key, used, optional)")
+        sequence = {"trip_id": "stop_sequence"} if name == "stop_times" else {}
+        rows = ", ".join(
+            f"{n}, {link.column}, {name == link.child}, {link.optional}, {sequence.get(link.column, 'int(NULL)')}"
+            for n, link in own.items()
+        )
+        table = _columns(feed, name, *(link.column for link in own.values()), *sequence.values())
+        return table.selectExpr(f"stack({len(own)}, {rows}) AS (link, key, used, optional, sequence)")
+
+    named = union_all(map(mentions, dict.fromkeys(name for link in links for name in (link.child, link.parent))))
+    slotted = named.where("key IS NOT NULL OR NOT optional").withColumn("slot", F.pmod("sequence", SEQUENCE_SLOTS))
+    words = range(SEQUENCE_SLOTS // 64 + 1)
+    taken = " + ".join(f"bit_count(bit_or(if(slot div 64 = {word}, shiftleft(1L, slot % 64), 0)))" for word in words)
+    keys = slotted.groupBy("link", "key").agg(
+        F.some("used").alias("used"), F.every("used").alias("unlisted"), F.expr(f"count(slot) > {taken} AS repeats")
+    )
+    return keys.groupBy("link", "used", "unlisted", F.expr("if(repeats, key, NULL) AS repeating")).count()
 
+
+def _link_counts(feed: Feed, tallies: DataFrame) -> DataFrame:
     def counts(number: int, link: Link) -> str:
-        used = f"link = {number} AND used"
-        figures = (f"count_if({used}) AS child_keys", f"count_if({used} AND unlisted) AS orphan_keys")
+        keys = f"coalesce(sum(count) FILTER (WHERE link = {number} AND {{}}), 0)".format
+        figures = (f"{keys('used')} AS child_keys", f"{keys('used AND unlisted')} AS orphan_keys")
         return f"struct({', '.join((*_link_names(link), f"'{link.column}' AS key_column", *figures))})"
 
-    named = union_all(map(mentions, dict.fromkeys(name for link in links for name in (link.child, link.parent))))
-    keys = named.where("key IS NOT NULL OR NOT optional").groupBy("link", "key")
-    keys = keys.agg(F.some("used").alias("used"), F.every("used").alias("unlisted"))
-    return keys.selectExpr(f"inline(array({', '.join(counts(*numbered) for numbered in enumerate(links))}))")
+    return tallies.selectExpr(f"inline(array({', '.join(counts(*link) for link in enumerate(_links_of(feed)))}))")
+
+
+def link_integrity(feed: Feed) -> DataFrame:
+    """Per link, the number of distinct child keys and how many of them the parent lacks. Reads each table once."""
+    return _link_counts(feed, _link_tallies(feed))
 
 
 def orphan_keys(feed: Feed) -> DataFrame:
@@ -239,8 +263,11 @@ def _findings(check: DataFrame, *findings: str, more: str = "array()") -> DataFr
     return check.selectExpr(f"inline(concat(array({', '.join(map(_finding, findings))}), {more}))")
 
 
-def _table_findings(name: str, table: DataFrame) -> DataFrame:
-    """All findings on one table, from one pass: whole rows are grouped once, and those groups rolled up by key."""
+def _table_findings(name: str, table: DataFrame, repeating: DataFrame) -> DataFrame:
+    """All findings on one table, from one pass: whole rows are grouped once, and those groups rolled up by key.
+
+    A visit with a whole key, of a trip that isn't ``repeating``, is ``single``: it is counted without being shuffled.
+    """
     key = KEYS.get(name, ())
     plain, slots = _by_position(table), {column: f"c{place}" for place, column in enumerate(table.columns)}
 
@@ -248,19 +275,26 @@ def _table_findings(name: str, table: DataFrame) -> DataFrame:
         return f"try_cast({slots.get(column, 'NULL')} AS {FEED[name][column]})"
 
     # Each measure is a function that can be applied again to its own results, and what it is first applied to.
-    measures = {"row_count": ("sum", "count"), "versions": ("sum", "least(count, 1)")}
-    measures |= {f"{slot}_nulls": ("sum", f"if({slot} IS NULL, count, 0)") for slot in plain.columns}
+    measures = {"row_count": ("sum", "count"), "versions": ("sum", "if(single, count, 1)")}
+    measures |= {f"{slot}_nulls": ("sum", f"if({slot}_null, count, 0)") for slot in plain.columns}
     results = {("rows", ""): "nvl(row_count, 0)", ("duplicate_rows", ""): "nvl(row_count - versions, 0)"}
     results |= {("nulls", column): f"{slot}_nulls" for column, slot in slots.items()}
     for end, axis in product(("min", "max"), ("stop_lat", "stop_lon") if name == "stops" else ()):
         measures[f"{end}_{axis}"], results[end, axis] = (end, standard(axis)), f"{end}_{axis}"
 
-    groups = plain.groupBy(*plain.columns).count()
+    rows = plain.withColumn("single", F.lit(False))
+    if name == "stop_times":
+        marked = with_suspects(plain.withColumn("trip", F.expr(standard("trip_id"))), repeating.toDF("trip"), ["trip"])
+        keyed = f"trip IS NOT NULL AND {standard('stop_sequence')} IS NOT NULL"
+        rows = marked.withColumn("single", F.expr(f"{keyed} AND NOT suspect"))
+    values = [f"if(single, NULL, {slot}) AS {slot}" for slot in plain.columns]
+    compared = rows.selectExpr("single", *values, *(f"{slot} IS NULL AS {slot}_null" for slot in plain.columns))
+    groups = compared.groupBy(*compared.columns).count()
     totals = [F.expr(f"{function}({value}) AS {measure}") for measure, (function, value) in measures.items()]
     if key:
-        groups = groups.groupBy(*(F.expr(f"{standard(column)} AS {column}") for column in key)).agg(*totals)
+        groups = groups.groupBy("single", *(F.expr(f"{standard(column)} AS {column}") for column in key)).agg(*totals)
         totals = [F.expr(f"{function}({measure}) AS {measure}") for measure, (function, _) in measures.items()]
-        totals += [F.expr("count_if(row_count > 0) AS keys"), F.count(key[0]).alias("ids")]
+        totals += [F.expr("nvl(sum(if(single, row_count, 1)), 0) AS keys"), F.count(key[0]).alias("ids")]
         results["duplicate_keys", ",".join(key)] = "nvl(row_count, 0) - keys"
     if len(key) == 1:
         results["distinct_ids", ""] = "ids"
@@ -272,8 +306,10 @@ def _table_findings(name: str, table: DataFrame) -> DataFrame:
 def quality_report(feed: Feed) -> DataFrame:
     """Every check as one table of findings. Each table is read twice at most: once whole, and once for its links."""
     counts = "stack(2, 'child_keys', child_keys, 'orphan_keys', orphan_keys) AS (check_name, result)"
-    links = link_integrity(feed).selectExpr(counts, "child_table AS table_name", "key_column AS subject")
-    findings = union_all([*(_table_findings(*named) for named in _published(feed).items()), links])
+    tallies = pin(_link_tallies(feed))
+    links = _link_counts(feed, tallies).selectExpr(counts, "child_table AS table_name", "key_column AS subject")
+    repeating = filled(tallies, "repeating").select("repeating")
+    findings = union_all([*(_table_findings(*named, repeating) for named in _published(feed).items()), links])
 
     # There are a few findings for each column, so one row can hold them while the last is derived from the others.
     result = "max(result) FILTER (WHERE check_name = '{}' AND table_name = '{}')".format

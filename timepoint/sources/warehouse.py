@@ -20,6 +20,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.functions.times import clock_text
 from timepoint.operators.relational import union_all
 from timepoint.operators.skew import profile_keys, thinned
 from timepoint.scratch import run_together
@@ -34,16 +35,27 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's sort ``order``, whether it's bucketed by the first of those columns, and other ``lookups``."""
+    """A table's sort ``order``, whether it's bucketed by the first of those columns, and other ``lookups``.
+
+    ``times`` pairs each column that holds a time as text with the one that holds its seconds.
+    """
 
     order: tuple[str, ...]
     bucketed: bool = False
     lookups: tuple[str, ...] = ()
+    times: tuple[tuple[str, str], ...] = ()
 
     @property
-    def options(self) -> dict[str, bool]:
+    def options(self) -> dict[str, bool | str]:
         filters = {f"parquet.bloom.filter.enabled#{column}": True for column in self.lookups}
-        return {**filters, "parquet.bloom.filter.adaptive.enabled": True}
+        return {**filters, "parquet.bloom.filter.adaptive.enabled": True, "compression": "zstd"}
+
+    def in_buckets(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """Shuffle rows to their buckets. Times travel as text only where their seconds don't spell them."""
+        usual = {text: clock_text(seconds) for text, seconds in self.times}
+        odd = {text: F.when(~F.col(text).eqNullSafe(spelt), F.struct(text)) for text, spelt in usual.items()}
+        restored = {text: F.when(F.isnull(text), spelt).otherwise(F.col(text)[text]) for text, spelt in usual.items()}
+        return rows.withColumns(odd).repartition(buckets, self.order[0]).withColumns(restored)
 
 
 LAYOUTS = {
@@ -51,7 +63,12 @@ LAYOUTS = {
     "dim_routes": Layout(("route_id",)),
     "dim_calendar": Layout(("service_id",)),
     "dim_trips": Layout(("trip_id",), bucketed=True, lookups=("route_id",)),
-    "fact_stop_times": Layout(("trip_id", "stop_sequence"), bucketed=True, lookups=("stop_id",)),
+    "fact_stop_times": Layout(
+        ("trip_id", "stop_sequence"),
+        bucketed=True,
+        lookups=("stop_id",),
+        times=(("arrival_time", "arrival_sec"), ("departure_time", "departure_sec")),
+    ),
 }
 
 
@@ -137,7 +154,7 @@ class Warehouse:
         layout, buckets, path = LAYOUTS[name], self.build.buckets, self._path(part)
         key = layout.order[0]
         if _is_bucketed(part):
-            writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*layout.order)
+            writer = layout.in_buckets(rows, buckets).write.bucketBy(buckets, key).sortBy(*layout.order)
             with _catalog_entry(self.spark, name) as entry:
                 writer.saveAsTable(entry, "parquet", "overwrite", path=path, **layout.options)
         else:
