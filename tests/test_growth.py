@@ -79,3 +79,7 @@ def test_times_are_spelt_out_after_the_shuffle_to_buckets_and_odd_ones_stay_as_p
         stored = Warehouse.write(spark, {"fact_stop_times": fact}, str(tmp_path))
     assert "AS arrival_time" in plans[0].partition("Exchange")[0]
     assert_same_table(stored.tables["fact_stop_times"].toArrow(), fact.toArrow())
+
+
+def test_the_trips_of_each_shape_and_stop_are_counted_in_bounded_tasks(planned):
+    assert tasks(planned("stop_shape_offsets"), "trip_id") >= VISITS / ROWS_PER_TASK

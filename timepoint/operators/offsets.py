@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from timepoint.functions.geo import EARTH_RADIUS_M, space_coordinates
 from timepoint.operators.coverage import POINT, shape_legs
 from timepoint.operators.ordering import numbered
-from timepoint.operators.relational import distinct_filled
-from timepoint.scratch import pin, pin_measured
+from timepoint.operators.relational import distinct_filled, filled
+from timepoint.operators.skew import portioned
+from timepoint.scratch import pin_counted, pin_measured
 
 # How many arcs, or smaller boxes, a box holds.
 BOX_SIZE = 64
@@ -88,13 +89,18 @@ def shape_offsets(stop_times: DataFrame, trips: DataFrame, located: DataFrame, s
     legs = shape_legs(shapes).withColumn("next", F.coalesce("next", F.struct(*POINT)))
     arcs = numbered(legs.distinct(), POINT, "arc", by=["shape_id"]).withColumn("arc", F.col("arc") - 1)
     arcs = _placed(_placed(arcs, "start", "lat", "lon"), "end", "next.lat", "next.lon")
-    arcs, longest = pin_measured(arcs.select("shape_id", "arc", *START, *END), last=F.max("arc"))
-
-    calls = stop_times.join(distinct_filled(trips, "trip_id", "shape_id"), "trip_id")
-    served = calls.groupBy("shape_id", "stop_id").agg(F.count_distinct("trip_id").alias("trip_count"))
-    stops = pin(_placed(served.join(located, "stop_id"), "stop", "lat", "lon")).selectExpr("*", "0L AS box")
-    levels = next(level for level in range(64) if (longest["last"] or 0) < BOX_SIZE ** (level + 1))
+    arcs, measured = pin_measured(arcs.select("shape_id", "arc", *START, *END), last=F.max("arc"), arcs=F.count("*"))
+
+    visits = filled(stop_times, "trip_id", "stop_id").select("trip_id", "stop_id")
+    calls = portioned(visits, ["trip_id"], stop_times.count()).distinct()
+    shaped = calls.join(distinct_filled(trips, "trip_id", "shape_id"), "trip_id")
+    served = shaped.groupBy("shape_id", "stop_id").agg(F.count("*").alias("trip_count"))
+    stops, count = pin_counted(_placed(served.join(located, "stop_id"), "stop", "lat", "lon"))
+    stops = stops.selectExpr("*", "0L AS box")
+    levels = next(level for level in range(64) if (measured["last"] or 0) < BOX_SIZE ** (level + 1))
     for level in range(levels, 0, -1):
         stops = _narrowed(stops, arcs, BOX_SIZE**level)
-    near = stops.join(arcs.withColumn("box", F.expr(f"arc div {BOX_SIZE}")), ["shape_id", "box"])
+    box, rows = ["shape_id", "box"], count + measured["arcs"]
+    boxed = arcs.withColumn("box", F.expr(f"arc div {BOX_SIZE}"))
+    near = portioned(stops, box, rows).join(portioned(boxed, box, rows), box)
     return near.groupBy(*served.columns).agg(F.min(F.expr(_distance_to_arc())).alias("offset_m"))
