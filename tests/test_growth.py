@@ -83,3 +83,11 @@ def test_times_are_spelt_out_after_the_shuffle_to_buckets_and_odd_ones_stay_as_p
 
 def test_the_trips_of_each_shape_and_stop_are_counted_in_bounded_tasks(planned):
     assert tasks(planned("stop_shape_offsets"), "trip_id") >= VISITS / ROWS_PER_TASK
+
+
+def visits_carry_names(plan):
+    return any("arrival_sec#" in step and "route_long_name#" in step for step in plan.splitlines())
+
+
+def test_visits_are_ranked_by_weekday_without_their_routes_names(planned):
+    assert not visits_carry_names(planned("route_risk_by_weekday"))

@@ -40,19 +40,16 @@ def peak_arrivals(
 
     By default all of a route's peak arrivals at a stop form one series, so the break between the last morning
     bus and the first evening bus is a headway too. ``split_peaks`` measures each peak on its own, and ``by``
-    names columns of ``routed`` that separate the series further.
+    names columns of ``routed`` that separate the series further. Its other columns order equal arrivals.
     """
-
-    def visits(rows: DataFrame) -> DataFrame:
-        found = peak_visits(rows, routed, peaks)
-        return found.withColumn("peak", peak_window("arrival_sec", peaks)) if split_peaks else found
-
+    visits = pin(peak_visits(fact, routed, peaks))
+    keys = ["route_id", "stop_id", *by, *(["peak"] if split_peaks else [])]
     arrivals = with_neighbours(
-        visits(fact),
-        ["route_id", "stop_id", *by, *(["peak"] if split_peaks else [])],
-        nulls_last("arrival_sec", "trip_id", "route_short_name", "route_long_name"),
+        visits.withColumn("peak", peak_window("arrival_sec", peaks)) if split_peaks else visits,
+        keys,
+        nulls_last("arrival_sec", "trip_id", *routed.drop("trip_id", *keys).columns),
         lambda series: {"prev_arrival": F.when(F.col("stop_id").isNotNull(), F.lag("arrival_sec").over(series))},
-        sample=visits(thinned(fact)),
+        together=["route_id"],
     )
     return arrivals.drop("peak").withColumn("headway_min", F.expr("(arrival_sec - prev_arrival) / 60"))
 

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from timepoint.operators.skew import hot_keys, lookup, thinned
+from timepoint.operators.skew import lookup, portioned, profile_keys, thinned
 from timepoint.scratch import pin, pin_measured
 from timepoint.settings import GROUP_ROWS
 
@@ -65,10 +65,12 @@ def with_neighbours(
     order: Order,
     columns: Callable[[WindowSpec], dict[str, Column]],
     sample: DataFrame | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``columns`` that look one row back or ahead (``lag``, ``lead``) within each key's ordered rows.
 
-    Without keys the whole table is one group. ``sample`` is a cheaper stand-in for ``thinned(frame)``.
+    Without keys the whole table is one group. ``sample`` is a cheaper stand-in for ``thinned(frame)``. Rows that
+    agree in ``together``, some of the keys, share a task unless they are hot, so that they can be summed up there.
     """
 
     def whole(rows: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def with_neighbours(
         seen = lent.withColumns(columns(Window.partitionBy(*keys, "_slice").orderBy("_position")))
         return seen.where(F.col("_slice") == slice_at(0)).drop("_slice", "_position")
 
-    return _by_key_size(frame, keys, sample, whole, split)
+    return _by_key_size(frame, keys, sample, whole, split, together)
 
 
 def with_nearest(
@@ -135,10 +137,11 @@ def _by_key_size(
     sample: DataFrame | None,
     whole: Callable[[DataFrame], DataFrame],
     split: Callable[[DataFrame], DataFrame],
+    together: Sequence[str] = (),
 ) -> DataFrame:
     if not keys:
         return split(frame)
-    hot = hot_keys(thinned(frame) if sample is None else sample, keys)
-    if hot is None:
-        return whole(frame)
-    return whole(frame.where(~hot)).unionByName(split(frame.where(hot)))
+    count, hot = profile_keys(thinned(frame) if sample is None else sample, together or keys)
+    usual = frame if hot is None else frame.where(~hot)
+    done = whole(portioned(usual, together, count) if together else usual)
+    return done if hot is None else done.unionByName(split(frame.where(hot)))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.operators.headways import ROUTE
-from timepoint.operators.ordering import numbered
-from timepoint.operators.relational import distinct_filled, table_median
+from timepoint.operators.headways import ROUTE, peak_arrivals, routed_trips
+from timepoint.operators.ordering import nulls_last, numbered
+from timepoint.operators.relational import distinct_filled, filled, table_median
 from timepoint.operators.skew import lookup
 from timepoint.scratch import pin, pin_measured
 
@@ -26,13 +26,13 @@ SCORED_FROM = {"headway_score": "avg_headway_min", "variability_score": "headway
 MEASURES = ("crowding_risk_score", *SCORED_FROM)
 
 
-def route_totals(arrivals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def route_totals(arrivals: DataFrame, by: Sequence[str] = (), route: Sequence[str] = ROUTE) -> DataFrame:
     """Each route's peak arrivals and the statistics of its headways, pooled over its stops.
 
     Trips and stops count only through arrivals that have a headway, so a route's first trip is often missed.
     """
     follows = F.col("headway_min").isNotNull()
-    return arrivals.groupBy(*by, *ROUTE).agg(
+    return arrivals.groupBy(*by, *route).agg(
         F.count("*").alias("peak_visits"),
         F.count("headway_min").alias("headways"),
         F.avg("headway_min").alias("avg_headway_min"),
@@ -42,6 +42,21 @@ def route_totals(arrivals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def peak_totals(
+    fact: DataFrame, trips: DataFrame, routes: DataFrame, split_peaks: bool = False, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``route_totals`` of the visits' ``peak_arrivals``, where ``by`` names columns of ``trips``.
+
+    A route's names are far wider than a visit, so visits carry only their number and the totals get them back.
+    """
+    naming = ["route_id", "naming"]
+    number = F.dense_rank().over(Window.partitionBy("route_id").orderBy(*nulls_last(*ROUTE)))
+    named = filled(routes, "route_id").select(*ROUTE, number.alias("naming"))
+    arrivals = peak_arrivals(fact, routed_trips(trips, named, [*naming, *by]), split_peaks=split_peaks, by=by)
+    totals = route_totals(arrivals, by, naming)
+    return totals.join(named.distinct(), naming).select(*by, *ROUTE, *totals.drop(*by, *naming).columns)
+
+
 def _can_be_scored() -> Column:
     return F.expr(" AND ".join(["headways > 0", *(f"{column} IS NOT NULL" for column in ROUTE)]))
 

@@ -71,9 +71,7 @@ def route_risk_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """A ranking for each day of the week, so that weekday and weekend timetables aren't mixed."""
     data, day = Dataset(spark, folder), ["day_name"]
     trips = trips_by_weekday(data["trips"], data["calendar"])
-    routed = headways.routed_trips(trips, data["routes"], [*headways.ROUTE, *day])
-    arrivals = headways.peak_arrivals(data.fact, routed, by=day)
-    return risk.route_risk(risk.route_totals(arrivals, by=day), by=day)
+    return risk.route_risk(risk.peak_totals(data.fact, trips, data["routes"], by=day), by=day)
 
 
 def risk_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators.graph.network import Network
 from timepoint.operators.headways import peak_arrivals, routed_trips
-from timepoint.operators.risk import route_risk, route_totals
+from timepoint.operators.risk import peak_totals, route_risk
 from timepoint.operators.routing import PAIR
 from timepoint.operators.star import visit_facts
 from timepoint.operators.stop_graph import hops, stop_nodes, weighted_edges
@@ -54,7 +54,7 @@ class Dataset:
 
     @cached_property
     def risk(self) -> DataFrame:
-        return route_risk(route_totals(self.arrivals))
+        return route_risk(peak_totals(self.fact, self["trips"], self["routes"]))
 
     @cached_property
     def hops(self) -> DataFrame:
