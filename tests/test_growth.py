@@ -1,6 +1,7 @@
 """Steps whose shuffles or tasks could swell with the feed stay lean, and still give exact results."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -35,6 +36,10 @@ def suburb(tmp_path_factory):
         stops=[(n, f"s{n}", f"Stop {n}", 10 + n * n / 1000, 20.0) for n in range(VISITS) if n != 9],
         shapes=[("path", 10.0, 20.0, 1), ("path", 11.0, 20.0, 2)],
         calendar=[("daily", *[1] * 7, "20250301", "20251231"), ("weekend", *[0] * 5, 1, 1, "20250401", "20260131")],
+        stop_time_changes=[
+            (1, datetime(2025, 3, 1), "upsert", "t0", 0, "s0", "07:50:00", "07:50:00"),
+            (2, datetime(2025, 3, 2), "delete", "t1", 2),
+        ],
     )
 
 
@@ -91,3 +96,7 @@ def visits_carry_names(plan):
 
 def test_visits_are_ranked_by_weekday_without_their_routes_names(planned):
     assert not visits_carry_names(planned("route_risk_by_weekday"))
+
+
+def test_visits_are_ranked_before_and_after_changes_without_their_routes_names(planned):
+    assert not visits_carry_names(planned("risk_after_changes"))

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.jobs.corrections import GraphStore, VisitStore
 from timepoint.operators.changes import with_changes
-from timepoint.operators.headways import peak_arrivals
-from timepoint.operators.risk import risk_movement, route_risk, route_totals
+from timepoint.operators.risk import peak_totals, risk_movement, route_risk
 from timepoint.operators.star import visit_facts
 from timepoint.plans.dataset import Dataset
 from timepoint.scratch import new_folder, run_together
@@ -24,10 +23,10 @@ def timetable_change_merge(spark: SparkSession, folder: str, output: str | None
 def risk_after_changes(spark: SparkSession, folder: str) -> DataFrame:
     """How the corrections move each route's crowding score and rank."""
     data = Dataset(spark, folder)
-    published, routed = data["stop_times"], data.routed
+    published, trips, routes = data["stop_times"], data["trips"], data["routes"]
 
     def ranking(visits: DataFrame) -> DataFrame:
-        return route_risk(route_totals(peak_arrivals(visit_facts(visits), routed)))
+        return route_risk(peak_totals(visit_facts(visits), trips, routes))
 
     corrected = with_changes(published, data["stop_time_changes"])
     return risk_movement(*run_together(spark, [lambda: ranking(published), lambda: ranking(corrected)]))
