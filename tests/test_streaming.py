@@ -12,6 +12,7 @@ from timepoint.plans.dataset import Dataset
 from timepoint.scratch import pin_counted
 from timepoint.settings import GROUP_ROWS
 from timepoint.sources.batches import KeyedTable, latest_by, summed_by
+from timepoint.streaming import edges
 from timepoint.streaming.corrections import TimetableUpsert
 from timepoint.streaming.edges import EdgeWeights
 from timepoint.streaming.requests import EtaAnswers, RequestDemand
@@ -80,6 +81,15 @@ def test_a_late_visit_withdraws_the_hop_that_it_falls_into_even_on_a_hot_trip(sp
     assert deliver(job, [middle]) == [("a", "b", 1, 60), ("b", "c", 1, 240)]
 
 
+def test_edges_that_share_an_entry_of_the_state_keep_their_own_medians(spark, monkeypatch, folder, deliver):
+    monkeypatch.setattr(edges, "EDGE_GROUPS", 1)
+    job, (first, middle, last) = EdgeWeights(spark, folder), trip("t", "x@07:00:00 a@07:01:00 z@07:05:00")
+    others = trip("u", "a@08:00:00 z@08:00:45") + trip("v", "c@08:00:00 d@08:00:10")
+    assert deliver(job, [first, last, *others]) == [("a", "z", 1, 45), ("c", "d", 1, 10), ("x", "z", 1, 300)]
+    assert deliver(job, [middle]) == [("a", "z", 2, 142.5), ("c", "d", 1, 10), ("x", "a", 1, 60)]
+    assert spark.read.parquet(f"{folder}/medians/edges/batch=1").count() == 3
+
+
 def test_the_twentieth_batch_handles_no_more_rows_than_the_second(spark, configure, tmp_path, monkeypatch):
     configure("spark.sql.shuffle.partitions", 1)
     for batch in range(20):

@@ -2,15 +2,14 @@
 
 Two streaming queries run in a row, because each keeps state under another key. The first holds every trip's visits
 and passes on the hops that a batch withdraws and adds. The second holds every edge's histogram of travel times. So a
-batch touches only its own trips and the edges that they change, however much has gone before.
+batch touches only its own trips and the groups of edges that they change, and stores only the changed edges.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +29,9 @@ EDGES = {"source": "string", "target": "string", "hop_count": "bigint", "weight"
 # The files of one shift must be taken together, or an edge could be published half changed.
 ALL_FILES = 2**31 - 1
 
+# Edges share so many entries of the state store, as each entry costs a call into Python. Saved progress depends on it.
+EDGE_GROUPS = 2048
+
 
 class _Medians(StreamJob):
     """Adds shifts to each edge's histogram, which has one counter per distinct second, and stores its median."""
@@ -42,19 +44,31 @@ class _Medians(StreamJob):
         self._edges = KeyedTable(spark, f"{folder}/edges", EDGES, latest_by(*EDGE))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        def shifted(edge, shifts, state):
-            histogram = Counter(dict(zip(*state.get)) if state.exists else {})
-            for shift in shifts:
-                histogram.update(dict(zip(shift["travel_sec"].tolist(), shift["count"].tolist())))
-            seconds = sorted(+histogram)
-            counts = [histogram[second] for second in seconds]
-            state.update((seconds, counts))
-            middle = np.searchsorted(np.cumsum(counts), [(sum(counts) + 1) // 2, sum(counts) // 2 + 1])
-            weight = (seconds[middle[0]] + seconds[middle[1]]) / 2 if seconds else np.nan
-            yield pd.DataFrame([(*edge, sum(counts), weight)], columns=list(EDGES))
-
-        held = "seconds array<bigint>, counts array<bigint>"
-        return stream.groupBy(*EDGE).applyInPandasWithState(shifted, ddl(EDGES), held, "update", "NoTimeout")
+        def shifted(group, shifts, state):
+            def summed(rows, keys):
+                sums = rows.group_by(keys, use_threads=False).aggregate([("count", "sum"), ("news", "sum")])
+                return sums.rename_columns([*keys, "count", "news"]).sort_by([(key, "ascending") for key in keys])
+
+            parts = [(pa.table({name: shift[name].to_numpy() for name in TRAVEL_HISTOGRAM}), 1) for shift in shifts]
+            if state.exists:
+                parts.append((pa.ipc.open_stream(state.get[0]).read_all(), 0))
+            rows = pa.concat_tables(part.append_column("news", pa.repeat(new, len(part))) for part, new in parts)
+            histogram = summed(rows, [*EDGE, "travel_sec"])
+            counts, seconds = histogram["count"].to_numpy(), histogram["travel_sec"].to_numpy()
+            kept, saved = histogram.drop_columns("news").filter(counts > 0), pa.BufferOutputStream()
+            with pa.ipc.new_stream(saved, kept.schema) as writer:
+                writer.write(kept)
+            state.update((saved.getvalue().to_pybytes(),))
+
+            edges = summed(histogram, EDGE)
+            hops = edges["count"].to_numpy()
+            middle = np.searchsorted(np.cumsum(counts), np.cumsum(hops) - hops + [(hops + 1) // 2, hops // 2 + 1])
+            weight = np.where(hops > 0, seconds.take(middle, mode="clip").mean(0), np.nan)
+            columns, changed = [*(edges[end].to_numpy() for end in EDGE), hops, weight], edges["news"].to_numpy() > 0
+            yield pd.DataFrame({name: column[changed] for name, column in zip(EDGES, columns)})
+
+        groups = stream.withColumn("group", F.pmod(F.xxhash64(*EDGE), EDGE_GROUPS)).groupBy("group")
+        return groups.applyInPandasWithState(shifted, ddl(EDGES), "histograms binary", "update", "NoTimeout")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._edges.write(batch, rows)

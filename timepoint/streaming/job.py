@@ -20,6 +20,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A task sorts all the rows that it reads before it gathers them by key, and a megabyte holds over 100,000.
+    "spark.sql.files.maxPartitionBytes": "8m",
 }
 
 _starting = Lock()
