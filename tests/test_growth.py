@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 
 from tests.comparing import UNSCALABLE, assert_same_table, database, physical_plan, sql_of, watched_writes
-from tests.feeds import clock, write_tables
+from tests.feeds import clock, frame, write_tables
+from timepoint.operators.graph import search
+from timepoint.operators.graph.network import Network
 from timepoint.operators.skew import SAMPLED_ROWS_AT_LIMIT
 from timepoint.plans.catalog import QUERIES
 from timepoint.plans.dataset import Dataset
@@ -100,3 +102,14 @@ def test_visits_are_ranked_by_weekday_without_their_routes_names(planned):
 
 def test_visits_are_ranked_before_and_after_changes_without_their_routes_names(planned):
     assert not visits_carry_names(planned("risk_after_changes"))
+
+
+def test_many_islands_are_not_each_copied_to_every_task(spark, monkeypatch):
+    monkeypatch.setattr(search, "ORIGINS_PER_TASK", 1)
+    monkeypatch.setattr(search, "parallelism", lambda spark: 8)
+    rings = [(f"{ring}/{n}", f"{ring}/{(n + 1) % 8}", 1.0) for ring in range(20) for n in range(8)]
+    network = Network.of(frame(spark, "source string, target string, weight double", rings))
+    sent, in_tasks = [], search.in_tasks
+    monkeypatch.setattr(search, "in_tasks", lambda *given: sent.append(given[3].count()) or in_tasks(*given))
+    assert search.costs_from(network, network.nodes.selectExpr("node AS origin")).count() == 20 * 8 * 8
+    assert sent == [len(rings)]

@@ -21,6 +21,9 @@ from timepoint.settings import GROUP_ROWS, parallelism
 # Sending an island to one more task pays off once that task has about so many origins to search from.
 ORIGINS_PER_TASK = 32
 
+# Islands differ in size, so there are a few batches of origins for each task that can run at once.
+BATCHES_PER_TASK = 2
+
 COSTS = "origin string, dest string, cost double"
 
 
@@ -28,10 +31,12 @@ def _search(
     network: Network, searches: DataFrame, schema: str, kernel: Kernel, by_joins: Callable[..., DataFrame], **options
 ) -> DataFrame:
     spark = searches.sparkSession
-    for_speed = F.least(F.ceil(F.count_distinct("origin") / ORIGINS_PER_TASK), F.lit(parallelism(spark)))
     for_memory = F.ceil(F.count("*") / GROUP_ROWS.get(spark))
 
     def within_tasks(edges: DataFrame, placed: DataFrame) -> DataFrame:
+        # Islands share the cluster, so each is copied only as often as its share of the searches calls for.
+        share = F.ceil(F.count("*") * BATCHES_PER_TASK * parallelism(spark) / max(placed.count(), 1))
+        for_speed = F.least(F.ceil(F.count_distinct("origin") / ORIGINS_PER_TASK), F.lit(parallelism(spark)), share)
         batches, copies = sharded(placed, edges, ["island"], F.greatest(for_speed, for_memory), ["origin"])
         return in_tasks(partial(kernel, **options), schema, ["island", "shard"], copies, batches)
 

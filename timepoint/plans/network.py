@@ -90,7 +90,7 @@ def hub_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 def stop_accessibility(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the half-hour travel-time matrix, and count the stops within reach of each stop."""
     data, output = Dataset(spark, folder), output or new_folder(spark, "accessibility")
-    matrix = replace_table(connectivity.travel_matrix(data.network), f"{output}/travel_matrix")
+    matrix = replace_table(connectivity.travel_matrix(data.network), f"{output}/travel_matrix", compression="zstd")
     return connectivity.accessibility(matrix, data.nodes)
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write a table in place of the earlier one, all partitions included, and return it as read back."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = frame.write.mode("overwrite").options(partitionOverwriteMode="static", **options)
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
