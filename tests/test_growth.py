@@ -113,3 +113,8 @@ def test_many_islands_are_not_each_copied_to_every_task(spark, monkeypatch):
     monkeypatch.setattr(search, "in_tasks", lambda *given: sent.append(given[3].count()) or in_tasks(*given))
     assert search.costs_from(network, network.nodes.selectExpr("node AS origin")).count() == 20 * 8 * 8
     assert sent == [len(rings)]
+
+
+def test_the_traffic_of_corridors_is_counted_in_bounded_tasks(planned):
+    plan = planned("corridor_speeds")
+    assert tasks(plan, "trip_id") >= VISITS / 2 / ROWS_PER_TASK and "Expand" not in plan

@@ -15,9 +15,9 @@ from timepoint.functions.geo import distance_m
 from timepoint.functions.times import hour_of_day
 from timepoint.operators.ordering import nulls_last, with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
-from timepoint.operators.skew import lookup
+from timepoint.operators.skew import lookup, portioned
 from timepoint.operators.stops import names_by_id
-from timepoint.scratch import pin
+from timepoint.scratch import pin_counted
 
 EDGE = ["source", "target"]
 
@@ -103,10 +103,13 @@ def with_distance(edges: DataFrame, located: DataFrame) -> DataFrame:
 
 def corridors(trip_hops: DataFrame, trips: DataFrame, located: DataFrame) -> DataFrame:
     """Each edge with its trips, routes, length and scheduled speed."""
-    stored = pin(trip_hops.drop("departure_sec"))
-    routed = stored.join(distinct_filled(trips, "trip_id", "route_id"), "trip_id", "left")
-    traffic = routed.groupBy(*EDGE).agg(
-        F.count_distinct("trip_id").alias("trip_count"), F.count_distinct("route_id").alias("route_count")
-    )
+    stored, count = pin_counted(trip_hops.drop("departure_sec"))
+    passages = portioned(stored.select("trip_id", *EDGE), ["trip_id"], count).distinct()
+    # A trip that is listed under several routes counts under the first only.
+    again = F.row_number().over(Window.partitionBy("trip_id").orderBy("route_id")) > 1
+    listed = portioned(filled(trips, "trip_id", "route_id").select("trip_id", "route_id"), ["trip_id"], count)
+    routed = passages.join(listed.distinct().withColumn("again", again), "trip_id", "left")
+    per_route = routed.groupBy(*EDGE, "route_id").agg(F.expr("count_if(again IS NOT TRUE) AS trips"))
+    traffic = per_route.groupBy(*EDGE).agg(F.sum("trips").alias("trip_count"), F.count("route_id").alias("route_count"))
     edges = weighted_edges(stored).drop("hop_count").join(traffic, EDGE)
     return with_distance(edges, located).withColumn("speed_kmh", F.col("distance_m") * 3.6 / F.col("weight"))
