@@ -67,6 +67,18 @@ def test_duplicates_are_counted_across_batches(spark, village, folder, deliver):
     }
 
 
+def test_the_monitor_keeps_a_trips_visits_in_few_entries_of_its_state(spark, village, folder, tmp_path):
+    data, visits = Dataset(spark, village), [("a1", "1", n, clock(n), clock(n)) for n in range(200)]
+    odd = [visits[0], ("a1", "1", 1, "", None), ("a1", "1", 1, None, ""), (None, "1", 1), (None, "1", 1)]
+    write_table(tmp_path / "inbox" / "visits.parquet", "stop_times", visits + odd)
+    job = QualityMonitor(spark, folder, data["trips"], data["stops"])
+    query = job.start(str(tmp_path / "inbox"), availableNow=True)
+    query.awaitTermination()
+    assert 0 < sum(state.numRowsUpdated for state in query.recentProgress[0].stateOperators) < 20
+    counts = dict(job.result().collect())
+    assert (counts["rows"], counts["duplicate_rows"], counts["duplicate_keys"]) == (205, 2, 4)
+
+
 def test_a_late_visit_splits_an_earlier_gap(spark, village, folder, deliver):
     data = Dataset(spark, village)
     job = RouteHeadways(spark, folder, data["trips"], data["routes"])

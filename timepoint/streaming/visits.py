@@ -14,6 +14,9 @@ from timepoint.sources.schemas import VISIT, VISIT_KEY, WAREHOUSE, no_rows
 from timepoint.streaming.job import StreamJob
 from timepoint.streaming.sightings import first_sightings
 
+# The visits of one trip share an entry of the monitor's state for every so many sequence numbers.
+SEQUENCES_PER_ENTRY = 1024
+
 
 class FactLoad(StreamJob):
     """Appends every visit to the fact table, exactly once."""
@@ -36,14 +39,15 @@ class FactLoad(StreamJob):
 
 def _mark(*columns: str) -> str:
     """SQL for a text that is equal exactly when the columns are, nulls included."""
-    return f"to_json(array({', '.join(f'string({column})' for column in columns)}))"
+    return " || ".join(f"nvl(octet_length(string({column})) || ':' || {column}, '-')" for column in columns)
 
 
 class QualityMonitor(StreamJob):
     """Keeps the audit's counts of rows, nulls, duplicates and orphans.
 
-    Every visit leaves a few marks: its whole row, its key and its two ids. Duplicates are the rows less the
-    distinct marks, so one deduplication serves all checks, and an id is looked up only when it is first seen.
+    Duplicates are the rows less the distinct ones. Those are remembered by stretch of a trip, since an entry of the
+    state store for each would be slow. Ids, and rows without a whole key, leave marks that are deduplicated one by
+    one, so an id is looked up only when it is first seen.
     """
 
     reads = "stop_times"
@@ -60,22 +64,36 @@ class QualityMonitor(StreamJob):
         self._counts = KeyedTable(spark, f"{folder}/counts", schema, summed_by("check_name"), compact_every=1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        keyed = " AND ".join(f"{column} IS NOT NULL" for column in VISIT_KEY)
         # Rows are counted under the batch's timestamp, a mark that is new in every batch.
         batch = "string(unix_micros(current_timestamp()))"
         marks = {
             "rows": batch,
             "rows_with_nulls": f"if({' OR '.join(f'{column} IS NULL' for column in VISIT)}, {batch}, NULL)",
-            "distinct_rows": _mark(*VISIT),
-            "distinct_keys": _mark(*VISIT_KEY),
+            "distinct_rows": f"if({keyed}, NULL, {_mark(*VISIT)})",
+            "distinct_keys": f"if({keyed}, NULL, {_mark(*VISIT_KEY)})",
             "stop_id": _mark("stop_id"),
             "trip_id": _mark("trip_id"),
         }
         marked = stream.selectExpr(*(f"{mark} AS {kind}" for kind, mark in marks.items()))
-        return first_sightings(filled(marked.unpivot([], list(marks), "kind", "mark"), "mark"))
+        firsts = first_sightings(filled(marked.unpivot([], list(marks), "kind", "mark"), "mark"))
+        gains = self._gains(stream.where(keyed))
+        return firsts.withColumn("marks", F.lit(1)).unionByName(gains, allowMissingColumns=True)
+
+    @staticmethod
+    def _gains(visits: DataFrame) -> DataFrame:
+        """As ``marks``, how many distinct rows and keys the batch adds to each stretch of a trip that it touches."""
+        rest = _mark(*(column for column in VISIT if column != "trip_id"))
+        visit = f"struct(stop_sequence AS distinct_keys, {rest} AS distinct_rows, current_timestamp() AS seen) AS visit"
+        placed = visits.selectExpr("trip_id", f"stop_sequence div {SEQUENCES_PER_ENTRY} AS stretch", visit)
+        held = placed.groupBy("trip_id", "stretch").agg(F.collect_set("visit").alias("visits"))
+        earlier = held.withColumn("earlier", F.expr("filter(visits, visit -> visit.seen != current_timestamp())"))
+        gain = "'{0}', size(array_distinct(visits.{0})) - size(array_distinct(earlier.{0}))".format
+        return earlier.selectExpr(f"stack(2, {gain('distinct_rows')}, {gain('distinct_keys')}) AS (kind, marks)")
 
     def store(self, rows: DataFrame, batch: int) -> None:
         kinds = rows.groupBy("kind", F.expr("if(kind IN ('stop_id', 'trip_id'), mark, NULL) AS id"))
-        tallies = kinds.agg(F.count("*").alias("marks"), F.sum("count").alias("count"))
+        tallies = kinds.agg(F.sum("marks").alias("marks"), F.sum("count").alias("count"))
         self._counts.write(batch, self._checks(tallies.join(self._listed, ["kind", "id"], "left")))
 
     def result(self) -> DataFrame:
