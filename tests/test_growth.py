@@ -118,3 +118,8 @@ def test_many_islands_are_not_each_copied_to_every_task(spark, monkeypatch):
 def test_the_traffic_of_corridors_is_counted_in_bounded_tasks(planned):
     plan = planned("corridor_speeds")
     assert tasks(plan, "trip_id") >= VISITS / 2 / ROWS_PER_TASK and "Expand" not in plan
+
+
+def test_transfer_waits_are_found_in_bounded_tasks(planned):
+    plan = planned("transfer_waits")
+    assert min(tasks(plan, "trip_id"), tasks(plan, "stop_id")) >= VISITS / ROWS_PER_TASK

@@ -9,8 +9,7 @@ from timepoint.functions.times import hour_of_day, in_peak
 from timepoint.operators.headways import distinct_gaps, routed_trips
 from timepoint.operators.ordering import numbered
 from timepoint.operators.relational import distinct_filled, filled
-from timepoint.operators.skew import lookup
-from timepoint.scratch import pin
+from timepoint.operators.skew import lookup, portioned
 
 # A sketch with 2**14 registers takes about 8 KB and has a standard error of under 1%.
 SKETCH_BITS = 14
@@ -100,40 +99,47 @@ def stop_profiles(stops: DataFrame, fact: DataFrame, trips: DataFrame) -> DataFr
 def transfer_waits(fact: DataFrame, trips: DataFrame) -> DataFrame:
     """How long arriving riders wait for the next bus of another route, at each stop that has several.
 
-    Arrivals are never paired with departures. Each stop gets a timeline with one row per second in which
+    Arrivals are never paired with departures. Each stop gets a timeline with one row per route and second in which
     something happens, however many buses call then. A rider takes the next departure, unless only their own
     route leaves in that second; then they take the next one at which that is no longer so.
     """
-    routed = fact.join(distinct_filled(trips, "trip_id", "route_id"), "trip_id")
-    calls = distinct_filled(routed, "stop_id", "trip_id", "route_id", "arrival_sec", "departure_sec")
-    moments = "stack(2, arrival_sec, true, departure_sec, false) AS (sec, arrives)"
-    events = pin(calls.drop("trip_id")).selectExpr("stop_id", "route_id", moments)
-    leaving = F.when(~F.col("arrives"), F.col("route_id"))
-    # What leaves in a second: null if nothing, otherwise a struct naming the route if there is only one.
-    only_route = F.when(F.min(leaving) == F.max(leaving), F.min(leaving)).alias("only_route")
-    seconds = events.groupBy("stop_id", "sec").agg(F.when(F.count(leaving) > 0, F.struct(only_route)).alias("leaves"))
+    call, count = ["trip_id", "stop_id", "arrival_sec", "departure_sec"], fact.count()
+    calls = portioned(filled(fact, *call).select(*call), ["trip_id"], count).distinct()
+    events = calls.join(distinct_filled(trips, "trip_id", "route_id"), "trip_id").withColumn(
+        "sec", F.explode(F.array_distinct(F.array("arrival_sec", "departure_sec")))
+    )
+    events = events.selectExpr("stop_id", "sec", "route_id", "sec = arrival_sec arrives", "sec = departure_sec departs")
+    seconds = portioned(events, ["stop_id", "sec"], count).groupBy("stop_id", "sec", "route_id")
+    seconds = seconds.agg(F.count_if("arrives").alias("arrivals"), F.some("departs").alias("departs"))
 
     backwards = Window.partitionBy("stop_id").orderBy(F.desc("sec"))
+    leaving = F.when(F.col("departs"), F.col("route_id"))
+    first, last = (end(leaving).over(backwards.rangeBetween(0, 0)) for end in (F.min, F.max))
+    # What leaves in a second: null if nothing, otherwise a struct naming the route if there is only one.
+    leaves = F.when(first.isNotNull(), F.struct(F.when(first == last, first).alias("only_route")))
 
     def coming(value: Column | str, skip: int = 0) -> Column:
-        return F.last(value, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -skip))
+        return F.last(value, ignorenulls=True).over(backwards.rangeBetween(Window.unboundedPreceding, -skip))
 
     departure = F.when(F.isnotnull("leaves"), F.struct("sec", "leaves"))
-    timeline = seconds.withColumn("later", coming(departure, skip=1)).select(
-        "stop_id",
-        "sec",
-        F.coalesce(departure, "later").alias("next"),
-        coming(F.when(F.col("later.leaves") != F.col("leaves"), F.col("later.sec"))).alias("change_sec"),
+    timeline = (
+        portioned(seconds, ["stop_id"], count)
+        .withColumn("leaves", leaves)
+        .withColumn("later", coming(departure, skip=1))
+        .withColumn("next", F.coalesce(departure, "later"))
+        .withColumn("change_sec", coming(F.when(F.col("later.leaves") != F.col("leaves"), F.col("later.sec"))))
     )
     wait = F.expr("if(next.leaves.only_route <=> route_id, change_sec, next.sec) - sec")
-    waits = events.where("arrives").join(timeline.hint("merge"), ["stop_id", "sec"]).withColumn("wait", wait)
+    connected = F.expr("sum(if(wait IS NULL, 0, arrivals))")
     return (
-        waits.groupBy("stop_id")
+        timeline.where("arrivals > 0")
+        .withColumn("wait", wait)
+        .groupBy("stop_id")
         .agg(
             F.count_distinct("route_id").alias("route_count"),
-            F.count("*").alias("arrivals"),
-            F.count("wait").alias("connected"),
-            F.avg("wait").alias("avg_wait_sec"),
+            F.sum("arrivals").alias("arrivals"),
+            connected.alias("connected"),
+            F.try_divide(F.expr("sum(double(wait) * arrivals)"), connected).alias("avg_wait_sec"),
             F.max("wait").alias("max_wait_sec"),
         )
         .where("route_count > 1")
