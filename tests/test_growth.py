@@ -123,3 +123,7 @@ def test_the_traffic_of_corridors_is_counted_in_bounded_tasks(planned):
 def test_transfer_waits_are_found_in_bounded_tasks(planned):
     plan = planned("transfer_waits")
     assert min(tasks(plan, "trip_id"), tasks(plan, "stop_id")) >= VISITS / ROWS_PER_TASK
+
+
+def test_the_scoring_job_ranks_visits_without_their_routes_names(planned):
+    assert not visits_carry_names(planned("route_crowding_risk"))

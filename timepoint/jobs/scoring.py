@@ -7,8 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from timepoint.operators.headways import peak_arrivals, routed_trips
-from timepoint.operators.risk import WEIGHTS, network_median, riskiest, route_risk, route_totals
+from timepoint.operators.risk import WEIGHTS, network_median, peak_totals, riskiest, route_risk
 from timepoint.scratch import run_together
 from timepoint.sources.csv_files import write_export
 from timepoint.sources.files import write_json
@@ -35,10 +34,9 @@ def score_routes(
     The report counts the peak visits, headways and scored routes, and gives the median and the top ten.
     """
     spark = fact.sparkSession
-    arrivals = peak_arrivals(fact, routed_trips(trips, routes), split_peaks=split_peaks)
     counts = Observation()
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("peak_visits", "headways"))
-    risk = route_risk(route_totals(arrivals).observe(counts, *sums), weights)
+    risk = route_risk(peak_totals(fact, trips, routes, split_peaks).observe(counts, *sums), weights)
     _, network, top = run_together(
         spark,
         [
