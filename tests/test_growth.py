@@ -127,3 +127,7 @@ def test_transfer_waits_are_found_in_bounded_tasks(planned):
 
 def test_the_scoring_job_ranks_visits_without_their_routes_names(planned):
     assert not visits_carry_names(planned("route_crowding_risk"))
+
+
+def test_visits_are_screened_in_bounded_tasks(planned):
+    assert tasks(planned("stop_times_quarantine"), "trip_id") >= VISITS / ROWS_PER_TASK

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.times import is_readable
 from timepoint.operators.ordering import nulls_last, with_nearest, with_neighbours
 from timepoint.operators.relational import distinct_filled, filled
-from timepoint.operators.skew import lookup, thinned
+from timepoint.operators.skew import portioned, thinned
 from timepoint.scratch import pin
 from timepoint.sources.schemas import VISIT, VISIT_KEY
 
@@ -32,17 +32,20 @@ def unreadable_times(stop_times: DataFrame) -> DataFrame:
 
 def screened_visits(stop_times: DataFrame, trips: DataFrame, stops: DataFrame) -> DataFrame:
     """Each distinct visit with the first ``reason`` to distrust it, null if none, and its number of ``copies``."""
-    rows = stop_times.groupBy(*VISIT).agg(F.count("*").alias("copies"))
-    keys = filled(stop_times, *VISIT_KEY).groupBy(*VISIT_KEY).agg(F.count("*").alias("key_rows"))
+    count = stop_times.count()
+    rows = portioned(stop_times, list(VISIT), count).groupBy(*VISIT).agg(F.count("*").alias("copies"))
+    keyed = portioned(filled(stop_times, *VISIT_KEY), VISIT_KEY, count)
+    keys = keyed.groupBy(*VISIT_KEY).agg(F.count("*").alias("key_rows"))
     checked = rows.join(pin(keys.where("key_rows > 1")), VISIT_KEY, "left")
+    # The unlisted ids are mostly far fewer than the listed ones, so visits seldom need a shuffle to meet them.
     for kind, table in (("trip", trips), ("stop", stops)):
-        listed = distinct_filled(table, f"{kind}_id").withColumn(f"{kind}_listed", F.lit(True))
-        checked = checked.join(lookup(listed), f"{kind}_id", "left")
+        unlisted = pin(distinct_filled(stop_times, f"{kind}_id").join(table, f"{kind}_id", "left_anti"))
+        checked = checked.join(unlisted.withColumn(f"{kind}_unlisted", F.lit(True)), f"{kind}_id", "left")
     reason = (
         F.when(F.expr("trip_id IS NULL OR stop_id IS NULL OR stop_sequence IS NULL"), "missing_key")
         .when(~is_readable("arrival_time") | ~is_readable("departure_time"), "unreadable_time")
-        .when(F.isnull("trip_listed"), "unknown_trip")
-        .when(F.isnull("stop_listed"), "unknown_stop")
+        .when(F.col("trip_unlisted"), "unknown_trip")
+        .when(F.col("stop_unlisted"), "unknown_stop")
         .when(F.col("key_rows") > F.col("copies"), "conflicting_key")
     )
     return checked.select(*VISIT, reason.alias("reason"), "copies")
