@@ -131,3 +131,8 @@ def test_the_scoring_job_ranks_visits_without_their_routes_names(planned):
 
 def test_visits_are_screened_in_bounded_tasks(planned):
     assert tasks(planned("stop_times_quarantine"), "trip_id") >= VISITS / ROWS_PER_TASK
+
+
+def test_stops_are_dealt_out_before_they_are_placed_in_every_grid(planned, configure):
+    configure(TASK_ROWS.key, 20)
+    assert tasks(planned("nearest_stop_distance"), "first_id") >= 2 * VISITS / 20
