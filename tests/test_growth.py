@@ -136,3 +136,8 @@ def test_visits_are_screened_in_bounded_tasks(planned):
 def test_stops_are_dealt_out_before_they_are_placed_in_every_grid(planned, configure):
     configure(TASK_ROWS.key, 20)
     assert tasks(planned("nearest_stop_distance"), "first_id") >= 2 * VISITS / 20
+
+
+def test_service_is_totalled_in_bounded_tasks_without_a_row_for_each_id_and_subtotal(planned):
+    plan = planned("service_rollup")
+    assert tasks(plan, "trip_id") >= VISITS / ROWS_PER_TASK and "Expand" not in plan

@@ -59,21 +59,30 @@ def stop_patterns(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
 def service_totals(fact: DataFrame, trips: DataFrame, dim_routes: DataFrame) -> DataFrame:
     """Visits and distinct trips, routes and stops by route type and hour, with every subtotal.
 
-    The visits shrink to one row per type, hour and id before the subtotals multiply them.
+    The visits shrink to one row per type and id, with a bit for each hour, before the subtotals multiply them.
+    Visits themselves are tallied as one more kind of id: their hour.
     """
-    cell = ["route_type_desc", "hour_of_day"]
+    kinds = ("trip", "route", "stop")
     routed = routed_trips(trips, dim_routes, ["route_id", "route_type_desc"])
-    visits = filled(fact, "arrival_sec").join(routed, "trip_id")
-    by_trip, by_stop = [*cell, "trip_id", "route_id"], [*cell, "stop_id"]
+    timed = filled(fact, "trip_id", "arrival_sec").select("trip_id", "stop_id", "hour_of_day")
+    ids = ", ".join(f"'{kind}', {kind}_id" for kind in kinds)
+    visits = portioned(timed, ["trip_id"], fact.count()).join(routed, "trip_id")
+    mentions = visits.selectExpr(
+        "route_type_desc",
+        "shiftleft(1, hour_of_day) AS hours",
+        f"stack(4, {ids}, 'visit', string(hour_of_day)) AS (kind, id)",
+    )
+    hours = F.bit_or("hours").alias("hours")
+    typed = filled(mentions, "id").groupBy("kind", "id", "route_type_desc").agg(hours, F.count("*").alias("rows"))
+    with_all_types = typed.withColumn("route_type_desc", F.explode(F.array("route_type_desc", F.lit(None))))
+    served = with_all_types.groupBy("kind", "id", "route_type_desc").agg(hours, F.sum("rows").alias("rows"))
+    alike = served.groupBy("kind", "route_type_desc", "hours").agg(F.expr("sum(if(kind = 'visit', rows, 1)) AS count"))
+    cells = alike.withColumn("hour_of_day", F.expr("explode(array_append(sequence(0, 23), int(NULL)))"))
+    total = "sum(if(kind = '{}', count, 0)) AS {}".format
     return (
-        visits.groupingSets([by_trip, by_stop], *by_trip, "stop_id")
-        .count()
-        .cube(*cell)
-        .agg(
-            F.sum(F.when(F.isnotnull("trip_id"), F.col("count"))).alias("visits"),
-            *(F.count_distinct(f"{kind}_id").alias(f"{kind}_count") for kind in ("trip", "route", "stop")),
-        )
-        .where("visits > 0")
+        cells.where("hour_of_day IS NULL OR getbit(hours, hour_of_day) = 1")
+        .groupBy("route_type_desc", "hour_of_day")
+        .agg(F.expr(total("visit", "visits")), *(F.expr(total(kind, f"{kind}_count")) for kind in kinds))
     )
 
 
