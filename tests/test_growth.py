@@ -141,3 +141,8 @@ def test_stops_are_dealt_out_before_they_are_placed_in_every_grid(planned, confi
 def test_service_is_totalled_in_bounded_tasks_without_a_row_for_each_id_and_subtotal(planned):
     plan = planned("service_rollup")
     assert tasks(plan, "trip_id") >= VISITS / ROWS_PER_TASK and "Expand" not in plan
+
+
+def test_the_timetable_view_shuffles_visits_to_their_stops_without_the_calendar(planned):
+    joins = re.findall(r"Join \[(\w+)#", planned("star_timetable_view"))
+    assert joins.index("service_id") < joins.index("stop_id")

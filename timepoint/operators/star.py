@@ -63,11 +63,12 @@ def star_schema(feed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def timetable(star: Mapping[str, DataFrame]) -> DataFrame:
     """Every visit with what the four dimensions say about it; null where one doesn't list it.
 
-    Trips meet their routes and services first, so the far larger fact table takes part in only two joins.
+    Trips meet their routes first, so the far larger fact table is shuffled only to meet the stops. The calendar is
+    small and comes last, so that its dates and repeats don't add to that shuffle.
     """
     trips = star["dim_trips"].join(star["dim_routes"], "route_id", "left")
-    trips = trips.join(star["dim_calendar"], "service_id", "left")
     visits = star["fact_stop_times"].join(trips, "trip_id", "left").join(star["dim_stops"], "stop_id", "left")
+    visits = visits.join(star["dim_calendar"], "service_id", "left")
     of_visit = ("trip_id", "stop_id", "stop_sequence", "arrival_sec", "departure_sec", "stop_name")
     of_trip = ("route_id", "service_id", "trip_headsign", "direction_id")
     return visits.select(*of_visit, *of_trip, "route_short_name", "route_type_desc", "start_date", "end_date")
