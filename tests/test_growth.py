@@ -146,3 +146,8 @@ def test_service_is_totalled_in_bounded_tasks_without_a_row_for_each_id_and_subt
 def test_the_timetable_view_shuffles_visits_to_their_stops_without_the_calendar(planned):
     joins = re.findall(r"Join \[(\w+)#", planned("star_timetable_view"))
     assert joins.index("service_id") < joins.index("stop_id")
+
+
+def test_each_peak_is_measured_in_bounded_tasks(planned):
+    plan = planned("route_risk_split_peaks")
+    assert tasks(plan, "route_id") >= VISITS / 2 / ROWS_PER_TASK and not visits_carry_names(plan)

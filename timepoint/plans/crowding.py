@@ -63,8 +63,7 @@ def route_expected_wait(spark: SparkSession, folder: str) -> DataFrame:
 def route_risk_split_peaks(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking with each peak measured on its own, so that the break between peaks isn't a wait."""
     data = Dataset(spark, folder)
-    arrivals = headways.peak_arrivals(data.fact, data.routed, split_peaks=True)
-    return risk.route_risk(risk.route_totals(arrivals))
+    return risk.route_risk(risk.peak_totals(data.fact, data["trips"], data["routes"], split_peaks=True))
 
 
 def route_risk_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
