@@ -151,3 +151,8 @@ def test_the_timetable_view_shuffles_visits_to_their_stops_without_the_calendar(
 def test_each_peak_is_measured_in_bounded_tasks(planned):
     plan = planned("route_risk_split_peaks")
     assert tasks(plan, "route_id") >= VISITS / 2 / ROWS_PER_TASK and not visits_carry_names(plan)
+
+
+def test_buckets_follow_the_rows_that_a_task_may_hold(planned, configure):
+    configure(TASK_ROWS.key, 1)
+    assert tasks(planned("trip_summary_from_keyed_tables"), "trip_id") >= VISITS / 5

@@ -24,10 +24,13 @@ from timepoint.functions.times import clock_text
 from timepoint.operators.relational import union_all
 from timepoint.operators.skew import profile_keys, thinned
 from timepoint.scratch import run_together
+from timepoint.settings import TASK_ROWS
 from timepoint.sources.files import qualified, read_json, write_json
 from timepoint.sources.schemas import WAREHOUSE, ddl
 
-ROWS_PER_BUCKET = 5_000_000
+# One task sorts and reads a whole bucket. It gets so many times a task's usual rows, so that files aren't tiny.
+PORTIONS_PER_BUCKET = 5
+
 SLOTS = ("even", "odd")
 
 Tables = Mapping[str, DataFrame]
@@ -166,7 +169,8 @@ class Warehouse:
         """Store star-schema tables as the next build, and publish it as ``database`` or under the name of the last."""
         trip_ids = [thinned(table.select("trip_id")) for name, table in tables.items() if LAYOUTS[name].bucketed]
         rows, hot = profile_keys(union_all(trip_ids), ["trip_id"]) if trip_ids else (0, None)
-        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_BUCKET))
+        bucket_rows = PORTIONS_PER_BUCKET * TASK_ROWS.get(spark)
+        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows / bucket_rows))
         buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
         last = _latest_build(spark, folder)
         build = Build(last.number + 1 if last else 0, uuid4().hex[:12], list(tables), buckets, hot is not None)
