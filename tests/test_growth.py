@@ -4,6 +4,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import UNSCALABLE, assert_same_table, database, physical_plan, sql_of, watched_writes
 from tests.feeds import clock, frame, write_tables
@@ -14,6 +15,7 @@ from timepoint.plans.catalog import QUERIES
 from timepoint.plans.dataset import Dataset
 from timepoint.settings import GROUP_ROWS, TASK_ROWS
 from timepoint.sources.warehouse import Warehouse
+from timepoint.streaming import replay
 
 VISITS, ROWS_PER_TASK = 120, 5
 
@@ -156,3 +158,16 @@ def test_each_peak_is_measured_in_bounded_tasks(planned):
 def test_buckets_follow_the_rows_that_a_task_may_hold(planned, configure):
     configure(TASK_ROWS.key, 1)
     assert tasks(planned("trip_summary_from_keyed_tables"), "trip_id") >= VISITS / 5
+
+
+def test_deliveries_are_written_side_by_side_and_the_session_is_left_as_it_was(spark, monkeypatch):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    folders = replay._deliveries(spark.range(30, numPartitions=1), 3)
+    assert sorted(row.id for row in spark.read.parquet(*folders).collect()) == list(range(30))
+    assert open_files[0] > len(folders) == 3 and spark.conf.get(setting) == "0"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -28,12 +28,12 @@ _starting = Lock()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Hold the defaults while a query starts, which is when it copies the session's configuration."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Hold those of the settings that the session leaves open. A query copies them when it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in unset:
-            spark.conf.set(key, STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         yield
     finally:
         for key in unset:
@@ -72,7 +72,7 @@ class StreamJob(ABC):
         stream = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _starting, _state_defaults(self.spark):
+        with _starting, session_defaults(self.spark, STATE_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str, files_per_batch: int = 1000) -> None:

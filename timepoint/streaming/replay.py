@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from timepoint.scratch import new_folder
 from timepoint.sources.files import matching, move
-from timepoint.streaming.job import StreamJob
+from timepoint.streaming.job import StreamJob, session_defaults
 
 DELIVERIES = 3
 
@@ -21,7 +21,9 @@ def _deliveries(table: DataFrame, count: int) -> list[str]:
     """Deal the rows out into up to so many new folders."""
     staging, run = new_folder(table.sparkSession, "staging"), max(1, min(RUN_ROWS, table.count() // count))
     dealt = table.withColumn("delivery", F.expr(f"monotonically_increasing_id() div {run} % {count}"))
-    dealt.write.partitionBy("delivery").parquet(staging)
+    # With a file open for every delivery, a task needn't sort its rows by delivery first.
+    with session_defaults(table.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(count + 1)}):
+        dealt.write.partitionBy("delivery").parquet(staging)
     return matching(table.sparkSession, f"{staging}/delivery=*")
 
 
