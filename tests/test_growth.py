@@ -10,6 +10,7 @@ from tests.comparing import UNSCALABLE, assert_same_table, database, physical_pl
 from tests.feeds import clock, frame, write_tables
 from timepoint.operators.graph import search
 from timepoint.operators.graph.network import Network
+from timepoint.operators.relational import with_suspects
 from timepoint.operators.skew import SAMPLED_ROWS_AT_LIMIT
 from timepoint.plans.catalog import QUERIES
 from timepoint.plans.dataset import Dataset
@@ -171,3 +172,13 @@ def test_deliveries_are_written_side_by_side_and_the_session_is_left_as_it_was(s
     folders = replay._deliveries(spark.range(30, numPartitions=1), 3)
     assert sorted(row.id for row in spark.read.parquet(*folders).collect()) == list(range(30))
     assert open_files[0] > len(folders) == 3 and spark.conf.get(setting) == "0"
+
+
+def test_only_visits_that_may_have_changed_are_joined_to_the_changes(planned):
+    assert "getbit" in planned("timetable_change_merge").partition("LeftAnti")[2]
+
+
+def test_every_listed_key_is_suspect_whatever_its_type_and_few_others_are(spark):
+    listed = spark.range(0, 10_000, 10).selectExpr("int(id) AS id")
+    suspects = {row.id for row in with_suspects(spark.range(10_000), listed, ["id"]).where("suspect").collect()}
+    assert set(range(0, 10_000, 10)) <= suspects and len(suspects) < 1010

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint.operators.relational import union_all, with_suspects
 from timepoint.operators.star import visit_facts
 from timepoint.operators.stop_graph import EDGE, hops, travel_histogram
 from timepoint.scratch import pin, pin_measured
@@ -36,11 +37,13 @@ def uncorrected(stop_times: DataFrame) -> DataFrame:
 def corrected(visits: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all rows of each changed visit by its latest state.
 
-    Deleted visits stay as marked rows, so that an older upsert in a later merge can't bring them back.
+    Deleted visits stay as marked rows, so that an older upsert in a later merge can't bring them back. Only the
+    visits of trips that may have changed are shuffled to meet the changes.
     """
     winners = pin(latest(corrections(changes).unionByName(visits.where("change_id IS NOT NULL"))))
-    untouched = visits.where("change_id IS NULL").join(winners, VISIT_KEY, "left_anti")
-    return untouched.unionByName(winners).select(*visits.columns)
+    published = with_suspects(visits.where("change_id IS NULL"), winners, ["trip_id"])
+    untouched = published.where("NOT suspect"), published.where("suspect").join(winners, VISIT_KEY, "left_anti")
+    return union_all(rows.select(*visits.columns) for rows in (*untouched, winners))
 
 
 def current(visits: DataFrame) -> DataFrame:
