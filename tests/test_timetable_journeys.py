@@ -13,11 +13,11 @@ from tests.comparing import rows_of
 from tests.feeds import clock, frame, read_rows, trip
 from timepoint import scratch
 from timepoint.operators import options, rides, runs
-from timepoint.operators.graph import connections
+from timepoint.operators.graph import connections, rounds
 from timepoint.operators.star import visit_facts
 from timepoint.plans import journeys
 from timepoint.plans.dataset import Dataset
-from timepoint.settings import GROUP_ROWS
+from timepoint.settings import GROUP_ROWS, ISLAND_EDGES
 
 STOPS = "abcdefg"
 MONDAY = datetime(2025, 3, 3)
@@ -158,6 +158,37 @@ def test_options_can_be_travelled_and_are_all_the_trade_offs_of_arrival_transfer
             assert max(len(option.legs) - len(walked) - 1, 0) == option.transfers
 
 
+def test_options_store_no_row_for_each_request_and_stop_that_it_passes(spark, monkeypatch):
+    stored, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda *arguments: stored.append(store(*arguments)) or stored[-1])
+    calls = [("line", f"s{n}", n, 1000 + n, 1000 + n) for n in range(50)]
+    searches = [("s0", "s49", start) for start in range(200)]
+    found = offered(spark, searches, facts(spark, calls), {"line": "weekdays"})
+    expected = dict.fromkeys(searches, [[("line", "s0", "s49", 1000, 1049)]])
+    assert {search: [option.legs for option in found[search]] for search in searches} == expected
+    assert max(table.count() for table, _ in stored) <= 2 * (len(calls) + len(searches))
+
+
+def test_options_are_the_same_when_several_parties_carry_them_across_slices(spark, configure, monkeypatch):
+    calls = random_calls(7, trips=14, length=3, faults=0) + overtaking_calls(7, trips=10)
+    services = {call[0]: "weekdays" for call in calls}
+    walks = [(a, b, seconds) for (a, b), seconds in dict(ab=400, ba=400, bc=90, fg=250, ce=30, xy=60).items()]
+    saturday = 5 * 86400
+    searches = [(a, b, start) for a in STOPS for b in STOPS if a != b for start in (0, 3000, 7200, saturday)]
+    searches += [("x", "y", 0), ("x", "a", 0)]
+    whole = offered(spark, searches, facts(spark, calls), services, walks)
+    configure(ISLAND_EDGES.key, 25)
+    monkeypatch.setattr(rounds, "PARTY_SIZE", 50)
+    sliced = offered(spark, searches, facts(spark, calls), services, walks)
+    assert sliced == whole
+
+    for origin, dest, start in searches:
+        possible = [] if start == saturday else brute_force.rides(calls)
+        expected = brute_force.trade_offs(possible, walks, origin, start % 86400).get(dest, [])
+        choices = sliced[origin, dest, start]
+        assert [(option.journey_arrival_sec, option.transfers, option.walk_sec) for option in choices] == expected
+
+
 def test_options_by_hand(spark):
     timetable = {
         ("night", "sundays"): "a@23:50:00 b@24:10:00 c@24:30:00",
